@@ -5,11 +5,10 @@ invalid, where Spark would ignore it. And values other than strings keep their s
 ``12345678.0`` into ``1.2345678E7``, which would change an id or a vote count.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.arrays import evaluated_once, last_index_of
 from reelmill.functions.text import find_all
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -38,12 +37,12 @@ def json_members(text: Column) -> Column:
         )
         return F.when(F.size(entries) == 0, F.array()).otherwise(F.zip_with(entries, spellings, _member))
 
-    return _evaluated_once(F.map_entries(_parsed_object(text)), members)
+    return evaluated_once(F.map_entries(_parsed_object(text)), members)
 
 
 def member_named(members: Column, name: Column | str) -> Column:
-    """The first struct of an array whose ``name`` field equals ``name``, or null."""
-    return F.get(members, (F.array_position(members["name"], name) - 1).cast("int"))
+    """The last struct of an array whose ``name`` field equals ``name``, or null."""
+    return F.get(members, last_index_of(members["name"], name))
 
 
 def _parsed_object(text: Column) -> Column:
@@ -61,7 +60,7 @@ def _member(entry: Column, spelling: Column) -> Column:
 
 def _written_members(text: Column, member_count: Column) -> Column:
     """The source text of each member of a valid object."""
-    return _evaluated_once(
+    return evaluated_once(
         find_all(F.regexp_extract(text, _INSIDE_BRACES, 1), _UP_TO_COMMA),
         lambda pieces: F.when(F.size(pieces) == member_count, pieces).otherwise(_rejoin_nested(pieces)),
     )
@@ -83,8 +82,3 @@ def _rejoin_nested(pieces: Column) -> Column:
 
     outside = F.struct(F.lit(0).alias("depth"), F.array().cast("array<int>").alias("starts"))
     return F.aggregate(F.sequence(F.lit(1), F.size(pieces)), outside, step, rejoin)
-
-
-def _evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]

@@ -19,6 +19,11 @@ def words(text: Column) -> Column:
     return find_all(text, _WORD)
 
 
+def has_word(text: Column) -> Column:
+    """Whether ``words`` would find any."""
+    return text.rlike(_WORD)
+
+
 def non_empty_lines(text: Column) -> Column:
     """The lines of a text that hold at least one character. A line ends at LF or CRLF."""
     return find_all(text, _LINE)

@@ -1,9 +1,11 @@
 """Ridge regression on sets of factors, solved to full precision for any number of factors."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.lookup import Lookup
@@ -13,25 +15,38 @@ _RELATIVE_RESIDUAL = 1e-13
 _MAX_STEPS = 10_000
 
 
-def additive_effects(groups: DataFrame, penalty: float, max_local_terms: int = 1_000_000) -> DataFrame:
-    """The effect of each factor, such that the effects of a row's factors add up to its target.
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A row's fitted target is the mean plus the effects of its factors."""
+
+    mean: float | None
+    """The mean target; ``None`` without rows."""
+    effects: DataFrame
+    """Every ``factor`` with its ``weight``, the number of rows that have it, and its ``effect``."""
 
-    The effects minimise the squared errors plus ``penalty`` (above 0) times the squared effects. ``groups``
-    has ``factors`` (an array of distinct texts), ``weight`` (the number of rows with them) and ``total``
-    (the sum of their targets). The result has ``factor``, ``weight`` and ``effect``.
 
-    Spark reduces the input to the normal equations, one term per pair of factors that occur in one row.
-    Conjugate gradients solve them: in numpy up to ``max_local_terms`` terms, and by joins beyond.
+def fit_additive_effects(
+    rows: DataFrame, factors: Column, target: Column, penalty: float, max_local_terms: int = 1_000_000
+) -> AdditiveModel:
+    """Minimise the squared errors plus ``penalty`` (above 0) times the squared effects.
+
+    ``factors`` is an array of distinct texts. Spark reduces the rows to their distinct arrays, and those to
+    the normal equations: one term per two factors that occur in one array. Conjugate gradients solve
+    these, in numpy up to ``max_local_terms`` terms and by joins beyond.
     """
+    groups = checkpointed(
+        rows.groupBy(factors.alias("factors")).agg(F.count("*").alias("weight"), F.sum(target).alias("total"))
+    )
+    mean = groups.agg(F.sum("total") / F.sum("weight")).first()[0]
     terms = checkpointed(
         groups.withColumn("factor", F.explode("factors"))
         .withColumn("other", F.explode("factors"))
         .groupBy("factor", "other")
-        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
+        .agg(F.sum("weight").alias("weight"), F.sum(F.col("total") - F.col("weight") * mean).alias("total"))
     )
-    factors = terms.where(F.col("factor") == F.col("other")).drop("other")
+    diagonal = terms.where(F.col("factor") == F.col("other")).drop("other")
     solve = _solve_locally if terms.count() <= max_local_terms else _solve_by_joins
-    return solve(factors, terms.drop("total"), penalty)
+    return AdditiveModel(mean, solve(diagonal, terms.drop("total"), penalty))
 
 
 def _solve_locally(factors: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
@@ -57,23 +72,23 @@ def _solve_locally(factors: DataFrame, terms: DataFrame, penalty: float) -> Data
 
 
 def _solve_by_joins(factors: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled_residual = residual / (F.col("weight") + penalty)
-    product = F.col("weighted_sum") + penalty * direction
+    weight, effect, residual, direction = map(F.col, ["weight", "effect", "residual", "direction"])
+    scaled = residual / (weight + penalty)
+    product = F.col("sum") + penalty * direction
 
-    state = factors.withColumnRenamed("total", "residual").withColumns({"effect": F.lit(0.0), "direction": scaled_residual})
-    error = initial_error = state.agg(F.sum(residual * scaled_residual)).first()[0]
+    state = factors.withColumnRenamed("total", "residual").withColumns({"effect": F.lit(0.0), "direction": scaled})
+    error = initial_error = state.agg(F.sum(residual * scaled)).first()[0]
     steps = 0
     while not _has_converged(error, initial_error, steps):
-        directions = Lookup(state.select(F.col("factor").alias("other"), "direction"), ["other"])
-        sums = directions.join_onto(terms).groupBy("factor").agg(F.sum(F.col("weight") * direction).alias("weighted_sum"))
+        directions = Lookup(state.select(F.col("factor").alias("other"), direction), ["other"])
+        sums = directions.join_onto(terms).groupBy("factor").agg(F.sum(weight * direction).alias("sum"))
         state = written(state.join(sums, "factor"))
         stride = error / state.agg(F.sum(direction * product)).first()[0]
-        state = state.withColumns({"effect": F.col("effect") + stride * direction, "residual": residual - stride * product})
-        previous_error, error = error, state.agg(F.sum(residual * scaled_residual)).first()[0]
-        state = state.withColumn("direction", scaled_residual + error / previous_error * direction).drop("weighted_sum")
+        state = state.withColumns({"effect": effect + stride * direction, "residual": residual - stride * product})
+        previous_error, error = error, state.agg(F.sum(residual * scaled)).first()[0]
+        state = state.withColumn("direction", scaled + error / previous_error * direction).drop("sum")
         steps += 1
-    return state.select("factor", "weight", "effect")
+    return state.select("factor", weight, effect)
 
 
 def _has_converged(squared_error: float, initial_squared_error: float, steps: int) -> bool:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.arrays import last_index_of
+
 # Unicode white space and the punctuation that separates the words of a name; valid in Python and Java.
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SEPARATORS = rf"[{_WHITE_SPACE}\-./()（）]+"
@@ -50,6 +52,5 @@ def match_in_header(header: Column, forms: Column, synonyms: Sequence[str], fuzz
         return F.lit(fuzzy) & F.exists(wanted, lambda synonym: form.contains(synonym) | synonym.contains(form))
 
     match = F.coalesce(F.get(F.array_intersect(wanted, forms), 0), F.get(F.filter(forms, resembles), 0))
-    last_index = F.size(forms) - F.array_position(F.reverse(forms), match).cast("int")
     kind = F.when(F.arrays_overlap(wanted, forms), "exact").when(match.isNotNull(), "fuzzy").otherwise("none")
-    return F.struct(F.get(header, last_index).alias("source_column"), kind.alias("match_kind"))
+    return F.struct(F.get(header, last_index_of(forms, match)).alias("source_column"), kind.alias("match_kind"))

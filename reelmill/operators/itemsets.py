@@ -19,7 +19,7 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:
     Sets grow by one item per pass and only frequent ones grow, so a long basket costs what its frequent
     subsets cost and not what all its subsets would.
     """
-    growing = baskets.select(F.array().cast("array<string>").alias("items"), F.col("items").alias("rest"), "weight", "total")
+    growing = baskets.withColumnRenamed("items", "rest").withColumn("items", F.array().cast("array<string>"))
     levels = []
     while True:
         grown = _with_one_more_item(growing)

@@ -18,7 +18,7 @@ _FIELD_BYTES = 16
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured.
+    """A table with one or a few rows per key, computed once and measured.
 
     If it is small enough it is broadcast, and the rows that it is joined onto are not shuffled at all.
     Otherwise the join is a shuffle in which the rows of each hot key are dealt over several tasks. Spark's
@@ -40,9 +40,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot_keys = F.broadcast(self._hot_keys(rows))
         tasks = F.coalesce("_tasks", F.lit(1))
-        dealt = rows.join(hot_keys, self.keys, "left").withColumn("_task", F.pmod(F.xxhash64(*rows.columns), tasks))
-        copied = self.table.join(hot_keys, self.keys, "left").withColumn("_task", F.explode(F.sequence(F.lit(0), tasks - 1)))
-        return dealt.drop("_tasks").join(copied.drop("_tasks").hint("merge"), [*self.keys, "_task"], how).drop("_task")
+        own_task, every_task = F.pmod(F.xxhash64(*rows.columns), tasks), F.explode(F.sequence(F.lit(0), tasks - 1))
+        dealt = rows.join(hot_keys, self.keys, "left").withColumn("_task", own_task).drop("_tasks")
+        copied = self.table.join(hot_keys, self.keys, "left").withColumn("_task", every_task).drop("_tasks")
+        return dealt.join(copied.hint("merge"), [*self.keys, "_task"], how).drop("_task")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys that need several ``_tasks``. Each holds such a share of the rows that few can exist."""

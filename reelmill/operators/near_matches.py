@@ -25,7 +25,7 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
         )
     )
     repeated = spellings.where(F.col("records") > 1).selectExpr(
-        "spelling AS spelling_a", "spelling AS spelling_b", "blocks AS blocks_a", "blocks AS blocks_b", "scope", "0 AS distance"
+        *[f"{name} AS {name}_{side}" for name in ("spelling", "blocks") for side in "ab"], "scope", "0 AS distance"
     )
     links = checkpointed(_spellings_one_edit_apart(spellings).unionByName(repeated))
 

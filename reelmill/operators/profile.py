@@ -56,9 +56,9 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def top_values(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """The most frequent non-null values of each column, with their share of all rows."""
-    cells = [F.struct(F.lit(name).alias("column_name"), column_named(name).cast("string").alias("raw_value")) for name in columns]
     counts = (
-        rows.select(F.inline(F.array(*cells)))
+        rows.select([column_named(name).cast("string").alias(name) for name in columns])
+        .unpivot([], None, "column_name", "raw_value")
         .where(F.col("raw_value").isNotNull())
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("value_count"))

@@ -29,7 +29,7 @@ def top_per_group(rows: DataFrame, key: str, order: Order, count: int, rank: str
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **figures: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Order, /, **figures: Column) -> DataFrame:
     """The greatest row of every key by ``order``, in which null is least, with aggregates of the key.
 
     This is an aggregate and not a window, so every task sends one row per key. A figure that is named

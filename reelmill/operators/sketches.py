@@ -1,6 +1,5 @@
 """Estimates from Spark's mergeable sketches, whose size does not grow with the input."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +40,10 @@ def frequent_items(rows: DataFrame, column: str, one_in: int) -> DataFrame:
         rows.where(F.col(column).isNotNull())
         .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
         .groupBy("lane")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"), F.count("*").alias("values"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
+            F.count("*").alias("values"),
+        )
     )
     # Unlike a global aggregate, a constant key gives no row for no input; merging no sketches is an error.
     merged = lanes.groupBy(F.lit(True)).agg(

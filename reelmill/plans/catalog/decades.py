@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.genres import distinct_genres
 from reelmill.functions.numbers import decade_of
-from reelmill.operators.additive_effects import additive_effects
+from reelmill.operators.additive_effects import fit_additive_effects
 from reelmill.operators.periods import with_earlier_sums
-from reelmill.operators.staging import checkpointed
 from reelmill.plans.catalog.cleaning import genre_rows, is_dated
 
 
@@ -92,15 +91,9 @@ def genre_decade_effects(movies: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     ``penalty`` pulls the effect of a factor with few movies towards zero.
     """
-    groups = checkpointed(
-        movies.groupBy(genre_and_decade_factors().alias("factors")).agg(
-            F.count("*").alias("weight"), F.sum("rating").alias("ratings")
-        )
-    )
-    mean_rating = groups.agg(F.sum("ratings") / F.sum("weight")).first()[0]
-    centred = groups.withColumn("total", F.col("ratings") - F.col("weight") * mean_rating)
-    return additive_effects(centred, penalty).select(
+    model = fit_additive_effects(movies, genre_and_decade_factors(), F.col("rating"), penalty)
+    return model.effects.select(
         *split_factor(F.col("factor")),
         F.col("weight").alias("movie_count"),
-        (F.col("effect") + mean_rating).alias("adjusted_rating"),
+        (F.col("effect") + model.mean).alias("adjusted_rating"),
     )

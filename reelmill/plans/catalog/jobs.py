@@ -19,7 +19,7 @@ from reelmill.plans.catalog.cleaning import clean, cleaned_movies, is_complete,
 from reelmill.plans.catalog.mapping import ColumnMapping, mapping_for
 from reelmill.plans.catalog.quality import cleaning_counts
 from reelmill.reporting import log_rows
-from reelmill.sources.datasets import FORMATS, format_of, read_dataset, stored, write_dataset
+from reelmill.sources.datasets import FORMATS, format_of, read_dataset, stored
 from reelmill.sources.files import join_path, write_text
 
 log = logging.getLogger(__name__)
@@ -119,8 +119,7 @@ def export_in_all_formats(raw: DataFrame, output_path: str) -> DataFrame:
 
     def export(file_format: str) -> DataFrame:
         path = join_path(output_path, f"movies.{file_format}")
-        write_dataset(raw, path)
-        copy = read_dataset(raw.sparkSession, path).withColumn("text_length", F.length(F.concat_ws("", *texts)))
+        copy = stored(raw, path, format_of(path)).withColumn("text_length", F.length(F.concat_ws("", *texts)))
         return standardize(copy, keep=["text_length"]).agg(
             F.lit(file_format).alias("file_format"),
             F.count("*").alias("raw_count"),

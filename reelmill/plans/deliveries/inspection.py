@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.arrays import last_index_of
 from reelmill.operators.column_matching import match_in_header, normal_forms
 from reelmill.operators.staging import with_column_once
 from reelmill.plans.catalog.mapping import FIELDS, MOVIES, ColumnMapping
-from reelmill.sources.delivered import parse_records, split_files, with_column_names
+from reelmill.sources.delivered import is_csv, parse_records, split_files, with_column_names
 
 _LONG = r"\A-?[0-9]{1,18}\z"
 _DOUBLE = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -31,8 +32,9 @@ def inferred_schemas(files: DataFrame) -> DataFrame:
     columns = (
         parse_records(split, keep_empty_files=True)
         .select("*", F.posexplode("cells").alias("index", "cell"))
-        # CSV columns are told apart by position, JSON members by name alone.
-        .withColumn("index", F.when(F.col("file_format") == "csv", F.col("index")))
+        # CSV columns are told apart by position. JSON members go by name, and the last of a name counts.
+        .where(is_csv() | (F.col("index") == last_index_of(F.col("cells.name"), F.col("cell.name"))))
+        .withColumn("index", F.when(is_csv(), F.col("index")))
         .groupBy("file_id", "index", F.col("cell.name").alias("column_name"))
         .agg(
             inferred_type.otherwise("string").alias("inferred_type"),

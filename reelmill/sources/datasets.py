@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_CSV_DIALECT = {"header": "true", "escape": '"'}
+# RFC 4180: a quote is escaped by doubling it. Without the last option the reader would swallow U+0000.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _MICROSECOND_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {
     "csv": {

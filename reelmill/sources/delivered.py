@@ -32,12 +32,12 @@ def split_files(files: DataFrame) -> DataFrame:
         csv_fields(F.get(lines, 0)), lambda name, index: F.coalesce(name, F.concat(F.lit("_c"), index.cast("string")))
     )
     files = files.withColumn("file_format", file_format)
-    files = with_column_once(files, "lines", F.when(_is_csv(), csv_records(text)).otherwise(non_empty_lines(text)))
+    files = with_column_once(files, "lines", F.when(is_csv(), csv_records(text)).otherwise(non_empty_lines(text)))
     return files.select(
         "file_id",
         "file_format",
-        F.when(_is_csv(), F.coalesce(names, F.array())).alias("header"),
-        F.when(_is_csv(), F.slice(lines, 2, F.size(lines))).otherwise(lines).alias("records"),
+        F.when(is_csv(), F.coalesce(names, F.array())).alias("header"),
+        F.when(is_csv(), F.slice(lines, 2, F.size(lines))).otherwise(lines).alias("records"),
     )
 
 
@@ -49,14 +49,14 @@ def with_column_names(split: DataFrame) -> DataFrame:
     """
     keys = F.col("keys_per_line")
     width = F.size("header")
-    split = with_column_once(split, "keys_per_line", F.when(~_is_csv(), F.transform("records", json_keys)))
+    split = with_column_once(split, "keys_per_line", F.when(~is_csv(), F.transform("records", json_keys)))
     all_keys = F.sort_array(F.array_distinct(F.flatten(F.array_compact(keys))))
     malformed_csv = F.size(F.filter("records", lambda record: csv_width(record) != width))
     malformed_json = F.size(keys) - F.size(F.array_compact(keys))
     return split.withColumns(
         {
             "column_names": F.coalesce("header", all_keys),
-            "malformed_count": F.when(_is_csv(), malformed_csv).otherwise(malformed_json).cast("bigint"),
+            "malformed_count": F.when(is_csv(), malformed_csv).otherwise(malformed_json).cast("bigint"),
         }
     ).drop("keys_per_line")
 
@@ -77,8 +77,9 @@ def parse_records(split: DataFrame, keep_empty_files: bool = False) -> DataFrame
     )
     json_cells = F.transform(json_members(record), lambda member: member.dropFields("unquoted"))
     records = split.select("*", explode("records").alias("record_no", "record")).drop("records")
-    return with_column_once(records, "cells", F.when(_is_csv(), csv_cells).otherwise(json_cells)).drop("record")
+    return with_column_once(records, "cells", F.when(is_csv(), csv_cells).otherwise(json_cells)).drop("record")
 
 
-def _is_csv() -> Column:
+def is_csv() -> Column:
+    """Whether a row of ``split_files`` is a CSV file; all others are JSON lines."""
     return F.col("file_format") == "csv"
