@@ -29,7 +29,8 @@ def csv_fields(record: Column) -> Column:
 
 
 def _written_fields(record: Column) -> Column:
-    return find_all(F.concat(F.lit(","), record), f",({_FIELD})", group=1)
+    with_quotes = find_all(F.concat(F.lit(","), record), f",({_FIELD})", group=1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def _field_value(field: Column) -> Column:

@@ -1,13 +1,15 @@
 """Splitting of delimited genre lists."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN_GENRE = "Unknown"
 
 # The characters that separate genres, in their ASCII and full-width forms.
-_DELIMITERS = "[/|,，、;；]+"
-_EMPTY_TOKEN = "(?<![^/])(?![^/])"
+_DELIMITERS = "/|,，、;；"
+_EMPTY_EDGE = r"\A(?![^/])|\z(?<=/)"
 
 
 def genre_tokens(genres: Column) -> Column:
@@ -16,8 +18,8 @@ def genre_tokens(genres: Column) -> Column:
     ASCII white space is deleted first, and an empty token at either edge becomes 'Unknown'.
     Delimiters are reduced to a plain slash because ``split`` would compile a pattern for every row.
     """
-    slashed = F.regexp_replace(F.regexp_replace(genres, r"\s+", ""), _DELIMITERS, "/")
-    return F.split(F.regexp_replace(slashed, _EMPTY_TOKEN, UNKNOWN_GENRE), "/")
+    slashed = F.translate(genres, _DELIMITERS + string.whitespace, "/" * len(_DELIMITERS))
+    return F.array_remove(F.split(F.regexp_replace(slashed, _EMPTY_EDGE, UNKNOWN_GENRE), "/"), "")
 
 
 def distinct_genres(genres: Column) -> Column:

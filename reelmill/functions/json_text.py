@@ -3,67 +3,82 @@
 ``from_json`` does the parsing. Two things are added to it. Text after the closing brace makes the object
 invalid, where Spark would ignore it. And values other than strings keep their spelling: Spark turns
 ``12345678.0`` into ``1.2345678E7``, which would change an id or a vote count.
+
+Nearly all objects are flat and hold nothing that Spark would respell. One pattern recognises those, and
+only the others are checked further and have their values put in quotes before parsing.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from reelmill.functions.arrays import evaluated_once, last_index_of
+from reelmill.functions.arrays import evaluated_once
 from reelmill.functions.text import find_all
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_PLAIN_NUMBER = r"(?:0|-?[1-9][0-9]{0,6})\.[0-9]|0|-?[1-9][0-9]{0,17}"
+_PLAIN_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_PLAIN_NUMBER}|true|false|null){_SPACE}"
+_PLAIN_OBJECT = rf"\A{_SPACE}\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}{_SPACE}\z"
+_OBJECT_WITH_PROPER_STRINGS = rf"""\A{_SPACE}\{{(?:{_STRING}|[^"']++)*+\z"""
 _INSIDE_BRACES = r"(?s)\{(.*)\}"
 _UP_TO_COMMA = rf'(?:{_STRING}|[^",]++)++'
-_UNQUOTED_VALUE = rf'(?s)\A\s*+{_STRING}\s*+:\s*+(?!"|null)(.*\S)'
+_UNQUOTED_MEMBER = rf'(?s)\A(\s*+{_STRING}\s*+:)\s*+(?!"|null)(.*\S)'
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object."""
+    return text.rlike(_PLAIN_OBJECT) | _is_any_object(text)
 
 
 def json_keys(text: Column) -> Column:
     """The outermost keys of an object, or null if the text is not exactly one JSON object."""
-    return F.map_keys(_parsed_object(text))
+    return F.when(is_json_object(text), F.json_object_keys(text))
 
 
 def json_members(text: Column) -> Column:
-    """The outermost members of an object, or null if the text is not exactly one JSON object.
+    """The outermost members of an object as a map, or null if the text is not exactly one JSON object.
 
-    Each member is a struct of ``name``, ``value`` and ``unquoted``. A string is decoded and JSON null is
-    null. Any other value is its text as written, and has ``unquoted`` set.
+    A string is decoded and JSON null is null. Any other value is its text as written.
     """
+    return F.from_json(_prepared(text), "map<string,string>")
 
-    def members(entries: Column) -> Column:
-        spellings = F.transform(
-            _written_members(text, F.size(entries)),
-            lambda written: F.regexp_extract(written, _UNQUOTED_VALUE, 1),
-        )
-        return F.when(F.size(entries) == 0, F.array()).otherwise(F.zip_with(entries, spellings, _member))
 
-    return evaluated_once(F.map_entries(_parsed_object(text)), members)
+def json_fields(text: Column, names: Iterable[str]) -> Column:
+    """The ``json_members`` of exactly these names, as a struct. Of repeated members the last counts."""
+    return F.from_json(_prepared(text), StructType([StructField(name, StringType()) for name in names]))
 
 
-def member_named(members: Column, name: Column | str) -> Column:
-    """The last struct of an array whose ``name`` field equals ``name``, or null."""
-    return F.get(members, last_index_of(members["name"], name))
+def is_string_member(text: Column, name: str) -> Column:
+    """Whether the last outermost member of this name is a JSON string."""
+    return F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name]).eqNullSafe("STRING")
 
 
-def _parsed_object(text: Column) -> Column:
-    """The object as a map. Nothing but a lone value is valid both inside brackets and inside braces."""
-    is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit("}"))
-    return F.when(is_one_element, F.from_json(wrapped, "map<string,map<string,string>>", _STRICT)["object"])
+def _prepared(text: Column) -> Column:
+    return F.when(text.rlike(_PLAIN_OBJECT), text).when(_is_any_object(text), _with_quoted_values(text))
 
 
-def _member(entry: Column, spelling: Column) -> Column:
-    unquoted = spelling != ""
-    value = F.when(unquoted, spelling).otherwise(entry["value"])
-    return F.struct(entry["key"].alias("name"), value.alias("value"), unquoted.alias("unquoted"))
+def _is_any_object(text: Column) -> Column:
+    """Nothing but a lone value is valid both inside brackets and inside braces."""
+    return (
+        text.rlike(_OBJECT_WITH_PROPER_STRINGS)
+        & F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+        & F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+    )
 
 
-def _written_members(text: Column, member_count: Column) -> Column:
-    """The source text of each member of a valid object."""
-    return evaluated_once(
-        find_all(F.regexp_extract(text, _INSIDE_BRACES, 1), _UP_TO_COMMA),
-        lambda pieces: F.when(F.size(pieces) == member_count, pieces).otherwise(_rejoin_nested(pieces)),
-    )
+def _with_quoted_values(text: Column) -> Column:
+    """A valid object, with every outermost value but null turned into a string."""
+
+    def quoted(member: Column) -> Column:
+        name, spelling = (F.regexp_extract(member, _UNQUOTED_MEMBER, group) for group in (1, 2))
+        as_string = F.btrim(F.to_json(F.array(spelling)), F.lit("[]"))
+        return F.when(member.rlike(_UNQUOTED_MEMBER), F.concat(name, as_string)).otherwise(member)
+
+    members = evaluated_once(find_all(F.regexp_extract(text, _INSIDE_BRACES, 1), _UP_TO_COMMA), _rejoin_nested)
+    return F.concat(F.lit("{"), F.array_join(F.transform(members, quoted), ","), F.lit("}"))
 
 
 def _rejoin_nested(pieces: Column) -> Column:
@@ -81,4 +96,5 @@ def _rejoin_nested(pieces: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(pieces, start, end - start), ","))
 
     outside = F.struct(F.lit(0).alias("depth"), F.array().cast("array<int>").alias("starts"))
-    return F.aggregate(F.sequence(F.lit(1), F.size(pieces)), outside, step, rejoin)
+    rejoined = F.aggregate(F.sequence(F.lit(1), F.size(pieces)), outside, step, rejoin)
+    return F.when(F.exists(pieces, lambda piece: piece.rlike(r"[\[{]")), rejoined).otherwise(pieces)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted spellings: a decimal number with optional exponent and f/d suffix, NaN, and a year.
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[fFdD]?\s*+\z"
+_PLAIN_DECIMAL = r"\A[0-9]{1,18}+(?:\.[0-9]++)?+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*+nan\s*+\z"
 _YEAR = r"(19|20)\d{2}"
 
@@ -24,9 +25,9 @@ def is_blank(text: Column) -> Column:
 def parse_rating(text: Column) -> Column:
     """A finite decimal number, NaN for 'NaN' in any case, else null. No range is enforced."""
     number = text.try_cast("double")
-    finite = F.when(F.abs(number) < math.inf, number)
-    # Testing the pattern first also spares the cast its exception on every unreadable value.
-    return F.when(text.rlike(_DECIMAL), finite).when(text.rlike(_NOT_A_NUMBER), math.nan)
+    # Testing patterns first also spares the cast its exception on every unreadable value.
+    is_finite = text.rlike(_PLAIN_DECIMAL) | (text.rlike(_DECIMAL) & (F.abs(number) < math.inf))
+    return F.when(is_finite, number).when(text.rlike(_NOT_A_NUMBER), math.nan)
 
 
 def parse_year(text: Column) -> Column:
@@ -36,4 +37,4 @@ def parse_year(text: Column) -> Column:
 
 def parse_votes(text: Column) -> Column:
     """All ASCII digits of the text read as one integer; null without digits or beyond 64 bits."""
-    return F.nullif(F.regexp_replace(text, "[^0-9]", ""), F.lit("")).try_cast("bigint")
+    return F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit("")).try_cast("bigint")

@@ -3,22 +3,31 @@
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.staging import written
 
+# A task works on this many Arrow batches at a time, which by default is a million edges.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph given as pairs ``a`` and ``b``.
+    """Label the nodes of an undirected graph given as pairs of integers ``a`` and ``b``.
 
     Returns ``node`` and ``component`` for every node with a neighbour. A component is named after one of
-    its nodes, the same one in every run.
+    its nodes.
 
-    In each pass every node merges into the neighbour with the smallest hash. That shrinks the graph by a
-    constant factor whatever its shape, so even a long chain takes a logarithmic number of ever cheaper
-    passes. A node's neighbours are only aggregated, never gathered.
+    In each pass every node merges into the node of smallest hash that some task finds connected to it,
+    which is at worst its best neighbour. That shrinks the graph by a constant factor whatever its shape,
+    so even a long chain takes a logarithmic number of ever cheaper passes. The edges of a hub stay spread
+    over all tasks, which only report their best find for it.
     """
     merges: list[Lookup] = []
     edges = _simplified(edges)
@@ -42,9 +51,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    # An inner function is sent to the executors whole, so they need not have this package installed.
+    def best_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first_seen], kind="stable")
+            ends = np.argsort(by_hash)[ends].reshape(2, -1)
+            best = np.arange(len(nodes))
+            while np.any(ends[0] != ends[1]):
+                np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
+                while np.any(best != best[best]):
+                    best = best[best]
+                ends = best[ends]
+            yield pa.record_batch({"node": nodes[by_hash], "offer": nodes[by_hash][best]})
+
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b")])
+    offers = hashed.mapInArrow(best_in_chunks, edges.toDF("node", "offer").schema)
+    best_offer = F.min_by("offer", F.struct(F.xxhash64(F.lit(seed), "offer"), "offer"))
+    return offers.groupBy("node").agg(best_offer.alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, names: Lookup) -> DataFrame:

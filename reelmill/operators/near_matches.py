@@ -1,6 +1,6 @@
 """An exact self-join on an edit distance of at most one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.lookup import Lookup
@@ -18,11 +18,10 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
     about ``block_size``, so that the pairs of a very common one are written by many tasks.
     """
     spellings = checkpointed(
-        records.groupBy("scope", "text").agg(
-            F.min("id").alias("spelling"),
-            F.count("*").alias("records"),
-            F.ceil(F.count("*") / block_size).alias("blocks"),
-        )
+        records.groupBy("scope", "text")
+        .agg(F.count("*").alias("records"), F.ceil(F.count("*") / block_size).alias("blocks"))
+        .sortWithinPartitions("text", "scope")
+        .withColumn("spelling", F.monotonically_increasing_id())
     )
     repeated = spellings.where(F.col("records") > 1).selectExpr(
         *[f"{name} AS {name}_{side}" for name in ("spelling", "blocks") for side in "ab"], "scope", "0 AS distance"
@@ -46,16 +45,22 @@ def _spellings_one_edit_apart(spellings: DataFrame) -> DataFrame:
     if one without some position equals the other. Only hashes of the shortened texts are shuffled."""
     text, position = F.col("text"), F.col("position")
     without_position = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-    shortened = spellings.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text)))).select(
-        F.xxhash64("scope", without_position).alias("key"), "position", "spelling"
+    variant = F.when(position == 0, text).otherwise(without_position)
+    # Distinct spellings share a variant only by being close, so a hot spelling makes no hot key here.
+    shared = (
+        spellings.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(F.xxhash64("scope", variant).alias("key"), "position", "spelling")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("key")))
+        .where(F.col("sharers") > 1)
     )
-    whole = spellings.select(F.xxhash64("scope", text).alias("key"), F.col("spelling").alias("spelling_b"))
+    shared = checkpointed(shared.drop("sharers"))
+    shortened = shared.where(position > 0).withColumnRenamed("spelling", "spelling_a")
+    other = shared.withColumnRenamed("spelling", "spelling_b")
 
     # The planner does not count exploded rows and would take them for few enough to broadcast.
-    left = shortened.withColumnRenamed("spelling", "spelling_a").hint("merge")
-    right = shortened.withColumnRenamed("spelling", "spelling_b")
-    replaced = left.join(right, ["key", "position"]).where(F.col("spelling_a") < F.col("spelling_b"))
-    candidates = replaced.unionByName(left.join(whole, "key")).select("spelling_a", "spelling_b").distinct()
+    replaced = shortened.join(other.hint("merge"), ["key", "position"]).where("spelling_a < spelling_b")
+    inserted = shortened.join(other.where(position == 0).drop("position").hint("merge"), "key")
+    candidates = replaced.unionByName(inserted).select("spelling_a", "spelling_b").distinct()
 
     # Comparing the texts rules out the odd collision of hashes.
     return (

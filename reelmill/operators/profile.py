@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmill.functions.values import column_named, is_blank
 from reelmill.operators.ranking import top_per_group
@@ -20,13 +20,18 @@ def require_rows(rows: DataFrame) -> DataFrame:
 
 def missing_ratios(rows: DataFrame) -> DataFrame:
     """One row with each column's share of null or blank values, to four decimals. Refuses an empty input."""
+    return require_rows(rows).agg(*missing_shares(rows.schema))
 
-    def ratio(field: StructField) -> Column:
+
+def missing_shares(schema: StructType) -> list[Column]:
+    """The aggregates of ``missing_ratios``."""
+
+    def share(field: StructField) -> Column:
         value = column_named(field.name)
         missing = is_blank(value) if isinstance(field.dataType, StringType) else value.isNull()
-        return F.round(F.count_if(missing) / F.count("*"), 4).alias(field.name)
+        return F.round(F.avg(missing.cast("int")), 4).alias(field.name)
 
-    return require_rows(rows).agg(*map(ratio, rows.schema))
+    return [share(field) for field in schema]
 
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

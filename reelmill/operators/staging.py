@@ -1,10 +1,18 @@
 """Computing things once. Whole results are kept in the shared folder, where they outlive any executor."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.sources.files import new_work_folder, shared_folder
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, partition by partition and in order."""
@@ -32,9 +40,16 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a freshly read input before costly work on each row.
+    """Give every core an even share of a freshly read input before costly work on each row.
 
-    An input that already has enough partitions, as any large one does, is not shuffled.
+    A small input has few row groups, so most of its partitions may be empty. A large one is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run a Spark action on each of a few items at the same time, so that one's last tasks leave no cores idle."""
+    with ThreadPoolExecutor(len(items)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in running]

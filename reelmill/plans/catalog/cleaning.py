@@ -96,7 +96,7 @@ def surrogate_ids(raw: DataFrame, id_column: str = "id") -> DataFrame:
     source_id = F.col("source_id")
     taken = (
         rows.where(source_id.startswith(_GENERATED_PREFIX))
-        .groupBy(F.rtrim(source_id, F.lit(_GENERATED_PADDING)).alias("stem"))
+        .groupBy(F.btrim(source_id, F.lit(_GENERATED_PADDING)).alias("stem"))
         .agg((F.max(F.length(source_id)) + 1).alias("free_length"))
     )
     stems = rows.withColumn("stem", F.concat(F.lit(_GENERATED_PREFIX), F.col("row_id").cast("string")))

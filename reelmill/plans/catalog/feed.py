@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import json_members, member_named
+from reelmill.functions.json_text import json_fields
 from reelmill.operators.ranking import latest_per_key
 from reelmill.operators.staging import with_column_once
 from reelmill.plans.catalog.cleaning import DEFAULTS, has_usable_id, is_complete, standard_fields
@@ -29,10 +29,10 @@ def clean_messages(feed: DataFrame) -> DataFrame:
     The status is 'malformed', 'dropped' or 'accepted', and the fields are null unless it is the last.
     """
     members = F.col("members")
-    texts = {field: member_named(members, name)["value"] for field, name in _PAYLOAD_MEMBERS.items()}
+    texts = {field: members[name] for field, name in _PAYLOAD_MEMBERS.items()}
     status = F.when(members.isNull(), "malformed").when(is_complete(), "accepted").otherwise("dropped")
     return (
-        with_column_once(feed, "members", json_members(F.col("payload")))
+        with_column_once(feed, "members", json_fields(F.col("payload"), _PAYLOAD_MEMBERS.values()))
         .select("*", *standard_fields(texts))
         .withColumn("status", status)
         .fillna(DEFAULTS)

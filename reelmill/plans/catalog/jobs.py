@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelmill.functions.values import column_named
-from reelmill.operators.profile import describe_numbers, missing_ratios, require_rows
-from reelmill.operators.staging import checkpointed, spread
+from reelmill.operators.profile import describe_numbers, missing_shares, require_rows
+from reelmill.operators.staging import checkpointed, side_by_side, spread
 from reelmill.plans.catalog import reports
 from reelmill.plans.catalog.cleaning import clean, cleaned_movies, is_complete, standardize
 from reelmill.plans.catalog.mapping import ColumnMapping, mapping_for
-from reelmill.plans.catalog.quality import cleaning_counts
-from reelmill.reporting import log_rows
-from reelmill.sources.datasets import FORMATS, format_of, read_dataset, stored
+from reelmill.plans.catalog.quality import cleaning_figures
+from reelmill.reporting import Figures, log_rows
+from reelmill.sources.datasets import FORMATS, discard, format_of, read_dataset, stored
 from reelmill.sources.files import join_path, write_text
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,8 @@ def run_cleaning(spark: SparkSession, input_path: str, output_path: str, dataset
     before anything is written. With an empty output path nothing is written at all.
     """
     mapping = mapping_for(dataset_type)
-    return _clean_and_store(_standardize(require_rows(_read_raw(spark, input_path)), mapping), output_path)
+    standard = _standardize(_balanced(require_rows(_read_raw(spark, input_path)), input_path), mapping)
+    return _clean_and_store(standard, output_path, Figures())
 
 
 def run_analysis(
@@ -57,25 +58,27 @@ def run_analysis(
 ) -> dict[str, DataFrame]:
     """Do what ``run_cleaning`` does, profile the catalog on the way, and write the four reports.
 
-    Returns the five outputs by name. The reports are made from the stored table, not from the raw text.
-    Each has a few rows per genre or year, and is written as a single CSV file for people to open.
+    Returns the five outputs by name. The raw input is read once: it is profiled while the cleaned table is
+    written, and the reports are made from that table. Each report has a few rows per genre or year, and is
+    written as a single CSV file for people to open.
     """
     mapping = mapping_for(dataset_type)
     raw = require_rows(_read_raw(spark, input_path))
     log.info("Raw schema\n%s", raw.schema.treeString())
-    standard = _standardize(raw, mapping)
-    for stage, rows in (("Raw", raw), ("Standardised", standard)):
-        log_rows(log, f"{stage} rows", rows, _SAMPLE_ROWS)
-        log_rows(log, f"{stage} missing ratios", missing_ratios(rows))
-
-    movies = _clean_and_store(standard, output_path)
-    log_rows(log, "Numeric summary", describe_numbers(movies, ["rating", "year", "votes"]))
-    outputs = {CLEANED_OUTPUT: movies}
-    for name, report in REPORT_OUTPUTS.items():
-        rows = report(movies)
-        outputs[name] = stored(rows.coalesce(1), join_path(output_path, name), "csv") if output_path else rows
-        log_rows(log, name, outputs[name])
-    return outputs
+    log_rows(log, "Raw rows", raw, _SAMPLE_ROWS)
+    log_rows(log, "Standardised rows", _standardize(raw, mapping), _SAMPLE_ROWS)
+
+    figures = Figures()
+    raw = figures.watch(_balanced(raw, input_path), "Raw missing ratios", missing_shares(raw.schema))
+    standard = standardize(raw, mapping)
+    standard = figures.watch(standard, "Standardised missing ratios", missing_shares(standard.schema))
+    movies = _clean_and_store(standard, output_path, figures)
+    if output_path:
+        return _report_on(movies, output_path)
+    try:
+        return _report_on(movies.persist(), output_path)
+    finally:
+        movies.unpersist()
 
 
 def describe_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -101,7 +104,8 @@ def run_benchmark(
     """
     mapping = mapping_for(dataset_type)
     started = time.perf_counter()
-    result = checkpointed(reports.genre_averages(cleaned_movies(_read_raw(spark, input_path), mapping)))
+    raw = _balanced(_read_raw(spark, input_path), input_path)
+    result = checkpointed(reports.genre_averages(cleaned_movies(raw, mapping)))
     seconds = time.perf_counter() - started
     metrics = {"engine": "spark", "executors": executors, "time_sec": round(seconds, 4), "result_rows": result.count()}
     log.info("Benchmark %s", json.dumps(metrics))
@@ -128,14 +132,17 @@ def export_in_all_formats(raw: DataFrame, output_path: str) -> DataFrame:
             F.avg(F.when(is_complete(), F.col("rating"))).alias("avg_rating"),
         )
 
-    return reduce(DataFrame.unionByName, map(export, FORMATS))
+    return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, export, FORMATS))
 
 
 def _read_raw(spark: SparkSession, input_path: str) -> DataFrame:
     if not input_path:
         raise ValueError("An input path is required.")
-    raw = read_dataset(spark, input_path)
-    # One task reads a whole CSV file, but the work after reading need not stay there.
+    return read_dataset(spark, input_path)
+
+
+def _balanced(raw: DataFrame, input_path: str) -> DataFrame:
+    """One task reads a whole CSV file, but the work after reading need not stay there."""
     return spread(raw) if format_of(input_path) == "csv" else raw
 
 
@@ -144,7 +151,24 @@ def _standardize(raw: DataFrame, mapping: ColumnMapping) -> DataFrame:
     return standardize(raw, mapping)
 
 
-def _clean_and_store(standard: DataFrame, output_path: str) -> DataFrame:
-    log_rows(log, "Row counts", cleaning_counts(standard))
-    movies = clean(standard)
-    return stored(movies, join_path(output_path, CLEANED_OUTPUT)) if output_path else movies
+def _clean_and_store(standard: DataFrame, output_path: str, figures: Figures) -> DataFrame:
+    movies = clean(figures.watch(standard, "Row counts", cleaning_figures()))
+    if output_path:
+        movies = stored(movies, join_path(output_path, CLEANED_OUTPUT))
+    else:
+        discard(movies)
+    figures.report(log)
+    return movies
+
+
+def _report_on(movies: DataFrame, output_path: str) -> dict[str, DataFrame]:
+    def publish(name: str) -> DataFrame:
+        rows = REPORT_OUTPUTS[name](movies)
+        if output_path:
+            rows = stored(rows.coalesce(1), join_path(output_path, name), "csv")
+        log_rows(log, name, rows)
+        return rows
+
+    log_rows(log, "Numeric summary", describe_numbers(movies, ["rating", "year", "votes"]))
+    published = side_by_side(movies.sparkSession, publish, list(REPORT_OUTPUTS))
+    return {CLEANED_OUTPUT: movies, **dict(zip(REPORT_OUTPUTS, published))}

@@ -16,17 +16,18 @@ _MISREAD_VOTES = "[.万-]"
 
 def cleaning_counts(standard: DataFrame) -> DataFrame:
     """One row: the standardised rows, those that cleaning keeps and removes, and the values it fills."""
-    flags = standard.select(
-        is_complete().alias("kept"), F.isnull("genres").alias("no_genres"), F.isnull("year").alias("no_year")
-    )
-    kept = F.col("kept")
-    return flags.agg(
+    return standard.agg(*cleaning_figures())
+
+
+def cleaning_figures() -> list[Column]:
+    """The aggregates of ``cleaning_counts``."""
+    return [
         F.count("*").alias("raw_count"),
-        F.count_if(kept).alias("cleaned_count"),
-        F.count_if(~kept).alias("removed"),
-        F.count_if(kept & F.col("no_genres")).alias("genres_filled"),
-        F.count_if(kept & F.col("no_year")).alias("year_filled"),
-    )
+        F.count_if(is_complete()).alias("cleaned_count"),
+        F.count_if(~is_complete()).alias("removed"),
+        F.count_if(is_complete() & F.isnull("genres")).alias("genres_filled"),
+        F.count_if(is_complete() & F.isnull("year")).alias("year_filled"),
+    ]
 
 
 def parse_audit(raw: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:

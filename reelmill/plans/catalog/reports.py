@@ -1,9 +1,12 @@
 """The standard reports on the cleaned movies."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import round_half_up
+from reelmill.operators.lookup import Lookup
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.sketches import quantiles
 from reelmill.plans.catalog.cleaning import genre_rows, is_dated
@@ -67,15 +70,23 @@ def year_trend(movies: DataFrame) -> DataFrame:
 def genre_leaders(movies: DataFrame, count: int = 3) -> DataFrame:
     """The best movies of each genre, beside the size and mean rating of that genre.
 
-    Ranking comes before the join, so both of its sides have a few rows per genre.
+    The pass that sizes up the genres also finds a rating that their leaders must reach, so that only a few
+    rows are sorted: dealt into ``count`` lanes, a genre has that many rows as good as its worst lane's best.
     """
     rows = genre_rows(movies)
-    leaders = top_per_group(rows, "genre", best_first("movie_id", "title", "year"), count, "rank_in_genre")
-    genres = rows.groupBy("genre").agg(
-        F.count("*").alias("genre_movie_count"), round_half_up(F.avg("rating")).alias("genre_avg_rating")
+    lane_bests = [F.max(F.when(F.col("lane") == lane, F.col("rating")).otherwise(-math.inf)) for lane in range(count)]
+    genres = (
+        rows.withColumn("lane", F.monotonically_increasing_id() % count)
+        .groupBy("genre")
+        .agg(
+            F.count("*").alias("genre_movie_count"),
+            round_half_up(F.avg("rating")).alias("genre_avg_rating"),
+            F.array_min(F.array(*lane_bests)).alias("qualifying_rating"),
+        )
     )
+    qualified = Lookup(genres, ["genre"]).join_onto(rows).where(F.col("rating") >= F.col("qualifying_rating"))
     return (
-        leaders.select("genre", "rank_in_genre", "title", "rating", "year")
-        .join(genres, "genre")
+        top_per_group(qualified, "genre", best_first("movie_id", "title", "year"), count, "rank_in_genre")
+        .select("genre", "rank_in_genre", "title", "rating", "year", "genre_movie_count", "genre_avg_rating")
         .orderBy("genre", "rank_in_genre")
     )

@@ -7,9 +7,24 @@ from reelmill.functions.numbers import round_half_up
 from reelmill.plans.catalog.cleaning import cleaned_movies, genre_rows
 from reelmill.sources.store import Table, TableStore
 
-# One row per delivery, genre and day. Deviations are taken from the row's own mean, which keeps them precise.
+
+def _pooled(moments: DataFrame) -> DataFrame:
+    """One row per genre and day. Deviations are always taken from the row's own mean, which keeps them precise."""
+    size, same_day = F.col("size"), Window.partitionBy("genre", "crawl_day")
+    offset = F.col("mean") - F.col("pooled_mean")
+    return (
+        moments.withColumn("pooled_mean", F.sum(size * F.col("mean")).over(same_day) / F.sum(size).over(same_day))
+        .groupBy("genre", "crawl_day")
+        .agg(
+            F.sum(size).alias("size"),
+            F.first("pooled_mean").alias("mean"),
+            F.sum(F.col("squared_deviations") + size * offset * offset).alias("squared_deviations"),
+        )
+    )
+
+
 DAILY_MOMENTS = Table(
-    "daily_moments", "genre string, crawl_day date, size bigint, mean double, squared_deviations double"
+    "daily_moments", "genre string, crawl_day date, size bigint, mean double, squared_deviations double", _pooled
 )
 HISTORY = Table(
     "genre_history",
@@ -49,7 +64,7 @@ def read_history(store: TableStore) -> DataFrame:
 
 
 def _accumulated(moments: DataFrame) -> DataFrame:
-    """The window holds one row per day and delivery, however many movies the genre has."""
+    """The window holds one row per day, however many movies the genre has."""
     to_date = Window.partitionBy("genre").orderBy(F.asc_nulls_first("crawl_day"))
     size, offset = F.col("size"), F.col("mean") - F.col("first_mean")
     count = F.sum(size).over(to_date)
@@ -61,12 +76,10 @@ def _accumulated(moments: DataFrame) -> DataFrame:
         .select(
             "genre",
             "crawl_day",
-            "size",
+            size.alias("new_rows"),
             count.alias("movie_count"),
             round_half_up(F.col("first_mean") + offset_sum / count).alias("avg_rating"),
             round_half_up(F.sqrt(variance)).alias("std_rating"),
         )
         .where(F.col("crawl_day").isNotNull())
-        .groupBy("genre", "crawl_day", "movie_count", "avg_rating", "std_rating")
-        .agg(F.sum(size).alias("new_rows"))
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import member_named
+from reelmill.functions.arrays import last_index_of
 from reelmill.operators.lookup import Lookup
+from reelmill.operators.staging import with_column_once
 from reelmill.plans.catalog.cleaning import clean, standard_fields
 from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL, MOVIES, ColumnMapping
-from reelmill.plans.deliveries.inspection import with_matches
-from reelmill.sources.delivered import parse_records, split_files
+from reelmill.plans.deliveries.inspection import matched_parts
+from reelmill.sources.delivered import is_first_part, parse_records
 from reelmill.sources.store import Table, TableStore
 
 MOVIES_TABLE = Table("movies", f"file_id bigint, {FIELDS_DDL}")
@@ -21,14 +22,7 @@ def standard_records(files: DataFrame, mapping: ColumnMapping = MOVIES, generate
     Gives ``file_id``, ``file_format``, ``malformed`` (set for a broken JSON line) and the six typed fields.
     With ``generate_ids``, records of a file without an id column get one from file id and record number.
     """
-    accepted = with_matches(split_files(files), mapping).where(_status() == "loaded")
-    texts = {field: member_named(F.col("cells"), _source_column(field))["value"] for field in FIELDS}
-    if generate_ids:
-        generated = F.concat_ws("-", F.lit("file"), "file_id", "record_no")
-        texts["movie_id"] = F.when(_source_column("movie_id").isNull(), generated).otherwise(texts["movie_id"])
-    return parse_records(accepted).select(
-        "file_id", "file_format", F.isnull("cells").alias("malformed"), *standard_fields(texts)
-    )
+    return _standardized(matched_parts(files, mapping), generate_ids)
 
 
 def consolidate(store: TableStore, files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
@@ -43,23 +37,36 @@ def consolidate(store: TableStore, files: DataFrame, mapping: ColumnMapping = MO
             return store.read(LEDGER)
         files = unseen.join_onto(files, "semi")
 
-    loaded = store.add(MOVIES_TABLE, clean(standard_records(files, mapping, generate_ids=True)))
+    parts = matched_parts(files, mapping)
+    loaded = store.add(MOVIES_TABLE, clean(_standardized(parts, generate_ids=True)))
     figures = loaded.groupBy("file_id").agg(F.count("*").alias("cleaned_count"), F.avg("rating").alias("avg_rating"))
-    entries = with_matches(split_files(files), mapping).select(
-        "file_id", _status().alias("status"), F.size("records").alias("raw_count")
+    entries = parts.where(is_first_part()).select(
+        "file_id", _status().alias("status"), F.col("record_count").alias("raw_count")
     )
     store.add(LEDGER, entries.join(figures, "file_id", "left").fillna({"cleaned_count": 0}))
     store.commit("files")
     return store.read(LEDGER)
 
 
+def _standardized(parts: DataFrame, generate_ids: bool) -> DataFrame:
+    accepted = parts.where(_status() == "loaded").withColumn("sources", F.array(*map(_source_column, FIELDS)))
+    picked = F.transform("sources", lambda name: F.get("values", last_index_of(F.col("names"), name)))
+    records = with_column_once(parse_records(accepted), "texts", picked)
+    texts = {field: F.col("texts")[index] for index, field in enumerate(FIELDS)}
+    if generate_ids:
+        lacks_ids = F.col("sources")[FIELDS.index("movie_id")].isNull()
+        generated = F.concat_ws("-", F.lit("file"), "file_id", "record_no")
+        texts["movie_id"] = F.when(lacks_ids, generated).otherwise(texts["movie_id"])
+    return records.select("file_id", "file_format", F.isnull("values").alias("malformed"), *standard_fields(texts))
+
+
 def _source_column(field: str) -> Column:
     return F.col("matches")[field]["source_column"]
 
 
 def _status() -> Column:
     return (
-        F.when(F.size("records") == 0, "empty")
+        F.when(F.col("record_count") == 0, "empty")
         .when(_source_column("title").isNull(), "no_title")
         .when(_source_column("rating").isNull(), "no_rating")
         .otherwise("loaded")

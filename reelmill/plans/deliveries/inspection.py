@@ -7,7 +7,7 @@ from reelmill.functions.arrays import last_index_of
 from reelmill.operators.column_matching import match_in_header, normal_forms
 from reelmill.operators.staging import with_column_once
 from reelmill.plans.catalog.mapping import FIELDS, MOVIES, ColumnMapping
-from reelmill.sources.delivered import is_csv, parse_records, split_files, with_column_names
+from reelmill.sources.delivered import is_csv, is_first_part, malformed_records, parse_records, split_files
 
 _LONG = r"\A-?[0-9]{1,18}\z"
 _DOUBLE = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -15,27 +15,24 @@ _DOUBLE = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 def inventory(files: DataFrame) -> DataFrame:
     """The format of every file, and its numbers of columns, records and malformed records."""
-    return with_column_names(split_files(files)).select(
-        "file_id",
-        "file_format",
-        F.size("column_names").alias("column_count"),
-        F.size("records").cast("bigint").alias("record_count"),
-        "malformed_count",
+    return (
+        split_files(files)
+        .groupBy("file_id", "file_format", F.size("column_names").alias("column_count"), "record_count")
+        .agg(F.sum(malformed_records()).alias("malformed_count"))
     )
 
 
 def inferred_schemas(files: DataFrame) -> DataFrame:
     """Position, name, type and number of nulls of every column of every file, judged on all its values."""
-    value = F.col("cell.value")
+    index, value = F.col("index"), F.col("value")
     inferred_type = F.when(F.every(value.rlike(_LONG)), "long").when(F.every(value.rlike(_DOUBLE)), "double")
-    split = split_files(files).withColumn("record_count", F.size("records"))
     columns = (
-        parse_records(split, keep_empty_files=True)
-        .select("*", F.posexplode("cells").alias("index", "cell"))
+        parse_records(split_files(files), keep_empty_files=True)
+        .select("*", F.posexplode("names").alias("index", "column_name"))
         # CSV columns are told apart by position. JSON members go by name, and the last of a name counts.
-        .where(is_csv() | (F.col("index") == last_index_of(F.col("cells.name"), F.col("cell.name"))))
-        .withColumn("index", F.when(is_csv(), F.col("index")))
-        .groupBy("file_id", "index", F.col("cell.name").alias("column_name"))
+        .where(is_csv() | (index == last_index_of(F.col("names"), F.col("column_name"))))
+        .withColumns({"value": F.get("values", index), "index": F.when(is_csv(), index)})
+        .groupBy("file_id", "index", "column_name")
         .agg(
             inferred_type.otherwise("string").alias("inferred_type"),
             (F.max("record_count") - F.count(value)).alias("null_count"),
@@ -45,18 +42,18 @@ def inferred_schemas(files: DataFrame) -> DataFrame:
     return columns.select("file_id", position.alias("column_position"), "column_name", "inferred_type", "null_count")
 
 
-def with_matches(split: DataFrame, mapping: ColumnMapping) -> DataFrame:
-    """Add ``matches`` to ``split_files``: for each standard field its ``source_column`` and ``match_kind``."""
+def matched_parts(files: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """``split_files`` with ``matches``: for each standard field its ``source_column`` and ``match_kind``."""
     names = F.col("column_names")
     matches = [
         match_in_header(names, F.col("forms"), synonyms, mapping.fuzzy).alias(field)
         for field, synonyms in mapping.synonyms.items()
     ]
-    named = with_column_names(split).withColumn("forms", normal_forms(names))
-    return with_column_once(named, "matches", F.struct(*matches)).drop("forms")
+    parts = split_files(files).withColumn("forms", normal_forms(names))
+    return with_column_once(parts, "matches", F.struct(*matches)).drop("forms")
 
 
 def column_mappings(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
     """Six rows per file: the column that holds each standard field, and how it was found."""
     targets = [F.struct(F.lit(field).alias("target"), f"matches.{field}.*") for field in FIELDS]
-    return with_matches(split_files(files), mapping).select("file_id", F.inline(F.array(*targets)))
+    return matched_parts(files, mapping).where(is_first_part()).select("file_id", F.inline(F.array(*targets)))

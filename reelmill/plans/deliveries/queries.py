@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators.staging import spread
 from reelmill.plans.catalog.mapping import FIELDS
 from reelmill.plans.deliveries import ingest, inspection
 from reelmill.sources.datasets import stored
-from reelmill.sources.delivered import is_csv
+from reelmill.sources.delivered import file_format
 from reelmill.sources.files import new_work_folder
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "catalog_files"))
+    return read_table(spark, data_dir, "catalog_files")
 
 
 def catalog_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +32,13 @@ def catalog_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files, whatever their headers, as one typed table."""
-    records = ingest.standard_records(_files(spark, data_dir)).where(is_csv())
+    records = ingest.standard_records(_files(spark, data_dir).where(file_format() == "csv"))
     return stored(records.select("file_id", *FIELDS), new_work_folder(spark, "csv-records"))
 
 
 def json_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the JSON-lines files, whatever their keys, as one typed table with broken lines marked."""
-    records = ingest.standard_records(_files(spark, data_dir)).where(~is_csv())
+    records = ingest.standard_records(_files(spark, data_dir).where(file_format() == "json"))
     return stored(records.select("file_id", "malformed", *FIELDS), new_work_folder(spark, "json-records"))
 
 

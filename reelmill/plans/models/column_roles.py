@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.staging import checkpointed
 from reelmill.plans.catalog.mapping import FIELDS, MOVIES, ColumnMapping
-from reelmill.plans.deliveries.inspection import with_matches
+from reelmill.plans.deliveries.inspection import matched_parts
 from reelmill.plans.models.holdout import has_role, row_role
 from reelmill.reporting import log_rows
-from reelmill.sources.delivered import parse_records, split_files
+from reelmill.sources.delivered import parse_records
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +79,8 @@ def _shape_counts(files: DataFrame, mapping: ColumnMapping) -> DataFrame:
     unnamed_fields = F.array_compact(F.array(*[F.when(~is_named[field], field) for field in FIELDS]))
     roles = [F.when(is_named[field] & (matches[field]["source_column"] == name), field) for field in FIELDS]
     return (
-        parse_records(with_matches(split_files(files), mapping).withColumn("unnamed_fields", unnamed_fields))
-        .select("*", F.inline("cells").alias("column_name", "value"))
+        parse_records(matched_parts(files, mapping).withColumn("unnamed_fields", unnamed_fields))
+        .select("*", F.inline(F.arrays_zip("names", "values")).alias("column_name", "value"))
         .where(F.col("value").isNotNull())
         .withColumns({"header_role": F.coalesce(*roles), "shape": _shape(F.col("value"))})
         .groupBy(*_COLUMN, "header_role", "unnamed_fields", "shape")

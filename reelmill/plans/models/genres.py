@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelmill.functions.genres import known_genres
 from reelmill.functions.text import has_word
 from reelmill.operators.lookup import Lookup
-from reelmill.operators.staging import checkpointed
+from reelmill.operators.ranking import latest_per_key
+from reelmill.operators.staging import checkpointed, written
 from reelmill.plans.models.holdout import has_role, row_role
 from reelmill.plans.models.word_evidence import count_evidence, expected, is_marker, summary_terms
 from reelmill.reporting import log_rows
@@ -19,20 +20,23 @@ log = logging.getLogger(__name__)
 def impute_genres(movies: DataFrame) -> DataFrame:
     """A ``predicted_genre`` for every cleaned movie with a ``row_id`` and a word in its ``summary``.
 
-    This is naive Bayes on the words that clearly mark a genre. The model is a table joined onto the
-    summaries' words, so neither vocabulary nor genres need to fit in memory. Common words mark nothing and
-    drop out of that join. A summary without any marker gets the commonest genre.
+    This is naive Bayes on the words that clearly mark a genre, each speaking for the genre that it marks
+    best. The model is a table joined onto the summaries' words, so neither vocabulary nor genres need to
+    fit in memory. Common words mark nothing and drop out of that join. A summary without any marker gets
+    the commonest genre.
     """
     summary, labels = F.col("summary"), F.col("labels")
-    documents = checkpointed(
+    documents = written(
         movies.where(has_word(summary))
         .select("row_id", known_genres(F.col("genres")).alias("labels"), summary_terms(summary).alias("words"))
         .select("*", row_role(F.size(labels) > 0, F.col("row_id")))
     )
     evidence = count_evidence(documents.where(has_role("train")))
     commonest = evidence.labels.table.agg(F.min_by("label", F.struct(-F.col("label_size"), "label"))).scalar()
-    log_lift = F.log((F.col("observed") + 1) / (expected() + 1)).alias("log_lift")
-    markers = Lookup(evidence.pairs.where(is_marker()).select("word", "label", "label_size", log_lift), ["word"])
+    lifts = evidence.pairs.where(is_marker()).select(
+        "word", "label", "label_size", "observed", F.log((F.col("observed") + 1) / (expected() + 1)).alias("log_lift")
+    )
+    markers = Lookup(latest_per_key(lifts, ["word"], [F.col("observed") * F.col("log_lift"), "label"]), ["word"])
     best = (
         markers.join_onto(documents.select("row_id", F.explode("words").alias("word")))
         .groupBy("row_id", "label")

@@ -41,4 +41,4 @@ def unified_genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_role_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, rating and other columns of delivered files, proposed from their values."""
-    return column_roles.infer_column_roles(spread(read_table(spark, data_dir, "catalog_files")))
+    return column_roles.infer_column_roles(read_table(spark, data_dir, "catalog_files"))

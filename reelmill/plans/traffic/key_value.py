@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.http import form_field, is_form_type, is_json_type
-from reelmill.functions.json_text import json_members, member_named
+from reelmill.functions.json_text import is_string_member, json_fields
 from reelmill.operators.ordered_groups import OrderedGroups, last_before
 from reelmill.operators.staging import with_column_once
 from reelmill.plans.traffic.routes import EFFECT_ORDER, names_a_key, requested_key
 
+_VALUE_FIELD = "value"
+_SPELLED_LIKE_OTHER_KIND = r"\A(?:true\z|false\z|[\[{])"
+
 
 def key_operations(requests: DataFrame) -> DataFrame:
     """The reads and write attempts among requests, batch or stream; copies stay.
@@ -20,12 +23,12 @@ def key_operations(requests: DataFrame) -> DataFrame:
     body, content_type = F.col("body"), F.col("content_type")
     sends_json, sends_form = is_write() & is_json_type(content_type), is_write() & is_form_type(content_type)
     operations = requests.where(F.col("method").isin("GET", "POST") & names_a_key())
-    operations = with_column_once(operations, "members", F.when(sends_json, json_members(body)))
+    operations = with_column_once(operations, "members", F.when(sends_json, json_fields(body, [_VALUE_FIELD])))
 
-    member = member_named(F.col("members"), "value")
-    is_other_kind = member["unquoted"] & ~member["value"].rlike(r"\A[-0-9]")
+    member = F.col("members")[_VALUE_FIELD]
+    is_other_kind = member.rlike(_SPELLED_LIKE_OTHER_KIND) & ~is_string_member(body, _VALUE_FIELD)
     is_invalid = sends_json & (F.col("members").isNull() | is_other_kind)
-    value = F.when(is_invalid, None).when(sends_form, form_field(body, "value")).otherwise(member["value"])
+    value = F.when(is_invalid, None).when(sends_form, form_field(body, _VALUE_FIELD)).otherwise(member)
     outcome = F.when(is_stored(), "stored").when(is_invalid, "invalid").when(is_write(), "missing_value")
     return with_column_once(operations, "kv_value", value).select(
         "request_id", "ts", "method", requested_key().alias("kv_key"), outcome.alias("outcome"), "kv_value"

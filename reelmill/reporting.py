@@ -1,12 +1,35 @@
 """Small tables in a job's log."""
 
 import logging
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 
 def log_rows(log: logging.Logger, title: str, rows: DataFrame, limit: int = 100) -> None:
     """Log the first rows of a table at level INFO."""
-    table = pd.DataFrame(rows.take(limit), columns=rows.columns, dtype=object)
+    _log_table(log, title, rows.take(limit), rows.columns)
+
+
+class Figures:
+    """Aggregates that the first action on their rows computes in passing, so that they cost no scan of their own."""
+
+    def __init__(self) -> None:
+        self._observations: dict[str, Observation] = {}
+
+    def watch(self, rows: DataFrame, title: str, aggregates: Sequence[Column]) -> DataFrame:
+        """The same rows, watched for these aggregates."""
+        self._observations[title] = Observation()
+        return rows.observe(self._observations[title], *aggregates)
+
+    def report(self, log: logging.Logger) -> None:
+        """Log all figures at level INFO. The action must have run."""
+        for title, observation in self._observations.items():
+            figures = observation.get
+            _log_table(log, title, [tuple(figures.values())], list(figures))
+
+
+def _log_table(log: logging.Logger, title: str, rows: Sequence[tuple], columns: Sequence[str]) -> None:
+    table = pd.DataFrame(rows, columns=columns, dtype=object)
     log.info("%s\n%s", title, table.to_string(index=False, max_colwidth=60))

@@ -25,6 +25,9 @@ _CONNECTOR_SETTINGS = {
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond this many groups a task sorts its rows to fill sketches; by default years and genres are too many.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    "spark.ui.enabled": "false",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,6 +70,11 @@ def stored(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFram
     return read_dataset(rows.sparkSession, path, file_format, schema=rows.schema)
 
 
+def discard(rows: DataFrame) -> None:
+    """Compute all rows and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def _checked(file_format: str) -> str:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; expected one of {', '.join(FORMATS)}.")

@@ -1,19 +1,21 @@
 """Delivered CSV and JSON-lines files, each with its own columns, as rows of ``file_id``, ``path``, ``content``.
 
 Spark's readers apply one schema to all files. Here every file's header is data, so any number of layouts
-is parsed in one pass and without a shuffle. A file is a single value and so at most 2 GB, which bounds the
-work on one row; larger files belong to ``read_dataset``.
+is read together. A file is a single value and so at most 2 GB; larger files belong to ``read_dataset``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.csv_text import csv_fields, csv_records, csv_width
-from reelmill.functions.json_text import json_keys, json_members
+from reelmill.functions.json_text import is_json_object, json_keys, json_members
 from reelmill.functions.text import non_empty_lines
-from reelmill.operators.staging import with_column_once
+from reelmill.operators.lookup import Lookup
+from reelmill.operators.staging import checkpointed, spread, with_column_once
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_HARMLESS_FILE_BYTES = 256 << 10
+_RECORDS_PER_PART = 500
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,63 +25,92 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"), F.col("value").alias("content"))
 
 
+def file_format() -> Column:
+    """'json' for a file whose ``path`` has a part named *.json, in any case; else 'csv'."""
+    return F.when(F.col("path").rlike(r"(?i)\.json(/|\z)"), "json").otherwise("csv")
+
+
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per file: ``file_id``, ``file_format``, a CSV file's ``header``, and its ``records`` as text."""
+    """Files as parts: ``records`` as text, from number ``first_record`` on, with what is known of the file.
+
+    That is its ``file_id``, ``file_format``, ``record_count`` and ``column_names``, and for CSV the same
+    names as ``header``. The columns of JSON lines are all their outermost keys, in code point order.
+
+    Usually a file is one part and nothing is shuffled. If one file is so large a share of the input that
+    its task would hold up the job, the files are cut into small parts and those are dealt over all cores.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = F.octet_length("content")
+    is_lopsided = F.max(size) > F.greatest(F.sum(size) / cores / 2, F.lit(_HARMLESS_FILE_BYTES))
+    keys = F.array_distinct(F.flatten(F.array_compact(F.transform("records", json_keys))))
+    if files.agg(is_lopsided).first()[0]:
+        parts = checkpointed(_cut(_whole(files)).repartition(cores))
+        keys_of_parts = parts.where(~is_csv()).select("file_id", F.explode(keys).alias("key"))
+        keys_of_files = keys_of_parts.groupBy("file_id").agg(F.collect_set("key").alias("keys"))
+        parts = Lookup(keys_of_files, ["file_id"]).join_onto(parts, "left")
+    else:
+        parts = _whole(spread(files)).withColumn("keys", F.when(~is_csv(), keys))
+    return parts.withColumn("column_names", F.coalesce("header", F.sort_array("keys"), F.array())).drop("keys")
+
+
+def is_csv() -> Column:
+    """Whether a part belongs to a CSV file; all others are JSON lines."""
+    return F.col("file_format") == "csv"
+
+
+def is_first_part() -> Column:
+    """True for exactly one part of every file, also of an empty one."""
+    return F.col("first_record") == 0
+
+
+def malformed_records() -> Column:
+    """How many of a part's records are CSV of another width than the header, or not one JSON object."""
+    of_other_width = F.filter("records", lambda record: csv_width(record) != F.size("header"))
+    not_objects = F.filter("records", lambda record: ~is_json_object(record))
+    return F.size(F.when(is_csv(), of_other_width).otherwise(not_objects))
+
+
+def parse_records(parts: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+    """Turn the ``records`` of parts into one row each, with ``record_no`` and the arrays ``names`` and ``values``.
+
+    A CSV record has the names of its header, and loses any values beyond those. A JSON line has its own
+    members, and nulls for both arrays if it is malformed. With ``keep_empty_files`` a file without records
+    gives one row without values and with null ``record_no``.
+    """
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    record = F.col("record")
+    records = parts.select("*", explode("records").alias("index", "record"))
+    records = with_column_once(records, "members", F.when(~is_csv(), json_members(record)))
+    fields = F.coalesce(F.slice(csv_fields(record), 1, F.size("header")), F.array())
+    records = with_column_once(records, "values", F.when(is_csv(), fields).otherwise(F.map_values("members")))
+    return records.withColumns(
+        {"record_no": F.col("first_record") + F.col("index"), "names": F.coalesce("header", F.map_keys("members"))}
+    ).drop("records", "first_record", "index", "record", "members")
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    """Every file as a single part."""
     content, lines = F.col("content"), F.col("lines")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    file_format = F.when(F.col("path").rlike(r"(?i)\.json(/|\z)"), "json").otherwise("csv")
     names = F.transform(
         csv_fields(F.get(lines, 0)), lambda name, index: F.coalesce(name, F.concat(F.lit("_c"), index.cast("string")))
     )
-    files = files.withColumn("file_format", file_format)
+    records = F.when(is_csv(), F.slice(lines, 2, F.size(lines))).otherwise(lines)
+    files = files.withColumn("file_format", file_format())
     files = with_column_once(files, "lines", F.when(is_csv(), csv_records(text)).otherwise(non_empty_lines(text)))
     return files.select(
         "file_id",
         "file_format",
         F.when(is_csv(), F.coalesce(names, F.array())).alias("header"),
-        F.when(is_csv(), F.slice(lines, 2, F.size(lines))).otherwise(lines).alias("records"),
+        F.size(records).cast("bigint").alias("record_count"),
+        F.lit(0).alias("first_record"),
+        records.alias("records"),
     )
 
 
-def with_column_names(split: DataFrame) -> DataFrame:
-    """Add ``column_names`` and ``malformed_count`` to ``split_files``.
-
-    The columns of a JSON file are the outermost keys of all its lines, in code point order. Malformed are
-    CSV records of another width than the header, and JSON lines that are not one object.
-    """
-    keys = F.col("keys_per_line")
-    width = F.size("header")
-    split = with_column_once(split, "keys_per_line", F.when(~is_csv(), F.transform("records", json_keys)))
-    all_keys = F.sort_array(F.array_distinct(F.flatten(F.array_compact(keys))))
-    malformed_csv = F.size(F.filter("records", lambda record: csv_width(record) != width))
-    malformed_json = F.size(keys) - F.size(F.array_compact(keys))
-    return split.withColumns(
-        {
-            "column_names": F.coalesce("header", all_keys),
-            "malformed_count": F.when(is_csv(), malformed_csv).otherwise(malformed_json).cast("bigint"),
-        }
-    ).drop("keys_per_line")
-
-
-def parse_records(split: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Turn the ``records`` of ``split_files`` into one row each, with ``record_no`` and ``cells``.
-
-    Cells are structs of ``name`` and ``value``. A CSV record has one per header column, cut or padded with
-    nulls. A JSON line has one per member, and null for ``cells`` if it is malformed. With
-    ``keep_empty_files`` a file without records gives one row of null values and null ``record_no``.
-    """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    record = F.col("record")
-    csv_cells = F.zip_with(
-        "header",
-        F.coalesce(F.slice(csv_fields(record), 1, F.size("header")), F.array()),
-        lambda name, value: F.struct(name.alias("name"), value.alias("value")),
+def _cut(whole: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(_RECORDS_PER_PART))
+    parts = F.transform(starts, lambda start: F.struct(start, F.slice("records", start + 1, _RECORDS_PER_PART)))
+    return whole.select(
+        "file_id", "file_format", "header", "record_count", F.inline(parts).alias("first_record", "records")
     )
-    json_cells = F.transform(json_members(record), lambda member: member.dropFields("unquoted"))
-    records = split.select("*", explode("records").alias("record_no", "record")).drop("records")
-    return with_column_once(records, "cells", F.when(is_csv(), csv_cells).otherwise(json_cells)).drop("record")
-
-
-def is_csv() -> Column:
-    """Whether a row of ``split_files`` is a CSV file; all others are JSON lines."""
-    return F.col("file_format") == "csv"

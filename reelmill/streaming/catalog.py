@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import round_half_up
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.ranking import latest_per_key, top_per_group
-from reelmill.operators.staging import checkpointed
+from reelmill.operators.staging import checkpointed, spread
 from reelmill.plans.catalog.cleaning import cleaned_movies, genre_rows, is_dated
 from reelmill.plans.catalog.feed import MESSAGE_ORDER, clean_messages, is_accepted, latest_changes
 from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL
@@ -81,7 +81,7 @@ class LiveGenreSummary(StreamJob):
     SUMMARY = Table("summary", "genre string, movie_count bigint, avg_rating double, std_rating double")
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        arrived = checkpointed(latest_changes(batch).select("movie_id", *MESSAGE_ORDER, "rating", "genres"))
+        arrived = checkpointed(latest_changes(spread(batch)).select("movie_id", *MESSAGE_ORDER, "rating", "genres"))
         movie_ids = Lookup(arrived.select("movie_id"), ["movie_id"])
         before = checkpointed(store.read(self.RECORDS, only=lambda records: movie_ids.join_onto(records, "semi")))
         after = store.add(self.RECORDS, before.unionByName(arrived))

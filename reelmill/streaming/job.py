@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.sources.datasets import discard
 from reelmill.sources.files import join_path
 from reelmill.sources.store import TableStore
 
@@ -56,7 +57,7 @@ class StreamJob(ABC):
         def commit(batch: DataFrame, number: int) -> None:
             if store.has_applied(_SOURCE, number):
                 # Spark's own state advances only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
+                discard(batch)
                 return
             self.apply(batch, store)
             store.commit(_SOURCE, number)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.staging import spread
 from reelmill.plans.text.counts import word_counts
 from reelmill.sources.store import Table, TableStore
 from reelmill.streaming.job import StreamJob
@@ -18,7 +19,7 @@ class WordCounts(StreamJob):
     )
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        store.add(self.COUNTS, word_counts(batch))
+        store.add(self.COUNTS, word_counts(spread(batch)))
 
     def result(self) -> DataFrame:
         return self.store().read(self.COUNTS)

@@ -17,6 +17,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Tests are many and short, so the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -80,6 +80,14 @@ def build(seed):
     }
 
 
+def lopsided_files():
+    """Small files beside a huge one of each format. The huge JSON file names its title only in its last line."""
+    chance = random.Random(1)
+    lines = [*(_json_object(chance, _HEADERS[4]) for _ in range(4000)), '{"title":"Late","rate":7}']
+    huge = [(-1, "huge.csv", _csv_file(chance, _HEADERS[1], 8000)), (-2, "huge.json", "\n".join(lines))]
+    return huge + _files(chance)
+
+
 def write_table(path, name, rows):
     """Write tuples as a Parquet file with the schema of the named table."""
     schema = SCHEMAS[name]

@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +58,12 @@ def assert_matches_sql(rows, data_dir, sql):
     assert_same_rows(rows.collect(), expected.fetchall())
 
 
+def largest_task_share(rows):
+    """The share of a DataFrame's rows that its busiest task produces."""
+    sizes = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def physical_plan(rows):
     """The plan of a DataFrame as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -13,8 +13,8 @@ from reelmill.plans.deliveries import ingest, inspection, queries
 from reelmill.sources.delivered import read_landing_folder
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table
-from tests import brute_force
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests import brute_force, odd_tables
+from tests.support import assert_same_rows, frame, largest_task_share, run_sql, tuples
 
 FILES_SCHEMA = "file_id bigint, path string, content string"
 
@@ -40,6 +40,19 @@ class File:
         return [brute_force.typed_fields(*map(record.get, sources)) for record in records]
 
 
+@pytest.fixture(scope="module")
+def lopsided_dir(tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("lopsided"), {"catalog_files": odd_tables.lopsided_files()})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir", "lopsided_dir"])
+def any_dir(request):
+    """The usual data folders, and one in which two files hold nearly all records."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def files(any_dir):
     rows = run_sql(any_dir, "SELECT file_id, path, content FROM catalog_files").fetchall()
@@ -124,10 +137,18 @@ def test_consolidation_loads_each_file_once_across_stops_and_reruns(spark, odd_d
     assert movies.count() == sum(entry.cleaned_count for entry in ledger)
 
 
+def test_a_huge_file_is_read_by_all_tasks_and_its_records_get_distinct_ids(spark):
+    delivered = frame(spark, FILES_SCHEMA, [(1, "a.csv", "title,rate\n" + "Night Train,7\n" * 30_000)])
+    records = ingest.standard_records(delivered, generate_ids=True)
+    assert largest_task_share(records) < 0.3
+    assert records.select("movie_id").distinct().count() == 30_000
+
+
 def test_only_files_without_an_id_column_get_generated_ids(spark):
     contents = ["title,rate\na,1\na,1", "title,rate\na,1\na,1", "id,title,rate\n007,a,1\n,a,1"]
     delivered = frame(spark, FILES_SCHEMA, [(number, "a.csv", content) for number, content in enumerate(contents)])
-    ids = [row.movie_id for row in ingest.standard_records(delivered, generate_ids=True).collect()]
+    records = ingest.standard_records(delivered, generate_ids=True)
+    ids = [row.movie_id for row in records.orderBy("file_id", records.movie_id.asc_nulls_last()).collect()]
     assert len(set(ids[:4]) - {None}) == 4 and ids[4:] == ["007", None]
 
 

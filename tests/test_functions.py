@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.csv_text import csv_fields, csv_records
 from reelmill.functions.genres import genre_tokens, known_genres
 from reelmill.functions.http import form_field, is_form_type, is_json_type
-from reelmill.functions.json_text import json_keys, json_members, member_named
+from reelmill.functions.json_text import is_string_member, json_fields, json_keys, json_members
 from reelmill.functions.numbers import decade_of, round_half_up
 from reelmill.functions.text import match_title, non_empty_lines, words
 from reelmill.functions.times import interval_start, milliseconds_between
@@ -137,18 +137,36 @@ def test_json_members_keep_the_spelling_of_everything_but_strings(spark):
         return "{" + padded(",".join(f"{padded(name)}:{padded(text)}" for name, text in pairs)) + "}"
 
     def expected(name, text):
-        unquoted = text[0] not in '"n'
-        return json.loads(name), text if unquoted else json.loads(text), unquoted
+        return json.loads(name), json.loads(text) if text[0] in '"n' else text
 
-    objects = [members(depth=3) for _ in range(500)]
-    actual = evaluate(spark, json_members, [padded(written(pairs)) for pairs in objects])
+    objects = [members(depth) for depth in (0, 3) for _ in range(500)]
+    texts = [padded(written(pairs)) for pairs in objects]
+    actual = evaluate(spark, lambda text: F.map_entries(json_members(text)), texts)
     assert actual == [[expected(*pair) for pair in pairs] for pairs in objects]
 
+    values = [value(depth=2) for _ in range(200)]
+    texts = [written([('"other"', '"a"'), ('"value"', text)]) for text in values]
+    assert evaluate(spark, lambda text: is_string_member(text, "value"), texts) == [text[0] == '"' for text in values]
+
+
+def test_json_numbers_of_any_form_keep_their_spelling(spark):
+    chance = random.Random(1)
+    wholes = [str(chance.randrange(10**digits)) for digits in range(25) for _ in range(20)]
+    endings = ["", ".0", ".1", ".3", ".7", ".50", ".0001", "e0"]
+    numbers = [sign + whole + ending for sign in ("", "-") for whole in wholes for ending in endings]
+    texts = [f'{{"n":{number}}}' for number in numbers]
+    assert evaluate(spark, lambda text: json_fields(text, ["n"])["n"], texts) == numbers
+
+
+def test_json_fields_match_outermost_names_exactly(spark):
+    texts = ['{"a":1,"A":2}', '{"A":1,"b":{"a":2}}', '{"a":1,"\\u0061":2.50}', "[]"]
+    assert evaluate(spark, lambda text: json_fields(text, ["a"]), texts) == [("1",), (None,), ("2.50",), None]
+
 
 def test_json_members_cope_with_long_and_deep_values(spark):
     values = ["[" * 500 + "1, 2" + "]" * 500, str(list(range(50_000))), json.dumps('"\\' * 100_000)]
     texts = [f'{{"before":1,"value":{value},"after":2}}' for value in values]
-    actual = evaluate(spark, lambda text: member_named(json_members(text), "value")["value"], texts)
+    actual = evaluate(spark, lambda text: json_fields(text, ["value"])["value"], texts)
     assert actual == [*values[:2], json.loads(values[2])]
 
 
@@ -157,6 +175,7 @@ def test_only_one_whole_json_object_is_accepted(spark, function):
     # Broken on purpose, and made up for this test.
     broken = [None, "", " ", "null", "7", '"{}"', "[{}]", '{"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}']
     broken += ['{"a":"\t"}', '{"a":"\\x"}', "{} x", "{}{}", "{}]", "{}}", "{},{}", '{},"a":{}']
+    broken += ["{}]}", '{"a":"\t}}"}', '{"a":[1,]}', '{"a":{"b":\'c\'}}', "{1:2}", '{"a":1.}', '{"a":"\\u12"}']
     assert evaluate(spark, function, broken) == [None] * len(broken)
 
 
