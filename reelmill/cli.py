@@ -7,14 +7,17 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.catalog import jobs
-from reelmill.plans.catalog.mapping import DATASET_TYPES
+from reelmill.plans.catalog.cleaning import cleaned_movies
+from reelmill.plans.catalog.mapping import DATASET_TYPES, mapping_for
 from reelmill.plans.catalog.summary_history import apply_delivery, read_history
+from reelmill.plans.catalog.views import create_views
 from reelmill.plans.deliveries.ingest import consolidate
 from reelmill.plans.text.counts import run_word_count
-from reelmill.registry import BATCH_QUERIES, QUERIES, STREAM_QUERIES
+from reelmill.registry import JOBS, QUERIES
 from reelmill.reporting import log_rows
 from reelmill.session import create_session
 from reelmill.sources.datasets import read_dataset, write_dataset
@@ -33,11 +36,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     if options.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:28}{inspect.getdoc(query)}")
+            print(f"{name:28}{'job' if name in JOBS else 'query':7}{inspect.getdoc(query)}")
         return
     try:
-        options.run(create_session(f"reelmill {options.command}"), options)
-    except ValueError as refusal:
+        options.run(create_session(f"reelmill {options.command}", dict(options.conf)), options)
+    except (ValueError, AnalysisException) as refusal:
         sys.exit(f"reelmill {options.command}: {refusal}")
 
 
@@ -75,14 +78,20 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(read_history(store), options)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean a raw catalog and run a Spark SQL statement on its views movies and movie_genres."""
+    create_views(cleaned_movies(read_dataset(spark, options.input), mapping_for(options.dataset_type)))
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named batch query on the tables of a data folder."""
-    _deliver(BATCH_QUERIES[options.name](spark, options.data), options)
+    """Run a named query on the tables of a data folder."""
+    _deliver(QUERIES[options.name](spark, options.data), options)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Let a named streaming job work off what is new in a data folder."""
-    _deliver(STREAM_QUERIES[options.name](spark, options.data, options.store), options)
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named job on a data folder. A streaming job resumes from its store and works off what is new."""
+    _deliver(JOBS[options.name](spark, options.data, options.store), options)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -106,6 +115,7 @@ _OPTIONS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmill", description="Movie-catalog, text and service-log analytics.")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Command, *option_names: str) -> argparse.ArgumentParser:
@@ -121,12 +131,20 @@ def _parser() -> argparse.ArgumentParser:
     add("wordcount", _wordcount, "input", "top")
     add("consolidate", _consolidate, "input", "store")
     add("refresh", _refresh, "input", "store", "output")
-    add("query", _query, "data", "output").add_argument("name", choices=BATCH_QUERIES, metavar="NAME")
-    add("stream", _stream, "data", "store", "output").add_argument("name", choices=STREAM_QUERIES, metavar="NAME")
-    commands.add_parser("list", help="List the named queries and streaming jobs.")
+    add("sql", _sql, "input", "output", "dataset_type").add_argument("statement", metavar="STATEMENT")
+    add("query", _query, "data", "output").add_argument("name", choices=QUERIES, metavar="NAME")
+    add("job", _job, "data", "store", "output").add_argument("name", choices=JOBS, metavar="NAME")
+    commands.add_parser("list", help="List the named queries and jobs.")
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _add_option(command: argparse.ArgumentParser, name: str) -> None:
     """Every option can also be given in the environment, which suits schedulers that start containers."""
     variable = f"REELMILL_{name.upper()}"

@@ -19,22 +19,28 @@ _GENERATED_PREFIX = "gen-"
 _GENERATED_PADDING = "~"
 
 
+def source_texts(raw: DataFrame, mapping: ColumnMapping = MOVIES) -> dict[str, Column]:
+    """The raw text of each of the six fields; null for a field without a column."""
+    return {
+        field: (F.lit(None) if source is None else column_named(source)).cast("string")
+        for field, source in mapping.resolve(raw.columns).items()
+    }
+
+
 def standard_fields(texts: Mapping[str, Column]) -> list[Column]:
-    """The six typed fields, given the text of each. A field without text is a typed null."""
-    absent = F.lit(None).cast("string")
-    return [_PARSERS.get(field, lambda text: text)(texts.get(field, absent)).alias(field) for field in FIELDS]
+    """The six typed fields, given the text of each."""
+    return [_PARSERS.get(field, lambda text: text)(texts[field]).alias(field) for field in FIELDS]
 
 
 def standardize(raw: DataFrame, mapping: ColumnMapping = MOVIES, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the six typed fields of every raw row.
 
     Without an id column, rows get ids that are distinct within the run; see ``surrogate_ids`` for lasting
-    ones. Raises ``ValueError`` without a title or rating column.
+    ones. Other absent fields are typed nulls. Raises ``ValueError`` without a title or rating column.
     """
-    texts = {"movie_id": F.monotonically_increasing_id().cast("string")}
-    for field, source in mapping.resolve(raw.columns).items():
-        if source is not None:
-            texts[field] = column_named(source).cast("string")
+    texts = source_texts(raw, mapping)
+    if mapping.resolve(raw.columns)["movie_id"] is None:
+        texts["movie_id"] = F.monotonically_increasing_id().cast("string")
     return raw.select(*keep, *standard_fields(texts))
 
 

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.genres import known_genres
 from reelmill.functions.text import match_title
+from reelmill.functions.values import is_blank
 from reelmill.operators.components import connected_components
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.near_matches import pairs_within_one_edit
 from reelmill.operators.staging import checkpointed
 from reelmill.plans.catalog.cleaning import has_usable_id, is_dated
+from reelmill.plans.catalog.history import CRAWL_COLUMNS
+from reelmill.plans.catalog.quality import RATING_RANGE
 
 
 def similar_titles(latest_records: DataFrame, min_length: int = 4) -> DataFrame:
@@ -60,6 +64,28 @@ def identity_clusters(movies: DataFrame) -> DataFrame:
     )
 
 
+def master_records(movies: DataFrame) -> DataFrame:
+    """One record for each of the ``identity_clusters`` of records with a ``row_id`` and a ``crawled_at``.
+
+    Every field comes from the newest record that really has it, so a crawl that lost the year or the
+    genres does not wipe them out. If no record has it, it is that of the newest.
+    """
+    is_given = {
+        "movie_id": has_usable_id(),
+        "title": ~is_blank(F.col("title")),
+        "rating": F.col("rating").between(*RATING_RANGE),
+        "genres": F.size(known_genres(F.col("genres"))) > 0,
+        "year": is_dated(),
+        "votes": F.isnotnull("votes"),
+    }
+    fields = [F.max_by(field, F.struct(given, *CRAWL_COLUMNS)).alias(field) for field, given in is_given.items()]
+    return (
+        movies.join(identity_clusters(movies), "row_id")
+        .groupBy("cluster_id")
+        .agg(*fields, F.count("*").alias("record_count"), F.max("crawled_at").alias("last_crawled_at"))
+    )
+
+
 def _first_of_shared_keys(records: DataFrame, key: str) -> Lookup:
     """The ``first_row`` of every key that several records have."""
     groups = (

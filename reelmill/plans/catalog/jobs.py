@@ -19,8 +19,8 @@ from reelmill.plans.catalog.cleaning import clean, cleaned_movies, is_complete,
 from reelmill.plans.catalog.mapping import ColumnMapping, mapping_for
 from reelmill.plans.catalog.quality import cleaning_figures
 from reelmill.reporting import Figures, log_rows
-from reelmill.sources.datasets import FORMATS, discard, format_of, read_dataset, stored
-from reelmill.sources.files import join_path, write_text
+from reelmill.sources.datasets import FORMATS, discard, format_of, publish, read_dataset
+from reelmill.sources.files import write_text
 
 log = logging.getLogger(__name__)
 
@@ -122,8 +122,9 @@ def export_in_all_formats(raw: DataFrame, output_path: str) -> DataFrame:
     texts = [column_named(field.name) for field in raw.schema if isinstance(field.dataType, StringType)]
 
     def export(file_format: str) -> DataFrame:
-        path = join_path(output_path, f"movies.{file_format}")
-        copy = stored(raw, path, format_of(path)).withColumn("text_length", F.length(F.concat_ws("", *texts)))
+        name = f"movies.{file_format}"
+        copy = publish(raw, output_path, name, format_of(name))
+        copy = copy.withColumn("text_length", F.length(F.concat_ws("", *texts)))
         return standardize(copy, keep=["text_length"]).agg(
             F.lit(file_format).alias("file_format"),
             F.count("*").alias("raw_count"),
@@ -154,7 +155,7 @@ def _standardize(raw: DataFrame, mapping: ColumnMapping) -> DataFrame:
 def _clean_and_store(standard: DataFrame, output_path: str, figures: Figures) -> DataFrame:
     movies = clean(figures.watch(standard, "Row counts", cleaning_figures()))
     if output_path:
-        movies = stored(movies, join_path(output_path, CLEANED_OUTPUT))
+        movies = publish(movies, output_path, CLEANED_OUTPUT)
     else:
         discard(movies)
     figures.report(log)
@@ -162,13 +163,13 @@ def _clean_and_store(standard: DataFrame, output_path: str, figures: Figures) ->
 
 
 def _report_on(movies: DataFrame, output_path: str) -> dict[str, DataFrame]:
-    def publish(name: str) -> DataFrame:
+    def report(name: str) -> DataFrame:
         rows = REPORT_OUTPUTS[name](movies)
         if output_path:
-            rows = stored(rows.coalesce(1), join_path(output_path, name), "csv")
+            rows = publish(rows.coalesce(1), output_path, name, "csv")
         log_rows(log, name, rows)
         return rows
 
     log_rows(log, "Numeric summary", describe_numbers(movies, ["rating", "year", "votes"]))
-    published = side_by_side(movies.sparkSession, publish, list(REPORT_OUTPUTS))
-    return {CLEANED_OUTPUT: movies, **dict(zip(REPORT_OUTPUTS, published))}
+    finished = side_by_side(movies.sparkSession, report, list(REPORT_OUTPUTS))
+    return {CLEANED_OUTPUT: movies, **dict(zip(REPORT_OUTPUTS, finished))}

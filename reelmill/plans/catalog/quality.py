@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.values import column_named, is_blank, parse_rating, parse_votes, parse_year
+from reelmill.functions.values import is_blank, parse_rating, parse_votes, parse_year
 from reelmill.operators.periods import with_earlier_sums
-from reelmill.plans.catalog.cleaning import is_complete
+from reelmill.plans.catalog.cleaning import is_complete, source_texts
 from reelmill.plans.catalog.mapping import MOVIES, ColumnMapping
 
 RATING_RANGE = (0.0, 10.0)
@@ -36,11 +36,8 @@ def parse_audit(raw: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
     Suspect are ratings out of range, years after that of ``crawled_at``, and vote counts that the casting
     rule probably misreads. ``example`` is the smallest raw text with the outcome.
     """
-    sources = mapping.resolve(raw.columns)
-    score, date, count = (
-        (F.lit(None) if sources[field] is None else column_named(sources[field])).cast("string")
-        for field in ("rating", "year", "votes")
-    )
+    texts = source_texts(raw, mapping)
+    score, date, count = texts["rating"], texts["year"], texts["votes"]
     rating, year = F.nanvl(parse_rating(score), F.lit(None)), parse_year(date)
     verdicts = F.array(
         _verdict("rating", score, rating, ~rating.between(*RATING_RANGE)),

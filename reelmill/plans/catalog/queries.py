@@ -1,6 +1,7 @@
 """The catalog's reports and jobs on the tables of a data folder.
 
-Jobs write to a new folder under ``spark.checkpoint.dir`` and return what they read back from it.
+Jobs write to the ``folder`` that they are given, or else to a new one under ``spark.checkpoint.dir``, and
+return what they read back from it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,12 @@ from reelmill.plans.catalog import (
     jobs,
     quality,
     rankings,
+    repairs,
     reports,
 )
 from reelmill.plans.catalog.mapping import PARTS
 from reelmill.session import connect_object_store
-from reelmill.sources.datasets import stored
+from reelmill.sources.datasets import publish
 from reelmill.sources.files import join_path, new_work_folder
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table, table_path
@@ -42,27 +44,27 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "movie_feed"))
 
 
-def catalog_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_analysis_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Profile, clean and store the catalog, write the four reports, and describe the five outputs."""
     connect_object_store(spark)
-    outputs = jobs.run_analysis(spark, table_path(data_dir, "movies_raw"), new_work_folder(spark, "analysis"))
+    outputs = jobs.run_analysis(spark, table_path(data_dir, "movies_raw"), folder or new_work_folder(spark, "analysis"))
     return jobs.describe_outputs(outputs)
 
 
-def catalog_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_cleaning_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store the typed and cleaned movies that all reports start from."""
-    return jobs.run_cleaning(spark, table_path(data_dir, "movies_raw"), new_work_folder(spark, "cleaning"))
+    return jobs.run_cleaning(spark, table_path(data_dir, "movies_raw"), folder or new_work_folder(spark, "cleaning"))
 
 
-def genre_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_benchmark_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Time the genre aggregation from raw input to result, and record the measurement."""
-    metrics_path = join_path(new_work_folder(spark, "benchmark"), "metrics.json")
+    metrics_path = join_path(folder or new_work_folder(spark, "benchmark"), "metrics.json")
     return jobs.run_benchmark(spark, table_path(data_dir, "movies_raw"), metrics_path=metrics_path).result
 
 
-def catalog_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_format_round_trip(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Export the raw catalog as CSV, JSON lines and Parquet, and compare what each reads back to."""
-    return jobs.export_in_all_formats(spread(_raw(spark, data_dir)), new_work_folder(spark, "export"))
+    return jobs.export_in_all_formats(spread(_raw(spark, data_dir)), folder or new_work_folder(spark, "export"))
 
 
 def catalog_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +77,9 @@ def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.genre_rows(_movies(spark, data_dir, "row_id"))
 
 
-def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_rejects(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Quarantine the rows that cleaning removes, each with its reason."""
-    return stored(cleaning.rejects(_raw(spark, data_dir)), new_work_folder(spark, "quarantine"))
+    return publish(cleaning.rejects(_raw(spark, data_dir)), folder or new_work_folder(spark, "rejects"), "quarantine")
 
 
 def catalog_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +122,11 @@ def catalog_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.parse_audit(_raw(spark, data_dir))
 
 
+def catalog_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was meant by ratings and vote counts that the casting rules lose or misread, such as '7,5' or '1.2万'."""
+    return repairs.value_repairs(_raw(spark, data_dir))
+
+
 def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rows removed per crawl day, flagged where it is over twice that of the week before."""
     return quality.daily_alerts(cleaning.standardize(_raw(spark, data_dir), keep=["crawled_at"]))
@@ -156,9 +163,10 @@ def weighted_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.weighted_top(catalog_latest_records(spark, data_dir))
 
 
-def catalog_ranked_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_ranked_export(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish the whole catalog in ranking order, with a gapless position for every movie."""
-    return stored(rankings.full_ranking(_movies(spark, data_dir, "row_id")), new_work_folder(spark, "ranking"))
+    ranking = rankings.full_ranking(_movies(spark, data_dir, "row_id"))
+    return publish(ranking, folder or new_work_folder(spark, "ranking"), "ranked_movies")
 
 
 def movie_genre_standing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +239,9 @@ def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rating_history(_movies(spark, data_dir, *history.CRAWL_COLUMNS))
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_upsert(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store the current catalog and merge the feed into it; stale messages change nothing."""
-    store = TableStore(spark, new_work_folder(spark, "catalog"))
+    store = TableStore(spark, folder or new_work_folder(spark, "catalog"))
     feed.store_crawl(store, catalog_latest_records(spark, data_dir))
     feed.apply_feed(store, _feed(spark, data_dir))
     return feed.current_catalog(store)
@@ -252,3 +260,8 @@ def similar_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of one movie, however often it was relisted under other ids and titles."""
     return duplicates.identity_clusters(_movies(spark, data_dir, "row_id"))
+
+
+def movie_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per movie across all its ids and titles, with each field from the newest record that has it."""
+    return duplicates.master_records(_movies(spark, data_dir, *history.CRAWL_COLUMNS))

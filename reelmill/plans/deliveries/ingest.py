@@ -39,15 +39,41 @@ def consolidate(store: TableStore, files: DataFrame, mapping: ColumnMapping = MO
 
     parts = matched_parts(files, mapping)
     loaded = store.add(MOVIES_TABLE, clean(_standardized(parts, generate_ids=True)))
-    figures = loaded.groupBy("file_id").agg(F.count("*").alias("cleaned_count"), F.avg("rating").alias("avg_rating"))
-    entries = parts.where(is_first_part()).select(
-        "file_id", _status().alias("status"), F.col("record_count").alias("raw_count")
-    )
-    store.add(LEDGER, entries.join(figures, "file_id", "left").fillna({"cleaned_count": 0}))
+    store.add(LEDGER, _outcomes(parts, loaded))
     store.commit("files")
     return store.read(LEDGER)
 
 
+def layout_yields(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
+    """How many of the records delivered in each layout would reach the catalog, and how they rate.
+
+    A layout is a format with a list of column names, and usually stands for one supplier. A mean rating
+    far out of range betrays a column that was matched by mistake.
+    """
+    parts = matched_parts(files, mapping)
+    delivered, cleaned = F.sum("raw_count"), F.sum("cleaned_count")
+    return (
+        _outcomes(parts, clean(_standardized(parts, generate_ids=False)))
+        .groupBy("file_format", F.to_json("column_names").alias("column_names"), "status")
+        .agg(
+            F.count("*").alias("file_count"),
+            delivered.alias("raw_count"),
+            cleaned.alias("cleaned_count"),
+            F.try_divide(cleaned, delivered).alias("cleaned_share"),
+            F.try_divide(F.sum(F.col("avg_rating") * F.col("cleaned_count")), cleaned).alias("avg_rating"),
+        )
+    )
+
+
+def _outcomes(parts: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row per file, with the figures of the cleaned movies that came of it."""
+    figures = movies.groupBy("file_id").agg(F.count("*").alias("cleaned_count"), F.avg("rating").alias("avg_rating"))
+    files = parts.where(is_first_part()).select(
+        "file_id", "file_format", "column_names", _status().alias("status"), F.col("record_count").alias("raw_count")
+    )
+    return files.join(figures, "file_id", "left").fillna({"cleaned_count": 0})
+
+
 def _standardized(parts: DataFrame, generate_ids: bool) -> DataFrame:
     accepted = parts.where(_status() == "loaded").withColumn("sources", F.array(*map(_source_column, FIELDS)))
     picked = F.transform("sources", lambda name: F.get("values", last_index_of(F.col("names"), name)))

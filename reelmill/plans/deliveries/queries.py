@@ -1,10 +1,13 @@
-"""The reports and jobs on the delivered files in a data folder's ``catalog_files`` table."""
+"""The reports and jobs on the delivered files in a data folder's ``catalog_files`` table.
+
+Jobs write to the ``folder`` that they are given, or else to a new one under ``spark.checkpoint.dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.catalog.mapping import FIELDS
 from reelmill.plans.deliveries import ingest, inspection
-from reelmill.sources.datasets import stored
+from reelmill.sources.datasets import publish
 from reelmill.sources.delivered import file_format
 from reelmill.sources.files import new_work_folder
 from reelmill.sources.store import TableStore
@@ -30,18 +33,24 @@ def catalog_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.column_mappings(_files(spark, data_dir))
 
 
-def csv_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_layout_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of records that reaches the catalog from each file layout, to find suppliers worth a call."""
+    return ingest.layout_yields(_files(spark, data_dir))
+
+
+def csv_catalog_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Land the CSV files, whatever their headers, as one typed table."""
     records = ingest.standard_records(_files(spark, data_dir).where(file_format() == "csv"))
-    return stored(records.select("file_id", *FIELDS), new_work_folder(spark, "csv-records"))
+    return publish(records.select("file_id", *FIELDS), folder or new_work_folder(spark, "ingest"), "csv_records")
 
 
-def json_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_catalog_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Land the JSON-lines files, whatever their keys, as one typed table with broken lines marked."""
     records = ingest.standard_records(_files(spark, data_dir).where(file_format() == "json"))
-    return stored(records.select("file_id", "malformed", *FIELDS), new_work_folder(spark, "json-records"))
+    return publish(records.drop("file_format"), folder or new_work_folder(spark, "ingest"), "json_records")
 
 
-def catalog_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_consolidation(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Load all delivered files into one cleaned table, and return the ledger that makes reruns safe."""
-    return ingest.consolidate(TableStore(spark, new_work_folder(spark, "consolidation")), _files(spark, data_dir))
+    store = TableStore(spark, folder or new_work_folder(spark, "consolidation"))
+    return ingest.consolidate(store, _files(spark, data_dir))

@@ -28,3 +28,13 @@ def load_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical and tail latency of each target grow with concurrency."""
     return reports.latency_quantiles(*_runs_and_samples(spark, data_dir))
+
+
+def load_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much throughput each target gains from more workers, and the parallel share that this implies."""
+    return reports.speedups(*_runs_and_samples(spark, data_dir))
+
+
+def load_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeouts, refusals and server errors of each target, and the concurrency at which they begin."""
+    return reports.failure_causes(*_runs_and_samples(spark, data_dir))

@@ -1,6 +1,6 @@
 """Reports on load tests. Samples that share a ``sample_id`` are copies and count once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.http import is_success
@@ -25,24 +25,55 @@ def latency_ms() -> Column:
 
 def run_summaries(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """Requests, successes, elapsed time and throughput of every run. Failures count towards ``qps``."""
-    totals = (
-        outcomes(samples)
-        .distinct()
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if("succeeded").alias("ok"),
-            seconds_between(F.min("sent_at"), F.max("finished_at")).cast("double").alias("elapsed_sec"),
-        )
-    )
     return (
         runs.select("run_id", "url", "planned_requests")
-        .join(totals, "run_id", "left")
+        .join(_run_totals(samples), "run_id", "left")
         .fillna(0, ["requests", "ok"])
         .withColumn("qps", F.when(F.col("elapsed_sec") > 0, F.col("requests") / F.col("elapsed_sec")))
     )
 
 
+def speedups(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The throughput of each target at each concurrency, as a multiple of that at its lowest.
+
+    ``parallel_share`` is the part of the work that gains from more workers, by Amdahl's law. Near 1 the
+    target still scales, near 0 it is saturated, and below 0 the extra workers slow it down.
+    """
+    settings = (
+        runs.where(F.col("concurrency") > 0)
+        .join(_run_totals(samples).where(F.col("elapsed_sec") > 0), "run_id")
+        .groupBy("url", "concurrency")
+        .agg(F.count("*").alias("runs"), (F.sum("requests") / F.sum("elapsed_sec")).alias("qps"))
+    )
+    # The window sees one row per concurrency setting, however often a target was tested.
+    lowest_first = Window.partitionBy("url").orderBy("concurrency")
+    ideal_saving = 1 - F.col("base_concurrency") / F.col("concurrency")
+    return (
+        settings.withColumn("base_concurrency", F.first("concurrency").over(lowest_first))
+        .withColumn("speedup", F.col("qps") / F.first("qps").over(lowest_first))
+        .withColumn("parallel_share", F.try_divide(1 - 1 / F.col("speedup"), ideal_saving))
+    )
+
+
+def failure_causes(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Why requests to each target failed: how often, in how many runs, and from what concurrency on."""
+    status = F.col("status")
+    cause = F.when(~is_success(status), F.coalesce(F.concat(F.lit("status "), status), "error", F.lit("no reply")))
+    per_run = samples.groupBy("run_id", cause.alias("cause")).agg(F.count_distinct("sample_id").alias("requests"))
+    # Successes are counted along under a null cause, so that the window finds all of a target's requests.
+    return (
+        per_run.join(runs, "run_id")
+        .groupBy("url", "cause")
+        .agg(
+            F.sum("requests").alias("failures"),
+            F.count("*").alias("runs"),
+            F.min("concurrency").alias("lowest_concurrency"),
+        )
+        .withColumn("request_share", F.col("failures") / F.sum("failures").over(Window.partitionBy("url")))
+        .where(F.col("cause").isNotNull())
+    )
+
+
 def progress_marks(samples: DataFrame, every: int = 500) -> DataFrame:
     """The successes so far after every so many completed requests of a run, and after its last."""
     finished = outcomes(samples).drop("sent_at").distinct()
@@ -94,3 +125,16 @@ def latency_quantiles(runs: DataFrame, samples: DataFrame) -> DataFrame:
             F.max("latency").alias("max_ms"),
         )
     )
+
+
+def _run_totals(samples: DataFrame) -> DataFrame:
+    return (
+        outcomes(samples)
+        .distinct()
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("succeeded").alias("ok"),
+            seconds_between(F.min("sent_at"), F.max("finished_at")).cast("double").alias("elapsed_sec"),
+        )
+    )

@@ -43,3 +43,8 @@ def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def pod_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the service scaled out or in, and how evenly its pods shared the traffic."""
     return usage.pod_balance(_requests(spark, data_dir))
+
+
+def pod_scaling_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every start and stop of a pod, with the number of pods after it and the load before it."""
+    return usage.scaling_events(_requests(spark, data_dir))

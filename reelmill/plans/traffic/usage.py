@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import interval_start
+from reelmill.operators.ordered_groups import OrderedGroups, running_sum
 from reelmill.operators.periods import with_earlier_sums
 from reelmill.operators.ranking import with_position
 from reelmill.operators.sketches import distinct_sketch
+from reelmill.operators.staging import checkpointed
 from reelmill.plans.traffic.routes import EFFECT_ORDER, endpoint, is_visit
 
 
@@ -67,3 +69,35 @@ def pod_balance(requests: DataFrame, interval_seconds: int = 300) -> DataFrame:
         .withColumn("pod_change", (F.col("active_pods") - F.col("pods_before")).cast("int"))
         .drop("pods_before")
     )
+
+
+def scaling_events(requests: DataFrame, interval_seconds: int = 300) -> DataFrame:
+    """When each pod served its first and its last request, and how many pods were in service after that.
+
+    ``requests_before`` is the service's load in the last whole interval before the event, which shows at
+    what load it scales out and in. Pods that still run when the log ends appear to stop there.
+    """
+    served = checkpointed(
+        requests.select("request_id", "pod", "ts", interval_start(F.col("ts"), interval_seconds).alias("interval"))
+        .distinct()
+        .groupBy("interval", "pod")
+        .agg(F.count("*").alias("requests"), F.min("ts").alias("started"), F.max("ts").alias("stopped"))
+    )
+    events = (
+        served.where(F.col("pod").isNotNull())
+        .groupBy("pod")
+        .agg(F.min("started").alias("started"), F.max("stopped").alias("stopped"))
+        .unpivot("pod", ["started", "stopped"], "event", "event_at")
+        .withColumn("service", F.lit(0))
+    )
+    timeline = OrderedGroups.of(events, "service", ["event_at", "event", "pod"]).with_measures(
+        pods_after=running_sum(F.when(F.col("event") == "started", 1).otherwise(-1))
+    )
+    next_interval = F.col("interval") + F.lit(timedelta(seconds=interval_seconds))
+    loads = served.groupBy(next_interval.alias("interval")).agg(F.sum("requests").alias("requests_before"))
+    return (
+        timeline.rows.withColumn("interval", interval_start(F.col("event_at"), interval_seconds))
+        .join(loads, "interval", "left")
+        .fillna(0, ["requests_before"])
+        .select("event_at", "pod", "event", "pods_after", "requests_before")
+    )

@@ -26,6 +26,7 @@ def _queries_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-BATCH_QUERIES = _queries_in(catalog, deliveries, models, text, traffic, loadtests)
+QUERIES = _queries_in(catalog, deliveries, models, text, traffic, loadtests, streaming)
 STREAM_QUERIES = _queries_in(streaming)
-QUERIES = {**BATCH_QUERIES, **STREAM_QUERIES}
+# The queries that write tables, and take the folder for them as a third argument.
+JOBS = {name: query for name, query in QUERIES.items() if "folder" in inspect.signature(query).parameters}

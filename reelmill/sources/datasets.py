@@ -1,8 +1,10 @@
 """Reading and writing one dataset as Parquet, JSON lines, CSV or plain text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmill.sources.files import join_path
+
 # RFC 4180: a quote is escaped by doubling it. Without the last option the reader would swallow U+0000.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _MICROSECOND_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -56,17 +58,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_dataset(rows: DataFrame, path: str, file_format: str | None = None) -> None:
-    """Overwrite a folder with the rows, so that ``read_dataset`` gets the same text back.
+    """Write the rows to a new folder, so that ``read_dataset`` gets the same text back.
 
-    The one exception is CSV's: it cannot tell empty text from null.
+    The one exception is CSV's: it cannot tell empty text from null. A path that exists is refused.
     """
-    file_format = _checked(file_format or format_of(path))
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).mode("overwrite").save(path)
+    _writer(rows, file_format or format_of(path)).save(path)
 
 
-def stored(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Overwrite a folder with the rows, and return them as read back from it."""
-    write_dataset(rows, path, file_format)
+def publish(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Overwrite a job's output of this name in its output folder, and return the rows as read back."""
+    path = join_path(folder, name)
+    _writer(rows, file_format).mode("overwrite").save(path)
     return read_dataset(rows.sparkSession, path, file_format, schema=rows.schema)
 
 
@@ -75,6 +77,10 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    return rows.write.format(file_format).options(**_WRITE_OPTIONS[_checked(file_format)])
+
+
 def _checked(file_format: str) -> str:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; expected one of {', '.join(FORMATS)}.")

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import datetime
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.definitions import definition
-from reelmill.plans.catalog import cleaning, feed, jobs, queries, rankings, reports, summary_history
+from reelmill.plans.catalog import cleaning, feed, jobs, queries, reports, summary_history
 from reelmill.plans.catalog.mapping import ColumnMapping
+from reelmill.registry import JOBS, STREAM_QUERIES
 from reelmill.sources.datasets import write_dataset
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table, table_path
@@ -66,17 +68,37 @@ def test_surrogate_ids_avoid_ids_that_look_generated(spark):
     assert ids == ["gen-1~~", "gen-2", "gen-1", "gen-1~", "gen-22"]
 
 
-def test_identity_clusters_match_brute_force(spark, any_dir):
+def brute_force_clusters(data_dir):
     edges = []
-    for row_id, movie_id, title, year in cleaned_rows(any_dir, "row_id, movie_id, title, year"):
+    for row_id, movie_id, title, year in cleaned_rows(data_dir, "row_id, movie_id, title, year"):
         match_title = b"".join(title.encode().lower().split())
         edges.append((row_id, ("id", movie_id) if (movie_id or "").strip(" ") else row_id))
         edges.append((row_id, (year, match_title) if year >= 1900 and match_title else row_id))
-    clusters = [[node for node in nodes if isinstance(node, int)] for nodes in brute_force.components(edges)]
-    expected = [(row_id, min(rows), len(rows)) for rows in clusters for row_id in rows]
+    return [[node for node in nodes if isinstance(node, int)] for nodes in brute_force.components(edges)]
+
+
+def test_identity_clusters_match_brute_force(spark, any_dir):
+    expected = [(row_id, min(rows), len(rows)) for rows in brute_force_clusters(any_dir) for row_id in rows]
     assert_same_rows(queries.movie_identity_clusters(spark, any_dir).collect(), expected)
 
 
+def test_master_records_match_brute_force(spark, any_dir):
+    columns = "row_id, crawled_at, movie_id, title, rating, genres, year, votes, tokens"
+    records = {row[0]: row for row in cleaned_rows(any_dir, columns)}
+
+    def master(row_ids):
+        rows = sorted(map(records.get, row_ids), key=lambda row: (row[1] or datetime.min, row[0]))
+        fields = list(rows[-1][2:8])
+        for _, _, movie_id, title, rating, genres, year, votes, tokens in rows:
+            texts = [(movie_id or "").strip(" "), title.strip(" ")]
+            given = [*texts, 0 <= rating <= 10, set(tokens) - {"Unknown"}, year >= 1900, votes is not None]
+            values = [movie_id, title, rating, genres, year, votes]
+            fields = [value if is_given else field for field, value, is_given in zip(fields, values, given)]
+        return min(row_ids), *fields, len(rows), rows[-1][1]
+
+    assert_same_rows(queries.movie_master_records(spark, any_dir).collect(), map(master, brute_force_clusters(any_dir)))
+
+
 def test_genre_and_decade_effects_match_a_dense_solution(spark, any_dir):
     rows = [
         ({("decade", str(decade)), *(("genre", token) for token in tokens)}, rating)
@@ -88,9 +110,9 @@ def test_genre_and_decade_effects_match_a_dense_solution(spark, any_dir):
 
 
 def test_ranked_files_are_in_order_by_name(spark, odd_dir, as_if_large, tmp_path):
-    movies = cleaning.cleaned_movies(read_table(spark, odd_dir, "movies_raw"), keep=["row_id"])
-    write_dataset(rankings.full_ranking(movies), str(tmp_path), "parquet")
-    files = sorted(tmp_path.glob("*.parquet"))
+    movies = cleaning.cleaned_movies(read_table(spark, odd_dir, "movies_raw"))
+    queries.catalog_ranked_export(spark, odd_dir, str(tmp_path))
+    files = sorted(tmp_path.glob("ranked_movies/*.parquet"))
     ranks = [rank for file in files for rank in pq.read_table(file)["overall_rank"].to_pylist()]
     assert len(files) > 1 and ranks == list(range(1, movies.count() + 1))
 
@@ -146,6 +168,13 @@ def test_jobs_refuse_bad_input_before_writing(spark, tmp_path, job, content, dat
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STREAM_QUERIES.keys()))
+def test_a_second_run_gives_the_same_rows_and_spares_other_files(spark, odd_dir, tmp_path, name):
+    (tmp_path / "notes.txt").write_text("kept")
+    assert_same_rows(*(JOBS[name](spark, odd_dir, str(tmp_path)).collect() for _ in range(2)))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_benchmark_records_its_measurement(spark, odd_dir, as_if_large, tmp_path):
     file = tmp_path / "new" / "folder" / "metrics.json"
     benchmark = jobs.run_benchmark(spark, table_path(odd_dir, "movies_raw"), metrics_path=str(file), executors=2)

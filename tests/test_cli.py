@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture
 def run(spark, monkeypatch, caplog):
-    monkeypatch.setattr(cli, "create_session", lambda _: spark)
+    monkeypatch.setattr(cli, "create_session", lambda *_: spark)
 
     def run_command(*arguments):
         caplog.clear()
@@ -34,6 +34,19 @@ def test_query_writes_in_the_format_of_its_path(run, spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "top.parquet")), odd_dir, definition("top_movies"))
 
 
+def test_query_never_replaces_what_lies_at_its_output_path(run, odd_dir, tmp_path):
+    (tmp_path / "precious.txt").write_text("kept")
+    with pytest.raises(SystemExit, match="already exists"):
+        run("query", "top_movies", "--data", odd_dir, "--output", tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]
+
+
+def test_sql_sees_the_cleaned_movies_and_their_genres(run, tmp_path):
+    (tmp_path / "movies.csv").write_text("title,rating,genres\na,7,x/y/z\nb,8,\ndropped,,x\n")
+    statement = "SELECT (SELECT count(*) FROM movies) AS movies, count(DISTINCT genre) AS genres FROM movie_genres"
+    assert run("sql", statement, "--input", tmp_path / "movies.csv").endswith("movies genres 2 4")
+
+
 def test_options_may_come_from_the_environment(run, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setenv("REELMILL_INPUT", table_path(odd_dir, "part"))
     monkeypatch.setenv("REELMILL_EXECUTORS", "3")
@@ -70,6 +83,6 @@ def test_refresh_knows_a_delivery_by_its_path(run, tmp_path):
 
 
 def test_stream_resumes_from_its_store(run, odd_dir, tmp_path):
-    arguments = ["stream", "visit_counter_job", "--data", odd_dir, "--store", tmp_path]
+    arguments = ["job", "visit_counter_job", "--data", odd_dir, "--store", tmp_path]
     assert run(*arguments) == run(*arguments)
     assert len(list((tmp_path / "tables" / "_commits").glob("*.json"))) == 1

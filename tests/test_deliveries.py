@@ -1,7 +1,9 @@
 """Delivered files, against Python's CSV and JSON parsers."""
 
+import json
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from statistics import fmean
 
@@ -39,6 +41,10 @@ class File:
         records = self.records if self.status() == "loaded" else []
         return [brute_force.typed_fields(*map(record.get, sources)) for record in records]
 
+    def cleaned_ratings(self):
+        titled = [rating for _, title, rating, *_ in self.standard_records() if title is not None]
+        return [rating for rating in titled if rating is not None and not math.isnan(rating)]
+
 
 @pytest.fixture(scope="module")
 def lopsided_dir(tmp_path_factory):
@@ -110,13 +116,27 @@ def test_json_ingest(spark, any_dir, files):
 
 def test_consolidation(spark, any_dir, files):
     def entry(file):
-        titled = [rating for _, title, rating, *_ in file.standard_records() if title is not None]
-        ratings = [rating for rating in titled if rating is not None and not math.isnan(rating)]
+        ratings = file.cleaned_ratings()
         return file.file_id, file.status(), len(file.records), len(ratings), fmean(ratings) if ratings else None
 
     assert_same_rows(queries.catalog_consolidation(spark, any_dir).collect(), map(entry, files))
 
 
+def test_layout_yield(spark, any_dir, files):
+    def figures(alike):
+        delivered = sum(len(file.records) for file in alike)
+        ratings = [rating for file in alike for rating in file.cleaned_ratings()]
+        share = len(ratings) / delivered if delivered else None
+        return len(alike), delivered, len(ratings), share, fmean(ratings) if ratings else None
+
+    layouts = defaultdict(list)
+    for file in files:
+        names = json.dumps(file.columns, ensure_ascii=False, separators=(",", ":"))
+        layouts[file.file_format, names, file.status()].append(file)
+    expected = [(*layout, *figures(alike)) for layout, alike in layouts.items()]
+    assert_same_rows(queries.catalog_layout_yield(spark, any_dir).collect(), expected)
+
+
 def test_consolidation_loads_each_file_once_across_stops_and_reruns(spark, odd_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
