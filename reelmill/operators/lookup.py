@@ -14,6 +14,7 @@ ROWS_PER_TASK_SETTING = "spark.reelmill.hotKeyRowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 _MAX_HOT_KEYS = 10_000
+_PROBES_PER_TASK = 100
 _FIELD_BYTES = 16
 
 
@@ -46,9 +47,13 @@ class Lookup:
         return dealt.join(copied.hint("merge"), [*self.keys, "_task"], how).drop("_task")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys that need several ``_tasks``. Each holds such a share of the rows that few can exist."""
+        """The keys that need several ``_tasks``. Each holds such a share of the rows that few can exist.
+
+        Their sizes are estimated, which spares a shuffle of all keys and has no bearing on the result.
+        """
         rows_per_task = _setting(rows, ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK)
-        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        share = min(1.0, _PROBES_PER_TASK / rows_per_task)
+        sizes = rows.sample(share, seed=0).groupBy(*self.keys).agg((F.count("*") / share).alias("_rows"))
         large = checkpointed(sizes.where(F.col("_rows") > rows_per_task))
         rows_per_task = max(rows_per_task, (large.agg(F.sum("_rows")).first()[0] or 0) // _MAX_HOT_KEYS)
         return large.select(*self.keys, F.ceil(F.col("_rows") / rows_per_task).alias("_tasks")).where("_tasks > 1")

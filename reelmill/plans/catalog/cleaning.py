@@ -61,7 +61,7 @@ def has_usable_id() -> Column:
 
 def clean(standard: DataFrame) -> DataFrame:
     """Drop rows without a title or rating, and fill null genres and years. Blank text is left alone."""
-    return standard.dropna(subset=list(REQUIRED_FIELDS)).fillna(DEFAULTS)
+    return standard.where(is_complete()).fillna(DEFAULTS)
 
 
 def cleaned_movies(raw: DataFrame, mapping: ColumnMapping = MOVIES, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Landing delivered files as one table of standard fields."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,14 @@ from reelmill.operators.staging import with_column_once
 from reelmill.plans.catalog.cleaning import clean, standard_fields
 from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL, MOVIES, ColumnMapping
 from reelmill.plans.deliveries.inspection import matched_parts
+from reelmill.reporting import Figures
+from reelmill.sources.datasets import publish
 from reelmill.sources.delivered import is_first_part, parse_records
 from reelmill.sources.store import Table, TableStore
 
+log = logging.getLogger(__name__)
+
+STATUSES = ("loaded", "empty", "no_title", "no_rating")
 MOVIES_TABLE = Table("movies", f"file_id bigint, {FIELDS_DDL}")
 LEDGER = Table("ledger", "file_id bigint, status string, raw_count bigint, cleaned_count bigint, avg_rating double")
 
@@ -25,6 +32,16 @@ def standard_records(files: DataFrame, mapping: ColumnMapping = MOVIES, generate
     return _standardized(matched_parts(files, mapping), generate_ids)
 
 
+def land(files: DataFrame, folder: str, name: str, mapping: ColumnMapping = MOVIES) -> DataFrame:
+    """Write the ``standard_records`` as a Parquet table in a folder, and log how many files were refused."""
+    figures = Figures()
+    file_counts = [F.count_if(is_first_part() & (_status() == status)).alias(status) for status in STATUSES]
+    parts = figures.watch(matched_parts(files, mapping), f"Files for {name}", file_counts)
+    records = publish(_standardized(parts, generate_ids=False), folder, name)
+    figures.report(log)
+    return records
+
+
 def consolidate(store: TableStore, files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
     """Clean the files that the ledger does not list yet into the movies table, and return the ledger.
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.catalog.mapping import FIELDS
 from reelmill.plans.deliveries import ingest, inspection
-from reelmill.sources.datasets import publish
 from reelmill.sources.delivered import file_format
 from reelmill.sources.files import new_work_folder
 from reelmill.sources.store import TableStore
@@ -40,14 +39,16 @@ def catalog_layout_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_catalog_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Land the CSV files, whatever their headers, as one typed table."""
-    records = ingest.standard_records(_files(spark, data_dir).where(file_format() == "csv"))
-    return publish(records.select("file_id", *FIELDS), folder or new_work_folder(spark, "ingest"), "csv_records")
+    files = _files(spark, data_dir).where(file_format() == "csv")
+    records = ingest.land(files, folder or new_work_folder(spark, "ingest"), "csv_records")
+    return records.select("file_id", *FIELDS)
 
 
 def json_catalog_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Land the JSON-lines files, whatever their keys, as one typed table with broken lines marked."""
-    records = ingest.standard_records(_files(spark, data_dir).where(file_format() == "json"))
-    return publish(records.drop("file_format"), folder or new_work_folder(spark, "ingest"), "json_records")
+    files = _files(spark, data_dir).where(file_format() == "json")
+    records = ingest.land(files, folder or new_work_folder(spark, "ingest"), "json_records")
+    return records.select("file_id", "malformed", *FIELDS)
 
 
 def catalog_consolidation(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:

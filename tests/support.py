@@ -66,7 +66,8 @@ def largest_task_share(rows):
 
 def physical_plan(rows):
     """The plan of a DataFrame as text."""
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

@@ -157,6 +157,14 @@ def test_consolidation_loads_each_file_once_across_stops_and_reruns(spark, odd_d
     assert movies.count() == sum(entry.cleaned_count for entry in ledger)
 
 
+def test_refused_files_are_counted_in_the_log(spark, tmp_path, caplog):
+    contents = ["title,rate\na,1", "title,rate", "label,rate\na,1", "title,stars\na,1", "title,stars\nb,2"]
+    delivered = frame(spark, FILES_SCHEMA, [(number, "a.csv", content) for number, content in enumerate(contents)])
+    with caplog.at_level("INFO", "reelmill"):
+        assert ingest.land(delivered, str(tmp_path), "records").count() == 1
+    assert " ".join(caplog.text.split()).endswith("loaded empty no_title no_rating 1 1 1 2")
+
+
 def test_a_huge_file_is_read_by_all_tasks_and_its_records_get_distinct_ids(spark):
     delivered = frame(spark, FILES_SCHEMA, [(1, "a.csv", "title,rate\n" + "Night Train,7\n" * 30_000)])
     records = ingest.standard_records(delivered, generate_ids=True)
