@@ -37,16 +37,20 @@ def fit_additive_effects(
     groups = checkpointed(
         rows.groupBy(factors.alias("factors")).agg(F.count("*").alias("weight"), F.sum(target).alias("total"))
     )
-    mean = groups.agg(F.sum("total") / F.sum("weight")).first()[0]
+    mean, largest = groups.agg(F.sum("total") / F.sum("weight"), F.max(F.abs("total"))).first()
+    # Solving in this unit keeps the squares of absurd targets finite.
+    unit = largest or 1.0
+    excess = (F.col("total") - F.col("weight") * mean) / unit
     terms = checkpointed(
         groups.withColumn("factor", F.explode("factors"))
         .withColumn("other", F.explode("factors"))
         .groupBy("factor", "other")
-        .agg(F.sum("weight").alias("weight"), F.sum(F.col("total") - F.col("weight") * mean).alias("total"))
+        .agg(F.sum("weight").alias("weight"), F.sum(excess).alias("total"))
     )
     diagonal = terms.where(F.col("factor") == F.col("other")).drop("other")
     solve = _solve_locally if terms.count() <= max_local_terms else _solve_by_joins
-    return AdditiveModel(mean, solve(diagonal, terms.drop("total"), penalty))
+    effects = solve(diagonal, terms.drop("total"), penalty)
+    return AdditiveModel(mean, effects.withColumn("effect", F.col("effect") * unit))
 
 
 def _solve_locally(factors: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
@@ -93,7 +97,7 @@ def _solve_by_joins(factors: DataFrame, terms: DataFrame, penalty: float) -> Dat
 
 def _has_converged(squared_error: float, initial_squared_error: float, steps: int) -> bool:
     if not np.isfinite(squared_error):
-        raise ArithmeticError("The targets are too large to be squared.")
+        raise ArithmeticError("The targets are too large to be summed.")
     if steps > _MAX_STEPS:
         raise ArithmeticError(f"The effects did not converge in {_MAX_STEPS} steps.")
     return squared_error <= initial_squared_error * _RELATIVE_RESIDUAL**2

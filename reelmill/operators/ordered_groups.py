@@ -67,13 +67,14 @@ class OrderedGroups:
     """Rows cut into slices of even size along key and order, so that a hot key spans many tasks.
 
     Windows run inside each slice and are corrected by what the key's other slices hold. At most one key
-    lies across each cut, so those keys and their corrections are bounded by the number of slices.
+    lies across each cut, so there are at most two corrections per slice, and they are broadcast.
     """
 
     _sliced: DataFrame
     _key: str
     _order: Sequence[str]
     _keys_across_cuts: Sequence[object]
+    _slices_to_place: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
@@ -81,7 +82,8 @@ class OrderedGroups:
         sliced = checkpointed(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
         edges = sliced.groupBy(_SLICE).agg(F.min(key), F.max(key)).collect()
         slices_touched = Counter(edge for _, first, last in edges for edge in {first, last})
-        return cls(sliced, key, order, [edge for edge, slices in slices_touched.items() if slices > 1])
+        keys_across_cuts = [edge for edge, slices in slices_touched.items() if slices > 1]
+        return cls(sliced, key, order, keys_across_cuts, max((number + 1 for number, _, _ in edges), default=0))
 
     @property
     def rows(self) -> DataFrame:
@@ -96,8 +98,10 @@ class OrderedGroups:
         """Add one column per measure."""
         own_slice = Window.partitionBy(self._key, _SLICE).orderBy(*self._order)
         results = [measure.finish(F.col(f"_{name}"), own_slice).alias(name) for name, measure in measures.items()]
-        informed = self._sliced.join(self._carries(measures), [self._key, _SLICE], "left")
-        return replace(self, _sliced=informed.select(*self._sliced.columns, *results))
+        # Left to the window's own hashing, several slices of a hot key would meet in one task.
+        placed = self._sliced.repartitionById(self._slices_to_place, _SLICE) if self._slices_to_place else self._sliced
+        informed = placed.join(F.broadcast(self._carries(measures)), [self._key, _SLICE], "left")
+        return replace(self, _sliced=informed.select(*self._sliced.columns, *results), _slices_to_place=0)
 
     def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
         sort_key = F.struct(*self._order)

@@ -10,6 +10,7 @@ from reelmill.plans.catalog.mapping import MOVIES, ColumnMapping
 
 RATING_RANGE = (0.0, 10.0)
 
+_AUDITED_FIELDS = ("rating", "year", "votes")
 # A fraction, a sign or the unit 'ten thousand': joining the digits of such a vote count misreads it.
 _MISREAD_VOTES = "[.万-]"
 
@@ -34,20 +35,25 @@ def parse_audit(raw: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
     """How many ratings, years and vote counts are 'missing', 'unreadable', 'suspect' or 'ok'.
 
     Suspect are ratings out of range, years after that of ``crawled_at``, and vote counts that the casting
-    rule probably misreads. ``example`` is the smallest raw text with the outcome.
+    rule probably misreads. ``example`` is the smallest raw text with the outcome. Texts are counted first,
+    so each is judged once however often it occurs.
     """
     texts = source_texts(raw, mapping)
-    score, date, count = texts["rating"], texts["year"], texts["votes"]
-    rating, year = F.nanvl(parse_rating(score), F.lit(None)), parse_year(date)
-    verdicts = F.array(
-        _verdict("rating", score, rating, ~rating.between(*RATING_RANGE)),
-        _verdict("year", date, year, year > F.year("crawled_at")),
-        _verdict("votes", count, parse_votes(count), count.rlike(_MISREAD_VOTES)),
+    field, text = F.col("field"), F.col("text")
+    rating, year = F.nanvl(parse_rating(text), F.lit(None)), parse_year(text)
+    outcome = (
+        F.when(is_blank(text), "missing")
+        .when(field == "rating", _verdict(rating, ~rating.between(*RATING_RANGE)))
+        .when(field == "year", _verdict(year, year > F.col("crawl_year")))
+        .otherwise(_verdict(parse_votes(text), text.rlike(_MISREAD_VOTES)))
     )
     return (
-        raw.select(F.inline(verdicts))
-        .groupBy("field", "outcome")
-        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+        raw.select(F.year("crawled_at").alias("crawl_year"), *[texts[name].alias(name) for name in _AUDITED_FIELDS])
+        .unpivot("crawl_year", None, "field", "text")
+        .groupBy("field", "text", "crawl_year")
+        .count()
+        .groupBy("field", outcome.alias("outcome"))
+        .agg(F.sum("count").alias("row_count"), F.min(text).alias("example"))
     )
 
 
@@ -74,6 +80,5 @@ def daily_alerts(standard: DataFrame, baseline_days: int = 7, factor: int = 2) -
     )
 
 
-def _verdict(field: str, text: Column, value: Column, is_suspect: Column) -> Column:
-    outcome = F.when(is_blank(text), "missing").when(value.isNull(), "unreadable").when(is_suspect, "suspect")
-    return F.struct(F.lit(field).alias("field"), outcome.otherwise("ok").alias("outcome"), text.alias("text"))
+def _verdict(value: Column, is_suspect: Column) -> Column:
+    return F.when(value.isNull(), "unreadable").when(is_suspect, "suspect").otherwise("ok")

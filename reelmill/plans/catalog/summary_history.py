@@ -42,7 +42,7 @@ def apply_delivery(store: TableStore, delivery_id: str, raw: DataFrame) -> bool:
         return False
     moments = (
         genre_rows(cleaned_movies(raw, keep=["crawled_at"]))
-        .groupBy("genre", F.to_date("crawled_at").alias("crawl_day"))
+        .groupBy("genre", F.col("crawled_at").try_cast("date").alias("crawl_day"))
         .agg(
             F.count("*").alias("size"),
             F.avg("rating").alias("mean"),

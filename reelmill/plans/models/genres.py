@@ -39,6 +39,7 @@ def impute_genres(movies: DataFrame) -> DataFrame:
     markers = Lookup(latest_per_key(lifts, ["word"], [F.col("observed") * F.col("log_lift"), "label"]), ["word"])
     best = (
         markers.join_onto(documents.select("row_id", F.explode("words").alias("word")))
+        .repartition("row_id")
         .groupBy("row_id", "label")
         .agg(F.round(F.log(F.max("label_size")) + F.sum("log_lift"), 9).alias("score"))
         .groupBy("row_id")

@@ -1,6 +1,7 @@
 """Segments of movies by rating, age and popularity."""
 
 import logging
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -31,7 +32,10 @@ def segment_movies(movies: DataFrame, segments: int = 8, seed: int = 1) -> DataF
     scales = points.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)).alias(axis) for axis in _AXES]).first()
     if scales["rating"][0] is None:
         return points.select("row_id", F.lit(0).alias("segment"))
-    scores = [(F.col(axis) - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(_AXES, scales)]
+    scores = [
+        (F.col(axis) - mean) / deviation if 0 < deviation < math.inf else F.lit(0.0)
+        for axis, (mean, deviation) in zip(_AXES, scales)
+    ]
 
     cell = F.array(*[F.floor(score * _CELLS_PER_DEVIATION) for score in scores]).alias("cell")
     centre = array_to_vector(F.array(*map(F.avg, scores))).alias("features")

@@ -1,5 +1,6 @@
 """Small files and folders on any file system that Spark can reach."""
 
+import atexit
 import tempfile
 import uuid
 
@@ -14,14 +15,14 @@ def join_path(folder: str, *names: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it gets a folder that lasts until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelmill-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -74,6 +75,12 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(f"{file} was written by another process.")
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="reelmill-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

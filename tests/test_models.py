@@ -94,6 +94,11 @@ def test_segments_cope_with_constant_axes_and_few_points(spark, ratings, segment
     assert len({row.segment for row in segment_movies(movies).collect()}) == segments
 
 
+def test_segments_survive_a_rating_whose_square_overflows(spark):
+    rows = [(1, 7.0, 1950, 7), (2, 1e200, 2000, 7), (3, 5.0, 2020, 900)]
+    assert segment_movies(frame(spark, "row_id bigint, rating double, year int, votes bigint", rows)).count() == 3
+
+
 def test_labels_are_unified_by_spelling_and_by_summaries_but_tags_are_not(spark, as_if_large):
     chance = random.Random(1)
 
