@@ -17,7 +17,7 @@ from reelmill.plans.catalog.summary_history import apply_delivery, read_history
 from reelmill.plans.catalog.views import create_views
 from reelmill.plans.deliveries.ingest import consolidate
 from reelmill.plans.text.counts import run_word_count
-from reelmill.registry import JOBS, QUERIES
+from reelmill.registry import JOBS, QUERIES, STREAM_QUERIES
 from reelmill.reporting import log_rows
 from reelmill.session import create_session
 from reelmill.sources.datasets import read_dataset, write_dataset
@@ -36,7 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     if options.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:28}{'job' if name in JOBS else 'query':7}{inspect.getdoc(query)}")
+            kind = "streaming job" if name in STREAM_QUERIES else "job" if name in JOBS else "query"
+            print(f"{name:28}{kind:15}{inspect.getdoc(query)}")
         return
     try:
         options.run(create_session(f"reelmill {options.command}", dict(options.conf)), options)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.text import find_all
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_PROPER_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -18,6 +20,11 @@ def csv_records(content: Column) -> Column:
     return find_all(content, _RECORD)
 
 
+def is_properly_quoted(record: Column) -> Column:
+    """Whether every quote of a record encloses a whole field or is doubled inside one."""
+    return record.rlike(rf"\A{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\r?\z")
+
+
 def csv_width(record: Column) -> Column:
     """The number of fields in a record."""
     return F.size(_written_fields(record))

@@ -58,9 +58,9 @@ def run_analysis(
 ) -> dict[str, DataFrame]:
     """Do what ``run_cleaning`` does, profile the catalog on the way, and write the four reports.
 
-    Returns the five outputs by name. The raw input is read once: it is profiled while the cleaned table is
-    written, and the reports are made from that table. Each report has a few rows per genre or year, and is
-    written as a single CSV file for people to open.
+    Returns the five outputs by name. The raw rows are profiled in the pass that writes the cleaned table, and
+    the reports are made from that table. Each has a few rows per genre or year, and is written as a single
+    CSV file for people to open.
     """
     mapping = mapping_for(dataset_type)
     raw = require_rows(_read_raw(spark, input_path))

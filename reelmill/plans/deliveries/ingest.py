@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import last_index_of
 from reelmill.operators.lookup import Lookup
-from reelmill.operators.staging import with_column_once
+from reelmill.operators.staging import with_column_once, written
 from reelmill.plans.catalog.cleaning import clean, standard_fields
 from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL, MOVIES, ColumnMapping
 from reelmill.plans.deliveries.inspection import matched_parts
@@ -52,7 +52,7 @@ def consolidate(store: TableStore, files: DataFrame, mapping: ColumnMapping = MO
         unseen = Lookup(files.select("file_id").join(store.read(LEDGER), "file_id", "anti"), ["file_id"])
         if unseen.row_count == 0:
             return store.read(LEDGER)
-        files = unseen.join_onto(files, "semi")
+        files = written(unseen.join_onto(files, "semi"))
 
     parts = matched_parts(files, mapping)
     loaded = store.add(MOVIES_TABLE, clean(_standardized(parts, generate_ids=True)))

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.sources.files import join_path
+from reelmill.sources.large_csv import read_in_parallel
+
+SPLIT_CSV_SETTING = "spark.reelmill.splitCsvFiles"
 
 # RFC 4180: a quote is escaped by doubling it. Without the last option the reader would swallow U+0000.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -35,21 +38,23 @@ def read_dataset(
     *,
     schema: StructType | None = None,
     infer_types: bool = False,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read a file or folder in the given format, or else in the one that its path implies.
 
     CSV and JSON values arrive as text unless ``infer_types`` is set: inference turns the id '007' into 7
-    and the vote count 1234 into 1234.0. A CSV file that may hold quoted line breaks is read by one task;
-    pass ``multiline=False`` for files known to hold none, so that Spark can split them.
+    and the vote count 1234 into 1234.0. Each CSV file is read by one task, unless the session sets
+    ``spark.reelmill.splitCsvFiles``, which pays where there are far fewer files than cores.
     """
     file_format = _checked(file_format or format_of(path))
     options = {
-        "csv": {**_CSV_DIALECT, "inferSchema": infer_types, "multiLine": multiline},
+        "csv": {**_CSV_DIALECT, "inferSchema": infer_types, "multiLine": True},
         "json": {"primitivesAsString": not infer_types},
         "parquet": {},
     }
-    return spark.read.load(path, file_format, schema, **options[file_format])
+    rows = spark.read.load(path, file_format, schema, **options[file_format])
+    if file_format == "csv" and spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true":
+        return read_in_parallel(spark, path, rows.schema, _CSV_DIALECT)
+    return rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

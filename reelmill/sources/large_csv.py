@@ -1,0 +1,48 @@
+"""Reading one huge CSV file with many tasks, although its quoted fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task in its middle cannot know whether it starts inside
+quotes. But a record of several lines begins and ends with a line that has an odd number of quotes, and has no
+other such line. A running count of those lines therefore tells which lines belong together.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelmill.functions.csv_text import is_properly_quoted
+from reelmill.operators.ordered_groups import OrderedGroups, running_sum
+from reelmill.operators.staging import written
+
+
+def read_in_parallel(spark: SparkSession, path: str, schema: StructType, dialect: Mapping[str, str]) -> DataFrame:
+    """The records of RFC 4180 files with a header each.
+
+    A stray quote would throw the count off, so it makes the job fail rather than merge unrelated lines.
+    """
+    line, position, edges = F.col("value"), F.col("position"), F.col("edges")
+    is_edge = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", line)
+    if lines.where(is_edge).isEmpty():
+        return spark.read.csv(path, schema, **dialect)
+
+    has_text = ~line.isin("", "\r")
+    in_file_order = OrderedGroups.of(
+        lines.withColumn("serial", F.monotonically_increasing_id()), "file_path", ["file_block_start", "serial"]
+    )
+    counted = in_file_order.with_measures(
+        edges=running_sum(is_edge.cast("int")), position=running_sum(has_text.cast("int"))
+    ).rows
+    is_fragment = is_edge | (edges % 2 == 1)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "serial", line)))["value"], "\n")
+    stray_quote = F.raise_error(F.concat_ws(" ", F.lit("Stray quote near line"), position, F.lit("of"), "file_path"))
+    rejoined = (
+        counted.where(is_fragment)
+        .groupBy("file_path", F.ceil(edges / 2))
+        .agg(F.min(position).alias("position"), joined.alias("value"))
+        .select(position, F.when(is_properly_quoted(line), line).otherwise(stray_quote).alias("value"))
+    )
+    records = counted.where(~is_fragment & has_text).select(position, line).unionByName(rejoined)
+    fields = F.from_csv(F.regexp_replace(line, r"\r\z", ""), schema.toDDL(), dialect)
+    return written(records.where(position > 1).select(F.inline(F.array(fields))))

@@ -23,6 +23,8 @@ STREAM_SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_CORE = 512 << 20
+# By default Spark skips a new file that was last modified a week before the newest one.
+_MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,4 +45,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The file source refuses the path of a single file but accepts a pattern that matches one.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE).parquet(pattern)

@@ -1,17 +1,19 @@
 """Readers, writers, the table store and the session's settings."""
 
+import csv
 import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from reelmill.session import connect_object_store, object_store_settings
-from reelmill.sources.datasets import format_of, read_dataset, read_lines, write_dataset
+from reelmill.sources.datasets import SPLIT_CSV_SETTING, format_of, read_dataset, read_lines, write_dataset
 from reelmill.sources.files import shared_folder
 from reelmill.sources.store import Table, TableStore
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, largest_task_share, settings, tuples
 
 LOG = Table("log", "key string, total bigint")
 TOTALS = Table("totals", LOG.schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
@@ -57,6 +59,37 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, file_format):
     assert tuples(read_dataset(spark, path).orderBy("b")) == expected
 
 
+@pytest.fixture
+def split_csv(spark, as_if_large):
+    with settings(spark, {SPLIT_CSV_SETTING: "true", "spark.sql.files.maxPartitionBytes": "2000"}):
+        yield
+
+
+@pytest.mark.parametrize("breaks", [[], ["\n", "\r\n", "\n\n"]], ids=["one line each", "several lines"])
+def test_a_split_csv_file_gives_the_records_that_python_wrote(spark, split_csv, tmp_path, breaks):
+    chance = random.Random(1)
+
+    def text(length):
+        return "".join(chance.choices([*'a ,"\\#天', *breaks], k=length)) or None
+
+    rows = [(text(chance.randrange(5)), str(number), text(chance.randrange(5))) for number in range(3000)]
+    rows.insert(1000, ("spans several blocks", text(8000), None))
+    for name, part, line_end in (("a.csv", rows[:2500], "\r\n"), ("b.csv", rows[2500:], "\n")):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([["片名", "a.b", "c, d"], *part[:9], [], *part[9:]])
+    records = read_dataset(spark, str(tmp_path))
+    assert records.columns == ["片名", "a.b", "c, d"]
+    assert_same_rows(records.collect(), rows)
+    assert largest_task_share(records) < 0.25
+
+
+def test_a_split_csv_file_with_a_stray_quote_is_refused(spark, split_csv, tmp_path):
+    # Broken on purpose, and made up for this test.
+    (tmp_path / "a.csv").write_text('title,rate\n5" disc,1\nb,2\n7" disc,3\n')
+    with pytest.raises(SparkRuntimeException, match="Stray quote near line 2"):
+        read_dataset(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(("name", "text"), [("a.csv", "id,votes\n7,12.50\n"), ("a.json", '{"id":7,"votes":12.50}')])
 def test_types_are_inferred_only_on_request(spark, tmp_path, name, text):
     (tmp_path / name).write_text(text)

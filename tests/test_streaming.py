@@ -1,5 +1,6 @@
 """Streaming jobs give the result of their definition however the rows are cut up and wherever they stop."""
 
+import os
 import random
 import time
 from datetime import datetime, timedelta
@@ -37,9 +38,11 @@ class Inbox:
         self.data_dir, self.table, self.files = folder / "data", table, 0
         (self.data_dir / f"{table}.parquet").mkdir(parents=True)
 
-    def deliver(self, rows):
+    def deliver(self, rows, modified_at=None):
         self.files += 1
         odd_tables.write_table(self.data_dir / "draft", self.table, rows)
+        if modified_at:
+            os.utime(self.data_dir / "draft", (modified_at.timestamp(),) * 2)
         (self.data_dir / "draft").rename(self.data_dir / f"{self.table}.parquet" / f"{self.files}.parquet")
 
     def stream(self, spark, **options):
@@ -88,6 +91,14 @@ def test_a_backlog_is_cut_into_batches_and_copies_count_once(spark, tmp_path):
     assert job.store().has_applied("stream", 8)
 
 
+def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path):
+    inbox, job = Inbox(tmp_path, "api_requests"), VisitCounter(spark, str(tmp_path / "job"))
+    inbox.deliver([visit(1, 0)], modified_at=NOON)
+    job.catch_up(inbox.stream(spark))
+    inbox.deliver([visit(2, 0)], modified_at=NOON - timedelta(days=400))
+    assert job.catch_up(inbox.stream(spark)).first().visit_count == 2
+
+
 def test_a_running_job_can_be_read_and_leaves_the_session_as_it_was(spark, tmp_path):
     inbox, job = Inbox(tmp_path, "api_requests"), VisitCounter(spark, str(tmp_path / "job"))
     settings_before = spark.conf.getAll
