@@ -17,11 +17,12 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Tests are many and short, so the optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "5",
             # Its clocks change on 30 March 2025, inside the data, which must not affect any result.
             "spark.sql.session.timeZone": "Europe/Berlin",

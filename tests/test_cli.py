@@ -1,6 +1,7 @@
 """The command line, run in this process on the tests' session."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,23 @@ def test_list_describes_every_query(run, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+
+
+def test_settings_reach_the_session(spark, odd_dir, monkeypatch):
+    given = {}
+
+    def create_session(_, settings):
+        given.update(settings)
+        return spark
+
+    monkeypatch.setattr(cli, "create_session", create_session)
+    cli.main(["--conf", "a=1", "--conf", "b=-Dx=y", "query", "top_movies", "--data", odd_dir])
+    assert given == {"a": "1", "b": "-Dx=y"}
+
+
 def test_query_writes_in_the_format_of_its_path(run, spark, odd_dir, tmp_path):
     run("query", "top_movies", "--data", odd_dir, "--output", tmp_path / "top.parquet")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "top.parquet")), odd_dir, definition("top_movies"))
