@@ -64,7 +64,7 @@ def genre_benchmark_job(spark: SparkSession, data_dir: str, folder: str = "") ->
 
 def catalog_format_round_trip(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Export the raw catalog as CSV, JSON lines and Parquet, and compare what each reads back to."""
-    return jobs.export_in_all_formats(spread(_raw(spark, data_dir)), folder or new_work_folder(spark, "export"))
+    return jobs.export_in_all_formats(_raw(spark, data_dir), folder or new_work_folder(spark, "export"))
 
 
 def catalog_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,16 +58,18 @@ def unify_labels(movies: DataFrame, min_similarity: float = 0.5) -> DataFrame:
 
 
 def with_unified_genres(movies: DataFrame, unified_labels: DataFrame) -> DataFrame:
-    """The movies, which need a ``row_id``, with every genre replaced by its canonical one and listed once."""
-    fields = [name for name in movies.columns if name != "genres"]
-    tokens = movies.select(*fields, F.explode(genre_tokens(F.col("genres"))).alias("genre"))
-    return (
+    """The movies with every genre replaced by its canonical one and listed once.
+
+    Each distinct genre list is rewritten once and then looked up.
+    """
+    tokens = movies.select("genres").distinct().withColumn("genre", F.explode(genre_tokens(F.col("genres"))))
+    lists = (
         Lookup(unified_labels.select("genre", "canonical_genre"), ["genre"])
         .join_onto(tokens, "left")
-        .groupBy(*fields)
-        .agg(F.array_join(F.sort_array(F.collect_set(F.coalesce("canonical_genre", "genre"))), "/").alias("genres"))
-        .select(movies.columns)
+        .groupBy("genres")
+        .agg(F.array_join(F.sort_array(F.collect_set(F.coalesce("canonical_genre", "genre"))), "/").alias("unified"))
     )
+    return Lookup(lists, ["genres"]).join_onto(movies).withColumn("genres", F.col("unified")).select(movies.columns)
 
 
 def _folded(genre: Column) -> Column:

@@ -10,7 +10,7 @@ from reelmill.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "movies_raw"))
+    return read_table(spark, data_dir, "movies_raw")
 
 
 def rating_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def rating_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre learned from the plot summary, for movies that cleaning could only call 'Unknown'."""
-    return genres.impute_genres(cleaned_movies(_raw(spark, data_dir), keep=["row_id", "summary"]))
+    return genres.impute_genres(cleaned_movies(spread(_raw(spark, data_dir)), keep=["row_id", "summary"]))
 
 
 def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
