@@ -42,35 +42,49 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
 
 def _spellings_one_edit_apart(spellings: DataFrame) -> DataFrame:
     """Two texts differ by a replacement if they are equal without the same position, and by an insertion
-    if one without some position equals the other. Only hashes of the shortened texts are shuffled."""
-    text, position = F.col("text"), F.col("position")
-    without_position = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-    variant = F.when(position == 0, text).otherwise(without_position)
+    if one without some position equals the other."""
     # Distinct spellings share a variant only by being close, so a hot spelling makes no hot key here.
-    shared = (
-        spellings.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(F.xxhash64("scope", variant).alias("key"), "position", "spelling")
-        .withColumn("sharers", F.count("*").over(Window.partitionBy("key")))
-        .where(F.col("sharers") > 1)
-    )
-    shared = checkpointed(shared.drop("sharers"))
-    shortened = shared.where(position > 0).withColumnRenamed("spelling", "spelling_a")
+    variants = _variants(spellings).withColumn("sharers", F.count("*").over(Window.partitionBy("key")))
+    shared = checkpointed(variants.where(F.col("sharers") > 1).drop("sharers"))
+    position = F.col("position")
+    shortened = shared.where(position.isNotNull()).withColumnRenamed("spelling", "spelling_a")
     other = shared.withColumnRenamed("spelling", "spelling_b")
 
     # The planner does not count exploded rows and would take them for few enough to broadcast.
     replaced = shortened.join(other.hint("merge"), ["key", "position"]).where("spelling_a < spelling_b")
-    inserted = shortened.join(other.where(position == 0).drop("position").hint("merge"), "key")
-    candidates = replaced.unionByName(inserted).select("spelling_a", "spelling_b").distinct()
+    inserted = shortened.join(other.where(position.isNull()).drop("position").hint("merge"), "key")
+    matches = replaced.unionByName(inserted).groupBy("spelling_a", "spelling_b").agg(F.min(position).alias("position"))
 
     # Comparing the texts rules out the odd collision of hashes.
+    rest_a, rest_b = (F.overlay(text, F.lit(""), position + 1, 1) for text in ("text_a", "text_b"))
     return (
-        candidates.join(_suffixed(spellings, "a"), "spelling_a")
+        matches.join(_suffixed(spellings, "a"), "spelling_a")
         .join(_suffixed(spellings, "b"), "spelling_b")
-        .where((F.col("scope_a") == F.col("scope_b")) & (F.levenshtein("text_a", "text_b", 1) == 1))
+        .where((F.col("scope_a") == F.col("scope_b")) & ((rest_a == rest_b) | (rest_a == F.col("text_b"))))
         .selectExpr("spelling_a", "spelling_b", "blocks_a", "blocks_b", "scope_a AS scope", "1 AS distance")
     )
 
 
+def _variants(spellings: DataFrame) -> DataFrame:
+    """A hash ``key`` of every text without each ``position`` in turn, and with a null position of the whole.
+
+    A text's hash is the XOR of the hashes of its characters at their places (Zobrist hashing). Leaving one
+    out moves those after it forward by a place, so running XORs give all keys of a text in linear time.
+    """
+    index, character = F.col("index"), F.col("character")
+    characters_and_end = F.array_append(F.split("text", ""), F.lit(None).cast("string"))
+    in_place, moved = (F.when(character.isNull(), 0).otherwise(F.xxhash64(at, character)) for at in (index, index - 1))
+    in_order = Window.partitionBy("spelling").orderBy(index)
+    all_moved = F.bit_xor(moved).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    moved_back = F.bit_xor(moved.bitwiseXOR(in_place)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    key = F.xxhash64("scope", all_moved.bitwiseXOR(moved_back).bitwiseXOR(in_place))
+    return (
+        spellings.repartition("spelling")
+        .select("spelling", "scope", F.posexplode(characters_and_end).alias("index", "character"))
+        .select(key.alias("key"), F.when(character.isNotNull(), index).alias("position"), "spelling")
+    )
+
+
 def _with_members(links: DataFrame, members: DataFrame, side: str) -> DataFrame:
     """One row per link and record of its spelling on that side."""
     keys = [f"spelling_{side}", f"block_{side}"]

@@ -1,4 +1,7 @@
-"""Computing things once. Whole results are kept in the shared folder, where they outlive any executor."""
+"""Computing things once, and on all cores.
+
+Whole results are kept in the shared folder, where they outlive any executor.
+"""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor

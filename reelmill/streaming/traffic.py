@@ -19,7 +19,10 @@ SESSION_GAP_SECONDS = 1800
 
 
 class KeyValueStore(StreamJob):
-    """The last value written to every key. Copies and late writes need no state: the newest simply wins."""
+    """The last value written to every key. Copies and late writes need no state: the newest simply wins.
+
+    The query's progress reports count each batch's stored and refused deliveries under ``writes``.
+    """
 
     VALUES = Table(
         "key_values",
@@ -28,7 +31,8 @@ class KeyValueStore(StreamJob):
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        writes = key_operations(stream).where(is_write() & is_stored())
+        counts = F.count_if(is_stored()).alias("stored"), F.count_if(~is_stored()).alias("refused")
+        writes = key_operations(stream).where(is_write()).observe("writes", *counts).where(is_stored())
         return writes.select("kv_key", "kv_value", F.col("ts").alias("updated_at"), "request_id")
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:

@@ -179,6 +179,31 @@ def test_only_one_whole_json_object_is_accepted(spark, function):
     assert evaluate(spark, function, broken) == [None] * len(broken)
 
 
+def test_damaged_json_is_accepted_exactly_where_python_accepts_it(spark):
+    chance = random.Random(1)
+    # Made up for this test, and then damaged at random.
+    intact = ['{"a":"x\\n\\u4e2d", "b":-1.5,"c":null}', ' {"a":[1,{"b":"]"}],"c":2e3} ', '{"a":0}', "{ }"]
+
+    def damaged(text):
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(text) + 1)
+            text = text[:at] + chance.choice(["", *"{}[]\"',:\\ \t\n\f0-.e/"]) + text[at + chance.randrange(2) :]
+        return text
+
+    def keys(text):
+        try:
+            parsed = json.loads(text, object_pairs_hook=tuple)
+        except ValueError:
+            return None
+        return [name for name, _ in parsed] if isinstance(parsed, tuple) else None
+
+    texts = [damaged(chance.choice(intact)) for _ in range(30_000)]
+    expected = list(map(keys, texts))
+    for function in (json_keys, lambda text: F.map_keys(json_members(text))):
+        actual = evaluate(spark, function, texts)
+        assert [text for text, got, wanted in zip(texts, actual, expected) if got != wanted] == []
+
+
 def test_form_fields_are_decoded_as_in_python(spark):
     chance = random.Random(1)
     pieces = ["value", "value=", "%76alue=", "%2", "%25", "%E4%B8%AD", "%FF", "%+1", *"&&=+%天\n"]

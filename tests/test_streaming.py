@@ -13,7 +13,7 @@ from reelmill.registry import STREAM_QUERIES
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import stream_table
 from reelmill.streaming.catalog import FeedCleaning, LiveGenreSummary
-from reelmill.streaming.traffic import ClientSessions, VisitCounter
+from reelmill.streaming.traffic import ClientSessions, KeyValueStore, VisitCounter
 from tests import odd_tables
 from tests.support import assert_matches_sql, tuples
 
@@ -114,6 +114,18 @@ def test_a_running_job_can_be_read_and_leaves_the_session_as_it_was(spark, tmp_p
     assert spark.conf.getAll == settings_before
 
 
+def test_a_refused_write_is_counted_and_leaves_the_value_alone(spark, tmp_path):
+    def write(request_id, body):
+        return request_id, NOON, NOON, None, None, "POST", "/api/kv/banner", "application/json", body
+
+    inbox, job = Inbox(tmp_path, "api_requests"), KeyValueStore(spark, str(tmp_path / "job"))
+    inbox.deliver([write(1, '{"value":"true"}'), write(2, '{"value":true}'), write(3, "{}")])
+    query = job.start(inbox.stream(spark))
+    query.awaitTermination()
+    assert tuples(job.result()) == [("banner", "true", NOON, 1)]
+    assert query.lastProgress.observedMetrics["writes"].asDict() == {"stored": 1, "refused": 2}
+
+
 def test_a_late_request_unites_two_sessions(spark, tmp_path):
     inbox, job = Inbox(tmp_path, "api_requests"), ClientSessions(spark, str(tmp_path / "job"))
     inbox.deliver([visit(1, 0), visit(2, 60), visit(3, 90.001)])
