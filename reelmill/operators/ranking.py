@@ -51,5 +51,6 @@ def with_position(rows: DataFrame, order: Order, position: str) -> DataFrame:
     partition = F.shiftright("_serial", _PARTITION_SHIFT).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(map(str, starts))})")[partition]
     index_in_partition = F.col("_serial") % (1 << _PARTITION_SHIFT)
-    return ordered.withColumn(position, F.lit(list(starts))[partition] + index_in_partition).drop("_serial")
+    return ordered.withColumn(position, start + index_in_partition).drop("_serial")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill.sources.files import folder_bytes, join_path, list_names, publish_text, read_text
+from reelmill.sources.files import folder_bytes, join_path, last_name, list_names, publish_text, read_text
 
 _COMMITS = "_commits"
 _SEGMENTS_PER_TIER = 8
@@ -48,8 +48,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        commits = [name for name in list_names(spark, join_path(folder, _COMMITS)) if name.endswith(".json")]
-        state = json.loads(read_text(spark, join_path(folder, _COMMITS, commits[-1]))) if commits else {}
+        newest = last_name(spark, join_path(folder, _COMMITS), "*.json")
+        state = json.loads(read_text(spark, join_path(folder, _COMMITS, newest))) if newest else {}
         self._version: int = state.get("version", 0)
         self._applied: dict[str, int] = state.get("applied", {})
         self._segment_bytes: dict[str, dict[str, int]] = state.get("segments", {})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmill.session import connect_object_store, object_store_settings
 from reelmill.sources.datasets import SPLIT_CSV_SETTING, format_of, read_dataset, read_lines, write_dataset
-from reelmill.sources.files import shared_folder
+from reelmill.sources.files import last_name, shared_folder
 from reelmill.sources.store import Table, TableStore
 from tests.support import assert_same_rows, frame, largest_task_share, settings, tuples
 
@@ -102,6 +102,15 @@ def test_text_files_are_read_line_by_line(spark, tmp_path):
     assert [row.line for row in read_lines(spark, str(tmp_path)).collect()] == ["one", "", "two", "three"]
 
 
+def test_the_last_name_is_found_in_a_folder_named_like_a_pattern(spark, tmp_path):
+    folder = tmp_path / "run[1]{a}"
+    assert last_name(spark, str(folder), "*.json") is None
+    folder.mkdir()
+    for name in ("2.json", "3.json.draft", "1.json"):
+        (folder / name).touch()
+    assert last_name(spark, str(folder), "*.json") == "2.json"
+
+
 def test_a_store_shows_only_what_was_committed(spark, tmp_path):
     rows = frame(spark, TOTALS.schema, [("a", 1), ("a", 2)])
     store = TableStore(spark, str(tmp_path))
@@ -133,6 +142,12 @@ def test_small_changes_are_compacted_without_rewriting_a_large_segment(spark, tm
     assert tuples(store.read(TOTALS, only=lambda rows: rows.where("key = 'a'"))) == [("a", 10)]
 
 
+def test_a_store_opens_at_its_newest_commit(spark, tmp_path):
+    for number in range(12):
+        TableStore(spark, str(tmp_path)).commit("source", number)
+    assert TableStore(spark, str(tmp_path)).has_applied("source", 11)
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit("first")
