@@ -1,7 +1,6 @@
 """Small files and folders on any file system that Spark can reach."""
 
 import atexit
-import re
 import tempfile
 import uuid
 
@@ -32,6 +31,12 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a file, and not a folder or nothing, lies at a path."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -40,13 +45,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in a folder that matches a glob pattern, if any. The others stay in the JVM."""
-    file_system, path = _locate(spark, join_path(_as_pattern(folder), pattern))
-    sorted_matches = file_system.globStatus(path)
-    return sorted_matches[-1].getPath().getName() if sorted_matches else None
-
-
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     file_system, path = _locate(spark, folder)
@@ -83,11 +81,6 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(f"{file} was written by another process.")
 
 
-def _as_pattern(path: str) -> str:
-    """The glob pattern that matches just this path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _temporary_folder() -> str:
     folder = tempfile.TemporaryDirectory(prefix="reelmill-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.sources.files import join_path
+from reelmill.sources.files import is_file, join_path
 
 # The tables that also arrive as streams, which cannot infer a schema.
 STREAM_SCHEMAS = {
@@ -43,7 +43,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     A backlog is worked off in batches of about ``batch_bytes``, so a failure repeats one batch only.
     """
     batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # The file source refuses the path of a single file but accepts a pattern that matches one.
-    pattern = table_path(data_dir, "{" + name + "}")
+    path = table_path(data_dir, name)
+    if is_file(spark, path):
+        # The file source refuses the path of a single file but accepts a pattern that matches one.
+        path = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE).parquet(pattern)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE).parquet(path)

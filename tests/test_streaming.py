@@ -6,7 +6,7 @@ import time
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from reelmill.definitions import definition
 from reelmill.registry import STREAM_QUERIES
@@ -99,6 +99,18 @@ def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path):
     assert job.catch_up(inbox.stream(spark)).first().visit_count == 2
 
 
+def test_folders_may_be_named_after_a_time(spark, tmp_path):
+    folder = tmp_path / NOON.isoformat()
+    inbox, job = Inbox(folder, "api_requests"), VisitCounter(spark, str(folder / "job"))
+    inbox.deliver([visit(1, 0)])
+    assert job.catch_up(inbox.stream(spark)).first().visit_count == 1
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        stream_table(spark, str(tmp_path), "api_requests")
+
+
 def test_a_running_job_can_be_read_and_leaves_the_session_as_it_was(spark, tmp_path):
     inbox, job = Inbox(tmp_path, "api_requests"), VisitCounter(spark, str(tmp_path / "job"))
     settings_before = spark.conf.getAll
