@@ -1,8 +1,9 @@
 """Proposing a genre from the plot summary."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.genres import known_genres
@@ -17,50 +18,64 @@ from reelmill.reporting import log_rows
 log = logging.getLogger(__name__)
 
 
-def impute_genres(movies: DataFrame) -> DataFrame:
-    """A ``predicted_genre`` for every cleaned movie with a ``row_id`` and a word in its ``summary``.
+@dataclass(frozen=True)
+class GenreModel:
+    """Naive Bayes on the words that clearly mark a genre, each speaking for the genre that it marks best.
 
-    This is naive Bayes on the words that clearly mark a genre, each speaking for the genre that it marks
-    best. The model is a table joined onto the summaries' words, so neither vocabulary nor genres need to
-    fit in memory. Common words mark nothing and drop out of that join. A summary without any marker gets
-    the commonest genre.
+    It is a table that is joined onto the summaries' words, so neither vocabulary nor genres need to fit in
+    memory. Common words mark nothing and drop out of that join.
     """
-    summary, labels = F.col("summary"), F.col("labels")
+
+    markers: Lookup
+    commonest: str | None
+    """The answer for a summary without any marker; ``None`` if there was nothing to learn from."""
+
+
+def impute_genres(movies: DataFrame) -> DataFrame:
+    """A ``predicted_genre`` for every cleaned movie with a ``row_id`` and a word in its ``summary``."""
+    summary = F.col("summary")
     documents = written(
         movies.where(has_word(summary))
         .select("row_id", known_genres(F.col("genres")).alias("labels"), summary_terms(summary).alias("words"))
-        .select("*", row_role(F.size(labels) > 0, F.col("row_id")))
+        .select("*", row_role(F.size("labels") > 0, F.col("row_id")))
     )
-    evidence = count_evidence(documents.where(has_role("train")))
-    commonest = evidence.labels.table.agg(F.min_by("label", F.struct(-F.col("label_size"), "label"))).scalar()
+    model = fit_genre_model(documents.where(has_role("train")))
+    predictions = checkpointed(predict_genres(model, documents))
+    log_rows(log, "Genre model on test rows", _test_hit_rates(predictions, model))
+    return predictions.select("row_id", "row_role", "predicted_genre")
+
+
+def fit_genre_model(documents: DataFrame) -> GenreModel:
+    """Learn from rows with arrays of distinct ``labels`` and of ``words``, which are ``summary_terms``."""
+    evidence = count_evidence(documents)
     lifts = evidence.pairs.where(is_marker()).select(
         "word", "label", "label_size", "observed", F.log((F.col("observed") + 1) / (expected() + 1)).alias("log_lift")
     )
-    markers = Lookup(latest_per_key(lifts, ["word"], [F.col("observed") * F.col("log_lift"), "label"]), ["word"])
+    markers = latest_per_key(lifts, ["word"], [F.col("observed") * F.col("log_lift"), "label"])
+    commonest = evidence.labels.table.agg(F.min_by("label", F.struct(-F.col("label_size"), "label"))).first()[0]
+    return GenreModel(Lookup(markers, ["word"]), commonest)
+
+
+def predict_genres(model: GenreModel, documents: DataFrame) -> DataFrame:
+    """Replace the ``words`` of rows with a unique ``row_id`` by a ``predicted_genre``."""
     best = (
-        markers.join_onto(documents.select("row_id", F.explode("words").alias("word")))
+        model.markers.join_onto(documents.select("row_id", F.explode("words").alias("word")))
         .repartition("row_id")
         .groupBy("row_id", "label")
         .agg(F.round(F.log(F.max("label_size")) + F.sum("log_lift"), 9).alias("score"))
         .groupBy("row_id")
-        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("label"))
+        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted_genre"))
     )
-    predictions = checkpointed(
-        documents.join(best, "row_id", "left").select(
-            "row_id",
-            "row_role",
-            F.coalesce("label", commonest).alias("predicted_genre"),
-            F.array_contains(labels, F.coalesce("label", commonest)).alias("model_hit"),
-            F.array_contains(labels, commonest).alias("commonest_hit"),
-        )
-    )
-    log_rows(log, "Genre model on test rows", _test_hit_rates(predictions))
-    return predictions.select("row_id", "row_role", "predicted_genre")
+    predictions = documents.drop("words").join(best, "row_id", "left")
+    return predictions.withColumn("predicted_genre", F.coalesce("predicted_genre", F.lit(model.commonest)))
+
 
+def _test_hit_rates(predictions: DataFrame, model: GenreModel) -> DataFrame:
+    def hit_rate(guess: Column) -> Column:
+        return F.avg(F.array_contains("labels", guess.cast("string")).cast("int"))
 
-def _test_hit_rates(predictions: DataFrame) -> DataFrame:
     return predictions.where(has_role("test")).agg(
         F.count("*").alias("test_rows"),
-        F.avg(F.col("model_hit").cast("int")).alias("model_hit_rate"),
-        F.avg(F.col("commonest_hit").cast("int")).alias("commonest_label_hit_rate"),
+        hit_rate(F.col("predicted_genre")).alias("model_hit_rate"),
+        hit_rate(F.lit(model.commonest)).alias("commonest_label_hit_rate"),
     )

@@ -3,10 +3,10 @@
 import logging
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.additive_effects import fit_additive_effects
+from reelmill.operators.additive_effects import AdditiveModel, fit_additive_effects
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.staging import checkpointed
 from reelmill.plans.catalog.cleaning import DEFAULTS, is_complete
@@ -17,39 +17,56 @@ from reelmill.reporting import log_rows
 
 log = logging.getLogger(__name__)
 
+_PREDICTORS = ("genres", "year", "votes")
 
-def impute_ratings(standard: DataFrame, penalty: float = 5.0) -> DataFrame:
-    """A ``predicted_rating`` for every standardised row with a title and a ``row_id``.
 
-    The prediction is the mean rating plus one learned effect for each genre, for the decade and for the
-    order of magnitude of the votes. A factor that training never saw adds nothing.
-    """
-    lowest, highest = map(F.lit, RATING_RANGE)
-    popularity = F.concat_ws(":", F.lit("votes"), F.floor(F.log2(F.col("votes") + 1.0)))
-    movies = checkpointed(
+def impute_ratings(standard: DataFrame) -> DataFrame:
+    """A ``predicted_rating`` for every standardised row with a title and a ``row_id``, learned from training rows."""
+    movies = (
         standard.where(F.col("title").isNotNull())
         .fillna(DEFAULTS)
-        .select(
-            "row_id",
-            row_role(is_complete(), F.col("row_id")),
-            F.nanvl("rating", F.lit(None)).alias("rating"),
-            F.array_append(genre_and_decade_factors(), popularity).alias("factors"),
-        )
+        .select("row_id", row_role(is_complete(), F.col("row_id")), "rating", *_PREDICTORS)
+        .withColumn("rating", F.nanvl("rating", F.lit(None)))
     )
+    model = fit_rating_model(movies.where(has_role("train")))
+    predictions = checkpointed(predict_ratings(model, movies))
+    log_rows(log, "Rating model on test rows", _test_errors(predictions, _mean_of(model)))
+    return predictions
+
+
+def fit_rating_model(movies: DataFrame, penalty: float = 5.0) -> AdditiveModel:
+    """Learn from cleaned movies one effect for each genre, decade and order of magnitude of the votes."""
     # Ratings far out of range would otherwise drag along all movies that share a factor with them.
-    target = F.least(F.greatest("rating", lowest), highest)
-    model = fit_additive_effects(movies.where(has_role("train")), F.col("factors"), target, penalty)
-    mean = fmean(RATING_RANGE) if model.mean is None else model.mean
-
-    estimate = mean + F.coalesce(F.sum("effect"), F.lit(0.0))
-    predictions = checkpointed(
-        Lookup(model.effects, ["factor"])
-        .join_onto(movies.select("row_id", "row_role", "rating", F.explode("factors").alias("factor")), "left")
-        .groupBy("row_id", "row_role", "rating")
-        .agg(F.round(F.least(F.greatest(estimate, lowest), highest), 4).alias("predicted_rating"))
+    return fit_additive_effects(movies, _factors(), _within_range(F.col("rating")), penalty)
+
+
+def predict_ratings(model: AdditiveModel, movies: DataFrame) -> DataFrame:
+    """Replace genres, year and votes by a ``predicted_rating``. The other columns must tell the movies apart.
+
+    A factor that the model never saw adds nothing.
+    """
+    kept = movies.drop(*_PREDICTORS).columns
+    estimate = _within_range(_mean_of(model) + F.coalesce(F.sum("effect"), F.lit(0.0)))
+    return (
+        Lookup(model.effects.select("factor", "effect"), ["factor"])
+        .join_onto(movies.select(*kept, F.explode(_factors()).alias("factor")), "left")
+        .groupBy(*kept)
+        .agg(F.round(estimate, 4).alias("predicted_rating"))
     )
-    log_rows(log, "Rating model on test rows", _test_errors(predictions, mean))
-    return predictions
+
+
+def _factors() -> Column:
+    popularity = F.concat_ws(":", F.lit("votes"), F.floor(F.log2(F.col("votes") + 1.0)))
+    return F.array_append(genre_and_decade_factors(), popularity)
+
+
+def _within_range(rating: Column) -> Column:
+    lowest, highest = map(F.lit, RATING_RANGE)
+    return F.least(F.greatest(rating, lowest), highest)
+
+
+def _mean_of(model: AdditiveModel) -> float:
+    return fmean(RATING_RANGE) if model.mean is None else model.mean
 
 
 def _test_errors(predictions: DataFrame, mean: float) -> DataFrame:

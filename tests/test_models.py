@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reelmill.plans.catalog.cleaning import cleaned_movies, standardize
 from reelmill.plans.models import queries
 from reelmill.plans.models.column_roles import infer_column_roles
-from reelmill.plans.models.genres import impute_genres
+from reelmill.plans.models.genres import fit_genre_model, impute_genres, predict_genres
 from reelmill.plans.models.labels import unify_labels, with_unified_genres
-from reelmill.plans.models.ratings import impute_ratings
+from reelmill.plans.models.ratings import fit_rating_model, impute_ratings, predict_ratings
 from reelmill.plans.models.segments import segment_movies
 from reelmill.sources.tables import read_table
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -64,6 +64,20 @@ def test_genre_model_never_sees_test_labels(spark, small_data_dir):
     assert_same_rows(*(rows.select("row_id", "predicted_genre").collect() for rows in (honest, tampered)))
 
 
+def test_a_fitted_rating_model_scores_new_movies(spark):
+    schema = "title string, rating double, genres string, year int, votes bigint"
+    model = fit_rating_model(frame(spark, schema, [("a", 9.0, "good", 2000, 5), ("b", 3.0, "bad", 2000, 5)] * 10))
+    new = frame(spark, schema, [("known", None, "good", 2000, 5), ("unseen", None, "other", -1, None)]).drop("rating")
+    assert sorted(tuples(predict_ratings(model, new))) == [("known", 8.0), ("unseen", 6.0)]
+
+
+def test_a_fitted_genre_model_scores_new_summaries(spark):
+    known = [(["Drama"], ["the"])] * 200 + [(["War"], ["the", "trench"])] * 30
+    model = fit_genre_model(frame(spark, "labels array<string>, words array<string>", known))
+    new = frame(spark, "row_id bigint, words array<string>", [(1, ["a", "trench"]), (2, ["unseen"]), (3, [])])
+    assert sorted(tuples(predict_genres(model, new))) == [(1, "War"), (2, "Drama"), (3, "Drama")]
+
+
 def test_models_cope_without_training_rows(spark):
     raw = frame(spark, "row_id bigint, title string, score string, genres string, summary string", [(5, *"a7bc")])
     assert tuples(impute_ratings(standardize(raw, keep=["row_id"]))) == [(5, "test", 7.0, 5.0)]
