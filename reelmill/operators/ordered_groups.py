@@ -75,6 +75,7 @@ class OrderedGroups:
     _order: Sequence[str]
     _keys_across_cuts: Sequence[object]
     _slices_to_place: int
+    """The number of slices, or 0 once the plan has given each its own task."""
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
