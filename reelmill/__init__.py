@@ -7,4 +7,11 @@
 ``streaming``  the jobs that keep tables current from a stream
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run in tasks are sent along with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -33,46 +33,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     while not edges.isEmpty():
         merges.append(Lookup(_merge_targets(edges, seed=len(merges)), ["node"]))
-        edges = _simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _simplified(_renamed(edges, ["a", "b"], merges[-1]))
     if not merges:
         return edges.toDF("node", "component")
 
     labels = merges.pop().table
     for merge in reversed(merges):
         merged_into = merge.table.toDF("origin", "target")
-        labels = _renamed(merged_into, "target", Lookup(labels, ["node"])).toDF("node", "component")
+        labels = _renamed(merged_into, ["target"], Lookup(labels, ["node"])).toDF("node", "component")
     return labels
 
 
+def smallest_connected(node_count: int, ends: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes 0, 1, ..., the smallest one it reaches over the 2 x n ``ends`` of edges."""
+    best = np.arange(node_count)
+    while np.any(ends[0] != ends[1]):
+        np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
+        while np.any(best != best[best]):
+            best = best[best]
+        ends = best[ends]
+    return best
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     proper = edges.where(F.col("a") != F.col("b"))
     return written(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    # An inner function is sent to the executors whole, so they need not have this package installed.
-    def best_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-            nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-            by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first_seen], kind="stable")
-            ends = np.argsort(by_hash)[ends].reshape(2, -1)
-            best = np.arange(len(nodes))
-            while np.any(ends[0] != ends[1]):
-                np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
-                while np.any(best != best[best]):
-                    best = best[best]
-                ends = best[ends]
-            yield pa.record_batch({"node": nodes[by_hash], "offer": nodes[by_hash][best]})
+def _best_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first_seen], kind="stable")
+        best = smallest_connected(len(nodes), np.argsort(by_hash)[ends].reshape(2, -1))
+        yield pa.record_batch({"node": nodes[by_hash], "offer": nodes[by_hash][best]})
 
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b")])
-    offers = hashed.mapInArrow(best_in_chunks, edges.toDF("node", "offer").schema)
+    offers = hashed.mapInArrow(_best_in_chunks, edges.toDF("node", "offer").schema)
     best_offer = F.min_by("offer", F.struct(F.xxhash64(F.lit(seed), "offer"), "offer"))
     return offers.groupBy("node").agg(best_offer.alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, names: Lookup) -> DataFrame:
-    """Replace the nodes in one column by their components, where they have one."""
-    joined = names.join_onto(rows.withColumnRenamed(column, "node"), "left")
-    return joined.withColumn(column, F.coalesce("component", "node")).select(rows.columns)
+def _renamed(rows: DataFrame, columns: list[str], names: Lookup) -> DataFrame:
+    """Replace the nodes in some columns by their components, where they have one."""
+    renamed = rows
+    for column in columns:
+        nodes = rows.select(F.col(column).alias("node"))
+        joined = names.join_onto(renamed.withColumnRenamed(column, "node"), "left", keys_from=nodes)
+        renamed = joined.withColumn(column, F.coalesce("component", "node")).select(rows.columns)
+    return renamed

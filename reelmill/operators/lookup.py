@@ -1,8 +1,11 @@
 """Joining a table of unknown size onto rows whose keys may be very uneven."""
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,6 +19,7 @@ _DEFAULT_ROWS_PER_TASK = 1_000_000
 _MAX_HOT_KEYS = 10_000
 _PROBES_PER_TASK = 100
 _FIELD_BYTES = 16
+_UNHASHABLE = re.compile("map<|variant")
 
 
 class Lookup:
@@ -32,20 +36,27 @@ class Lookup:
         self.row_count, size = _measure(self.table)
         self._is_small = size <= _setting(table, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
 
-    def join_onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join_onto(self, rows: DataFrame, how: str = "inner", keys_from: DataFrame | None = None) -> DataFrame:
         """``rows`` joined with the table; ``how`` is 'inner', 'left', 'semi' or 'anti'.
 
-        Rows are dealt out by their content, so those of one key should differ, for instance in an id.
+        Rows are dealt out by their content, so those of one key should differ, for instance in an id. A row
+        with a null in its key matches nothing and may go to any task. Finding the hot keys takes a pass over
+        the keys of ``rows``; if those are costly to compute, give a cheaper table with the same as ``keys_from``.
         """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        hot_keys = F.broadcast(self._hot_keys(rows if keys_from is None else keys_from))
         tasks = F.coalesce("_tasks", F.lit(1))
-        own_task, every_task = F.pmod(F.xxhash64(*rows.columns), tasks), F.explode(F.sequence(F.lit(0), tasks - 1))
+        content = _content_hash(rows)
+        own_task = F.when(self._has_key(), F.pmod(content, tasks)).otherwise(content)
+        every_task = F.explode(F.sequence(F.lit(0), tasks - 1))
         dealt = rows.join(hot_keys, self.keys, "left").withColumn("_task", own_task).drop("_tasks")
         copied = self.table.join(hot_keys, self.keys, "left").withColumn("_task", every_task).drop("_tasks")
         return dealt.join(copied.hint("merge"), [*self.keys, "_task"], how).drop("_task")
 
+    def _has_key(self) -> Column:
+        return reduce(and_, (F.col(key).isNotNull() for key in self.keys))
+
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys that need several ``_tasks``. Each holds such a share of the rows that few can exist.
 
@@ -53,12 +64,18 @@ class Lookup:
         """
         rows_per_task = _setting(rows, ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK)
         share = min(1.0, _PROBES_PER_TASK / rows_per_task)
-        sizes = rows.sample(share, seed=0).groupBy(*self.keys).agg((F.count("*") / share).alias("_rows"))
+        probes = rows.select(*self.keys).where(self._has_key()).sample(share, seed=0)
+        sizes = probes.groupBy(*self.keys).agg((F.count("*") / share).alias("_rows"))
         large = checkpointed(sizes.where(F.col("_rows") > rows_per_task))
         rows_per_task = max(rows_per_task, (large.agg(F.sum("_rows")).first()[0] or 0) // _MAX_HOT_KEYS)
         return large.select(*self.keys, F.ceil(F.col("_rows") / rows_per_task).alias("_tasks")).where("_tasks > 1")
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so columns that hold any are hashed as text."""
+    return F.xxhash64(*[F.col(name).cast("string") if _UNHASHABLE.search(kind) else name for name, kind in rows.dtypes])
+
+
 def _measure(table: DataFrame) -> tuple[int, int]:
     """The number of rows and about how many bytes they take in memory."""
     row_bytes = F.lit(_FIELD_BYTES * len(table.columns)).cast("bigint")

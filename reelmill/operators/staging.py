@@ -3,7 +3,7 @@
 Whole results are kept in the shared folder, where they outlive any executor.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -23,14 +23,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them as Parquet.
+def written(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows once and keep them as Parquet, written with these ``options``.
 
     Loops that join a result with itself need this. A checkpoint inherits the size estimate of its plan,
     and multiplying such estimates pass after pass soon takes longer than the work itself.
     """
     path = new_work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
