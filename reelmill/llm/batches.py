@@ -43,12 +43,17 @@ def pieces_of(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in order, as bytes, and the bounds of each text among them."""
+def split_words(texts: pa.Array, separators: bytes, detached: bytes = b"") -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, as bytes, and the bounds of each text among them.
+
+    One of the ``detached`` bytes begins a new word if it follows one of the letters a to z.
+    """
     data, bounds = flat_bytes(texts)
     in_word = ~is_among(data, separators)
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[1:-1] = in_word[1:] != in_word[:-1]
+    if detached:
+        is_edge[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & is_among(data[1:], detached)
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     is_word = in_word[edges[:-1]]

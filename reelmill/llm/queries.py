@@ -105,7 +105,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """The packed pieces of a corpus, each with a checksum in place of its ids."""
-    tokenizer = Tokenizer.from_file("word_bpe_49k.json", end_id=2, drops_white_space=True)
+    tokenizer = Tokenizer.from_file("word_bpe_49k.json", end_id=2, by_words=True)
     return pack_documents(documents, tokenizer, capacity=4096, keep=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 

@@ -1,6 +1,8 @@
 """Turning documents into pieces of token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,21 +31,20 @@ _REMEMBERED_WORDS = 1_000_000
 class Tokenizer:
     """The text of a tokenizer file, which travels with the tasks, and the id that ends every document.
 
-    Set ``drops_white_space`` for a tokenizer that splits at white space and discards it. Each distinct word is
-    then encoded once per task, which gives the same ids several times faster.
+    Set ``by_words`` for a tokenizer that ignores case, drops white space, never joins a word to the punctuation
+    after it, and hands a word of the letters a to z to its model as it is. Each distinct word is then encoded
+    once per task, which gives the same ids several times faster.
     """
 
     definition: str
     end_id: int
-    drops_white_space: bool = False
+    by_words: bool = False
 
     @classmethod
-    def from_file(
-        cls, name: str, *, end_id: int, drops_white_space: bool = False, folder: str | None = None
-    ) -> "Tokenizer":
+    def from_file(cls, name: str, *, end_id: int, by_words: bool = False, folder: str | None = None) -> "Tokenizer":
         """Read a file from ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
-        return cls(path.read_text(encoding="utf-8"), end_id, drops_white_space)
+        return cls(path.read_text(encoding="utf-8"), end_id, by_words)
 
 
 def token_pieces(documents: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
@@ -58,7 +59,7 @@ def token_pieces(documents: DataFrame, tokenizer: Tokenizer, max_length: int) ->
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, max_length: int) -> Iterator[pa.RecordBatch]:
-    kind = _WordEncoder if tokenizer.drops_white_space else _TextEncoder
+    kind = _WordEncoder if tokenizer.by_words else _TextEncoder
     encoder = None
     for slab in slabs(batches, kind.slab_bytes):
         encoder = encoder or kind(tokenizer.definition)
@@ -104,26 +105,41 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        self.special_tokens = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.punctuation = "".join(set(string.punctuation).difference(*self.special_tokens)).encode()
         self.words = pa.array([], pa.large_binary())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, bounds = split_words(texts, _WHITE_SPACE)
+        words, bounds = split_words(self._in_lower_case(texts), _WHITE_SPACE, self.punctuation)
         words = words.dictionary_encode()
         numbers = np.full(len(words.dictionary), -1)
         recurring = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
         numbers[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
-        new_words = words.dictionary.filter(numbers < 0)
-        numbers[numbers < 0] = len(self.words) + np.arange(len(new_words))
-
-        known_ids = pa.concat_arrays([self.ids, *self._encode_words(new_words)])
+        is_plain = pc.match_substring_regex(words.dictionary, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero((numbers < 0) & is_plain), np.flatnonzero((numbers < 0) & ~is_plain)
+        new = np.concatenate([plain, others])
+        new_words, numbers[new] = words.dictionary.take(new), len(self.words) + np.arange(len(new))
+
+        spelled = new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        new_ids = [self._encode_plain_words(spelled[: len(plain)]), *self._encode_words(spelled[len(plain) :])]
+        known_ids = pa.concat_arrays([self.ids, *new_ids])
         if len(self.words) < _REMEMBERED_WORDS:
             self.words, self.ids = pa.concat_arrays([self.words, new_words]), known_ids
         ids = known_ids.take(numbers).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
-        words = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    def _in_lower_case(self, texts: pa.Array) -> pa.Array:
+        """Special tokens are the one place where case matters, so a text that spells one is left as it is."""
+        lowered = pc.ascii_lower(texts)
+        spells_one = pc.match_substring_regex(lowered, "|".join(map(re.escape, self.special_tokens)) or "^$")
+        return pc.if_else(spells_one, texts, lowered)
+
+    def _encode_plain_words(self, words: list[str]) -> pa.Array:
+        ids = [[token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, words)]
+        return pa.array(ids, self.ids.type)
+
+    def _encode_words(self, words: list[str]) -> Iterator[pa.Array]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
