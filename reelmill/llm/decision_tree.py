@@ -31,21 +31,28 @@ class DecisionTree(NamedTuple):
         return f"{indent}if {names[self.feature[node]]} <= {self.threshold[node]:.3g}:\n{below}{indent}else:\n{above}"
 
 
-def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> DecisionTree:
-    """Split by Gini impurity. A leaf says what most of its rows are; with a tie or no rows that is true."""
+def fit_tree(
+    features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, leaf_cost: float = 0.0
+) -> DecisionTree:
+    """Split by Gini impurity, and prune where a further leaf puts right less than ``leaf_cost`` of all rows.
+
+    A leaf says what most of its rows are; with a tie or no rows that is true.
+    """
     nodes: list[tuple] = []
 
-    def grow(rows: np.ndarray, depth: int) -> int:
+    def grow(rows: np.ndarray, depth: int) -> tuple[int, float]:
+        """The number of the new node, and the errors and leaves below it as one cost."""
         number, verdict = len(nodes), 2 * labels[rows].sum() >= len(rows)
         nodes.append((0, 0.0, number, number, verdict))
+        cost = np.sum(labels[rows] != verdict) + leaf_cost * len(labels)
         if depth < max_depth and (split := _best_split(features[rows], labels[rows], min_leaf)):
             is_above = features[rows, split[0]] > split[1]
-            below, above = grow(rows[~is_above], depth + 1), grow(rows[is_above], depth + 1)
-            if any(node[-1] != verdict for node in nodes[number:]):
+            (below, cost_below), (above, cost_above) = grow(rows[~is_above], depth + 1), grow(rows[is_above], depth + 1)
+            if cost_below + cost_above < cost:
                 nodes[number] = (*split, below, above, verdict)
-            else:
-                del nodes[number + 1 :]
-        return number
+                return number, cost_below + cost_above
+        del nodes[number + 1 :]
+        return number, cost
 
     grow(np.arange(len(labels)), 0)
     return DecisionTree(*map(np.array, zip(*nodes)))

@@ -17,7 +17,12 @@ from reelmill.llm.sample_pages import labelled_pages
 
 
 def fit_block_classifier(
-    labelled: DataFrame | None = None, *, max_pages: int = 2000, max_depth: int = 10, min_leaf: int = 10
+    labelled: DataFrame | None = None,
+    *,
+    max_pages: int = 2000,
+    max_depth: int = 10,
+    min_leaf: int = 10,
+    leaf_cost: float = 0.0003,
 ) -> DecisionTree:
     """Train on at most ``max_pages`` rows, drawn by hash, of a table of ``html`` and its ``main_text``.
 
@@ -29,7 +34,7 @@ def fit_block_classifier(
     else:
         complete = labelled.select("html", "main_text").dropna()
         pages = complete.orderBy(F.xxhash64("html", "main_text")).take(max_pages)
-    return fit_tree(*labelled_blocks(pages), max_depth, min_leaf)
+    return fit_tree(*labelled_blocks(pages), max_depth, min_leaf, leaf_cost)
 
 
 def labelled_blocks(pages: Iterable[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:

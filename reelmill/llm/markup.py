@@ -117,7 +117,8 @@ class _Reader:
     def start(self, tag: str, raw_attributes: str) -> None:
         if tag == "br":
             return self._line_break()
-        if tag not in _INLINE:
+        is_in_hidden_inline = self.open[-1].is_hidden and not self.open[self.open[-1].block_depth].is_hidden
+        if tag not in _INLINE and not is_in_hidden_inline:
             self.end_block()
             while self.open[self.open[-1].block_depth].tag in _IMPLIED_ENDS.get(tag, ("p",)):
                 self._close(self.open[-1].block_depth)

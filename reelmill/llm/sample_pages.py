@@ -9,7 +9,7 @@ from itertools import count
 from random import Random
 
 
-def labelled_pages(pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(pages: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of ``html`` and ``main_text``."""
     random = Random(seed)
     return [_Site(random).page() for _ in range(pages)]
@@ -23,6 +23,10 @@ class _Site:
         self.main_lines: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        body = self._surrounded_article() if self._chance(0.9) else self._article()
+        return f"<html><body>{body}</body></html>", "\n".join(self.main_lines)
+
+    def _surrounded_article(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._advert)
         column = self._some(self._menu, self._advert, chance=0.2) + self._article()
         column += self._some(self._link_list, self._teasers, self._advert, self._comments, self._form, chance=0.35)
@@ -32,10 +36,10 @@ class _Site:
         self.random.shuffle(columns)
         middle = self._part("div", "layout", "".join(columns)) if self._chance(0.5) else "".join(columns)
         bottom = self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
-        return f"<html><body>{top}{middle}{bottom}</body></html>", "\n".join(self.main_lines)
+        return top + middle + bottom
 
     def _article(self) -> str:
-        opening = self._main("h1" if self._chance(0.9) else "h2", 1, 14)
+        opening = self._some(lambda: self._main("h1" if self._chance(0.85) else "h2", 1, 14), chance=0.9)
         if self._chance(0.3):
             opening = self._part("header", "entry-header", opening + self._some(lambda: self._main("p", 8, 40)))
         tag, longest = "p" if self._chance(0.8) else "div", self.random.choice([12, 60, 150, 150])
@@ -47,6 +51,8 @@ class _Site:
         body += self._some(self._link_list, chance=0.15)
         if self._chance(0.1) and not opening.startswith("<header"):
             return f"<div>{opening}{self._part('article', 'post', body)}</div>"
+        if self._chance(0.1) and not self.has_tags:
+            return opening + body
         return self._part("article", "post", opening + body)
 
     def _passage(self, tag: str, longest: int) -> str:
