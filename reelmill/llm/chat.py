@@ -40,7 +40,7 @@ def rotate_perspectives(turns: DataFrame, *, part_turns: int = 512) -> DataFrame
     )
     participants = turns.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("perspective"))
     parts = _parts(turns, part_turns)
-    rotated = Lookup(participants.distinct(), ["conversation"]).join_onto(parts)
+    rotated = Lookup(participants.distinct(), ["conversation"]).join_onto(parts, keys_from=turns)
 
     rendered = rotated.withColumn("turns", F.transform("turns", lambda turn: _message(turn, F.col("perspective"))))
     return rendered.select(
