@@ -37,7 +37,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, *, pivots: int =
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63.")
     # More than 2^d different values vary in more than d bits, so that each group gets one and every cell shrinks.
-    cells = _cells(fingerprints, max_distance + 1, max(cell_size, 1 << min(max_distance, 62)))
+    cells = deal_into_cells(fingerprints, max_distance + 1, max(cell_size, 1 << min(max_distance, 62)))
     references = np.random.default_rng(0).integers(1 << 64, size=pivots, dtype=np.uint64)
     link = partial(_link_cells, pivots=references, max_distance=max_distance)
     return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(link, "a bigint, b bigint")
@@ -66,7 +66,7 @@ def surviving_pairs(table: np.ndarray, cells: np.ndarray, max_distance: int) ->
         yield order[np.stack([survivors, survivors + gap])]
 
 
-def _cells(fingerprints: DataFrame, groups: int, cell_size: int) -> DataFrame:
+def deal_into_cells(fingerprints: DataFrame, groups: int, cell_size: int) -> DataFrame:
     """Each fingerprint in several cells. A cell is all fingerprints with the same ``bits`` under a ``mask``."""
     first_masks = [sum(1 << bit for bit in range(group, 64, groups)) for group in range(groups)]
     cells = _dealt(fingerprints, F.lit(np.array(first_masks, np.uint64).view(np.int64)))
