@@ -1,6 +1,8 @@
-"""Ridge regression on sets of factors, solved to full precision for any number of factors."""
+"""Ridge regression on sets of factors, solved to full precision."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.lookup import Lookup
-from reelmill.operators.staging import checkpointed, written
+from reelmill.operators.staging import checkpointed
 
 _RELATIVE_RESIDUAL = 1e-13
 _MAX_STEPS = 10_000
+# The commonest factors overlap most. Solving for this many of them together in every step saves most steps.
+_COUPLED_FACTORS = 256
 
 
 @dataclass(frozen=True)
@@ -25,14 +28,12 @@ class AdditiveModel:
     """Every ``factor`` with its ``weight``, the number of rows that have it, and its ``effect``."""
 
 
-def fit_additive_effects(
-    rows: DataFrame, factors: Column, target: Column, penalty: float, max_local_terms: int = 1_000_000
-) -> AdditiveModel:
+def fit_additive_effects(rows: DataFrame, factors: Column, target: Column, penalty: float) -> AdditiveModel:
     """Minimise the squared errors plus ``penalty`` (above 0) times the squared effects.
 
-    ``factors`` is an array of distinct texts. Spark reduces the rows to their distinct arrays, and those to
-    the normal equations: one term per two factors that occur in one array. Conjugate gradients solve
-    these, in numpy up to ``max_local_terms`` terms and by joins beyond.
+    ``factors`` is an array of distinct texts. Spark reduces the rows to their distinct arrays, and each step of
+    conjugate gradients is one pass over those, at a cost in proportion to their lengths. As with any linear
+    model in Spark, the coefficients are held in one place: a few numbers per factor.
     """
     groups = checkpointed(
         rows.groupBy(factors.alias("factors")).agg(F.count("*").alias("weight"), F.sum(target).alias("total"))
@@ -40,64 +41,77 @@ def fit_additive_effects(
     mean, largest = groups.agg(F.sum("total") / F.sum("weight"), F.max(F.abs("total"))).first()
     # Solving in this unit keeps the squares of absurd targets finite.
     unit = largest or 1.0
-    excess = (F.col("total") - F.col("weight") * mean) / unit
-    terms = checkpointed(
+    unknowns = (
         groups.withColumn("factor", F.explode("factors"))
-        .withColumn("other", F.explode("factors"))
-        .groupBy("factor", "other")
-        .agg(F.sum("weight").alias("weight"), F.sum(excess).alias("total"))
+        .groupBy("factor")
+        .agg(F.sum("weight").alias("weight"), F.sum((F.col("total") - F.col("weight") * mean) / unit).alias("excess"))
+        .toArrow()
+        .sort_by([("weight", "descending"), ("factor", "ascending")])
     )
-    diagonal = terms.where(F.col("factor") == F.col("other")).drop("other")
-    solve = _solve_locally if terms.count() <= max_local_terms else _solve_by_joins
-    effects = solve(diagonal, terms.drop("total"), penalty)
-    return AdditiveModel(mean, effects.withColumn("effect", F.col("effect") * unit))
+    equations = _NormalEquations(groups.select("factors", "weight"), unknowns["factor"].combine_chunks(), penalty)
+    guess = equations.rough_inverse(unknowns["weight"].to_numpy())
+    effects = _conjugate_gradients(equations.times, guess, unknowns["excess"].to_numpy())
+    solved = unknowns.select(["factor", "weight"]).append_column("effect", pa.array(effects * unit))
+    return AdditiveModel(mean, rows.sparkSession.createDataFrame(solved))
 
 
-def _solve_locally(factors: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    unknowns, matrix = factors.toArrow(), terms.toArrow()
-    row, column = (pc.index_in(matrix[side], unknowns["factor"]).to_numpy() for side in ("factor", "other"))
-    weight = matrix["weight"].to_numpy()
-    diagonal = unknowns["weight"].to_numpy() + penalty
+@dataclass(frozen=True)
+class _NormalEquations:
+    """The matrix of how many rows share each two factors, plus the penalty. It is never written out."""
+
+    groups: DataFrame
+    factors: pa.Array
+    penalty: float
+
+    def times(self, effects: np.ndarray) -> np.ndarray:
+        return self._summed(partial(_product, effects=effects), len(effects)) + self.penalty * effects
+
+    def rough_inverse(self, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Solves with the block of the commonest factors and only the diagonal of the others."""
+        size = min(_COUPLED_FACTORS, len(weights))
+        block = self._summed(partial(_overlaps, size=size), size * size).reshape(size, size)
+        # The threaded LU behind numpy's inv can deadlock in a process that has forked, as one with a session has.
+        scales, axes = np.linalg.eigh(block)
+        inverse, diagonal = axes / (np.maximum(scales, 0) + self.penalty) @ axes.T, weights[size:] + self.penalty
+        return lambda residual: np.concatenate([inverse @ residual[:size], residual[size:] / diagonal])
+
+    def _summed(self, term: Callable[..., np.ndarray], size: int) -> np.ndarray:
+        """The sum over all groups of a vector, of which each task sends only its entries that are not zero."""
+        add_up = partial(_add_up, factors=self.factors, term=term, size=size)
+        places, sums = self.groups.mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value").toArrow()
+        return np.bincount(places.to_numpy(), sums.to_numpy(), size)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], factors: pa.Array, term: Callable, size: int) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(size)
+    for batch in batches:
+        numbers = pc.index_in(batch["factors"].flatten(), factors).to_numpy()
+        total += term(pc.list_parent_indices(batch["factors"]).to_numpy(), numbers, batch["weight"].to_numpy())
+    yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
+
+
+def _product(groups: np.ndarray, factors: np.ndarray, weights: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    fitted = np.bincount(groups, effects[factors], len(weights))
+    return np.bincount(factors, (weights * fitted)[groups], len(effects))
+
+
+def _overlaps(groups: np.ndarray, factors: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    has_factor = np.zeros((size, len(weights)))
+    has_factor[factors[factors < size], groups[factors < size]] = 1
+    return ((has_factor * weights) @ has_factor.T).ravel()
+
 
-    effect = np.zeros(len(unknowns))
-    residual = unknowns["total"].to_numpy()
-    direction = residual / diagonal
+def _conjugate_gradients(multiply: Callable, guess: Callable, residual: np.ndarray) -> np.ndarray:
+    solution, direction = np.zeros(len(residual)), guess(residual)
     error = initial_error = residual @ direction
-    steps = 0
-    while not _has_converged(error, initial_error, steps):
-        product = np.bincount(row, weight * direction[column], len(unknowns)) + penalty * direction
+    for _ in range(_MAX_STEPS):
+        if not np.isfinite(error):
+            raise ArithmeticError("The targets are too large to be summed.")
+        if error <= initial_error * _RELATIVE_RESIDUAL**2:
+            return solution
+        product = multiply(direction)
         stride = error / (direction @ product)
-        effect, residual = effect + stride * direction, residual - stride * product
-        previous_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous_error * direction
-        steps += 1
-    solved = unknowns.select(["factor", "weight"]).append_column("effect", pa.array(effect))
-    return factors.sparkSession.createDataFrame(solved)
-
-
-def _solve_by_joins(factors: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    weight, effect, residual, direction = map(F.col, ["weight", "effect", "residual", "direction"])
-    scaled = residual / (weight + penalty)
-    product = F.col("sum") + penalty * direction
-
-    state = factors.withColumnRenamed("total", "residual").withColumns({"effect": F.lit(0.0), "direction": scaled})
-    error = initial_error = state.agg(F.sum(residual * scaled)).first()[0]
-    steps = 0
-    while not _has_converged(error, initial_error, steps):
-        directions = Lookup(state.select(F.col("factor").alias("other"), direction), ["other"])
-        sums = directions.join_onto(terms).groupBy("factor").agg(F.sum(weight * direction).alias("sum"))
-        state = written(state.join(sums, "factor"))
-        stride = error / state.agg(F.sum(direction * product)).first()[0]
-        state = state.withColumns({"effect": effect + stride * direction, "residual": residual - stride * product})
-        previous_error, error = error, state.agg(F.sum(residual * scaled)).first()[0]
-        state = state.withColumn("direction", scaled + error / previous_error * direction).drop("sum")
-        steps += 1
-    return state.select("factor", weight, effect)
-
-
-def _has_converged(squared_error: float, initial_squared_error: float, steps: int) -> bool:
-    if not np.isfinite(squared_error):
-        raise ArithmeticError("The targets are too large to be summed.")
-    if steps > _MAX_STEPS:
-        raise ArithmeticError(f"The effects did not converge in {_MAX_STEPS} steps.")
-    return squared_error <= initial_squared_error * _RELATIVE_RESIDUAL**2
+        solution, residual = solution + stride * direction, residual - stride * product
+        previous_error, error = error, residual @ guess(residual)
+        direction = guess(residual) + error / previous_error * direction
+    raise ArithmeticError(f"The effects did not converge in {_MAX_STEPS} steps.")
