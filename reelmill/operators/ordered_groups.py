@@ -8,10 +8,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelmill.operators.staging import checkpointed
 
 _SLICE = "_slice"
+_PROBES_PER_TASK = 100
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -64,27 +67,35 @@ def next_value(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices of even size along key and order, so that a hot key spans many tasks.
+    """Groups of rows dealt evenly over tasks in one shuffle: ordinary keys whole, hot keys in consecutive slices.
 
-    Windows run inside each slice and are corrected by what the key's other slices hold. At most one key
-    lies across each cut, so there are at most two corrections per slice, and they are broadcast.
+    Windows run inside each slice and are corrected by what the key's other slices hold. There are at most a few
+    hot keys and corrections per task, so those are broadcast. Which keys are hot and where they are cut is
+    estimated from a sample, and has no bearing on the result.
     """
 
     _sliced: DataFrame
     _key: str
     _order: Sequence[str]
-    _keys_across_cuts: Sequence[object]
-    _slices_to_place: int
-    """The number of slices, or 0 once the plan has given each its own task."""
+    _hot_keys: Sequence[object]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
         """Group by a non-null ``key``. The ascending ``order`` columns must tell a group's rows apart."""
-        sliced = checkpointed(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
-        edges = sliced.groupBy(_SLICE).agg(F.min(key), F.max(key)).collect()
-        slices_touched = Counter(edge for _, first, last in edges for edge in {first, last})
-        keys_across_cuts = [edge for edge, slices in slices_touched.items() if slices > 1]
-        return cls(sliced, key, order, keys_across_cuts, max((number + 1 for number, _, _ in edges), default=0))
+        rows, place = checkpointed(rows), F.struct(key, *order)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probes = rows.sample(min(1.0, tasks * _PROBES_PER_TASK / max(rows.count(), 1)), seed=0).repartition(1)
+        probes = probes.sortWithinPartitions(key, *order).select(key, F.to_json(place, _EXACT_TIMES)).collect()
+        sizes = Counter(own_key for own_key, _ in probes)
+        hot_keys = {own_key for own_key, size in sizes.items() if size > max(1, len(probes) / tasks / 4)}
+
+        task = F.pmod(F.hash(key), F.lit(tasks))
+        if hot_keys:
+            places = [text for own_key, text in probes if own_key in hot_keys]
+            cuts = ",".join(places[number * len(places) // tasks] for number in range(1, tasks))
+            cuts = F.from_json(F.lit(f"[{cuts}]"), ArrayType(rows.select(key, *order).schema), _EXACT_TIMES)
+            task = F.when(F.col(key).isin(hot_keys), _cuts_up_to(place, cuts, tasks)).otherwise(task)
+        return cls(rows.withColumn(_SLICE, task).repartitionById(tasks, _SLICE), key, order, list(hot_keys))
 
     @property
     def rows(self) -> DataFrame:
@@ -99,15 +110,13 @@ class OrderedGroups:
         """Add one column per measure."""
         own_slice = Window.partitionBy(self._key, _SLICE).orderBy(*self._order)
         results = [measure.finish(F.col(f"_{name}"), own_slice).alias(name) for name, measure in measures.items()]
-        # Left to the window's own hashing, several slices of a hot key would meet in one task.
-        placed = self._sliced.repartitionById(self._slices_to_place, _SLICE) if self._slices_to_place else self._sliced
-        informed = placed.join(F.broadcast(self._carries(measures)), [self._key, _SLICE], "left")
-        return replace(self, _sliced=informed.select(*self._sliced.columns, *results), _slices_to_place=0)
+        informed = self._sliced.join(F.broadcast(self._carries(measures)), [self._key, _SLICE], "left")
+        return replace(self, _sliced=informed.select(*self._sliced.columns, *results))
 
     def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
         sort_key = F.struct(*self._order)
         summaries = (
-            self._sliced.where(F.col(self._key).isin(list(self._keys_across_cuts)))
+            self._sliced.where(F.col(self._key).isin(list(self._hot_keys)))
             .groupBy(self._key, _SLICE)
             .agg(*[measure.summarize(sort_key).alias(name) for name, measure in measures.items()])
         )
@@ -116,5 +125,15 @@ class OrderedGroups:
         return summaries.select(self._key, _SLICE, *carries)
 
 
+def _cuts_up_to(place: Column, cuts: Column, limit: int) -> Column:
+    """By binary search, how many of fewer than ``limit`` ascending cuts are at or before a place."""
+    strides = F.lit([1 << power for power in reversed(range(limit.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

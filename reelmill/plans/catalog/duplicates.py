@@ -1,6 +1,6 @@
 """Movies that the catalog lists more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.genres import known_genres
@@ -28,23 +28,23 @@ def similar_titles(latest_records: DataFrame, min_length: int = 4) -> DataFrame:
     return pairs_within_one_edit(checkpointed(titles)).toDF("movie_id_a", "movie_id_b", "year", "distance")
 
 
+def title_key() -> Column:
+    """The year and match title of a movie as ``title_key``; null if it lacks either."""
+    title = match_title(F.col("title"))
+    return F.when(is_dated() & (title != ""), F.concat_ws(":", "year", title)).alias("title_key")
+
+
 def identity_clusters(movies: DataFrame) -> DataFrame:
     """Group the records, each with a ``row_id``, that a chain of equal ids or equal titles and years links.
 
     A cluster is named after its smallest row id. Records are never paired: each points to the first record
     with its id and to the first with its title, and only where those differ does the graph get an edge.
     """
-    title = match_title(F.col("title"))
-    records = checkpointed(
-        movies.select(
-            "row_id",
-            F.when(has_usable_id(), F.col("movie_id")).alias("id_key"),
-            F.when(is_dated() & (title != ""), F.concat_ws(":", "year", title)).alias("title_key"),
-        )
-    )
+    id_key = F.when(has_usable_id(), F.col("movie_id")).alias("id_key")
+    records = checkpointed(movies.select("row_id", id_key, title_key()))
     linked = records
     for key, first in (("id_key", "a"), ("title_key", "b")):
-        linked = _first_of_shared_keys(records, key).join_onto(linked, "left")
+        linked = _first_of_shared_keys(records, key).join_onto(linked, "left", keys_from=records)
         linked = linked.withColumn(first, F.coalesce("first_row", "row_id")).drop(key, "first_row")
     linked = checkpointed(linked)
 

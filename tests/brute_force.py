@@ -5,6 +5,7 @@ import io
 import json
 import math
 import re
+from collections import defaultdict
 
 import numpy as np
 
@@ -37,7 +38,7 @@ def ridge_effects(rows, penalty):
         return {}
     design = np.array([[name in factors for name in names] for factors, _ in rows], dtype=float)
     targets = np.array([target for _, target in rows])
-    effects = np.linalg.solve(design.T @ design + penalty * np.eye(len(names)), design.T @ (targets - targets.mean()))
+    effects = np.linalg.lstsq(design.T @ design + penalty * np.eye(len(names)), design.T @ (targets - targets.mean()))[0]
     return {name: (int(count), float(effect)) for name, count, effect in zip(names, design.sum(axis=0), effects)}
 
 
@@ -85,3 +86,20 @@ def _json_object(line):
 
 def _respelled(line, name):
     return json.dumps(json.loads(line)[name])
+
+
+def cosines_with_others(word_sets):
+    """For each set of words, its cosine with every set under weights of ln(1 + N / d); 0 with itself."""
+    holders = defaultdict(list)
+    for number, words in enumerate(word_sets):
+        for word in words:
+            holders[word].append(number)
+    holders = {word: np.array(numbers) for word, numbers in holders.items()}
+    squares = {word: math.log1p(len(word_sets) / len(numbers)) ** 2 for word, numbers in holders.items()}
+    lengths = np.sqrt([sum(map(squares.get, words)) for words in word_sets])
+    for number, words in enumerate(word_sets):
+        products = np.zeros(len(word_sets))
+        for word in words:
+            products[holders[word]] += squares[word]
+        products[number] = 0
+        yield products / lengths / lengths[number]
