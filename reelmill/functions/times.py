@@ -13,6 +13,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def epoch_seconds(time: Column) -> Column:
+    """The seconds since the start of 1970, as an exact decimal."""
+    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
+
+
 def milliseconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in milliseconds, with fractions."""
     return (seconds_between(start, end) * 1000).cast("double")

@@ -44,6 +44,23 @@ def genre_summary(movies: DataFrame, min_count: int = 1) -> DataFrame:
     )
 
 
+def summary_of_histogram(histogram: DataFrame) -> DataFrame:
+    """The figures of ``genre_summary`` from rows of ``genre``, ``rating`` and ``count``."""
+    count, deviation = F.col("count"), F.col("rating") - F.col("mean")
+    means = histogram.groupBy("genre").agg((F.sum(count * F.col("rating")) / F.sum(count)).alias("mean"))
+    variance = F.try_divide(F.sum(count * deviation * deviation), F.sum(count) - 1)
+    return (
+        Lookup(means, ["genre"])
+        .join_onto(histogram)
+        .groupBy("genre")
+        .agg(
+            F.sum(count).alias("movie_count"),
+            round_half_up(F.first("mean")).alias("avg_rating"),
+            round_half_up(F.sqrt(variance)).alias("std_rating"),
+        )
+    )
+
+
 def top_movies(movies: DataFrame, count: int = 10) -> DataFrame:
     """The best-rated movies, with votes deciding between equal ratings."""
     best = movies.orderBy(*best_first(*TIE_BREAKERS)).limit(count)

@@ -3,6 +3,7 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,11 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -20,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
@@ -45,6 +51,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The URL, size and millisecond of last change of every file under a folder, whatever its name."""
+    file_system, path = _locate(spark, folder)
+    for status in file_system.listStatus(path):
+        if status.isDirectory():
+            yield from list_files(spark, status.getPath().toString())
+        else:
+            yield status.getPath().toUri().toString(), status.getLen(), status.getModificationTime()
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     file_system, path = _locate(spark, folder)

@@ -43,14 +43,18 @@ class Table:
 
 
 class TableStore:
-    """The tables under one folder as of the last commit, with whatever this object has written since."""
+    """The tables under one folder as of the last commit, with whatever this object has written since.
+
+    ``version`` counts the commits. ``owner`` is a name that a job may set to know its store again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         commits = [name for name in list_names(spark, join_path(folder, _COMMITS)) if name.endswith(".json")]
         state = json.loads(read_text(spark, join_path(folder, _COMMITS, commits[-1]))) if commits else {}
-        self._version: int = state.get("version", 0)
+        self.version: int = state.get("version", 0)
+        self.owner: str | None = state.get("owner")
         self._applied: dict[str, int] = state.get("applied", {})
         self._segment_bytes: dict[str, dict[str, int]] = state.get("segments", {})
 
@@ -58,12 +62,9 @@ class TableStore:
         """Whether this change is committed. A source numbers its changes in rising order."""
         return self._applied.get(source, -1) >= number
 
-    def read(self, table: Table, only: Transform = _unchanged) -> DataFrame:
-        """The current rows of a table; none if it was never written.
-
-        ``only`` picks whole keys before the segments are merged, which spares shuffling all others.
-        """
-        return self._read(table, list(self._segment_bytes.get(table.name, {})), only)
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of a table; none if it was never written."""
+        return self._read(table, list(self._segment_bytes.get(table.name, {})))
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Merge rows into a table, at a cost that follows their size and not the table's.
@@ -80,10 +81,10 @@ class TableStore:
 
     def commit(self, source: str, number: int = 0) -> None:
         """Publish all that was written, and record that it came from this change."""
-        self._version += 1
+        self.version += 1
         self._applied[source] = number
-        state = {"version": self._version, "applied": self._applied, "segments": self._segment_bytes}
-        file = join_path(self._folder, _COMMITS, f"{self._version:012d}.json")
+        state = dict(version=self.version, owner=self.owner, applied=self._applied, segments=self._segment_bytes)
+        file = join_path(self._folder, _COMMITS, f"{self.version:012d}.json")
         publish_text(self._spark, file, json.dumps(state, indent=2))
 
     def unused_folders(self) -> list[str]:
@@ -95,16 +96,16 @@ class TableStore:
             if segment not in live
         ]
 
-    def _read(self, table: Table, segments: list[str], only: Transform = _unchanged) -> DataFrame:
+    def _read(self, table: Table, segments: list[str]) -> DataFrame:
         if not segments:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(table.schema)]
             return self._spark.range(0).select(columns).limit(0)
         paths = [join_path(self._folder, table.name, segment) for segment in segments]
-        rows = only(self._spark.read.schema(table.schema).parquet(*paths))
+        rows = self._spark.read.schema(table.schema).parquet(*paths)
         return rows if len(segments) == 1 else table.merge(rows).select(rows.columns)
 
     def _write(self, table: Table, rows: DataFrame, superseded: list[str] | None = None) -> str:
-        segment = f"{self._version + 1:012d}-{uuid.uuid4().hex[:12]}"
+        segment = f"{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
         path = join_path(self._folder, table.name, segment)
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
         rows.select(columns).write.parquet(path)

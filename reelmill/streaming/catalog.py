@@ -1,18 +1,20 @@
 """Live tables from the movie feed and from raw catalog rows."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelmill.functions.numbers import round_half_up
-from reelmill.operators.lookup import Lookup
-from reelmill.operators.ranking import latest_per_key, top_per_group
-from reelmill.operators.staging import checkpointed, spread
-from reelmill.plans.catalog.cleaning import cleaned_movies, genre_rows, is_dated
-from reelmill.plans.catalog.feed import MESSAGE_ORDER, clean_messages, is_accepted, latest_changes
+from reelmill.functions.times import epoch_seconds
+from reelmill.operators.ranking import top_per_group
+from reelmill.plans.catalog.cleaning import cleaned_movies, genre_rows, has_usable_id, is_dated
+from reelmill.plans.catalog.feed import clean_messages, is_accepted
 from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL
-from reelmill.plans.catalog.reports import best_first
+from reelmill.plans.catalog.reports import best_first, summary_of_histogram
 from reelmill.sources.store import Table, TableStore
-from reelmill.streaming.job import StreamJob, first_deliveries_by_id
+from reelmill.streaming.job import StreamJob, thinned
 
 LEADERS_PER_YEAR = 3
 
@@ -20,14 +22,14 @@ _MESSAGE_DDL = "message_id bigint, sent_at timestamp_ntz"
 
 
 class FeedCleaning(StreamJob):
-    """Every feed message once: in the cleaned table, or in quarantine with its payload."""
+    """Every feed message once: in the cleaned table, or in quarantine with its payload. The state holds ids only."""
 
     CLEANED = Table("cleaned", f"{_MESSAGE_DDL}, {FIELDS_DDL}")
     QUARANTINE = Table("quarantine", f"{_MESSAGE_DDL}, status string, payload string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = clean_messages(first_deliveries_by_id(stream, "message_id"))
-        return messages.withColumn("payload", F.when(~is_accepted(), F.col("payload")))
+        messages = clean_messages(stream).withColumn("payload", F.when(~is_accepted(), F.col("payload")))
+        return thinned(messages, "message_id").dropDuplicates(["message_id"])
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         batch.persist()
@@ -48,46 +50,46 @@ def _net_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("genre", "rating").agg(F.sum("count").alias("count")).where(F.col("count") != 0)
 
 
-def _summary(histogram: DataFrame) -> DataFrame:
-    count, deviation = F.col("count"), F.col("rating") - F.col("mean")
-    means = histogram.groupBy("genre").agg((F.sum(count * F.col("rating")) / F.sum(count)).alias("mean"))
-    variance = F.try_divide(F.sum(count * deviation * deviation), F.sum(count) - 1)
-    return (
-        Lookup(means, ["genre"])
-        .join_onto(histogram)
-        .groupBy("genre")
-        .agg(
-            F.sum(count).alias("movie_count"),
-            round_half_up(F.first("mean")).alias("avg_rating"),
-            round_half_up(F.sqrt(variance)).alias("std_rating"),
-        )
-    )
+def _revise(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """If a movie has a newer record, that record with the count 1 and the one that it replaces with -1."""
+    newest = max(tuple(row[1:]) for some in arrivals for row in some.to_numpy().tolist())
+    if state.exists and newest <= state.get:
+        return
+    changes = [(*newest[2:], 1), *([(*state.get[2:], -1)] if state.exists else [])]
+    state.update(newest)
+    yield pd.DataFrame(changes, columns=["rating", "genres", "count"])
 
 
 class LiveGenreSummary(StreamJob):
     """The genre summary over the newest message of every movie.
 
-    A revision takes the movie's earlier genres and rating out of a histogram and puts its new ones in.
-    Counts are whole numbers, so no error builds up however long the job runs. Stored records are scanned
-    for the batch's movies, and only those are shuffled and written.
+    Each movie's current record is kept in Spark's state, so a batch touches only its own movies. A revision takes
+    the earlier genres and rating out of a histogram and puts the new ones in. Counts are whole numbers, so no
+    error builds up however long the job runs.
     """
 
-    RECORDS = Table(
-        "records",
-        f"movie_id string, {_MESSAGE_DDL}, rating double, genres string",
-        lambda records: latest_per_key(records, ["movie_id"], MESSAGE_ORDER),
-    )
     HISTOGRAM = Table("histogram", "genre string, rating double, count bigint", _net_counts)
     SUMMARY = Table("summary", "genre string, movie_count bigint, avg_rating double, std_rating double")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        sent = (epoch_seconds(F.col("sent_at")) * 1_000_000).cast("bigint").alias("sent")
+        records = clean_messages(stream).where(is_accepted() & has_usable_id())
+        records = records.select("movie_id", sent, "message_id", "rating", "genres")
+        return (
+            thinned(records, "movie_id", ["sent", "message_id"])
+            .groupBy("movie_id")
+            .applyInPandasWithState(
+                _revise,
+                outputStructType="rating double, genres string, count bigint",
+                stateStructType="sent bigint, message_id bigint, rating double, genres string",
+                outputMode="update",
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
+        )
+
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        arrived = checkpointed(latest_changes(spread(batch)).select("movie_id", *MESSAGE_ORDER, "rating", "genres"))
-        movie_ids = Lookup(arrived.select("movie_id"), ["movie_id"])
-        before = checkpointed(store.read(self.RECORDS, only=lambda records: movie_ids.join_onto(records, "semi")))
-        after = store.add(self.RECORDS, before.unionByName(arrived))
-        changes = after.withColumn("count", F.lit(1)).unionByName(before.withColumn("count", F.lit(-1)))
-        store.add(self.HISTOGRAM, genre_rows(changes))
-        store.replace(self.SUMMARY, _summary(store.read(self.HISTOGRAM)))
+        store.add(self.HISTOGRAM, genre_rows(batch))
+        store.replace(self.SUMMARY, summary_of_histogram(store.read(self.HISTOGRAM)))
 
     def result(self) -> DataFrame:
         return self.store().read(self.SUMMARY)

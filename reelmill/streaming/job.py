@@ -1,18 +1,22 @@
 """What all streaming jobs share: exactly-once commits, and dropping redelivered rows."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.sources.datasets import discard
-from reelmill.sources.files import join_path
+from reelmill.sources.files import is_file, join_path, list_names, read_text, runs_on_one_machine
 from reelmill.sources.store import TableStore
 
 _SOURCE = "stream"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # The state holds every id ever seen, so it belongs on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -27,7 +31,8 @@ class StreamJob(ABC):
     """A job whose progress, state and tables all live under one shared folder.
 
     Starting it again on that folder resumes where it stopped. Each batch is committed together with its
-    number, so a batch that Spark repeats after a failure is not applied twice.
+    number, so a batch that Spark repeats after a failure is not applied twice. Those numbers mean nothing
+    without the progress that gave them, so the job refuses to start if its tables and its progress do not match.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,9 +55,14 @@ class StreamJob(ABC):
         """The job's tables as of its last commit."""
         return TableStore(self.spark, join_path(self.folder, "tables"))
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as '1 minute', or else until it holds nothing new."""
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Follow the stream at an interval such as '1 minute', or else until it holds nothing new.
+
+        The first start fixes the number of ``state_partitions`` for good. It defaults to the session's shuffle
+        partitions, or on a single machine where those are not set, to its cores.
+        """
         store = self.store()
+        self._require_matching_progress(store)
 
         def commit(batch: DataFrame, number: int) -> None:
             if store.has_applied(_SOURCE, number):
@@ -60,23 +70,44 @@ class StreamJob(ABC):
                 discard(batch)
                 return
             self.apply(batch, store)
+            store.owner = store.owner or self._query_id()
             store.commit(_SOURCE, number)
 
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", join_path(self.folder, "progress"))
+            .option("checkpointLocation", self._progress())
             .foreachBatch(commit)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_defaults(stream.sparkSession):
+        with _state_settings(stream.sparkSession, state_partitions):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Work off all that the stream holds now, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
+    def _progress(self, *names: str) -> str:
+        return join_path(self.folder, "progress", *names)
+
+    def _query_id(self) -> str | None:
+        file = self._progress("metadata")
+        return json.loads(read_text(self.spark, file))["id"] if is_file(self.spark, file) else None
+
+    def _require_matching_progress(self, store: TableStore) -> None:
+        """The tables must come from this query, hold every batch that it finished, and none that it never began."""
+        begun, finished = (
+            max((int(name) for name in list_names(self.spark, self._progress(log)) if name.isdigit()), default=-1)
+            for log in ("offsets", "commits")
+        )
+        is_in_step = store.has_applied(_SOURCE, finished) and not store.has_applied(_SOURCE, begun + 1)
+        if not is_in_step or store.owner not in (None, self._query_id()):
+            raise ValueError(
+                f"The folders tables and progress in {self.folder} do not belong together, so rows would be lost. "
+                "Restore both from the same moment, or start in a new folder."
+            )
+
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Meant for narrow rows with an id.
@@ -94,24 +125,38 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries_by_id(stream: DataFrame, id_column: str) -> DataFrame:
-    """Like ``first_deliveries``, for rows too wide to be kept as state: only their ids are.
+def thinned(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Of the rows that a task reads in one lot, only the greatest of each key by ``order``.
 
-    Copies are first dropped per input partition, so the task of an id gets one from each at most.
+    Stateful operators other than aggregates send all rows of a key to one task. This step, which has neither
+    state nor shuffle, leaves a hot key one row in ten thousand.
     """
-    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([id_column, "_origin"])
-    return thinned.drop("_origin").dropDuplicates([id_column])
+
+    def greatest(lots: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in lots:
+            ranked = lot.sort_by([(name, "descending") for name in order]) if order else lot
+            yield ranked.take(pc.index_in(ranked[key].unique(), ranked[key]))
+
+    return stream.mapInArrow(greatest, stream.schema)
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset options while a query starts; it keeps its own copy of the session's settings."""
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's settings while a query starts, which keeps its own copy of them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if runs_on_one_machine(spark):
+        defaults[_PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    changes = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        changes[_PARTITIONS_SETTING] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

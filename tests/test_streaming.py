@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from datetime import datetime, timedelta
 
@@ -13,6 +14,7 @@ from reelmill.registry import STREAM_QUERIES
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import stream_table
 from reelmill.streaming.catalog import FeedCleaning, LiveGenreSummary
+from reelmill.streaming.job import thinned
 from reelmill.streaming.traffic import ClientSessions, KeyValueStore, VisitCounter
 from tests import odd_tables
 from tests.support import assert_matches_sql, tuples
@@ -91,6 +93,49 @@ def test_a_backlog_is_cut_into_batches_and_copies_count_once(spark, tmp_path):
     assert job.store().has_applied("stream", 8)
 
 
+@pytest.mark.parametrize(
+    "sources",
+    [
+        {"tables": "later"},
+        {"progress": "later"},
+        {"tables": "later", "progress": "earlier"},
+        {"tables": "earlier", "progress": "other"},
+    ],
+    ids=["no progress", "no tables", "older progress", "another job's progress"],
+)
+def test_a_job_refuses_tables_and_progress_that_do_not_belong_together(spark, tmp_path, sources):
+    def run(folder):
+        return VisitCounter(spark, str(tmp_path / folder)).catch_up(inbox.stream(spark), state_partitions=1)
+
+    inbox = Inbox(tmp_path, "api_requests")
+    inbox.deliver([visit(1, 0)])
+    for folder in {"earlier", *sources.values()} - {"later"}:
+        run(folder)
+    shutil.copytree(tmp_path / "earlier", tmp_path / "later")
+    inbox.deliver([visit(2, 1)])
+    assert run("later").first().visit_count == 2
+    for part, folder in sources.items():
+        shutil.copytree(tmp_path / folder / part, tmp_path / "restored" / part)
+    with pytest.raises(ValueError, match="do not belong together"):
+        run("restored")
+
+
+@pytest.mark.parametrize("kind", [FeedCleaning, LiveGenreSummary])
+def test_a_batch_touches_one_state_entry_for_each_of_its_ids(spark, tmp_path, kind):
+    inbox, job = Inbox(tmp_path, "movie_feed"), kind(spark, str(tmp_path / "job"))
+    for numbers in (range(50), [50, 51] * 20):
+        inbox.deliver([(number, NOON, f'{{"id":{number},"name":"a","score":7}}') for number in numbers])
+        query = job.start(inbox.stream(spark), state_partitions=3)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated, state.numShufflePartitions) == (52, 2, 3)
+
+
+def test_thinning_leaves_the_greatest_row_of_each_key_in_a_lot(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr("id % 2 AS key", "id")
+    assert sorted(tuples(thinned(rows, "key", ["id"]))) == [(0, 2998), (1, 2999)]
+
+
 def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path):
     inbox, job = Inbox(tmp_path, "api_requests"), VisitCounter(spark, str(tmp_path / "job"))
     inbox.deliver([visit(1, 0)], modified_at=NOON)
