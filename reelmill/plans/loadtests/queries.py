@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.plans.loadtests import reports
+from reelmill.plans.loadtests import autoscaling, reports
 from reelmill.sources.tables import read_table
 
 
@@ -38,3 +38,9 @@ def load_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeouts, refusals and server errors of each target, and the concurrency at which they begin."""
     return reports.failure_causes(*_runs_and_samples(spark, data_dir))
+
+
+def autoscaling_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the service scaled out under each load test, how soon, and whether it shrank back."""
+    requests = read_table(spark, data_dir, "api_requests")
+    return autoscaling.scaling_verdicts(*_runs_and_samples(spark, data_dir), requests)

@@ -5,8 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import interval_start
-from reelmill.operators.ordered_groups import OrderedGroups, running_sum
+from reelmill.functions.times import interval_start, seconds_between
 from reelmill.operators.periods import with_earlier_sums
 from reelmill.operators.ranking import with_position
 from reelmill.operators.sketches import distinct_sketch
@@ -71,32 +70,48 @@ def pod_balance(requests: DataFrame, interval_seconds: int = 300) -> DataFrame:
     )
 
 
-def scaling_events(requests: DataFrame, interval_seconds: int = 300) -> DataFrame:
-    """When each pod served its first and its last request, and how many pods were in service after that.
+def scaling_events(
+    requests: DataFrame, interval_seconds: int = 300, idle_seconds: int = 600, missed_requests: int = 40
+) -> DataFrame:
+    """Every start and stop of a pod, and how many pods were in service after it.
 
-    ``requests_before`` is the service's load in the last whole interval before the event, which shows at
-    what load it scales out and in. Pods that still run when the log ends appear to stop there.
+    A pod has stopped with a request if it then stays silent for ``idle_seconds`` while other pods serve at least
+    ``missed_requests`` in whole intervals. It starts with its first request and with the first after a stop. So
+    a quiet night is no stop, and neither is the end of the log. ``requests_before`` is the service's load in the
+    last whole interval before the event, which shows at what load it scales out and in.
     """
     served = checkpointed(
         requests.select("request_id", "pod", "ts", interval_start(F.col("ts"), interval_seconds).alias("interval"))
         .distinct()
         .groupBy("interval", "pod")
-        .agg(F.count("*").alias("requests"), F.min("ts").alias("started"), F.max("ts").alias("stopped"))
+        .agg(F.count("*").alias("requests"), F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
     )
+    # From here on there is one row per pod and interval, whatever the traffic, so the windows are small.
+    whole_log, by_pod = Window.partitionBy(), Window.partitionBy("pod").orderBy("interval")
+    activity = served.where(F.col("pod").isNotNull()).withColumns(
+        {
+            "served_through": F.sum("requests").over(Window.orderBy("interval")),
+            "served_within": F.sum("requests").over(Window.partitionBy("interval")),
+            "served_in_all": F.sum("requests").over(whole_log),
+            "log_end": F.max("last_at").over(whole_log),
+        }
+    )
+    back_at = F.coalesce(F.lead("first_at").over(by_pod), "log_end")
+    served_by_then = F.coalesce(F.lead(F.col("served_through") - F.col("served_within")).over(by_pod), "served_in_all")
+    is_idle = seconds_between(F.col("last_at"), back_at) >= idle_seconds
     events = (
-        served.where(F.col("pod").isNotNull())
-        .groupBy("pod")
-        .agg(F.min("started").alias("started"), F.max("stopped").alias("stopped"))
+        activity.withColumn("stops", is_idle & (served_by_then - F.col("served_through") >= missed_requests))
+        .withColumn("started", F.when(F.lag("stops", default=True).over(by_pod), F.col("first_at")))
+        .withColumn("stopped", F.when(F.col("stops"), F.col("last_at")))
         .unpivot("pod", ["started", "stopped"], "event", "event_at")
-        .withColumn("service", F.lit(0))
-    )
-    timeline = OrderedGroups.of(events, "service", ["event_at", "event", "pod"]).with_measures(
-        pods_after=running_sum(F.when(F.col("event") == "started", 1).otherwise(-1))
+        .where(F.col("event_at").isNotNull())
     )
+    change = F.when(F.col("event") == "started", 1).otherwise(-1)
     next_interval = F.col("interval") + F.lit(timedelta(seconds=interval_seconds))
     loads = served.groupBy(next_interval.alias("interval")).agg(F.sum("requests").alias("requests_before"))
     return (
-        timeline.rows.withColumn("interval", interval_start(F.col("event_at"), interval_seconds))
+        events.withColumn("pods_after", F.sum(change).over(Window.orderBy("event_at", "event", "pod")))
+        .withColumn("interval", interval_start(F.col("event_at"), interval_seconds))
         .join(loads, "interval", "left")
         .fillna(0, ["requests_before"])
         .select("event_at", "pod", "event", "pods_after", "requests_before")
