@@ -11,7 +11,6 @@ from reelmill.functions.text import find_all
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_PROPER_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -20,9 +19,9 @@ def csv_records(content: Column) -> Column:
     return find_all(content, _RECORD)
 
 
-def is_properly_quoted(record: Column) -> Column:
-    """Whether every quote of a record encloses a whole field or is doubled inside one."""
-    return record.rlike(rf"\A{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\r?\z")
+def first_csv_record(content: Column) -> Column:
+    """The first of the ``csv_records``, or null. The rest of the text is not looked at."""
+    return F.regexp_substr(content, F.lit(_RECORD))
 
 
 def csv_width(record: Column) -> Column:

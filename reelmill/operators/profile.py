@@ -10,6 +10,9 @@ from reelmill.functions.values import column_named, is_blank
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.sketches import distinct_sketch
 
+_LONG = r"\A-?[0-9]{1,18}\z"
+_DOUBLE = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+
 
 def require_rows(rows: DataFrame) -> DataFrame:
     """The rows unchanged, or a ``ValueError`` if there are none."""
@@ -34,6 +37,17 @@ def missing_shares(schema: StructType) -> list[Column]:
     return [share(field) for field in schema]
 
 
+def inferred_type(text: Column) -> Column:
+    """An aggregate: 'long' or 'double' if all non-null texts are such numbers, else and without any 'string'."""
+    return F.when(F.every(text.rlike(_LONG)), "long").when(F.every(text.rlike(_DOUBLE)), "double").otherwise("string")
+
+
+def inferred_types(schema: StructType) -> list[Column]:
+    """The ``inferred_type`` of every text column."""
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    return [inferred_type(column_named(name)).alias(name) for name in texts]
+
+
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and range of the non-null values; one typed row per column."""
 

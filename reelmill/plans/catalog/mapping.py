@@ -1,7 +1,7 @@
 """Which source columns hold the six standard fields of a catalog."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from reelmill.operators.column_matching import match_in_schema
 
@@ -28,6 +28,12 @@ class ColumnMapping:
         """The names by field."""
         return {field: getattr(self, field) for field in FIELDS}
 
+    def extended(self, extra_names: Mapping[str, Sequence[str]]) -> "ColumnMapping":
+        """This mapping with more names after those of each field. Raises ``ValueError`` for an unknown field."""
+        if unknown := set(extra_names) - set(FIELDS):
+            raise ValueError(f"Unknown field {min(unknown)!r}; expected one of {', '.join(FIELDS)}.")
+        return replace(self, **{field: (*self.synonyms[field], *names) for field, names in extra_names.items()})
+
     def resolve(self, columns: Sequence[str]) -> dict[str, str | None]:
         """The source column of every field. Raises ``ValueError`` if a required field has none."""
         sources = {field: match_in_schema(columns, names, self.fuzzy) for field, names in self.synonyms.items()}
@@ -55,8 +61,10 @@ PARTS = ColumnMapping(
 DATASET_TYPES = {"movies": MOVIES, "parts": PARTS}
 
 
-def mapping_for(dataset_type: str) -> ColumnMapping:
-    """The mapping of a dataset type, named in any case. Raises ``ValueError`` for an unknown one."""
+def mapping_for(dataset_type: str | ColumnMapping) -> ColumnMapping:
+    """The mapping of a dataset type, named in any case, or the mapping given. Raises ``ValueError`` if unknown."""
+    if isinstance(dataset_type, ColumnMapping):
+        return dataset_type
     if dataset_type.lower() not in DATASET_TYPES:
         raise ValueError(f"Unknown dataset type {dataset_type!r}; expected one of {', '.join(DATASET_TYPES)}.")
     return DATASET_TYPES[dataset_type.lower()]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import last_index_of
 from reelmill.operators.lookup import Lookup
+from reelmill.operators.ranking import latest_per_key
 from reelmill.operators.staging import with_column_once, written
-from reelmill.plans.catalog.cleaning import clean, standard_fields
-from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL, MOVIES, ColumnMapping
-from reelmill.plans.deliveries.inspection import matched_parts
+from reelmill.plans.catalog.cleaning import clean, is_complete, standard_fields
+from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL, MOVIES, REQUIRED_FIELDS, ColumnMapping
+from reelmill.plans.deliveries.inspection import column_mappings, inferred_schemas, matched_parts
 from reelmill.reporting import Figures
 from reelmill.sources.datasets import publish
 from reelmill.sources.delivered import is_first_part, parse_records
@@ -20,7 +21,15 @@ log = logging.getLogger(__name__)
 
 STATUSES = ("loaded", "empty", "no_title", "no_rating")
 MOVIES_TABLE = Table("movies", f"file_id bigint, {FIELDS_DDL}")
-LEDGER = Table("ledger", "file_id bigint, status string, raw_count bigint, cleaned_count bigint, avg_rating double")
+# The last two columns are the versions of the store at which a file was first seen and last tried.
+LEDGER = Table(
+    "ledger",
+    "file_id bigint, status string, raw_count bigint, cleaned_count bigint, avg_rating double, "
+    "path string, seen_in bigint, tried_in bigint",
+    lambda entries: latest_per_key(entries, ["file_id"], ["tried_in"], seen_in=F.min("seen_in")),
+)
+_OUTCOME = ["status", "raw_count", "cleaned_count", "avg_rating"]
+_RECORD = ["file_id", "file_format", "malformed", *FIELDS]
 
 
 def standard_records(files: DataFrame, mapping: ColumnMapping = MOVIES, generate_ids: bool = False) -> DataFrame:
@@ -29,7 +38,12 @@ def standard_records(files: DataFrame, mapping: ColumnMapping = MOVIES, generate
     Gives ``file_id``, ``file_format``, ``malformed`` (set for a broken JSON line) and the six typed fields.
     With ``generate_ids``, records of a file without an id column get one from file id and record number.
     """
-    return _standardized(matched_parts(files, mapping), generate_ids)
+    return _loadable(matched_parts(files, mapping), generate_ids).select(_RECORD)
+
+
+def cleaned_records(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
+    """The ``standard_records`` that pass cleaning, with the ``file_id`` and ``path`` of their file."""
+    return clean(_loadable(matched_parts(files, mapping), generate_ids=False)).select("file_id", "path", *FIELDS)
 
 
 def land(files: DataFrame, folder: str, name: str, mapping: ColumnMapping = MOVIES) -> DataFrame:
@@ -37,7 +51,7 @@ def land(files: DataFrame, folder: str, name: str, mapping: ColumnMapping = MOVI
     figures = Figures()
     file_counts = [F.count_if(is_first_part() & (_status() == status)).alias(status) for status in STATUSES]
     parts = figures.watch(matched_parts(files, mapping), f"Files for {name}", file_counts)
-    records = publish(_standardized(parts, generate_ids=False), folder, name)
+    records = publish(_loadable(parts, generate_ids=False).select(_RECORD), folder, name)
     figures.report(log)
     return records
 
@@ -46,19 +60,54 @@ def consolidate(store: TableStore, files: DataFrame, mapping: ColumnMapping = MO
     """Clean the files that the ledger does not list yet into the movies table, and return the ledger.
 
     Rows and ledger entries are committed together, so no rerun or restart loads a file twice. Refused
-    files are entered too, as 'empty', 'no_title' or 'no_rating'.
+    files are entered too, as 'empty', 'no_title' or 'no_rating', and those without content as 'skipped'.
     """
     if store.has_applied("files"):
         unseen = Lookup(files.select("file_id").join(store.read(LEDGER), "file_id", "anti"), ["file_id"])
-        if unseen.row_count == 0:
-            return store.read(LEDGER)
-        files = written(unseen.join_onto(files, "semi"))
+        if unseen.row_count:
+            _load(store, written(unseen.join_onto(files, "semi")), mapping)
+    else:
+        _load(store, files, mapping)
+    return store.read(LEDGER).select("file_id", *_OUTCOME)
 
-    parts = matched_parts(files, mapping)
-    loaded = store.add(MOVIES_TABLE, clean(_standardized(parts, generate_ids=True)))
-    store.add(LEDGER, _outcomes(parts, loaded))
-    store.commit("files")
-    return store.read(LEDGER)
+
+def recover(store: TableStore, files: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """Try the files again that the ledger lists without a title or a rating column, under a better mapping.
+
+    Returns for each its ``old_status``, its new ledger entry, the ``title_column`` and ``rating_column`` found
+    now, and its ``raw_schema`` with inferred types. No other file is parsed, and no stored row changes.
+    """
+    refused = store.read(LEDGER).where(F.col("status").isin("no_title", "no_rating"))
+    refused = Lookup(refused.select("file_id", F.col("status").alias("old_status")), ["file_id"])
+    retried = written(refused.join_onto(files))
+    entries = _load(store, retried, mapping)
+
+    sources = column_mappings(retried, mapping).groupBy("file_id").agg(
+        *[F.max(F.when(F.col("target") == field, F.col("source_column"))).alias(field) for field in REQUIRED_FIELDS]
+    )
+    column = F.struct("column_position", F.concat_ws(":", "column_name", "inferred_type").alias("typed"))
+    schemas = inferred_schemas(retried).groupBy("file_id").agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    described = entries.join(refused.table, "file_id").join(sources, "file_id").join(schemas, "file_id", "left")
+    return described.select(
+        "file_id",
+        "old_status",
+        "status",
+        *[F.col(field).alias(f"{field}_column") for field in REQUIRED_FIELDS],
+        F.concat_ws("|", "columns.typed").alias("raw_schema"),
+        *_OUTCOME[1:],
+    )
+
+
+def superseded_files(store: TableStore) -> DataFrame:
+    """The ``file_id`` and ``path`` of the files at whose path another file was found in a later run."""
+    ledger = store.read(LEDGER)
+    newest = Lookup(ledger.groupBy("path").agg(F.max("seen_in").alias("newest")), ["path"])
+    return newest.join_onto(ledger).where(F.col("seen_in") < F.col("newest")).select("file_id", "path")
+
+
+def current_movies(store: TableStore) -> DataFrame:
+    """The stored movies of a landing folder, in which a corrected file takes the place of the one before it."""
+    return Lookup(superseded_files(store), ["file_id"]).join_onto(store.read(MOVIES_TABLE), "anti")
 
 
 def layout_yields(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
@@ -67,10 +116,10 @@ def layout_yields(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFram
     A layout is a format with a list of column names, and usually stands for one supplier. A mean rating
     far out of range betrays a column that was matched by mistake.
     """
-    parts = matched_parts(files, mapping)
+    records = _standardized(matched_parts(files, mapping), generate_ids=False)
     delivered, cleaned = F.sum("raw_count"), F.sum("cleaned_count")
     return (
-        _outcomes(parts, clean(_standardized(parts, generate_ids=False)))
+        _outcomes(records, "file_format", "column_names")
         .groupBy("file_format", F.to_json("column_names").alias("column_names"), "status")
         .agg(
             F.count("*").alias("file_count"),
@@ -82,25 +131,45 @@ def layout_yields(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFram
     )
 
 
-def _outcomes(parts: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per file, with the figures of the cleaned movies that came of it."""
-    figures = movies.groupBy("file_id").agg(F.count("*").alias("cleaned_count"), F.avg("rating").alias("avg_rating"))
-    files = parts.where(is_first_part()).select(
-        "file_id", "file_format", "column_names", _status().alias("status"), F.col("record_count").alias("raw_count")
+def _load(store: TableStore, files: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """Parse the files once, commit their movies together with their ledger entries, and return the entries."""
+    records = _standardized(matched_parts(files, mapping), generate_ids=True)
+    records = records.select("file_id", "path", "status", "raw_count", *FIELDS).persist()
+    try:
+        store.add(MOVIES_TABLE, clean(records))
+        versions = dict.fromkeys(["seen_in", "tried_in"], F.lit(store.version))
+        entries = store.add(LEDGER, _outcomes(records, "path").withColumns(versions))
+    finally:
+        records.unpersist()
+    store.commit("files")
+    return entries
+
+
+def _outcomes(records: DataFrame, *file_facts: str) -> DataFrame:
+    """One row per file, with the figures of the records that pass cleaning."""
+    return records.groupBy("file_id", *file_facts, "status", "raw_count").agg(
+        F.count_if(is_complete()).alias("cleaned_count"),
+        F.avg(F.when(is_complete(), F.col("rating"))).alias("avg_rating"),
     )
-    return files.join(figures, "file_id", "left").fillna({"cleaned_count": 0})
+
+
+def _loadable(parts: DataFrame, generate_ids: bool) -> DataFrame:
+    return _standardized(parts.where(_status() == "loaded"), generate_ids)
 
 
 def _standardized(parts: DataFrame, generate_ids: bool) -> DataFrame:
-    accepted = parts.where(_status() == "loaded").withColumn("sources", F.array(*map(_source_column, FIELDS)))
+    """The typed records with the facts of their file. A refused part is not parsed, and gives one row of nulls."""
+    parts = parts.withColumns({"status": _status(), "sources": F.array(*map(_source_column, FIELDS))})
+    parts = parts.withColumn("records", F.when(F.col("status") == "loaded", F.col("records")))
     picked = F.transform("sources", lambda name: F.get("values", last_index_of(F.col("names"), name)))
-    records = with_column_once(parse_records(accepted), "texts", picked)
+    records = with_column_once(parse_records(parts, keep_empty_files=True), "texts", picked)
     texts = {field: F.col("texts")[index] for index, field in enumerate(FIELDS)}
     if generate_ids:
         lacks_ids = F.col("sources")[FIELDS.index("movie_id")].isNull()
         generated = F.concat_ws("-", F.lit("file"), "file_id", "record_no")
         texts["movie_id"] = F.when(lacks_ids, generated).otherwise(texts["movie_id"])
-    return records.select("file_id", "file_format", F.isnull("values").alias("malformed"), *standard_fields(texts))
+    file_facts = ["file_id", "path", "file_format", "column_names", "status", F.col("record_count").alias("raw_count")]
+    return records.select(*file_facts, F.isnull("values").alias("malformed"), *standard_fields(texts))
 
 
 def _source_column(field: str) -> Column:
@@ -109,7 +178,8 @@ def _source_column(field: str) -> Column:
 
 def _status() -> Column:
     return (
-        F.when(F.col("record_count") == 0, "empty")
+        F.when(F.col("record_count").isNull(), "skipped")
+        .when(F.col("record_count") == 0, "empty")
         .when(_source_column("title").isNull(), "no_title")
         .when(_source_column("rating").isNull(), "no_rating")
         .otherwise("loaded")

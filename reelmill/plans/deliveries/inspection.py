@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import last_index_of
 from reelmill.operators.column_matching import match_in_header, normal_forms
+from reelmill.operators.profile import inferred_type
 from reelmill.operators.staging import with_column_once
 from reelmill.plans.catalog.mapping import FIELDS, MOVIES, ColumnMapping
-from reelmill.sources.delivered import is_csv, is_first_part, malformed_records, parse_records, split_files
-
-_LONG = r"\A-?[0-9]{1,18}\z"
-_DOUBLE = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+from reelmill.sources.delivered import file_columns, is_csv, malformed_records, parse_records, split_files
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -25,7 +23,6 @@ def inventory(files: DataFrame) -> DataFrame:
 def inferred_schemas(files: DataFrame) -> DataFrame:
     """Position, name, type and number of nulls of every column of every file, judged on all its values."""
     index, value = F.col("index"), F.col("value")
-    inferred_type = F.when(F.every(value.rlike(_LONG)), "long").when(F.every(value.rlike(_DOUBLE)), "double")
     columns = (
         parse_records(split_files(files), keep_empty_files=True)
         .select("*", F.posexplode("names").alias("index", "column_name"))
@@ -34,7 +31,7 @@ def inferred_schemas(files: DataFrame) -> DataFrame:
         .withColumns({"value": F.get("values", index), "index": F.when(is_csv(), index)})
         .groupBy("file_id", "index", "column_name")
         .agg(
-            inferred_type.otherwise("string").alias("inferred_type"),
+            inferred_type(value).alias("inferred_type"),
             (F.max("record_count") - F.count(value)).alias("null_count"),
         )
     )
@@ -44,16 +41,19 @@ def inferred_schemas(files: DataFrame) -> DataFrame:
 
 def matched_parts(files: DataFrame, mapping: ColumnMapping) -> DataFrame:
     """``split_files`` with ``matches``: for each standard field its ``source_column`` and ``match_kind``."""
-    names = F.col("column_names")
-    matches = [
-        match_in_header(names, F.col("forms"), synonyms, mapping.fuzzy).alias(field)
-        for field, synonyms in mapping.synonyms.items()
-    ]
-    parts = split_files(files).withColumn("forms", normal_forms(names))
-    return with_column_once(parts, "matches", F.struct(*matches)).drop("forms")
+    return _with_matches(split_files(files), mapping)
 
 
 def column_mappings(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
     """Six rows per file: the column that holds each standard field, and how it was found."""
     targets = [F.struct(F.lit(field).alias("target"), f"matches.{field}.*") for field in FIELDS]
-    return matched_parts(files, mapping).where(is_first_part()).select("file_id", F.inline(F.array(*targets)))
+    return _with_matches(file_columns(files), mapping).select("file_id", F.inline(F.array(*targets)))
+
+
+def _with_matches(rows: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    names = F.col("column_names")
+    matches = [
+        match_in_header(names, F.col("forms"), synonyms, mapping.fuzzy).alias(field)
+        for field, synonyms in mapping.synonyms.items()
+    ]
+    return with_column_once(rows.withColumn("forms", normal_forms(names)), "matches", F.struct(*matches)).drop("forms")

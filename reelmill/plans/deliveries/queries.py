@@ -3,15 +3,23 @@
 Jobs write to the ``folder`` that they are given, or else to a new one under ``spark.checkpoint.dir``.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.plans.catalog.mapping import FIELDS
-from reelmill.plans.deliveries import ingest, inspection
-from reelmill.sources.delivered import file_format
+from reelmill.plans.catalog.cleaning import cleaned_movies
+from reelmill.plans.catalog.history import CRAWL_COLUMNS, latest_records
+from reelmill.plans.catalog.mapping import FIELDS, MOVIES
+from reelmill.plans.deliveries import ingest, inspection, reconciliation
+from reelmill.sources.datasets import publish
+from reelmill.sources.delivered import file_format, with_stated_format
 from reelmill.sources.files import new_work_folder
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table
 
+# What some suppliers call their title and rating columns.
+_SUPPLIER_NAMES = {"title": ("label",), "rating": ("stars",)}
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_files")
@@ -55,3 +63,25 @@ def catalog_consolidation(spark: SparkSession, data_dir: str, folder: str = "")
     """Load all delivered files into one cleaned table, and return the ledger that makes reruns safe."""
     store = TableStore(spark, folder or new_work_folder(spark, "consolidation"))
     return ingest.consolidate(store, _files(spark, data_dir))
+
+
+def catalog_recovery_job(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str = "",
+    extra_names: Mapping[str, Sequence[str]] = _SUPPLIER_NAMES,
+    stated_format: str | None = None,
+) -> DataFrame:
+    """Consolidate the delivered files, and load those that were refused under further column names."""
+    files, mapping = with_stated_format(_files(spark, data_dir), stated_format), MOVIES.extended(extra_names)
+    folder = folder or new_work_folder(spark, "recovery")
+    catalog_consolidation(spark, data_dir, folder)
+    return ingest.recover(TableStore(spark, folder), files, mapping)
+
+
+def supplier_reconciliation_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Link every supplier record to the crawled catalog, and show per supplier what is unknown or rated otherwise."""
+    catalog = latest_records(cleaned_movies(read_table(spark, data_dir, "movies_raw"), keep=CRAWL_COLUMNS))
+    links = reconciliation.link_records(ingest.cleaned_records(_files(spark, data_dir)), catalog)
+    links = publish(links, folder or new_work_folder(spark, "reconciliation"), "supplier_links")
+    return reconciliation.supplier_agreement(links)

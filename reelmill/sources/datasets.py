@@ -1,12 +1,10 @@
 """Reading and writing one dataset as Parquet, JSON lines, CSV or plain text."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.sources.files import join_path
-from reelmill.sources.large_csv import read_in_parallel
-
-SPLIT_CSV_SETTING = "spark.reelmill.splitCsvFiles"
 
 # RFC 4180: a quote is escaped by doubling it. Without the last option the reader would swallow U+0000.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -23,6 +21,7 @@ _WRITE_OPTIONS = {
     "parquet": {},
 }
 FORMATS = tuple(_WRITE_OPTIONS)
+DIFFERING_HEADERS = "The files have different CSV headers. The command consolidate reads each under its own."
 
 
 def format_of(path: str) -> str:
@@ -42,8 +41,8 @@ def read_dataset(
     """Read a file or folder in the given format, or else in the one that its path implies.
 
     CSV and JSON values arrive as text unless ``infer_types`` is set: inference turns the id '007' into 7
-    and the vote count 1234 into 1234.0. Each CSV file is read by one task, unless the session sets
-    ``spark.reelmill.splitCsvFiles``, which pays where there are far fewer files than cores.
+    and the vote count 1234 into 1234.0. Each CSV file is read by one task. CSV files whose headers differ
+    make the read fail, at the latest when their rows are computed, since their columns would be mixed up.
     """
     file_format = _checked(file_format or format_of(path))
     options = {
@@ -52,8 +51,8 @@ def read_dataset(
         "parquet": {},
     }
     rows = spark.read.load(path, file_format, schema, **options[file_format])
-    if file_format == "csv" and spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true":
-        return read_in_parallel(spark, path, rows.schema, _CSV_DIALECT)
+    if file_format == "csv" and len(rows.inputFiles()) > 1:
+        return _with_headers_checked(rows, path, options["csv"])
     return rows
 
 
@@ -82,6 +81,20 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def _with_headers_checked(rows: DataFrame, path: str, options: dict) -> DataFrame:
+    """Spark can compare the headers as it reads, unless it had to rename a column. Then that takes a pass of its own."""
+    reader, as_text = rows.sparkSession.read, ", ".join(f"c{index} string" for index in range(len(rows.columns)))
+    records = reader.options(**{**options, "header": False}).csv(path, as_text)
+    if [tuple(record) for record in records.take(1)] == [tuple(rows.columns)]:
+        return reader.options(**options).csv(path, rows.schema, enforceSchema=False)
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = records.select("_metadata.file_path", F.array("*").alias("fields"), serial)
+    headers = numbered.groupBy("file_path").agg(F.min_by("fields", "serial").alias("header"))
+    if headers.select("header").distinct().count() > 1:
+        raise ValueError(DIFFERING_HEADERS)
+    return rows
+
+
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[_checked(file_format)])
 

@@ -4,25 +4,49 @@ Spark's readers apply one schema to all files. Here every file's header is data,
 is read together. A file is a single value and so at most 2 GB; larger files belong to ``read_dataset``.
 """
 
+from urllib.parse import urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.csv_text import csv_fields, csv_records, csv_width
+from reelmill.functions.csv_text import csv_fields, csv_records, csv_width, first_csv_record
 from reelmill.functions.json_text import is_json_object, json_keys, json_members
 from reelmill.functions.text import non_empty_lines
-from reelmill.operators.lookup import Lookup
-from reelmill.operators.staging import checkpointed, spread, with_column_once
+from reelmill.operators.staging import spread, with_column_once
+from reelmill.sources.files import list_files
+
+DELIVERY_FORMATS = ("csv", "json")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_HARMLESS_FILE_BYTES = 256 << 10
 _RECORDS_PER_PART = 500
+_LISTING = pa.struct({"path": pa.string(), "size": pa.int64(), "changed": pa.int64()})
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as one row. Its ``file_id`` is a hash of its path."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"), F.col("value").alias("content"))
+    """Every file under a folder as one row. Its ``file_id`` is a hash of its path, size and time of last change.
+
+    Spark does not open a file or folder whose name begins with an underscore or a dot. Such a file has a row
+    all the same, with null ``content``.
+    """
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    visible = {urlsplit(url).path for url in texts.inputFiles()}
+    listed = [(urlsplit(file[0]).path in visible, file) for file in list_files(spark, folder)]
+
+    def unread(files: list[tuple], content: str | None) -> DataFrame:
+        listing = pa.Table.from_struct_array(pa.array(files, _LISTING))
+        return spark.createDataFrame(listing).withColumn("content", F.lit(content).cast("string"))
+
+    read = texts.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS size",
+        "unix_millis(_metadata.file_modification_time) AS changed",
+        "value AS content",
+    )
+    empty = unread([file for is_visible, file in listed if is_visible and file[1] == 0], "")
+    hidden = unread([file for is_visible, file in listed if not is_visible], None)
+    files = read.where("size > 0").unionByName(empty).unionByName(hidden)
+    return files.select(F.xxhash64("path", "size", "changed").alias("file_id"), "path", "content")
 
 
 def file_format() -> Column:
@@ -30,27 +54,33 @@ def file_format() -> Column:
     return F.when(F.col("path").rlike(r"(?i)\.json(/|\z)"), "json").otherwise("csv")
 
 
+def with_stated_format(files: DataFrame, stated: str | None) -> DataFrame:
+    """The files, to be read in this format whatever their paths imply. Raises ``ValueError`` for an unknown one."""
+    if stated and stated not in DELIVERY_FORMATS:
+        raise ValueError(f"Unknown format {stated!r}; expected one of {', '.join(DELIVERY_FORMATS)}.")
+    return files.withColumn("stated_format", F.lit(stated)) if stated else files
+
+
+def file_columns(files: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``column_names`` of every file. Of CSV, only the header is parsed."""
+    return _whole(spread(files), F.array(first_csv_record(_text()))).select("file_id", "column_names")
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Files as parts: ``records`` as text, from number ``first_record`` on, with what is known of the file.
 
-    That is its ``file_id``, ``file_format``, ``record_count`` and ``column_names``, and for CSV the same
-    names as ``header``. The columns of JSON lines are all their outermost keys, in code point order.
+    That is its ``file_id``, ``path``, ``file_format``, ``record_count`` and ``column_names``, and for CSV the
+    same names as ``header``. The columns of JSON lines are all their outermost keys, in code point order.
 
-    Usually a file is one part and nothing is shuffled. If one file is so large a share of the input that
-    its task would hold up the job, the files are cut into small parts and those are dealt over all cores.
+    The task that reads a file only finds its records and columns. Parts of a few hundred records are then dealt
+    over all tasks, so that parsing their values takes no longer if one file holds most of them.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    size = F.octet_length("content")
-    is_lopsided = F.max(size) > F.greatest(F.sum(size) / cores / 2, F.lit(_HARMLESS_FILE_BYTES))
-    keys = F.array_distinct(F.flatten(F.array_compact(F.transform("records", json_keys))))
-    if files.agg(is_lopsided).first()[0]:
-        parts = checkpointed(_cut(_whole(files)).repartition(cores))
-        keys_of_parts = parts.where(~is_csv()).select("file_id", F.explode(keys).alias("key"))
-        keys_of_files = keys_of_parts.groupBy("file_id").agg(F.collect_set("key").alias("keys"))
-        parts = Lookup(keys_of_files, ["file_id"]).join_onto(parts, "left")
-    else:
-        parts = _whole(spread(files)).withColumn("keys", F.when(~is_csv(), keys))
-    return parts.withColumn("column_names", F.coalesce("header", F.sort_array("keys"), F.array())).drop("keys")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(_RECORDS_PER_PART))
+    parts = F.transform(starts, lambda start: F.struct(start, F.slice("records", start + 1, _RECORDS_PER_PART)))
+    whole = _whole(files, csv_records(_text()))
+    cut = whole.select(*whole.drop("records").columns, F.inline(parts).alias("first_record", "records"))
+    return cut.repartition(tasks).withColumn("header", F.when(is_csv(), F.col("column_names")))
 
 
 def is_csv() -> Column:
@@ -88,29 +118,26 @@ def parse_records(parts: DataFrame, keep_empty_files: bool = False) -> DataFrame
     ).drop("records", "first_record", "index", "record", "members")
 
 
-def _whole(files: DataFrame) -> DataFrame:
-    """Every file as a single part."""
-    content, lines = F.col("content"), F.col("lines")
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+def _text() -> Column:
+    content = F.col("content")
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+
+
+def _whole(files: DataFrame, csv_lines: Column) -> DataFrame:
+    """Every file with all its ``records``. Without content, its ``record_count`` is null."""
+    lines = F.col("lines")
     names = F.transform(
         csv_fields(F.get(lines, 0)), lambda name, index: F.coalesce(name, F.concat(F.lit("_c"), index.cast("string")))
     )
+    keys = F.sort_array(F.array_distinct(F.flatten(F.array_compact(F.transform(lines, json_keys)))))
     records = F.when(is_csv(), F.slice(lines, 2, F.size(lines))).otherwise(lines)
-    files = files.withColumn("file_format", file_format())
-    files = with_column_once(files, "lines", F.when(is_csv(), csv_records(text)).otherwise(non_empty_lines(text)))
+    files = files.withColumn("file_format", F.col("stated_format") if "stated_format" in files.columns else file_format())
+    files = with_column_once(files, "lines", F.when(is_csv(), csv_lines).otherwise(non_empty_lines(_text())))
     return files.select(
         "file_id",
+        "path",
         "file_format",
-        F.when(is_csv(), F.coalesce(names, F.array())).alias("header"),
-        F.size(records).cast("bigint").alias("record_count"),
-        F.lit(0).alias("first_record"),
+        F.coalesce(F.when(is_csv(), names).otherwise(keys), F.array()).alias("column_names"),
+        F.array_size(records).cast("bigint").alias("record_count"),
         records.alias("records"),
     )
-
-
-def _cut(whole: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(_RECORDS_PER_PART))
-    parts = F.transform(starts, lambda start: F.struct(start, F.slice("records", start + 1, _RECORDS_PER_PART)))
-    return whole.select(
-        "file_id", "file_format", "header", "record_count", F.inline(parts).alias("first_record", "records")
-    )

@@ -4,19 +4,19 @@ import json
 import math
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import fmean
 
 import pytest
 
 from reelmill.operators.column_matching import match_in_schema
-from reelmill.plans.catalog.mapping import MOVIES
+from reelmill.plans.catalog.mapping import MOVIES, ColumnMapping
 from reelmill.plans.deliveries import ingest, inspection, queries
 from reelmill.sources.delivered import read_landing_folder
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, frame, largest_task_share, run_sql, tuples
+from tests.support import assert_same_rows, frame, largest_task_share, physical_plan, run_sql, tuples
 
 FILES_SCHEMA = "file_id bigint, path string, content string"
 
@@ -28,9 +28,18 @@ class File:
     columns: list
     records: list
     malformed: list
+    mapping: ColumnMapping = MOVIES
 
     def source(self, field, fuzzy=True):
-        return match_in_schema(self.columns, MOVIES.synonyms[field], fuzzy)
+        return match_in_schema(self.columns, self.mapping.synonyms[field], fuzzy)
+
+    def values(self, name):
+        return [record[name] for record in self.records if record.get(name) is not None]
+
+    def type_of(self, name):
+        values, patterns = self.values(name), {"long": "-?[0-9]{1,18}", "double": r"-?[0-9]+(\.[0-9]+)?"}
+        fitting = [kind for kind, pattern in patterns.items() if all(re.fullmatch(pattern, text) for text in values)]
+        return fitting[0] if values and fitting else "string"
 
     def status(self):
         lacking = [f"no_{field}" for field in ("title", "rating") if self.source(field) is None]
@@ -73,14 +82,8 @@ def test_inventory(spark, any_dir, files):
 
 
 def test_type_inference(spark, any_dir, files):
-    def type_and_nulls(file, name):
-        values = [record[name] for record in file.records if record.get(name) is not None]
-        patterns = {"long": "-?[0-9]{1,18}", "double": r"-?[0-9]+(\.[0-9]+)?"}
-        fitting = [kind for kind, pattern in patterns.items() if all(re.fullmatch(pattern, text) for text in values)]
-        return fitting[0] if values and fitting else "string", len(file.records) - len(values)
-
     expected = [
-        (file.file_id, position, name, *type_and_nulls(file, name))
+        (file.file_id, position, name, file.type_of(name), len(file.records) - len(file.values(name)))
         for file in files
         for position, name in enumerate(file.columns)
     ]
@@ -199,3 +202,76 @@ def test_a_landing_folder_is_read_whole_and_recursively(spark, tmp_path):
     (tmp_path / "b.json" / "chunk-0").write_text('{"片名":"天","评分":8}', encoding="utf-8")
     records = ingest.standard_records(read_landing_folder(spark, str(tmp_path)))
     assert sorted(tuples(records.select("title", "rating"))) == [("two\nlines", 7.0), ("天", 8.0)]
+
+
+def test_every_landed_file_reaches_the_ledger_and_a_changed_one_replaces_its_rows(spark, tmp_path):
+    def statuses():
+        ledger = ingest.consolidate(store, read_landing_folder(spark, str(landing)))
+        return sorted(entry.status for entry in ledger.collect())
+
+    landing, store = tmp_path / "landing 天", TableStore(spark, str(tmp_path / "store"))
+    (landing / ".drafts").mkdir(parents=True)
+    for name in ("a é.csv", "_b.csv", ".drafts/c.csv"):
+        (landing / name).write_text("title,rate\na,1")
+    (landing / "no rows.csv").touch()
+    assert statuses() == statuses() == ["empty", "loaded", "skipped", "skipped"]
+    (landing / "a é.csv").write_text("title,rate\ncorrected,2")
+    assert statuses() == ["empty", "loaded", "loaded", "skipped", "skipped"]
+    assert tuples(ingest.current_movies(store).select("title", "rating")) == [("corrected", 2.0)]
+
+
+@pytest.mark.parametrize("query", [queries.catalog_layout_yield, queries.catalog_file_inventory])
+def test_files_are_scanned_once_and_not_while_planning(spark, odd_dir, query):
+    spark.sparkContext.setJobGroup(query.__name__, "planning")
+    plan = physical_plan(query(spark, odd_dir))
+    # The one job reads the schema of the table.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__)) == 1
+    assert plan.count("FileScan") == 1
+
+
+def test_recovery(spark, any_dir, files, tmp_path):
+    def entry(file):
+        retried = replace(file, mapping=MOVIES.extended({"title": ["label"], "rating": ["stars"]}))
+        ratings, schema = retried.cleaned_ratings(), "|".join(f"{name}:{file.type_of(name)}" for name in file.columns)
+        figures = len(file.records), len(ratings), fmean(ratings) if ratings else None
+        return file.file_id, file.status(), retried.status(), *map(retried.source, ("title", "rating")), schema, *figures
+
+    expected = [entry(file) for file in files if file.status() in ("no_title", "no_rating")]
+    assert_same_rows(queries.catalog_recovery_job(spark, any_dir, str(tmp_path)).collect(), expected)
+    stored = sum(len(file.cleaned_ratings()) for file in files) + sum(row[-2] for row in expected)
+    assert TableStore(spark, str(tmp_path)).read(ingest.MOVIES_TABLE).count() == stored
+
+
+def test_recovery_follows_a_stated_format_and_stores_nothing_twice(spark, tmp_path):
+    def recovered(stated_format):
+        return tuples(queries.catalog_recovery_job(spark, data_dir, str(tmp_path / "job"), stated_format=stated_format))
+
+    delivered = [(1, "a.csv", "title,rate\nkept,1"), (2, "b.txt", '{"id":"007","label":"b","stars":7.5}\n' * 2)]
+    data_dir = odd_tables.write_all(tmp_path, {"catalog_files": delivered})
+    with pytest.raises(ValueError, match="Unknown format"):
+        recovered("xml")
+    assert recovered("json") == [(2, "no_title", "loaded", "label", "stars", "id:long|label:string|stars:double", 2, 2, 7.5)]
+    assert recovered("json") == []
+    movies = TableStore(spark, str(tmp_path / "job")).read(ingest.MOVIES_TABLE)
+    assert sorted(tuples(movies.select("movie_id", "title"))) == [("007", "b"), ("007", "b"), ("file-1-0", "kept")]
+
+
+def test_reconciliation_tries_the_id_and_then_year_and_title(spark, tmp_path):
+    catalog = [("1", "Night Train", "7", "1994"), ("2", "Twin", "6", "2001"), ("3", "twin", "5", "2001"), ("4", "Old", "5", "")]
+    header = "id,title,rate,year\n"
+    delivered = [
+        (1, "in/acme/a.csv", header + "1,Other,7,\n1,Other,7,\n2,Twin,8,2001\n9,NIGHTTRAIN,6,1994\n,Twin,6,2001\n,Old,5,"),
+        (2, "b.csv", header + "01,Night Train,7,1995\n1,dropped,,1994"),
+    ]
+    crawl = [(row, key, title, score, None, year, None, None, None) for row, (key, title, score, year) in enumerate(catalog)]
+    data_dir = odd_tables.write_all(tmp_path, {"catalog_files": delivered, "movies_raw": crawl})
+    report = queries.supplier_reconciliation_job(spark, data_dir, str(tmp_path / "job"))
+    assert_same_rows(report.collect(), [("acme", 6, 3, 1, 1, 1, 2, 0.75), (None, 1, 0, 0, 0, 1, 0, None)])
+    links = spark.read.parquet(str(tmp_path / "job" / "supplier_links"))
+    assert tuples(links.where("outcome = 'by_title'")) == [(1, "acme", "by_title", "9", "1", 6.0, 7.0)]
+
+
+def test_reconciliation_accounts_for_every_stored_record(spark, odd_dir, as_if_large):
+    rows = queries.supplier_reconciliation_job(spark, odd_dir).collect()
+    stored = sum(entry.cleaned_count for entry in queries.catalog_consolidation(spark, odd_dir).collect())
+    assert sum(row.record_count for row in rows) == sum(sum(row[2:6]) for row in rows) == stored

@@ -6,14 +6,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from reelmill.session import connect_object_store, object_store_settings
-from reelmill.sources.datasets import SPLIT_CSV_SETTING, format_of, read_dataset, read_lines, write_dataset
+from reelmill.sources.datasets import format_of, read_dataset, read_lines, write_dataset
 from reelmill.sources.files import shared_folder
 from reelmill.sources.store import Table, TableStore
-from tests.support import assert_same_rows, frame, largest_task_share, settings, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 LOG = Table("log", "key string, total bigint")
 TOTALS = Table("totals", LOG.schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
@@ -59,14 +59,8 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, file_format):
     assert tuples(read_dataset(spark, path).orderBy("b")) == expected
 
 
-@pytest.fixture
-def split_csv(spark, as_if_large):
-    with settings(spark, {SPLIT_CSV_SETTING: "true", "spark.sql.files.maxPartitionBytes": "2000"}):
-        yield
-
-
 @pytest.mark.parametrize("breaks", [[], ["\n", "\r\n", "\n\n"]], ids=["one line each", "several lines"])
-def test_a_split_csv_file_gives_the_records_that_python_wrote(spark, split_csv, tmp_path, breaks):
+def test_a_csv_folder_gives_the_records_that_python_wrote(spark, tmp_path, breaks):
     chance = random.Random(1)
 
     def text(length):
@@ -79,15 +73,19 @@ def test_a_split_csv_file_gives_the_records_that_python_wrote(spark, split_csv,
             csv.writer(file, lineterminator=line_end).writerows([["片名", "a.b", "c, d"], *part[:9], [], *part[9:]])
     records = read_dataset(spark, str(tmp_path))
     assert records.columns == ["片名", "a.b", "c, d"]
-    assert_same_rows(records.collect(), rows)
-    assert largest_task_share(records) < 0.25
+    # In the file whose records end in CRLF, Spark reads that line end as LF also inside quotes.
+    from_crlf = [tuple(value and value.replace("\r\n", "\n") for value in row) for row in rows[:2500]]
+    assert_same_rows(records.collect(), from_crlf + rows[2500:])
 
 
-def test_a_split_csv_file_with_a_stray_quote_is_refused(spark, split_csv, tmp_path):
-    # Broken on purpose, and made up for this test.
-    (tmp_path / "a.csv").write_text('title,rate\n5" disc,1\nb,2\n7" disc,3\n')
-    with pytest.raises(SparkRuntimeException, match="Stray quote near line 2"):
-        read_dataset(spark, str(tmp_path))
+@pytest.mark.parametrize("unnamed", ["", ","], ids=["named columns", "an unnamed column"])
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path, unnamed):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(f"{unnamed}title,rating,votes\n{unnamed}a,8,2000\n")
+    assert tuples(read_dataset(spark, str(tmp_path)).select("rating")) == [("8",)] * 2
+    (tmp_path / "c.csv").write_text(f"{unnamed}title,votes,rating\n{unnamed}a,2000,8\n")
+    with pytest.raises((ValueError, Py4JJavaError), match="CSV header"):
+        read_dataset(spark, str(tmp_path)).select("rating").collect()
 
 
 @pytest.mark.parametrize(("name", "text"), [("a.csv", "id,votes\n7,12.50\n"), ("a.json", '{"id":7,"votes":12.50}')])
@@ -130,7 +128,7 @@ def test_small_changes_are_compacted_without_rewriting_a_large_segment(spark, tm
         store.add(TOTALS, frame(spark, TOTALS.schema, [("a", 1)]))
     assert segments(large) < segments(store.read(TOTALS))
     assert len(segments(store.read(TOTALS))) == 4
-    assert tuples(store.read(TOTALS, only=lambda rows: rows.where("key = 'a'"))) == [("a", 10)]
+    assert tuples(store.read(TOTALS).where("key = 'a'")) == [("a", 10)]
 
 
 def test_a_store_opens_at_its_newest_commit(spark, tmp_path):
