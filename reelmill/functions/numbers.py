@@ -1,5 +1,7 @@
 """Numeric helpers shared by the reports."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def round_half_up(value: Column, decimals: int = 3) -> Column:
 def decade_of(year: Column) -> Column:
     """The year rounded down to a multiple of ten. A negative placeholder stays as it is."""
     return year - F.greatest(year % 10, F.lit(0))
+
+
+def log_gamma(x: Column) -> Column:
+    """The logarithm of the gamma function of a positive number, by Stirling's series, to within 0.003."""
+    return (x + 0.5) * F.log1p(x) - x + 1 / (12 * x + 12) - F.log(x) + (math.log(2 * math.pi) / 2 - 1)

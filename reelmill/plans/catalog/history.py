@@ -1,5 +1,7 @@
 """What repeated crawls say about a movie. The cleaned movies need ``row_id`` and ``crawled_at`` here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from reelmill.plans.catalog.mapping import FIELDS
 CRAWL_COLUMNS = ("crawled_at", "row_id")
 
 
-def latest_records(movies: DataFrame) -> DataFrame:
-    """The most recently crawled record of each movie id, with the number of its records."""
-    records = movies.where(has_usable_id()).select(*FIELDS, *CRAWL_COLUMNS)
+def latest_records(movies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The most recently crawled record of each movie id, with its ``keep`` columns and number of records."""
+    records = movies.where(has_usable_id()).select(*FIELDS, *CRAWL_COLUMNS, *keep)
     return latest_per_key(records, ["movie_id"], CRAWL_COLUMNS, record_count=F.count("*")).drop("row_id")
 
 

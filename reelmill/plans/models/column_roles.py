@@ -1,10 +1,18 @@
-"""Telling from its values what a delivered column holds, where its name does not say."""
+"""Telling from its values what a delivered column holds, where its name does not say.
+
+Files with the same format and column names are one layout, usually one supplier's, and a column is judged on its
+values in all files of its layout. The judgement is a Bayes factor: how much likelier the shapes of those values are
+if the column holds a standard field than if it holds something else. Few values give odds near even, so thin
+evidence leads to no answer rather than to a lower bar.
+"""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.numbers import log_gamma
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.staging import checkpointed
 from reelmill.plans.catalog.mapping import FIELDS, MOVIES, ColumnMapping
@@ -15,6 +23,8 @@ from reelmill.sources.delivered import parse_records
 
 log = logging.getLogger(__name__)
 
+OTHER, UNSURE = "other", "unsure"
+
 # Applied in this order, these turn a value into its shape: '1994-09-10' into 'Y-9-9', 'Road Movie' into 'Aa Aa'.
 # Numbers and Chinese words that stand alone keep their length, which tells ids from votes and genres from titles.
 _SHAPE_RULES = [
@@ -24,48 +34,50 @@ _SHAPE_RULES = [
     (r"(?<![0-9])(19|20)[0-9]{2}(?![0-9])", "Y"),
     (r"(?<=[^0-9])[0-9]+|[0-9]", "9"),
 ]
-_COLUMN = ["file_id", "column_name"]
+# Dirichlet concentrations. A column of a field has nearly that field's mix of shapes; another may have any mix.
+_NEARLY_THE_SAME, _ANY_MIX = 50.0, 2.0
+# The chance that a shape never seen before is one particular shape.
+_NOVEL_SHAPE = 1e-4
+_COLUMN = ["layout", "column_name"]
+_HEADER_FACTS = ["row_role", "header_role", "unnamed_fields"]
 
 
-def infer_column_roles(files: DataFrame, mapping: ColumnMapping = MOVIES, min_resemblance: float = 0.9) -> DataFrame:
+def infer_column_roles(files: DataFrame, mapping: ColumnMapping = MOVIES, min_odds: float = 100.0) -> DataFrame:
     """The standard field that each column of the delivered files holds, judged by its values alone.
 
-    Columns named exactly like a field (``header_role``) teach which shapes that field's values take. Every
-    column with values gets the ``nearest_field`` by those. That becomes its ``predicted_role`` if the
-    ``resemblance`` is high enough, with leeway for small samples, and else the role is 'other'. ``proposed``
-    marks the best unnamed column for each field that a file's header lacks. Whole files are held out.
+    ``header_role`` is the field that a column is named exactly after, or 'other' if all six fields have such a
+    column elsewhere. Columns named after a field teach which shapes its values take, but a fifth of the layouts is
+    held out whole. Every column with values gets its ``nearest_field`` and the ``log_odds`` of that field against
+    'other'. The ``predicted_role`` is whichever of the two clears the bar, and else 'unsure'. The bar is the best
+    odds that a training column has for a field not its own, and at least ``min_odds``. ``proposed`` marks the best
+    unnamed column for each field that a file's header lacks.
     """
     shapes = checkpointed(_shape_counts(files, mapping))
-    model = Lookup(_shape_shares(shapes.where(has_role("train"))), ["shape"])
-    nearest = (
-        model.join_onto(shapes, "left")
-        .groupBy(*_COLUMN, "row_role", "header_role", "unnamed_fields", "field")
-        .agg(F.round(F.sum(F.sqrt(F.col("count") * F.col("share"))), 9).alias("overlap"))
-        .groupBy(*_COLUMN, "row_role", "header_role", "unnamed_fields")
-        .agg(F.max_by("field", F.struct("overlap", "field")).alias("field"))
-    )
-    columns = checkpointed(nearest)
-    resemblances = Lookup(_resemblances(shapes, columns, model), ["column_name", "field"])
+    judged = checkpointed(_field_odds(shapes.groupBy(*_COLUMN, *_HEADER_FACTS, "shape").agg(F.sum("count").alias("count"))))
+    wrong_fields = judged.where(has_role("train")).select("header_role", F.inline("odds")).where("field != header_role")
+    bar = wrong_fields.agg(F.greatest(F.max("log_odds"), F.lit(math.log(min_odds)))).first()[0]
+
+    best = F.array_max("odds")
+    role = F.when(best["log_odds"] > bar, best["field"]).when(best["log_odds"] >= -bar, UNSURE).otherwise(OTHER)
+    verdicts = judged.withColumns({"nearest_field": best["field"], "log_odds": best["log_odds"], "predicted_role": role})
+    log_rows(log, "Column roles in held-out layouts", _scores(verdicts.where(has_role("test"))))
 
-    fits = F.col("resemblance") >= min_resemblance - 1 / F.sqrt("value_count")
-    rivals = Window.partitionBy("file_id", "predicted_role").orderBy(F.desc("resemblance"), "column_name")
+    rivals = Window.partitionBy("file_id", "predicted_role", "header_role").orderBy(F.desc("log_odds"), "column_name")
     is_wanted = F.isnull("header_role") & F.array_contains("unnamed_fields", F.col("predicted_role"))
-    predictions = resemblances.join_onto(columns, "left").withColumn(
-        "predicted_role", F.when(fits, F.col("field")).otherwise("other")
-    )
-    accuracy = F.avg((F.col("predicted_role") == F.col("header_role")).cast("int")).alias("accuracy")
-    log_rows(log, "Column roles in test files", predictions.where(has_role("test")).agg(accuracy))
-    return predictions.select(
-        *_COLUMN,
-        "row_role",
-        "header_role",
-        F.col("field").alias("nearest_field"),
-        "resemblance",
-        "predicted_role",
-        (is_wanted & (F.row_number().over(rivals) == 1)).alias("proposed"),
+    return (
+        Lookup(verdicts.drop("odds"), _COLUMN)
+        .join_onto(shapes.select("file_id", *_COLUMN).distinct())
+        .withColumn("proposed", is_wanted & (F.row_number().over(rivals) == 1))
+        .select("file_id", "column_name", "row_role", "header_role", "nearest_field", "log_odds", "predicted_role", "proposed")
     )
 
 
+def _scores(verdicts: DataFrame) -> DataFrame:
+    is_right, is_unsure = F.col("predicted_role") == F.col("header_role"), F.col("predicted_role") == UNSURE
+    outcomes = {"right": is_right, "unsure": is_unsure, "wrong": ~is_right & ~is_unsure}
+    return verdicts.agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
+
+
 def _shape(value: Column) -> Column:
     for pattern, symbol in _SHAPE_RULES:
         value = F.regexp_replace(value, pattern, symbol)
@@ -73,45 +85,48 @@ def _shape(value: Column) -> Column:
 
 
 def _shape_counts(files: DataFrame, mapping: ColumnMapping) -> DataFrame:
-    """The ``count`` of every ``shape`` in every column, with what the file's header says."""
+    """The ``count`` of every ``shape`` in every column of every file, with what the file's header says."""
     matches, name = F.col("matches"), F.col("column_name")
     is_named = {field: matches[field]["match_kind"] == "exact" for field in FIELDS}
-    unnamed_fields = F.array_compact(F.array(*[F.when(~is_named[field], field) for field in FIELDS]))
+    header = {
+        "layout": F.xxhash64("file_format", "column_names"),
+        "unnamed_fields": F.array_compact(F.array(*[F.when(~is_named[field], field) for field in FIELDS])),
+    }
     roles = [F.when(is_named[field] & (matches[field]["source_column"] == name), field) for field in FIELDS]
+    header_role = F.coalesce(*roles, F.when(F.size("unnamed_fields") == 0, OTHER))
     return (
-        parse_records(matched_parts(files, mapping).withColumn("unnamed_fields", unnamed_fields))
+        parse_records(matched_parts(files, mapping).withColumns(header))
         .select("*", F.inline(F.arrays_zip("names", "values")).alias("column_name", "value"))
         .where(F.col("value").isNotNull())
-        .withColumns({"header_role": F.coalesce(*roles), "shape": _shape(F.col("value"))})
-        .groupBy(*_COLUMN, "header_role", "unnamed_fields", "shape")
+        .withColumns({"header_role": header_role, "shape": _shape(F.col("value"))})
+        .groupBy("file_id", *_COLUMN, "header_role", "unnamed_fields", "shape")
         .count()
-        .select("*", row_role(F.isnotnull("header_role"), F.xxhash64("file_id")))
+        .select("*", row_role(F.isnotnull("header_role"), F.col("layout")))
     )
 
 
-def _shape_shares(named_shapes: DataFrame) -> DataFrame:
-    """The ``share`` of every ``shape`` among the values of every ``field``."""
-    counts = named_shapes.groupBy("shape", F.col("header_role").alias("field")).agg(F.sum("count").alias("count"))
-    # One row for each of the six fields.
-    totals = F.broadcast(counts.groupBy("field").agg(F.sum("count").alias("total")))
-    return counts.join(totals, "field").selectExpr("shape", "field", "count / total AS share")
-
-
-def _resemblances(shapes: DataFrame, columns: DataFrame, model: Lookup) -> DataFrame:
-    """The Bhattacharyya coefficient, from 0 to 1, between the shapes of columns and of their nearest field.
-
-    Ten running times could pass for vote counts, but a thousand cannot. So all columns of one name that
-    are nearest to one field are judged together.
-    """
-    pooled = (
-        Lookup(columns.select(*_COLUMN, "field"), _COLUMN)
-        .join_onto(shapes)
-        .groupBy("column_name", "field", "shape")
-        .agg(F.sum("count").alias("count"))
-    )
-    overlap = F.sum(F.sqrt(F.col("count") * F.col("share"))) / F.sqrt(F.sum("count"))
-    return (
-        pooled.join(model.table, ["shape", "field"], "left")
-        .groupBy("column_name", "field")
-        .agg(F.round(overlap, 3).alias("resemblance"), F.sum("count").alias("value_count"))
-    )
+def _field_odds(shapes: DataFrame) -> DataFrame:
+    """For every column of every layout the array ``odds``, with the ``log_odds`` of each learned ``field``."""
+    lessons = shapes.where(has_role("train")).groupBy("shape").pivot("header_role", list(FIELDS)).sum("count")
+    lessons = Lookup(lessons, ["shape"])
+    sizes = lessons.table.agg(*[F.array(F.sum(field), F.count(field)).alias(field) for field in FIELDS]).first()
+    # A field that has shown many different shapes is the likelier to show a new one (Witten and Bell, 1991).
+    shares = {
+        field: (F.coalesce(field, F.lit(0)) + kinds * _NOVEL_SHAPE) / (values + kinds)
+        for field, (values, kinds) in sizes.asDict().items()
+        if kinds
+    }
+    any_share = (sum(shares.values(), F.lit(0)) / len(FIELDS) + _NOVEL_SHAPE) / 2
+    other = F.greatest(_log_likelihood(any_share, _NEARLY_THE_SAME), _log_likelihood(any_share, _ANY_MIX))
+    odds = [
+        F.struct(F.round(_log_likelihood(share, _NEARLY_THE_SAME) - other, 3), F.lit(field))
+        for field, share in shares.items()
+    ]
+    odds = F.array(*odds).cast("array<struct<log_odds: double, field: string>>")
+    return lessons.join_onto(shapes, "left").groupBy(*_COLUMN, *_HEADER_FACTS).agg(odds.alias("odds"))
+
+
+def _log_likelihood(share: Column, concentration: float) -> Column:
+    """Of a column's shapes, if its mix of them was drawn from a Dirichlet distribution around these shares."""
+    by_shape = log_gamma(concentration * share + F.col("count")) - log_gamma(concentration * share)
+    return F.sum(by_shape) - log_gamma(concentration + F.sum("count")) + math.lgamma(concentration)

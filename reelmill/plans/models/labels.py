@@ -1,5 +1,7 @@
 """Finding the genre labels that mean the same, such as 'Comedy', 'comedy' and '喜剧'."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,29 +9,68 @@ from reelmill.functions.genres import genre_tokens, known_genres
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.ranking import latest_per_key
 from reelmill.operators.staging import checkpointed
+from reelmill.plans.catalog.cleaning import genre_rows
+from reelmill.plans.catalog.reports import summary_of_histogram
 from reelmill.plans.models.word_evidence import count_evidence, is_marker, summary_terms
 
-# The least evidence for a merge: the label's summaries, the topic's marker words, and how many standard
-# deviations more than by chance the one uses the other.
-_MIN_SUMMARIES = 10
-_MIN_MARKERS = 10
-_MIN_DEVIATIONS = 6.0
+
+@dataclass(frozen=True)
+class MergeRules:
+    """The least evidence on which a label joins another because of its summaries."""
+
+    min_similarity: float = 0.5
+    """The rate at which it uses the other's marker words, as a share of the other's own rate."""
+    min_summaries: int = 10
+    """Its number of different summaries."""
+    min_markers: int = 10
+    """The other's number of marker words."""
+    min_deviations: float = 6.0
+    """By how many standard deviations it uses them more often than by chance."""
 
 
-def unify_labels(movies: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+def unify_labels(movies: DataFrame, rules: MergeRules = MergeRules()) -> DataFrame:
     """Map every genre label of cleaned movies with a ``summary`` to the commonest label of its meaning.
 
     Labels that differ only in case, white space or punctuation are one ``label`` outright. Beyond that,
-    one joins a larger one if its summaries use that label's marker words at ``min_similarity``
-    times its own rate or more. No dictionary is involved, so this finds translations and misspellings.
+    one joins a larger one if its summaries use that label's marker words as the ``rules`` demand. No
+    dictionary is involved, so this finds translations and misspellings.
 
     Returns ``genre``, ``canonical_genre``, ``movie_count``, ``evidence`` ('canonical', 'spelling' or
     'summaries') and, for the last, ``similarity``.
     """
-    spellings = checkpointed(
-        movies.select(F.explode(known_genres(F.col("genres"))).alias("genre"))
+    return _unified_labels(movies, movies.groupBy("genres").count(), rules)
+
+
+def unified_summary(movies: DataFrame, rules: MergeRules = MergeRules()) -> DataFrame:
+    """The genre summary under the labels of ``unify_labels``, with each movie once per genre, best first.
+
+    The movies are read twice: for their summaries, and to count the ratings of each distinct genre list.
+    """
+    lists = checkpointed(movies.groupBy("genres", "rating").count())
+    histogram = genre_rows(with_unified_genres(lists, _unified_labels(movies, lists, rules)))
+    return summary_of_histogram(histogram).orderBy(F.desc("avg_rating"), F.desc("movie_count"), "genre")
+
+
+def with_unified_genres(movies: DataFrame, unified_labels: DataFrame) -> DataFrame:
+    """The movies with every genre replaced by its canonical one and listed once.
+
+    Each distinct genre list is rewritten once and then looked up.
+    """
+    tokens = movies.select("genres").distinct().withColumn("genre", F.explode(genre_tokens(F.col("genres"))))
+    lists = (
+        Lookup(unified_labels.select("genre", "canonical_genre"), ["genre"])
+        .join_onto(tokens, "left")
+        .groupBy("genres")
+        .agg(F.array_join(F.sort_array(F.collect_set(F.coalesce("canonical_genre", "genre"))), "/").alias("unified"))
+    )
+    return Lookup(lists, ["genres"]).join_onto(movies).withColumn("genres", F.col("unified")).select(movies.columns)
+
+
+def _unified_labels(movies: DataFrame, counted_lists: DataFrame, rules: MergeRules) -> DataFrame:
+    spellings = (
+        counted_lists.withColumn("genre", F.explode(known_genres(F.col("genres"))))
         .groupBy("genre")
-        .agg(F.count("*").alias("movie_count"))
+        .agg(F.sum("count").alias("movie_count"))
         .withColumn("label", _folded(F.col("genre")))
     )
     # A movie that was crawled a hundred times is still one witness.
@@ -41,7 +82,7 @@ def unify_labels(movies: DataFrame, min_similarity: float = 0.5) -> DataFrame:
         .distinct()
         .select("labels", summary_terms(F.col("summary")).alias("words"))
     )
-    synonyms = _synonyms(documents, min_similarity)
+    synonyms = _synonyms(documents, rules)
 
     meanings = checkpointed(spellings.join(synonyms, "label", "left").withColumn("topic", F.coalesce("topic", "label")))
     names = meanings.groupBy("topic").agg(
@@ -57,38 +98,23 @@ def unify_labels(movies: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     )
 
 
-def with_unified_genres(movies: DataFrame, unified_labels: DataFrame) -> DataFrame:
-    """The movies with every genre replaced by its canonical one and listed once.
-
-    Each distinct genre list is rewritten once and then looked up.
-    """
-    tokens = movies.select("genres").distinct().withColumn("genre", F.explode(genre_tokens(F.col("genres"))))
-    lists = (
-        Lookup(unified_labels.select("genre", "canonical_genre"), ["genre"])
-        .join_onto(tokens, "left")
-        .groupBy("genres")
-        .agg(F.array_join(F.sort_array(F.collect_set(F.coalesce("canonical_genre", "genre"))), "/").alias("unified"))
-    )
-    return Lookup(lists, ["genres"]).join_onto(movies).withColumn("genres", F.col("unified")).select(movies.columns)
-
-
 def _folded(genre: Column) -> Column:
     """Lower case without white space and punctuation, unless nothing else is left."""
     return F.coalesce(F.nullif(F.regexp_replace(F.lower(genre), r"[\p{Z}\p{P}\p{C}]", ""), F.lit("")), genre)
 
 
-def _synonyms(documents: DataFrame, min_similarity: float) -> DataFrame:
+def _synonyms(documents: DataFrame, rules: MergeRules) -> DataFrame:
     """Each ``label`` that means the same as a ``topic``, with their ``similarity``."""
     label, topic, excess = F.col("label"), F.col("topic"), F.col("excess")
-    favourites = checkpointed(latest_per_key(_topic_usage(documents), ["label"], ["excess", "topic"]))
+    favourites = checkpointed(latest_per_key(_topic_usage(documents, rules), ["label"], ["excess", "topic"]))
     # Only a label that prefers its own words can take in others, so no chains arise.
     settled = favourites.where(label == topic).selectExpr("topic", "excess / credit AS own_rate")
     similarity = F.round(F.least(F.try_divide(excess / F.col("credit"), "own_rate"), F.lit(1.0)), 3)
     candidates = (
-        favourites.where((label != topic) & (excess >= _MIN_DEVIATIONS * F.sqrt(F.col("expected") + 1)))
+        favourites.where((label != topic) & (excess >= rules.min_deviations * F.sqrt(F.col("expected") + 1)))
         .join(settled, "topic")
         .select(label, topic, similarity.alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .where(F.col("similarity") >= rules.min_similarity)
     )
     # A label that mostly stands beside the topic borrows its words from it, and is a tag and no synonym.
     return (
@@ -101,14 +127,14 @@ def _synonyms(documents: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _topic_usage(documents: DataFrame) -> DataFrame:
+def _topic_usage(documents: DataFrame, rules: MergeRules) -> DataFrame:
     """By what ``excess`` every ``label`` uses the marker words of every ``topic`` more than ``expected``.
 
     Labels are not compared pair by pair. Each marker word is given to one topic: the largest label that
     uses it at least half as often as any label surely does.
     """
     observed, size = F.col("observed"), F.col("label_size")
-    pairs = checkpointed(count_evidence(documents).pairs.where(size >= _MIN_SUMMARIES))
+    pairs = checkpointed(count_evidence(documents).pairs.where(size >= rules.min_summaries))
     surest_rate = F.max((observed - 2 * F.sqrt(observed)) / F.col("credit")).over(Window.partitionBy("word"))
     topics = Lookup(
         pairs.where(is_marker())
@@ -123,7 +149,7 @@ def _topic_usage(documents: DataFrame) -> DataFrame:
         topics.join_onto(pairs)
         .groupBy("label", "label_size", "credit", "topic")
         .agg(F.sum(observed).alias("observed"))
-        .join(chances.where(F.col("markers") >= _MIN_MARKERS), "topic")
+        .join(chances.where(F.col("markers") >= rules.min_markers), "topic")
         .withColumn("expected", size * F.col("chance"))
         .select("label", "topic", "credit", "expected", (observed - F.col("expected")).alias("excess"))
     )

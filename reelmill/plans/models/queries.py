@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators.staging import spread
 from reelmill.plans.catalog.cleaning import cleaned_movies, standardize
-from reelmill.plans.catalog.reports import genre_summary
-from reelmill.plans.models import column_roles, genres, labels, ratings, segments
+from reelmill.plans.catalog.history import CRAWL_COLUMNS, latest_records
+from reelmill.plans.models import column_roles, genres, labels, ratings, recommendations, segments
 from reelmill.sources.tables import read_table
 
 
@@ -35,10 +35,15 @@ def genre_label_unification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre summary with all labels of one meaning counted together, each movie once per genre."""
-    movies = cleaned_movies(_raw(spark, data_dir), keep=["row_id"]).select("row_id", "rating", "genres")
-    return genre_summary(labels.with_unified_genres(movies, genre_label_unification(spark, data_dir)))
+    return labels.unified_summary(cleaned_movies(_raw(spark, data_dir), keep=["summary"]))
 
 
 def column_role_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, rating and other columns of delivered files, proposed from their values."""
     return column_roles.infer_column_roles(read_table(spark, data_dir, "catalog_files"))
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, up to five others with a similar plot summary."""
+    movies = cleaned_movies(_raw(spark, data_dir), keep=[*CRAWL_COLUMNS, "summary"])
+    return recommendations.similar_movies(latest_records(movies, keep=["summary"]))

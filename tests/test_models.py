@@ -1,7 +1,7 @@
 """The models, by their accuracy on held-out rows and on catalogs built with a known answer."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,10 +11,13 @@ from reelmill.plans.catalog.cleaning import cleaned_movies, standardize
 from reelmill.plans.models import queries
 from reelmill.plans.models.column_roles import infer_column_roles
 from reelmill.plans.models.genres import fit_genre_model, impute_genres, predict_genres
-from reelmill.plans.models.labels import unify_labels, with_unified_genres
+from reelmill.plans.models.labels import MergeRules, unify_labels, with_unified_genres
 from reelmill.plans.models.ratings import fit_rating_model, impute_ratings, predict_ratings
+from reelmill.plans.models.recommendations import similar_movies
 from reelmill.plans.models.segments import segment_movies
 from reelmill.sources.tables import read_table
+from tests import brute_force
+from tests.conftest import supplied_tables
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 RATING_ROLES_SQL = """-- uses: standard_rows
@@ -132,6 +135,7 @@ def test_labels_are_unified_by_spelling_and_by_summaries_but_tags_are_not(spark,
         **dict.fromkeys(["Comedy", "comedy\u3000"], ("喜剧", "summaries")),
         "scifi": ("Sci-Fi", "spelling"),
     }
+    assert unify_labels(movies, MergeRules(min_summaries=50)).where("evidence = 'summaries'").isEmpty()
     lists = Counter(row.genres for row in with_unified_genres(movies, unified).collect())
     assert (lists["喜剧"], lists["3D/Sci-Fi"], lists["Unknown"], lists.total()) == (192, 40, 40, len(rows))
 
@@ -155,11 +159,57 @@ def test_unnamed_columns_get_their_role_and_unrelated_ones_none(spark, data_dir)
     assert not {name for name, _ in proposals} & {"minutes", "video_format", "tags", "plot, short", "user.score"}
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_little_evidence_never_lowers_the_bar_for_a_role(spark, scale):
+    rows = queries.column_role_inference(spark, supplied_tables(scale)).collect()
+    proposals = {(row.column_name, row.predicted_role) for row in rows if row.proposed}
+    assert {("label", "title"), ("stars", "rating")} <= proposals
+    assert not {name for name, _ in proposals} & {"minutes", "user.score", "Release Date"}
+
+
+def test_layouts_are_held_out_whole_and_one_value_decides_nothing(spark, data_dir):
+    lone = frame(spark, "file_id bigint, path string, content string", [(-1, "a.csv", "p,q\nNight Train,7.5")])
+    rows = infer_column_roles(read_table(spark, data_dir, "catalog_files").unionByName(lone)).collect()
+    assert [(row.predicted_role, row.proposed) for row in rows if row.file_id == -1] == [("unsure", False)] * 2
+    files = run_sql(data_dir, "SELECT file_id, path, content FROM catalog_files").fetchall()
+    layouts = {file_id: repr(brute_force.parse_file(path, content)[:2]) for file_id, path, content in files}
+    train, test = ({layouts[row.file_id] for row in rows if row.row_role == role} for role in ("train", "test"))
+    assert train and test and train.isdisjoint(test)
+
+
 def test_no_role_is_proposed_without_well_named_files(spark):
     files = frame(spark, "file_id bigint, path string, content string", [(1, "a.csv", "p,q\nNight Train,7.5")])
     assert tuples(infer_column_roles(files).select("predicted_role", "proposed")) == [("other", False)] * 2
 
 
+def test_recommendations_are_scored_exactly_and_nearly_the_best(spark, any_dir):
+    sql = """-- uses: cleaned_rows
+        SELECT movie_id, summary FROM cleaned_rows WHERE trim(movie_id, ' ') != ''
+        QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY crawled_at DESC NULLS LAST, row_id DESC) = 1
+    """
+    summaries = {key: set(text.split()) for key, text in run_sql(any_dir, sql).fetchall() if (text or "").split()}
+    numbers, recommended, good_enough = {key: number for number, key in enumerate(summaries)}, defaultdict(list), []
+    for row in sorted(queries.movie_recommendations(spark, any_dir).collect()):
+        recommended[row.movie_id].append(row)
+    for movie_id, cosines in zip(summaries, brute_force.cosines_with_others([*summaries.values()])):
+        rows = recommended[movie_id]
+        found = [row.similarity for row in rows]
+        assert [row.recommendation_rank for row in rows] == [1, 2, 3, 4, 5][: len({row.recommended_id for row in rows})]
+        assert found == sorted(found, reverse=True) == pytest.approx([cosines[numbers[row.recommended_id]] for row in rows])
+        assert min(found, default=1) > 0
+        if cosines.any():
+            good_enough.append(sum(found) >= 0.8 * np.sort(cosines)[-5:].sum())
+    assert sum(good_enough) >= 0.97 * len(good_enough)
+
+
+def test_equal_summaries_recommend_each_other_however_many_and_long(spark):
+    long = " ".join(f"word{number}" for number in range(20_000))
+    summaries = ["the same old story"] * 3000 + ["the", "same", "old story", long, f"{long} more"]
+    rows = similar_movies(frame(spark, "movie_id int, summary string", list(enumerate(summaries)))).collect()
+    assert [row.similarity for row in rows if row.movie_id < 3000] == pytest.approx([1.0] * 15_000)
+    assert sorted(row[:3] for row in rows if row.movie_id > 3002) == [(3003, 1, 3004), (3004, 1, 3003)]
+
+
 @pytest.mark.parametrize("query", [queries.unified_genre_summary, queries.column_role_inference])
 def test_no_input_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
