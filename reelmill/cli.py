@@ -5,23 +5,25 @@ import inspect
 import logging
 import os
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.catalog import jobs
 from reelmill.plans.catalog.cleaning import cleaned_movies
-from reelmill.plans.catalog.mapping import DATASET_TYPES, mapping_for
+from reelmill.plans.catalog.mapping import DATASET_TYPES, ColumnMapping, mapping_for
 from reelmill.plans.catalog.summary_history import apply_delivery, read_history
 from reelmill.plans.catalog.views import create_views
-from reelmill.plans.deliveries.ingest import consolidate
+from reelmill.plans.deliveries.ingest import LEDGER, consolidate, current_movies, recover, superseded_files
 from reelmill.plans.text.counts import run_word_count
 from reelmill.registry import JOBS, QUERIES, STREAM_QUERIES
 from reelmill.reporting import log_rows
 from reelmill.session import create_session
-from reelmill.sources.datasets import read_dataset, write_dataset
-from reelmill.sources.delivered import read_landing_folder
+from reelmill.sources.datasets import DIFFERING_HEADERS, FORMATS, read_dataset, write_dataset
+from reelmill.sources.delivered import read_landing_folder, with_stated_format
 from reelmill.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -43,21 +45,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(create_session(f"reelmill {options.command}", dict(options.conf)), options)
     except (ValueError, AnalysisException) as refusal:
         sys.exit(f"reelmill {options.command}: {refusal}")
+    except Py4JJavaError as failure:
+        if "CSV header" not in str(failure):
+            raise
+        sys.exit(f"reelmill {options.command}: {DIFFERING_HEADERS}")
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Profile and clean a raw catalog, store it, and write the four reports."""
-    jobs.run_analysis(spark, options.input, options.output, options.dataset_type)
+    jobs.run_analysis(spark, options.input, options.output, _mapping(options), options.format)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a raw catalog and store it."""
-    jobs.run_cleaning(spark, options.input, options.output, options.dataset_type)
+    jobs.run_cleaning(spark, options.input, options.output, _mapping(options), options.format)
 
 
 def _benchmark(spark: SparkSession, options: argparse.Namespace) -> None:
     """Time the genre aggregation on a raw catalog."""
-    jobs.run_benchmark(spark, options.input, options.dataset_type, options.metrics, options.executors)
+    jobs.run_benchmark(spark, options.input, _mapping(options), options.metrics, options.executors, options.format)
 
 
 def _wordcount(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,22 +72,37 @@ def _wordcount(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the new files of a landing folder into one cleaned table."""
-    ledger = consolidate(TableStore(spark, options.store), read_landing_folder(spark, options.input))
+    """Load the new and changed files of a landing folder into one cleaned table."""
+    store = TableStore(spark, options.store)
+    ledger = consolidate(store, _landed_files(spark, options), _mapping(options))
+    exceptions = {
+        "Skipped, since their names begin with _ or .": store.read(LEDGER).where("status = 'skipped'"),
+        "Changed, so that their earlier rows no longer count": superseded_files(store),
+    }
+    for title, files in exceptions.items():
+        if not files.isEmpty():
+            log_rows(log, title, files.select("path").distinct().orderBy("path"))
     log_rows(log, "Files in the ledger", ledger.groupBy("status").count().orderBy("status"))
+    if options.output:
+        write_dataset(current_movies(store), options.output)
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Try the refused files of a landing folder again, with further column names or a stated format."""
+    _deliver(recover(TableStore(spark, options.store), _landed_files(spark, options), _mapping(options)), options)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a delivery of raw rows, known by its path, into the history of the genre summary."""
     store = TableStore(spark, options.store)
-    if not apply_delivery(store, options.input, read_dataset(spark, options.input)):
+    if not apply_delivery(store, options.input, read_dataset(spark, options.input, options.format)):
         log.info("%s was applied before", options.input)
     _deliver(read_history(store), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a raw catalog and run a Spark SQL statement on its views movies and movie_genres."""
-    create_views(cleaned_movies(read_dataset(spark, options.input), mapping_for(options.dataset_type)))
+    create_views(cleaned_movies(read_dataset(spark, options.input, options.format), _mapping(options)))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -99,7 +120,22 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         write_dataset(rows, options.output)
     else:
-        log_rows(log, "First rows", rows, limit=20)
+        log_rows(log, "Result", rows, limit=20)
+
+
+def _landed_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return with_stated_format(read_landing_folder(spark, options.input), options.format)
+
+
+def _mapping(options: argparse.Namespace) -> ColumnMapping:
+    return mapping_for(options.dataset_type).extended(options.mapping)
+
+
+def _column_names(text: str) -> dict[str, list[str]]:
+    names = defaultdict(list)
+    for field, name in map(_setting, text.split(",")):
+        names[field].append(name)
+    return names
 
 
 _OPTIONS = {
@@ -108,6 +144,8 @@ _OPTIONS = {
     "store": {"help": "shared folder in which the job keeps its tables between runs"},
     "output": {"help": "where to write; without it results are only shown", "default": ""},
     "dataset_type": {"help": "kind of catalog", "default": "movies", "type": str.lower, "choices": DATASET_TYPES},
+    "mapping": {"help": "further column names, as in title=label,rating=stars", "default": {}, "type": _column_names},
+    "format": {"help": "format of the input, if its path does not tell", "default": None, "choices": FORMATS},
     "metrics": {"help": "JSON file for the measurement", "default": ""},
     "executors": {"help": "number of executors to note in the measurement", "default": "1", "type": int},
     "top": {"help": "number of words", "default": "10", "type": int},
@@ -126,13 +164,15 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, option)
         return command
 
-    add("analyze", _analyze, "input", "output", "dataset_type")
-    add("clean", _clean, "input", "output", "dataset_type")
-    add("benchmark", _benchmark, "input", "dataset_type", "metrics", "executors")
+    catalog = ("input", "format", "dataset_type", "mapping")
+    add("analyze", _analyze, *catalog, "output")
+    add("clean", _clean, *catalog, "output")
+    add("benchmark", _benchmark, *catalog, "metrics", "executors")
     add("wordcount", _wordcount, "input", "top")
-    add("consolidate", _consolidate, "input", "store")
-    add("refresh", _refresh, "input", "store", "output")
-    add("sql", _sql, "input", "output", "dataset_type").add_argument("statement", metavar="STATEMENT")
+    add("consolidate", _consolidate, *catalog, "store", "output")
+    add("recover", _recover, *catalog, "store", "output")
+    add("refresh", _refresh, "input", "format", "store", "output")
+    add("sql", _sql, *catalog, "output").add_argument("statement", metavar="STATEMENT")
     add("query", _query, "data", "output").add_argument("name", choices=QUERIES, metavar="NAME")
     add("job", _job, "data", "store", "output").add_argument("name", choices=JOBS, metavar="NAME")
     commands.add_parser("list", help="List the named queries and jobs.")

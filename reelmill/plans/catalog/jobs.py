@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelmill.functions.values import column_named
-from reelmill.operators.profile import describe_numbers, missing_shares, require_rows
+from reelmill.operators.profile import describe_numbers, inferred_types, missing_shares, require_rows
 from reelmill.operators.staging import checkpointed, side_by_side, spread
 from reelmill.plans.catalog import reports
 from reelmill.plans.catalog.cleaning import clean, cleaned_movies, is_complete, standardize
@@ -42,34 +42,51 @@ class Benchmark:
     metrics: dict[str, object]
 
 
-def run_cleaning(spark: SparkSession, input_path: str, output_path: str, dataset_type: str = "movies") -> DataFrame:
+def run_cleaning(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dataset_type: str | ColumnMapping = "movies",
+    file_format: str | None = None,
+) -> DataFrame:
     """Clean a raw catalog, store it as ``cleaned_parquet`` under the output path, and return it.
 
+    The input is read in ``file_format``, or else in the one that its path implies, under the mapping that
+    ``dataset_type`` is or names.
+
     An unknown dataset type, an empty input and a missing title or rating column raise ``ValueError``
     before anything is written. With an empty output path nothing is written at all.
     """
     mapping = mapping_for(dataset_type)
-    standard = _standardize(_balanced(require_rows(_read_raw(spark, input_path)), input_path), mapping)
-    return _clean_and_store(standard, output_path, Figures())
+    file_format = file_format or format_of(input_path)
+    raw = _balanced(require_rows(_read_raw(spark, input_path, file_format)), file_format)
+    return _clean_and_store(_standardize(raw, mapping), output_path, Figures())
 
 
 def run_analysis(
-    spark: SparkSession, input_path: str, output_path: str, dataset_type: str = "movies"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dataset_type: str | ColumnMapping = "movies",
+    file_format: str | None = None,
 ) -> dict[str, DataFrame]:
     """Do what ``run_cleaning`` does, profile the catalog on the way, and write the four reports.
 
     Returns the five outputs by name. The raw rows are profiled in the pass that writes the cleaned table, and
     the reports are made from that table. Each has a few rows per genre or year, and is written as a single
-    CSV file for people to open.
+    CSV file for people to open. The types of CSV and JSON columns are inferred for the profile only.
     """
     mapping = mapping_for(dataset_type)
-    raw = require_rows(_read_raw(spark, input_path))
+    file_format = file_format or format_of(input_path)
+    raw = require_rows(_read_raw(spark, input_path, file_format))
     log.info("Raw schema\n%s", raw.schema.treeString())
     log_rows(log, "Raw rows", raw, _SAMPLE_ROWS)
     log_rows(log, "Standardised rows", _standardize(raw, mapping), _SAMPLE_ROWS)
 
     figures = Figures()
-    raw = figures.watch(_balanced(raw, input_path), "Raw missing ratios", missing_shares(raw.schema))
+    raw = figures.watch(_balanced(raw, file_format), "Raw missing ratios", missing_shares(raw.schema))
+    if file_format != "parquet" and (types := inferred_types(raw.schema)):
+        raw = figures.watch(raw, "Inferred types", types)
     standard = standardize(raw, mapping)
     standard = figures.watch(standard, "Standardised missing ratios", missing_shares(standard.schema))
     movies = _clean_and_store(standard, output_path, figures)
@@ -96,15 +113,21 @@ def describe_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_benchmark(
-    spark: SparkSession, input_path: str, dataset_type: str = "movies", metrics_path: str = "", executors: int = 1
+    spark: SparkSession,
+    input_path: str,
+    dataset_type: str | ColumnMapping = "movies",
+    metrics_path: str = "",
+    executors: int = 1,
+    file_format: str | None = None,
 ) -> Benchmark:
     """Time the genre aggregation from the start of reading until its result is complete.
 
     ``executors`` only labels the record, which is also written as JSON if a metrics path is given.
     """
     mapping = mapping_for(dataset_type)
+    file_format = file_format or format_of(input_path)
     started = time.perf_counter()
-    raw = _balanced(_read_raw(spark, input_path), input_path)
+    raw = _balanced(_read_raw(spark, input_path, file_format), file_format)
     result = checkpointed(reports.genre_averages(cleaned_movies(raw, mapping)))
     seconds = time.perf_counter() - started
     metrics = {"engine": "spark", "executors": executors, "time_sec": round(seconds, 4), "result_rows": result.count()}
@@ -136,15 +159,15 @@ def export_in_all_formats(raw: DataFrame, output_path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, export, FORMATS))
 
 
-def _read_raw(spark: SparkSession, input_path: str) -> DataFrame:
+def _read_raw(spark: SparkSession, input_path: str, file_format: str) -> DataFrame:
     if not input_path:
         raise ValueError("An input path is required.")
-    return read_dataset(spark, input_path)
+    return read_dataset(spark, input_path, file_format)
 
 
-def _balanced(raw: DataFrame, input_path: str) -> DataFrame:
+def _balanced(raw: DataFrame, file_format: str) -> DataFrame:
     """One task reads a whole CSV file, but the work after reading need not stay there."""
-    return spread(raw) if format_of(input_path) == "csv" else raw
+    return spread(raw) if file_format == "csv" else raw
 
 
 def _standardize(raw: DataFrame, mapping: ColumnMapping) -> DataFrame:

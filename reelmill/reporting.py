@@ -7,9 +7,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 
 
-def log_rows(log: logging.Logger, title: str, rows: DataFrame, limit: int = 100) -> None:
-    """Log the first rows of a table at level INFO."""
-    _log_table(log, title, rows.take(limit), rows.columns)
+def log_rows(log: logging.Logger, title: str, rows: DataFrame, limit: int = 10_000) -> None:
+    """Log a table at level INFO. If it has more than ``limit`` rows, the title says that the others are left out."""
+    first = rows.take(limit + 1)
+    if len(first) > limit:
+        title += f" (the first {limit} rows; the others are left out)"
+    _log_table(log, title, first[:limit], rows.columns)
 
 
 class Figures:
@@ -32,4 +35,4 @@ class Figures:
 
 def _log_table(log: logging.Logger, title: str, rows: Sequence[tuple], columns: Sequence[str]) -> None:
     table = pd.DataFrame(rows, columns=columns, dtype=object)
-    log.info("%s\n%s", title, table.to_string(index=False, max_colwidth=60))
+    log.info("%s\n%s", title, table.to_string(index=False, max_colwidth=200))

@@ -93,6 +93,44 @@ def test_consolidate_picks_up_new_files(run, tmp_path):
     assert run("consolidate", "--input", landing, "--store", tmp_path / "store").endswith("loaded 1 no_rating 1")
 
 
+def test_consolidate_names_skipped_files_and_recover_loads_refused_ones(run, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("a.csv", "_b.csv"):
+        (landing / name).write_text("label,stars\na,1")
+    places = ["--input", landing, "--store", tmp_path / "store"]
+    assert "_b.csv" in run("consolidate", *places)
+    assert "no_title loaded label stars" in run("recover", *places, "--mapping", "title=label,rating=stars")
+    assert run("consolidate", *places).endswith("loaded 1 skipped 1")
+
+
+def test_own_column_names_and_a_stated_format(run, tmp_path):
+    (tmp_path / "movies.txt").write_text('{"label":"a","stars":7.5}')
+    names = ["--mapping", "title=label,rating=stars"]
+    run("clean", "--input", tmp_path / "movies.txt", "--format", "json", *names, "--output", tmp_path)
+    cleaned = ["--input", tmp_path / "cleaned_parquet", "--format", "parquet"]
+    assert run("sql", "SELECT title, rating FROM movies", *cleaned).endswith("a 7.5")
+    with pytest.raises(SystemExit, match="Unknown field 'colour'"):
+        run("clean", *cleaned, "--mapping", "colour=red")
+
+
+def test_analyze_logs_inferred_types_and_whole_reports(run, tmp_path):
+    (tmp_path / "movies.csv").write_text("title,rating,year\n" + "".join(f"a,7.5,{year}\n" for year in range(1900, 2050)))
+    logged = run("analyze", "--input", tmp_path / "movies.csv")
+    assert "title rating year string double long" in logged and "2049 1 7.5 7.5" in logged
+
+
+def test_a_shortened_result_says_so(run, odd_dir):
+    assert "the first 20 rows; the others are left out" in run("query", "catalog_standardize", "--data", odd_dir)
+
+
+def test_a_folder_of_different_layouts_is_sent_to_consolidate(run, tmp_path):
+    (tmp_path / "a.csv").write_text("title,rating,votes\na,8,2000\n")
+    (tmp_path / "b.csv").write_text("title,votes,rating\nb,2000,8\n")
+    with pytest.raises(SystemExit, match="consolidate"):
+        run("clean", "--input", tmp_path)
+
+
 def test_refresh_knows_a_delivery_by_its_path(run, tmp_path):
     (tmp_path / "day.csv").write_text("title,rating,genres,crawled_at\na,7,Drama,2025-03-01T10:00:00\n")
     arguments = ["refresh", "--input", tmp_path / "day.csv", "--store", tmp_path / "store"]
