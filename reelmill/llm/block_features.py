@@ -1,34 +1,21 @@
 """The shallow features by which a text block is judged.
 
-The core is that of Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text features"
+The first are those of Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text features"
 (WSDM 2010): word count and link density of a block and of both its neighbours. A one-word paragraph and a long
-reader comment cannot be told by those alone, so a block also carries what the markup around it says.
+reader comment cannot be told by those alone, so a block also carries what the markup around it says, and how
+it stands to the page's core: the longest block in the parent element that holds the most unlinked words.
 """
 
 import re
+from collections.abc import Callable, Hashable
 from typing import NamedTuple
 
 import numpy as np
 
 from reelmill.llm.markup import Block, Element, Page
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "is_paragraph",  # in an element for running text, not in a bare division
-    "is_list_item",
-    "in_furniture",  # in an element whose tag, role or name is that of a menu, advert, comment or the like
-    "content_mark",  # 2 in an article, 1 in an element marked as the main content, else 0
-    "content_mark_gap",  # how far that is below the mark of the page's longest run of text
-    "under_headline",  # in the smallest element that holds the headline and text to go with it
-    "sibling_word_share",  # of the page's unlinked words, the share in the block's parent element
-    "sibling_link_density",
-)
+# Words under the headline count this many times in choosing the core, as a comment may be longer than its article.
+_HEADLINE_BONUS = 4
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
@@ -48,7 +35,7 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Scripts written without spaces, in which about two characters make a word.
-_UNSPACED = re.compile("[฀-໿぀-ヿ㐀-鿿]{2}")
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]{2}")
 
 
 class _Surroundings(NamedTuple):
@@ -56,49 +43,105 @@ class _Surroundings(NamedTuple):
     content_mark: int = 0
 
 
-def block_features(page: Page) -> np.ndarray:
-    """A row of ``FEATURES`` for every block of the page."""
-    if not page.blocks:
-        return np.empty((0, len(FEATURES)))
+def block_features(page: Page) -> dict[str, np.ndarray]:
+    """The value of each feature for every block of a page that has any."""
     words = np.array([_word_count(block.text) for block in page.blocks], float)
     links = np.array([block.link_density for block in page.blocks])
+    markup = _markup_features(page, words * (1 - links))
+    return {
+        "words": words,
+        "link_density": links,
+        "previous_words": np.append(0, words[:-1]),
+        "previous_link_density": np.append(0, links[:-1]),
+        "next_words": np.append(words[1:], 0),
+        "next_link_density": np.append(links[1:], 0),
+        **markup,
+        **_core_features(page, words, links, markup),
+    }
+
+
+def _markup_features(page: Page, unlinked: np.ndarray) -> dict[str, np.ndarray]:
     tags = [block.container.tag for block in page.blocks]
-    unlinked = words * (1 - links)
-
-    around = _surroundings(page)
-    wrappers = _wrappers(page, unlinked)
+    levels = np.array([int(tag[1]) if tag in _HEADINGS else 0 for tag in tags])
+    around, wrappers = _surroundings(page), _wrappers(page, unlinked)
     in_furniture = np.array([around[block.element].furniture not in wrappers for block in page.blocks])
-    marks = np.array([around[block.element].content_mark for block in page.blocks])
     prose = unlinked * ~in_furniture
-
-    numbers: dict[Element | None, int] = {}
-    parents = np.array([numbers.setdefault(block.container.parent, len(numbers)) for block in page.blocks])
-    sibling_prose = np.bincount(parents, prose)[parents]
-    sibling_links = (np.bincount(parents, words * links) / np.bincount(parents, words))[parents]
-    shallow = np.zeros((2, len(words) + 2))
-    shallow[:, 1:-1] = words, links
-    return np.array(
-        [
-            *shallow[:, 1:-1],
-            *shallow[:, :-2],
-            *shallow[:, 2:],
-            [tag in _HEADINGS for tag in tags],
-            [tag in _PARAGRAPHS for tag in tags],
-            [tag == "li" for tag in tags],
-            in_furniture,
-            marks,
-            marks[sibling_prose.argmax()] - marks,
-            _under_headline(page, prose),
-            sibling_prose / max(prose.sum(), 1),
-            sibling_links,
-        ]
-    ).T
+    homes = _homes(page, prose * (levels == 0))
+    return {
+        "heading_level": levels,
+        "is_paragraph": np.array([tag in _PARAGRAPHS for tag in tags]),
+        "is_list_item": np.equal(tags, "li"),
+        # In an element whose tag, role or name is that of a menu, an advert, a comment or the like.
+        "in_furniture": in_furniture,
+        # 2 in an article, 1 in another element marked as content, else 0.
+        "content_mark": np.array([around[block.element].content_mark for block in page.blocks]),
+        "under_headline": _under_heading(page, prose, homes, "h1"),
+        "under_subheading": _under_heading(page, prose, homes, "h2"),
+    }
+
+
+def _core_features(
+    page: Page, words: np.ndarray, links: np.ndarray, markup: dict[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    """A block's siblings share its parent element. Its branch is the largest element around it without the core."""
+    counts = ~markup["in_furniture"]
+    prose = words * (1 - links) * counts
+    shares = prose / max(prose.sum(), 1)
+    siblings = _group_sums([block.container.parent for block in page.blocks])
+    sibling_shares = siblings(shares) * counts
+    core = np.lexsort([prose, sibling_shares * np.where(markup["under_headline"] == 2, _HEADLINE_BONUS, 1)])[-1]
+
+    branches, distances = _branches(page, page.blocks[core])
+    branch, styles = _group_sums(branches), [_style(block) for block in page.blocks]
+    tags = np.array([block.container.tag for block in page.blocks])
+    depths = np.array([block.container.block_depth for block in page.blocks])
+    like_core, places = np.array([style == styles[core] for style in styles]), np.arange(len(words))
+    link_blocks_so_far = np.cumsum(links > 0.5)
+    return {
+        "sibling_word_share": sibling_shares,
+        "sibling_link_density": siblings(words * links) / siblings(words),
+        "levels_from_core": distances,
+        "link_blocks_from_core": np.abs(link_blocks_so_far - link_blocks_so_far[core]),
+        "depth_below_core": depths - depths[core],
+        "content_mark_below_core": markup["content_mark"][core] - markup["content_mark"],
+        "styled_like_core": like_core,
+        "sibling_core_style_share": siblings(words * like_core) / siblings(words) * counts,
+        "blocks_outside_core_style": np.maximum(places[like_core].min() - places, places - places[like_core].max()),
+        "style_word_share": _group_sums(styles)(shares) * counts,
+        "branch_link_density": branch(words * links) / branch(words),
+        "branch_words_per_block": branch(words) / branch(None),
+        "branch_core_tag_share": branch(tags == tags[core]) / branch(None),
+    }
 
 
 def _word_count(text: str) -> int:
     return text.count(" ") + 1 + (0 if text.isascii() else len(_UNSPACED.findall(text)))
 
 
+def _group_sums(groups: list[Hashable]) -> Callable[[np.ndarray | None], np.ndarray]:
+    """A function that gives every block the sum of some values over its group, or without values its group's size."""
+    numbers: dict[Hashable, int] = {}
+    numbered = np.array([numbers.setdefault(group, len(numbers)) for group in groups])
+    return lambda values: np.bincount(numbered, values)[numbered]
+
+
+def _style(block: Block) -> tuple:
+    own, parent = block.container, block.container.parent or block.container
+    return own.tag, own.attributes.get("class"), parent.tag, parent.attributes.get("class"), own.block_depth
+
+
+def _branches(page: Page, core_block: Block) -> tuple[list[Element], np.ndarray]:
+    """For every block, the element in which it branches off from the core's ancestors, and how far from the core."""
+    places, ancestor = {None: (None, 0)}, core_block.container.parent
+    while ancestor:
+        places[ancestor], ancestor = (None, len(places)), ancestor.parent
+    for element in page.elements:
+        branch, height = places[element.parent]
+        places.setdefault(element, (branch or element, height))
+    branches, heights = zip(*(places[block.container] for block in page.blocks))
+    return [*branches], np.searchsorted(sorted(set(heights)), heights)
+
+
 def _surroundings(page: Page) -> dict[Element | None, _Surroundings]:
     """For every element, the innermost furniture and the strongest content mark among it and its ancestors."""
     around = {None: _Surroundings()}
@@ -129,7 +172,8 @@ def _wrappers(page: Page, unlinked: np.ndarray) -> set[Element | None]:
     """The elements that hold a headline and most of the text. Whatever their names, they are no furniture."""
     totals, wrappers = _totals(page, unlinked), {None}
     half, seen = unlinked.sum() / 2, {None}
-    for element in (element for element in page.elements if element.tag in ("h1", "main")):
+    anchors = [element for element in page.elements if element.tag in ("h1", "main")]
+    for element in anchors or [element for element in page.elements if element.tag == "h2"][:1]:
         while element not in seen:
             seen.add(element)
             if totals[element] > half and element.tag not in ("header", "nav", "aside", "footer"):
@@ -138,24 +182,31 @@ def _wrappers(page: Page, unlinked: np.ndarray) -> set[Element | None]:
     return wrappers
 
 
-def _under_headline(page: Page, prose: np.ndarray) -> list[bool]:
-    """Of several headlines, that whose element is smallest counts. Without any, all blocks are under it."""
-    totals, least = _totals(page, prose), prose.sum() / 8
-    home_of: dict[Element | None, Element] = {None: page.elements[0]}
-    body_totals = _totals(page, prose * [block.container.tag not in _HEADINGS for block in page.blocks])
+def _homes(page: Page, body_words: np.ndarray) -> dict[Element | None, Element]:
+    """For every element, the smallest one around it that is an article or holds a fair share of the running text."""
+    totals, least, homes = _totals(page, body_words), body_words.sum() / 16, {None: page.elements[0]}
     for element in page.elements:
-        has_body = body_totals[element] > least and _names(element).isdisjoint(_HEADER_NAMES)
-        home_of[element] = element if has_body or element.tag == "article" else home_of[element.parent]
-    homes = [home_of[block.container] for block, size in zip(page.blocks, prose) if size and _is_headline(block)]
-    inside = {min(homes, key=totals.__getitem__, default=page.elements[0])}
+        has_body = totals[element] > least and _names(element).isdisjoint(_HEADER_NAMES)
+        homes[element] = element if has_body or element.tag == "article" else homes[element.parent]
+    return homes
+
+
+def _under_heading(page: Page, prose: np.ndarray, homes: dict[Element | None, Element], tag: str) -> np.ndarray:
+    """How each block stands to the first heading with this tag that is neither furniture nor a link.
+
+    -2 before it, -1 after its home, 0 without such a heading, 1 in a home that runs to the end of the page, and 2 in
+    one that does not.
+    """
+    first = next((n for n, block in enumerate(page.blocks) if block.container.tag == tag and prose[n]), None)
+    if first is None:
+        return np.zeros(len(page.blocks))
+    inside = {homes[page.blocks[first].container]}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
-    return [block.element in inside for block in page.blocks]
-
-
-def _is_headline(block: Block) -> bool:
-    return block.container.tag == "h1"
+    standing = np.where([block.element in inside for block in page.blocks], 2 - (page.blocks[-1].element in inside), -1)
+    standing[:first] = -2
+    return standing
 
 
 def _totals(page: Page, sizes: np.ndarray) -> dict[Element | None, float]:

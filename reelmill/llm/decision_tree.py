@@ -34,7 +34,7 @@ class DecisionTree(NamedTuple):
 def fit_tree(
     features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, leaf_cost: float = 0.0
 ) -> DecisionTree:
-    """Split by Gini impurity, and prune where a further leaf puts right less than ``leaf_cost`` of all rows.
+    """Split by entropy, and prune where a further leaf puts right less than ``leaf_cost`` of all rows.
 
     A leaf says what most of its rows are; with a tie or no rows that is true.
     """
@@ -66,9 +66,14 @@ def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tupl
     values = np.take_along_axis(features, order, axis=0)
     size_below, true_below = np.arange(1, size)[:, None], np.cumsum(labels[order], axis=0)[:-1]
     size_above, true_above = size - size_below, true - true_below
-    impurity = true_below * (1 - true_below / size_below) + true_above * (1 - true_above / size_above)
+    impurity = _entropy(true_below, size_below) + _entropy(true_above, size_above)
     is_allowed = (values[:-1] < values[1:]) & (np.minimum(size_below, size_above) >= min_leaf)
     if not is_allowed.any():
         return None
     place, feature = np.unravel_index(np.where(is_allowed, impurity, np.inf).argmin(), impurity.shape)
     return int(feature), float(values[place : place + 2, feature].mean())
+
+
+def _entropy(true: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Of all labels of groups with this size and this many true ones."""
+    return sum(count * np.log(size / np.maximum(count, 1)) for count in (true, size - true))

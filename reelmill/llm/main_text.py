@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.block_features import FEATURES, block_features
+from reelmill.llm.block_features import block_features
 from reelmill.llm.decision_tree import DecisionTree, fit_tree
-from reelmill.llm.markup import read_page
+from reelmill.llm.markup import Page, read_page
 from reelmill.llm.sample_pages import labelled_pages
 
 
@@ -20,9 +20,9 @@ def fit_block_classifier(
     labelled: DataFrame | None = None,
     *,
     max_pages: int = 2000,
-    max_depth: int = 10,
-    min_leaf: int = 10,
-    leaf_cost: float = 0.0003,
+    max_depth: int = 20,
+    min_leaf: int = 5,
+    leaf_cost: float = 0.0001,
 ) -> DecisionTree:
     """Train on at most ``max_pages`` rows, drawn by hash, of a table of ``html`` and its ``main_text``.
 
@@ -38,13 +38,13 @@ def fit_block_classifier(
 
 
 def labelled_blocks(pages: Iterable[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
-    """From pairs of html and main text, the ``FEATURES`` of every block and whether it is main text."""
-    features, labels = [np.empty((0, len(FEATURES)))], []
+    """From pairs of html and main text, a row of ``block_features`` for every block, and whether it is main text."""
+    features, labels = [], []
     for html, text in pages:
         page, lines = read_page(html), {" ".join(line.split()) for line in text.split("\n")}
-        features.append(block_features(page))
+        features.extend(_feature_rows(page))
         labels += [block.text in lines for block in page.blocks]
-    return np.concatenate(features), np.array(labels, bool)
+    return np.array(features), np.array(labels, bool)
 
 
 def main_text(html: Column | str, classifier: DecisionTree) -> Column:
@@ -60,5 +60,9 @@ def main_text(html: Column | str, classifier: DecisionTree) -> Column:
 def extract_text(html: str, classifier: DecisionTree) -> str:
     """What ``main_text`` gives for one page."""
     page = read_page(html)
-    is_main = classifier.predict(block_features(page))
+    is_main = classifier.predict(_feature_rows(page))
     return "\n".join(block.text for block, keep in zip(page.blocks, is_main) if keep)
+
+
+def _feature_rows(page: Page) -> np.ndarray:
+    return np.array([*block_features(page).values()]).T if page.blocks else np.empty((0, 0))

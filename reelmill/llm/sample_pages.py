@@ -1,15 +1,16 @@
 """A small table of labelled pages, for training the block classifier where no hand-labelled pages are at hand.
 
 The pages are made up. They combine the usual parts of a site in random sizes and orders, and differ in how much
-their markup gives away: semantic tags, telling class names, both or neither. The wording is filler, since no
-feature looks at it.
+their markup gives away: semantic tags, telling class names, meaningless ones or nothing. The wording is filler,
+since no feature looks at it.
 """
 
 from itertools import count
 from random import Random
+from zlib import crc32
 
 
-def labelled_pages(pages: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(pages: int = 2000, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of ``html`` and ``main_text``."""
     random = Random(seed)
     return [_Site(random).page() for _ in range(pages)]
@@ -18,7 +19,7 @@ def labelled_pages(pages: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
 class _Site:
     def __init__(self, random: Random):
         self.random = random
-        self.has_tags, self.has_names = random.random() < 0.55, random.random() < 0.6
+        self.has_tags, self.has_names, self.has_codes = map(self._chance, (0.55, 0.6, 0.6))
         self.serial = count()
         self.main_lines: list[str] = []
 
@@ -29,6 +30,7 @@ class _Site:
     def _surrounded_article(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._advert)
         column = self._some(self._menu, self._advert, chance=0.2) + self._article()
+        column += self._some(self._disclaimer, chance=0.25)
         column += self._some(self._link_list, self._teasers, self._advert, self._comments, self._form, chance=0.35)
         if self._chance(0.6):
             column = self._part("main", "content", column)
@@ -36,30 +38,39 @@ class _Site:
         self.random.shuffle(columns)
         middle = self._part("div", "layout", "".join(columns)) if self._chance(0.5) else "".join(columns)
         bottom = self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
+        if not self.has_tags and self._chance(0.15):
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         return top + middle + bottom
 
     def _article(self) -> str:
-        opening = self._some(lambda: self._main("h1" if self._chance(0.85) else "h2", 1, 14), chance=0.9)
-        if self._chance(0.3):
-            opening = self._part("header", "entry-header", opening + self._some(lambda: self._main("p", 8, 40)))
-        tag, longest = "p" if self._chance(0.8) else "div", self.random.choice([12, 60, 150, 150])
-        body = self._passage(tag, longest)
-        if self._chance(0.3):
-            body = self._part("div", "entry-text", body)
-        if self._chance(0.15):
-            body += self._repeat(lambda: self._part("section", "entry-text", self._passage(tag, longest)))
-        body += self._some(self._link_list, chance=0.15)
-        if self._chance(0.1) and not opening.startswith("<header"):
-            return f"<div>{opening}{self._part('article', 'post', body)}</div>"
-        if self._chance(0.1) and not self.has_tags:
-            return opening + body
-        return self._part("article", "post", opening + body)
+        opening = self._some(lambda: self._main("h1" if self._chance(0.8) else "h2", 1, 14), chance=0.9)
+        tag, longest = "p" if self._chance(0.85) else "div", self.random.choice([20, 60, 150, 150])
+
+        def section(start: str = "") -> str:
+            start = start or self._some(lambda: self._main("h2", 1, 8), chance=0.4)
+            return self._part("section", "entry-text", start + self._passage(tag, longest))
+
+        def whole(content: str) -> str:
+            return self._part("article", "post", content + self._some(self._link_list, self._comments, chance=0.12))
+
+        def header() -> str:
+            return self._part("header", "entry-header", opening + self._some(lambda: self._main("p", 8, 40)))
+
+        shares = {
+            lambda: whole(opening + self._passage(tag, longest)): 10,
+            lambda: whole(header() + section()): 3,
+            lambda: whole(opening + self._repeat(section)): 2,
+            lambda: whole(section(opening) + self._part("div", "ad", self._link(2, 12)) + section()): 1,
+            lambda: f"<div>{opening}</div>{whole(self._passage(tag, longest))}": 1,
+            lambda: opening + self._passage("p", longest): 1,
+        }
+        return self.random.choices([*shares], [*shares.values()])[0]()
 
     def _passage(self, tag: str, longest: int) -> str:
-        passage = self._main(tag, 3, longest)
+        blocks = [self._main(tag, 3, longest)]
         for _ in range(self.random.choice([0, 1, 3, 6, 10, 16])):
-            passage += self._inset() if self._chance(0.2) else self._main(tag, 1, longest)
-        return passage
+            blocks.append(self._inset() if self._chance(0.2) else self._main(tag, 1, longest))
+        return "".join(map("<div>{}</div>".format, blocks) if self._chance(0.1) else blocks)
 
     def _inset(self) -> str:
         kinds = [
@@ -70,6 +81,7 @@ class _Site:
             lambda: f"<table><tr>{self._repeat(lambda: self._main('td', 1, 5))}</tr></table>",
             lambda: f"<figure><img>{self._main('figcaption', 2, 20)}</figure>",
             lambda: self._part("aside", "advert", self._link(2, 12)),
+            self._form,
         ]
         return self.random.choice(kinds)()
 
@@ -91,11 +103,14 @@ class _Site:
     def _menu(self) -> str:
         if self._chance(0.4):
             return self._part("nav", "menu", self._repeat(lambda: f"{self._link(1, 2)} | "))
-        return self._part("nav", "menu", f"<ul>{self._repeat(lambda: f'<li>{self._link(1, 2)}</li>')}</ul>")
+        return self._part("nav", "menu", self._links())
 
     def _link_list(self) -> str:
-        links = self._repeat(lambda: f"<li>{self._link(1, 12)}</li>")
-        return self._part("div", "related", f"<h3>{self._words(1, 3)}</h3><ul>{links}</ul>")
+        return self._part("div", "related", self._caption() + self._links())
+
+    def _links(self) -> str:
+        longest = self.random.choice([2, 12])
+        return f"<ul>{self._repeat(lambda: f'<li>{self._link(1, longest)}</li>')}</ul>"
 
     def _teasers(self) -> str:
         def teaser() -> str:
@@ -104,40 +119,53 @@ class _Site:
         return self._part("section", "recommended", self._repeat(teaser))
 
     def _comments(self) -> str:
-        tag = self.random.choice(["article", "div", "li"])
+        tag, reply = self.random.choice(["article", "div", "li"]), self._some(lambda: self._link(1, 2))
+
+        signed = self.random.choice(["<div>{}</div><p>{}</p>", "{}<p>{}</p>", "<p>{}</p><div>{}</div>", "{}: {}"])
 
         def comment() -> str:
-            author = self._link(1, 2) if self._chance(0.5) else self._words(1, 5)
-            return self._part(tag, "comment", f"<div>{author}</div><p>{self._words(2, 70)}</p>")
+            return self._part(tag, "comment", signed.format(self._phrase(0, 5), self._words(2, 70)) + reply)
 
-        return self._part("section", "comments", f"<h3>{self._words(1, 3)}</h3>{self._repeat(comment)}")
+        return self._part("section", "comments", self._caption() + self._repeat(comment))
 
     def _sidebar(self) -> str:
-        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(8, 50)}</p>" * self._chance(0.6)
-        return self._part("aside", "sidebar", about + self._some(self._link_list, self._advert, self._form))
+        about = self._some(lambda: f"{self._caption()}<p>{self._phrase(8, 50)}</p>", self._links)
+        return self._part("aside", "sidebar", about + self._some(self._link_list, self._advert, self._form, chance=0.3))
 
     def _advert(self) -> str:
-        return self._part("div", "ad", self._link(2, 15) if self._chance(0.5) else self._words(1, 25))
+        return self._part("div", "ad", self._link(2, 15) if self._chance(0.3) else self._phrase(1, 25))
 
     def _notice(self) -> str:
-        return self._part("div", "cookie-notice", f"<p>{self._words(6, 45)} {self._link(1, 3) * self._chance(0.6)}</p>")
+        return self._part("div", "cookie-notice", self._loose_text(6, 45))
+
+    def _disclaimer(self) -> str:
+        return self._part("aside", "disclaimer", f"<div><p>{self._phrase(8, 50)}</p></div>")
 
     def _form(self) -> str:
         return f"<form><p>{self._words(3, 25)}</p><label>{self._words(1, 3)}</label><input></form>"
 
     def _footer(self) -> str:
-        tag = self.random.choice(["p", "span"])
-        return self._part("footer", "footer", f"{self._some(self._menu)}<{tag}>{self._words(3, 35)}</{tag}>")
+        return self._part("footer", "footer", self._some(self._menu, chance=0.3) + self._loose_text(3, 30))
+
+    def _caption(self) -> str:
+        return "<h{0}>{1}</h{0}>".format(self.random.choice("2334"), self._words(1, 3)) * self._chance(0.8)
+
+    def _loose_text(self, least: int, most: int) -> str:
+        return self.random.choice(["{}", "<p>{}</p>"]).format(self._phrase(least, most))
+
+    def _phrase(self, least: int, most: int) -> str:
+        return f"{self._words(least, most)} {self._some(lambda: self._link(1, 3))}"
 
     def _part(self, tag: str, name: str, content: str) -> str:
         tag = tag if self.has_tags else "div"
-        return f'<{tag} class="{name if self.has_names else "box"}">{content}</{tag}>'
+        name = name if self.has_names else f"c{crc32(name.encode())}" if self.has_codes else ""
+        return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _link(self, least: int, most: int) -> str:
         return f'<a href="/">{self._words(least, most)}</a>'
 
     def _words(self, least: int, most: int) -> str:
-        return " ".join([f"n{next(self.serial)}", *["word"] * (self.random.randint(least, most) - 1)])
+        return " ".join([f"w{next(self.serial)}"] * self.random.randint(least, most))
 
     def _some(self, *parts, chance: float = 0.55) -> str:
         return "".join(part() for part in parts if self._chance(chance))

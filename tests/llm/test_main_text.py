@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelmill.llm import queries
-from reelmill.llm.block_features import FEATURES, block_features
+from reelmill.llm.block_features import block_features
 from reelmill.llm.decision_tree import fit_tree
 from reelmill.llm.main_text import extract_text, fit_block_classifier, labelled_blocks, main_text
 from reelmill.llm.markup import read_page
@@ -34,6 +34,10 @@ LAYOUTS = {
     "furniture in the article": f'<article><div class="share">{MENU}</div>{STORY}<div class="ad">{CHATTER}</div>'
     f'<form>{CHATTER}</form><section class="comments"><article>{CHATTER}</article></section></article>',
     "wrapped in a form": f'<body class="has-sidebar"><form><nav>{MENU}</nav><div id="main">{STORY}</div></form>',
+    "without a container": f'{MENU}<div>Buy now and save</div>{STORY}<div>All rights kept <a href="/">Terms</a></div>',
+    "cut by an advert": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>{MENU}</div>".replace(
+        "<h2>", '</div><div><a href="/">Buy now and save</a></div><div><h2>'
+    ),
     "nothing else": STORY,
 }
 
@@ -71,7 +75,7 @@ def test_hostile_markup_takes_linear_time(classifier, piece):
 
 def test_a_block_knows_the_words_and_links_of_its_neighbours():
     features = block_features(read_page('<p><a href="/">one two</a><p>abcd <a href="/">efghi</a><p>x y z'))
-    middle = dict(zip(FEATURES, features[1]))
+    middle = {name: values[1] for name, values in features.items()}
     assert [middle[f"{place}words"] for place in ("previous_", "", "next_")] == [2, 2, 3]
     assert [middle[f"{place}link_density"] for place in ("previous_", "", "next_")] == [1, 0.5, 0]
 
@@ -105,12 +109,14 @@ def test_the_supplied_pages_give_their_articles(spark, data_dir):
 
 def test_null_empty_and_very_long_pages(spark, classifier):
     pages = [None, "", "<html></html>", f"<article>{f'<p>{LONG}' * 5000}</article>"]
-    assert evaluate(spark, lambda page: main_text(page, classifier), pages) == ["", "", "", "\n".join([LINES[1]] * 5000)]
+    long = "\n".join([LINES[1]] * 5000)
+    assert evaluate(spark, lambda page: main_text(page, classifier), pages) == ["", "", "", long]
     assert evaluate(spark, lambda page: main_text(page, classifier), []) == []
 
 
 def test_the_labelled_table_decides_what_is_kept(spark):
     page, schema = f"<nav>{MENU}</nav><article>{STORY}</article>", "html string, main_text string"
-    menus_only = fit_block_classifier(frame(spark, schema, [(page, "Home page"), (None, "a"), (page, None)]), min_leaf=1)
+    labelled = frame(spark, schema, [(page, "Home page"), (None, "a"), (page, None)])
+    menus_only = fit_block_classifier(labelled, min_leaf=1)
     assert extract_text(page, menus_only).split("\n") == ["Home page"] * 5
     assert extract_text(page, fit_block_classifier(frame(spark, schema, []))).split("\n") == ["Home page"] * 5 + LINES
