@@ -40,7 +40,9 @@ def remove_repeated_passages(
     """
     texts = identified_texts(documents)
     cut = partial(_cut_chunks, stretch=stretch_bytes, min_bytes=min_chunk_bytes)
-    chunks = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, _CHUNK_SCHEMA)
+    # In this order the first chunk of a slab is its original, and a task that runs again forms the same slabs.
+    ordered = texts.sortWithinPartitions(*IDENTITY).withColumn("text", F.make_valid_utf8("text"))
+    chunks = ordered.mapInArrow(cut, _CHUNK_SCHEMA)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "is_copy"))).alias("chunks")
     passages = (
         _recurring(chunks)
@@ -121,8 +123,5 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch], stretch: int, min_bytes: int)
 
 
 def _distinct_documents(slab: pa.RecordBatch) -> pa.RecordBatch:
-    """Each document once, in the order that decides which chunk is the original."""
-    numbered = pa.table(slab.select(IDENTITY)).append_column("row", pa.array(np.arange(len(slab))))
-    firsts = numbered.group_by(IDENTITY, use_threads=False).aggregate([("row", "min")])
-    order = firsts.sort_by([(name, "ascending") for name in IDENTITY], null_placement="at_start")
-    return slab.take(order["row_min"].combine_chunks())
+    documents = [*zip(*(slab[name].to_pylist() for name in IDENTITY))]
+    return slab.filter(pa.array([own != previous for own, previous in zip(documents, [None, *documents])]))
