@@ -28,9 +28,8 @@ _LEVELS = 32
 # The proof is tried after all segments down to each of these sizes of impact.
 _PROOF_LEVELS = (16, 8, 4, 2, 1)
 _POSSIBLE_PER_RESULT = 16
-_QUERY_LANES = 128
-# Bounds are widened by this share of a vector's length, far more than floating-point sums can be off.
-_ROUNDING = 1e-9
+_QUERY_LANES = 256
+_GROUPS_PER_RESULT = 16
 _INT64 = np.iinfo(np.int64)
 
 
@@ -42,7 +41,7 @@ class Shard(NamedTuple):
     step: np.ndarray  # the value of one level of impact
     segments: np.ndarray  # rows of impact, dimension, first posting and end, by descending size of impact
     postings: np.ndarray
-    unread: np.ndarray  # at each proof level, the length of what the segments so far leave out of each vector
+    unread: np.ndarray  # at each proof level, the length in steps of what the segments so far leave out of a vector
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -105,36 +104,41 @@ def index_shard(ids: np.ndarray, vectors: np.ndarray) -> Shard:
     keys = keys[order]
     firsts = np.flatnonzero(np.diff(keys, axis=0, prepend=0).any(axis=1))
     segments = np.column_stack([keys[firsts], firsts, np.append(firsts, len(keys))[1:]])
-    unread = [np.linalg.norm(exact - step * impacts * (np.abs(impacts) >= level), axis=1) for level in _PROOF_LEVELS]
-    unread = np.array(unread) + _ROUNDING * np.linalg.norm(exact, axis=1)
-    return Shard(ids, vectors, step, segments, rows[order], unread)
+    unread = [np.linalg.norm(exact / step - impacts * (np.abs(impacts) >= level), axis=1) for level in _PROOF_LEVELS]
+    # A sum of n products in single precision is off by less than n epsilons times the lengths of its two vectors.
+    rounding = (vectors.shape[1] + 4) * np.finfo(np.float32).eps * 2 * np.linalg.norm(exact / step, axis=1)
+    return Shard(ids, vectors, step, segments, rows[order], (unread + rounding).astype(np.float32))
 
 
 def possible_members(shard: Shard, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
     """For every query: its number, the level at which it stopped, and the vectors that may be among its best ``k``.
 
-    The queries walk through the segments together, each with a lane of the accumulators until it stops.
+    The queries, scaled to length 1, walk through the segments together, each with a lane of the accumulators
+    until it stops.
     """
-    active, weights = np.arange(len(queries)), queries.T.astype(float)
-    accumulators = np.zeros((len(shard.ids), len(queries)))
+    lengths = np.maximum(np.linalg.norm(queries.astype(float), axis=1), 1)
+    active, weights = np.arange(len(queries)), np.ascontiguousarray(queries.T / lengths, np.float32)
+    accumulators = np.where(shard.ids[:, None] == query_ids, np.float32(-np.inf), np.float32(0))
     sizes, read_above = np.abs(shard.segments[:, 0]), np.inf
-    for level, unread in zip(_PROOF_LEVELS, shard.unread):
-        per_impact = weights * shard.step
+    for level, unread in zip(_PROOF_LEVELS, shard.unread[:, :, None]):
         for impact, dimension, first, end in shard.segments[(sizes >= level) & (sizes < read_above)].tolist():
-            accumulators[shard.postings[first:end]] += impact * per_impact[dimension]
+            accumulators[shard.postings[first:end]] += impact * weights[dimension]
         read_above = level
 
-        margins = np.outer(unread, np.linalg.norm(weights, axis=0))
-        is_other = shard.ids[:, None] != query_ids[active]
-        lower = np.where(is_other, accumulators - margins, -np.inf)
-        bar = np.partition(lower, -k, axis=0)[-k] if k <= len(lower) else -np.inf
-        is_possible = is_other & (accumulators + margins >= bar)
+        is_possible = accumulators + unread >= _reached_by(k, accumulators - unread)
         stops = (is_possible.sum(axis=0) <= _POSSIBLE_PER_RESULT * k) | (level == _PROOF_LEVELS[-1])
         for query, members in zip(active[stops], is_possible.T[stops]):
             yield query, level, np.flatnonzero(members)
         if stops.all():
             return
-        active, weights, accumulators = active[~stops], weights[:, ~stops], accumulators.compress(~stops, axis=1)
+        active, weights, accumulators = (lanes.compress(~stops, axis=-1) for lanes in (active, weights, accumulators))
+
+
+def _reached_by(k: int, lower_bounds: np.ndarray) -> np.ndarray:
+    """For each lane, a score that ``k`` vectors are sure to reach: the k-th best of the best in each of some groups."""
+    groups, lowest = _GROUPS_PER_RESULT * k, np.finfo(np.float32).min
+    bests = [lower_bounds[group::groups].max(axis=0, initial=lowest) for group in range(groups)]
+    return np.partition(bests, -k, axis=0)[-k]
 
 
 def _search_meetings(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from reelmill.llm import queries
-from reelmill.llm.impact_search import build_impact_index, index_shard, integer_vectors, possible_members, top_neighbours
+from reelmill.llm.impact_search import (
+    build_impact_index,
+    index_shard,
+    integer_vectors,
+    possible_members,
+    top_neighbours,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import table_rows, with_clashing_columns
 from tests.support import frame, tuples
