@@ -57,7 +57,8 @@ def derive_records(records: DataFrame, *, max_inflated_bytes: int = 64 << 20) ->
 def _derive_batches(batches: Iterator[pa.RecordBatch], max_inflated_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in bounded_slices(np.diff(flat_bytes(batch["record"])[1]), SLAB_BYTES):
-            rows = [row for data in batch["record"][some].to_pylist() for row in _derive(data or b"", max_inflated_bytes)]
+            records = batch["record"][some].to_pylist()
+            rows = [row for data in records for row in _derive(data or b"", max_inflated_bytes)]
             yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
 

@@ -3,19 +3,25 @@
 import hashlib
 import re
 from base64 import b32encode
+from collections import deque
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.llm.batches import SLAB_BYTES
+
 Headers = list[tuple[str, str]]
 
 _START, _END = b"WARC/1.", b"\r\n\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_MAX_NESTED_BYTES = 256 << 20
 
 
 class Message(NamedTuple):
@@ -44,7 +50,8 @@ def parse_message(data: bytes) -> Message:
         text = head.decode("latin-1")
     first_line, *lines = _FOLDED_LINE.sub(" ", text).split("\n")
     fields = (line.partition(":") for line in lines)
-    return Message(first_line.strip(), [(name, value.strip()) for name, colon, value in fields if colon], b"".join(body))
+    headers = [(name, value.strip()) for name, colon, value in fields if colon]
+    return Message(first_line.strip(), headers, b"".join(body))
 
 
 def parse_record(data: bytes) -> Message:
@@ -83,8 +90,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``record`` rows of plain or gzipped WARC files, which are streamed and may be of any size.
 
     Spark cuts the files wherever a record seems to end, and a record whose block itself holds an archive is put
-    together again by its length. Only if Spark splits a plain file between tasks inside such a record does it
-    come out in parts, of which the first is reported as cut short.
+    together again by its length. Only if it exceeds 256 MiB, or Spark splits a plain file between tasks inside it,
+    does such a record come out in parts, of which the first is then seen to be cut short.
     """
     parts = spark.read.text(path, lineSep=(_END + _START).decode())
     parts = parts.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
@@ -104,22 +111,38 @@ def _stated_length(record: Message) -> int | None:
 
 
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def finished() -> list[bytes]:
-        """Only a file's last record keeps its end when Spark cuts the file; a record that is cut short gets none."""
-        return [b"".join(parts) + (_END if missing == 0 else b"")] if parts else []
-
-    parts, missing, current_file = [], 0, None
-    for batch in batches:
-        records = []
-        for file, part in zip(batch["file"].to_pylist(), batch["value"].to_pylist()):
-            if missing > 0 and file == current_file:
-                parts.append(_END + _START + part)
-                missing -= len(parts[-1])
-                continue
-            records += finished()
-            parts, current_file = [part if part.startswith(b"WARC/") else _START + part], file
-            record = parse_message(parts[0])
-            missing = (_stated_length(record) or 0) - len(record.body)
-            missing += 0 if _BLANK_LINE.search(parts[0]) or not missing else len(_END)
-        yield pa.record_batch({"record": pa.array(records, pa.binary())})
-    yield pa.record_batch({"record": pa.array(finished(), pa.binary())})
+    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["value"].to_pylist()))
+    records, size = [], 0
+    for _, own_rows in groupby(rows, key=itemgetter(0)):
+        for record in _rejoined(part if part.startswith(b"WARC/") else _START + part for _, part in own_rows):
+            records.append(record)
+            size += len(record)
+            if size >= SLAB_BYTES:
+                yield pa.record_batch({"record": records})
+                records, size = [], 0
+    yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+
+def _rejoined(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The records of a file from its parts, which all but the last have lost the end of a record.
+
+    Parts are joined only if they make up exactly the stated length, so a false length swallows no other record.
+    """
+    waiting: deque[bytes] = deque()
+
+    def next_part() -> bytes | None:
+        return waiting.popleft() if waiting else next(parts, None)
+
+    while first := next_part():
+        record, following = parse_message(first), []
+        missing = (_stated_length(record) or 0) - len(record.body)
+        if missing and not _BLANK_LINE.search(first):
+            missing += len(_END)
+        while 0 < missing <= _MAX_NESTED_BYTES and (part := next_part()):
+            following.append(part)
+            missing -= len(_END) + len(part)
+        if missing in (0, -len(_END)):
+            yield _END.join([first, *following]) + (b"" if missing else _END)
+        else:
+            waiting.extendleft(reversed(following))
+            yield first

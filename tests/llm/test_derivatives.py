@@ -47,7 +47,8 @@ def test_both_derivatives_are_linked_and_keep_what_the_source_said(spark):
         assert record.get("WARC-Concurrent-To") == sibling.get("WARC-Record-ID") != row.record_id
         assert record.get("WARC-Block-Digest") == "sha1:" + b32encode(hashlib.sha1(record.body).digest()).decode()
         assert record.get("WARC-Source-Payload-Digest") == digest(PAGE)
-        assert (record.get("WARC-Target-URI"), record.get("WARC-Date")) == ("http://example.test/é", "2025-01-02T03:04:05Z")
+        assert record.get("WARC-Target-URI") == "http://example.test/é"
+        assert record.get("WARC-Date") == "2025-01-02T03:04:05Z"
     assert conversion.body.decode() == TEXT
 
     described = json.loads(metadata.body)
@@ -64,8 +65,9 @@ def test_both_derivatives_are_linked_and_keep_what_the_source_said(spark):
 def test_codings_and_character_sets_are_undone(spark):
     packed, latin = gzip.compress(PAGE), PAGE.decode().encode("cp1252")
     chunked = b"9;x=y\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (packed[:9], len(packed) - 9, packed[9:])
+    both_codings = [HTML, "Transfer-Encoding: chunked", "Content-Encoding: gzip"]
     sources = [
-        response(chunked, [HTML, "Transfer-Encoding: chunked", "Content-Encoding: gzip"], Payload_Digest=digest(packed)),
+        response(chunked, both_codings, Payload_Digest=digest(packed)),
         response(zlib.compress(PAGE)[2:-4], [HTML, "Content-Encoding: deflate"]),
         response(PAGE, [HTML, "Transfer-Encoding: chunked"]),
         response(latin, [f"{HTML}; charset=ISO-8859-1"]),
@@ -105,7 +107,8 @@ def test_odd_records_are_reported(spark, source, outcome):
 
 
 def test_a_long_page_is_converted_whole_and_alike_every_time(spark):
-    first, second = (row for row in derived(spark, *[response(b"<p>word " * 200_000)] * 2) if row.warc_type != "metadata")
+    source = response(b"<p>word " * 200_000)
+    first, second = (row for row in derived(spark, source, source) if row.warc_type != "metadata")
     assert first == second and parse_record(bytes(first.record)).body.split() == [b"word"] * 200_000
 
 
@@ -122,7 +125,8 @@ def test_any_records_survive_writing_and_reading(spark, tmp_path, compression):
     rows += [response(b"ends with\r\n\r\n"), nested]
     write_archives(records(spark, [*rows, None]), str(tmp_path / "out"), compression=compression)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        assert sorted(bytes(row.record) for row in read_archives(spark, str(tmp_path / "out")).collect()) == sorted(rows)
+        read = read_archives(spark, str(tmp_path / "out")).collect()
+    assert sorted(bytes(row.record) for row in read) == sorted(rows)
 
 
 def test_plain_files_are_split_among_tasks_and_gzip_members_are_read_in_turn(spark, tmp_path):
@@ -131,3 +135,10 @@ def test_plain_files_are_split_among_tasks_and_gzip_members_are_read_in_turn(spa
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, rows)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         assert sorted(bytes(row.record) for row in read_archives(spark, str(tmp_path)).collect()) == sorted(rows * 2)
+
+
+def test_a_record_that_is_cut_short_swallows_no_other(spark, tmp_path):
+    nested = format_record([("WARC-Type", "resource")], response() * 2)
+    (tmp_path / "a.warc").write_bytes(response(b"x" * 5000)[:-4000] + b"\r\n\r\n" + response() + nested + response())
+    rows = derive_records(read_archives(spark, str(tmp_path))).collect()
+    assert [row.problem for row in rows] == ["record is cut short", None, None, None, None]
