@@ -108,9 +108,9 @@ def fit_language_model(
     *,
     examples_per_language: int = 1000,
     max_examples: int = 50_000,
-    hidden: int = 8,
-    embedding: int = 6,
-    steps: int = 300,
+    hidden: int = 12,
+    embedding: int = 8,
+    steps: int = 500,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of a sample; rows that lack either are passed over.
@@ -131,10 +131,11 @@ def fit_language_model(
     return LanguageModel(languages, gru.trained(weights, batches, steps, _LEARNING_RATE))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, *, min_score: float = 0.4) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, *, min_score: float = 0.3) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
 
-    Texts that are null or have no letter go. A model that has learned nothing rejects only those.
+    Texts that are null or have no letter go. A model that has learned nothing rejects only those. The default bar
+    is low because close languages share their probability.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))

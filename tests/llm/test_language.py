@@ -21,7 +21,8 @@ def model(spark, data_dir):
 @pytest.fixture(scope="module")
 def samples(small_data_dir):
     """The longest line in each language."""
-    lines = [(line, lang) for text, lang in table_rows(small_data_dir, "documents", "text", "lang") for line in text.split("\n")]
+    documents = table_rows(small_data_dir, "documents", "text", "lang")
+    lines = [(line, lang) for text, lang in documents for line in text.split("\n")]
     return {lang: line for line, lang in sorted(lines, key=lambda pair: len(set(pair[0].split())))}
 
 
@@ -58,6 +59,18 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_a_dozen_close_languages_are_told_apart_and_kept(spark, data_dir):
+    # Made-up dialects of each language, in which two letters have changed places.
+    dialect = F.col("doc_id") % 3
+    spellings = F.array("text", F.translate("text", "ae", "ea"), F.translate("text", "nt", "tn"))
+    dialects = {"text": F.get(spellings, dialect.cast("int")), "lang": F.concat_ws("-", "lang", dialect)}
+    documents = read_table(spark, data_dir, "documents").withColumns(dialects)
+    model = fit_language_model(documents.where(~queries.is_held_out()))
+    held_out = documents.where(queries.is_held_out())
+    right = keep_identified(held_out, model).where(model.identify("text")["language"] == F.col("lang"))
+    assert right.count() >= 0.9 * held_out.count()
+
+
 def test_neither_held_out_labels_nor_the_partitioning_change_a_prediction(spark, small_data_dir, tmp_path):
     documents = read_table(spark, small_data_dir, "documents")
     tampered = documents.withColumn("lang", F.when(queries.is_held_out(), "leak").otherwise(F.col("lang")))
@@ -77,7 +90,7 @@ def test_positions_show_where_the_language_changes(spark, model, samples):
     runs, *nothing = evaluate(spark, model.segment, [text, "", None])
     labels = [run.language for run in runs for _ in range(run.start, run.end)]
     assert len(labels) == len(text) and nothing == [[], []]
-    assert np.mean([label == ("fr" if place < len(samples["fr"]) else "de") for place, label in enumerate(labels)]) > 0.9
+    assert np.mean(np.where(np.arange(len(text)) < len(samples["fr"]), "fr", "de") == labels) > 0.9
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
