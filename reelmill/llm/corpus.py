@@ -77,7 +77,9 @@ def _replaced(text: str, spans: list[dict], replacement: str) -> str:
 def _joined(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Each document travels as one struct ``row``, so that its columns cannot clash with those of the findings."""
     rows = documents.select(F.struct("*").alias("row"), F.struct(*_identity_columns()).alias("document"))
-    return Lookup(findings.withColumn("document", identity()).drop(*IDENTITY), ["document"]).join_onto(rows, how)
+    found = Lookup(findings.withColumn("document", identity()).drop(*IDENTITY), ["document"])
+    # No document is a hot key, so the corpus need not be read in search of one.
+    return found.join_onto(rows, how, keys_from=found.table)
 
 
 def _identity_columns() -> list[Column]:

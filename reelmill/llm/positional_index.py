@@ -65,10 +65,10 @@ def find_passages(
     """
     segments = index.select("documents", "terms", "postings")
     items = items.select(F.col("item_id").cast("string"), "text").distinct()
-    searches = [
+    searches = (
         partial(_search_segments, windows=_windows(block, window_words), max_gap=max_gap)
         for block in _blocks(items, block_bytes)
-    ]
+    )
     return reduce(DataFrame.union, (segments.mapInArrow(search, _MATCH_SCHEMA) for search in searches))
 
 
@@ -196,7 +196,8 @@ def _occurrences(segment: _Segment, phrases: np.ndarray, max_gap: int) -> Iterat
         end = start + phrases.shape[1]
         if max_gap:
             phrase, start, end = _tightest_spans(segment, phrases, phrase, start, offsets[phrase, 0])
-        fits = (end - start <= phrases.shape[1] + max_gap) & (segment.document_at(start) == segment.document_at(end - 1))
+        in_one_document = segment.document_at(start) == segment.document_at(end - 1)
+        fits = in_one_document & (end - start <= phrases.shape[1] + max_gap)
         if fits.any():
             yield phrase[fits], start[fits], end[fits]
 

@@ -55,7 +55,7 @@ def remove_repeated_passages(
         )
     )
     found = Lookup(passages.where(F.size("repeated") > 0), ["document"])
-    return found.join_onto(texts.withColumn("document", identity()), "left").select(
+    return found.join_onto(texts.withColumn("document", identity()), "left", keys_from=found.table).select(
         "doc_id",
         replace_spans(F.col("text"), F.col("removed"), "").alias("text"),
         *[F.coalesce(name, F.array()).alias(name) for name in ("repeated", "removed")],

@@ -95,7 +95,8 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         encoded = self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(text.ids for text in encoded), np.uint32), bounds_of([*map(len, encoded)])
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), np.uint32)
+        return ids, bounds_of([*map(len, encoded)])
 
 
 class _WordEncoder(_TextEncoder):
@@ -113,21 +114,25 @@ class _WordEncoder(_TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, bounds = split_words(self._in_lower_case(texts), _WHITE_SPACE, self.punctuation)
         words = words.dictionary_encode()
-        numbers = np.full(len(words.dictionary), -1)
-        recurring = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
-        numbers[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
-        is_plain = pc.match_substring_regex(words.dictionary, "^[a-z]+$").to_numpy(zero_copy_only=False)
-        plain, others = np.flatnonzero((numbers < 0) & is_plain), np.flatnonzero((numbers < 0) & ~is_plain)
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, from memory or newly encoded."""
+        places = np.full(len(distinct), -1)
+        recurring = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
+        is_plain = pc.match_substring_regex(distinct, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero((places < 0) & is_plain), np.flatnonzero((places < 0) & ~is_plain)
         new = np.concatenate([plain, others])
-        new_words, numbers[new] = words.dictionary.take(new), len(self.words) + np.arange(len(new))
+        places[new] = len(self.words) + np.arange(len(new))
 
-        spelled = new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        spelled = distinct.take(new).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         new_ids = [self._encode_plain_words(spelled[: len(plain)]), *self._encode_words(spelled[len(plain) :])]
         known_ids = pa.concat_arrays([self.ids, *new_ids])
         if len(self.words) < _REMEMBERED_WORDS:
-            self.words, self.ids = pa.concat_arrays([self.words, new_words]), known_ids
-        ids = known_ids.take(numbers).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+            self.words, self.ids = pa.concat_arrays([self.words, distinct.take(new)]), known_ids
+        return known_ids.take(places)
 
     def _in_lower_case(self, texts: pa.Array) -> pa.Array:
         """Special tokens are the one place where case matters, so a text that spells one is left as it is."""

@@ -76,7 +76,8 @@ def test_copies_of_one_text_are_shared_among_tasks(spark, as_if_large):
 def test_one_row_of_each_group_stays(spark):
     chance = random.Random(1)
     long, other, lone = prose(chance, 3000), prose(chance, 50), prose(chance, 50)
-    documents = corpus(spark, [(7, long), (3, f"{long} more"), (None, long.upper()), (5, other), (5, other), (None, lone)])
+    near_copies = [(7, long), (3, f"{long} more"), (None, long.upper())]
+    documents = corpus(spark, [*near_copies, (5, other), (5, other), (None, lone)])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     assert_same_rows(kept.select("doc_id", "text").collect(), [(3, f"{long} more"), (5, other), (None, lone)])

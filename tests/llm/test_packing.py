@@ -13,9 +13,9 @@ import tokenizers
 from reelmill.llm import queries
 from reelmill.llm.bin_slack import closest_fill, fill_windows
 from reelmill.llm.packing import assemble_sequences, pack_documents
-from reelmill.llm.tokens import Tokenizer
+from reelmill.llm.tokens import Tokenizer, token_pieces
 from tests.llm.corpora import corpus, odd_documents, prose, table_rows
-from tests.support import assert_same_rows, largest_task_share
+from tests.support import assert_same_rows, largest_task_share, settings
 
 
 @pytest.fixture(scope="module")
@@ -77,12 +77,23 @@ def test_the_supplied_documents_need_hardly_more_sequences_than_their_tokens(spa
     assert max(lengths) <= 4096 and len(lengths) <= ceil(covered.total() / 4096) + 1
 
 
+def test_encoding_by_words_gives_the_ids_of_whole_texts(spark, tokenizer):
+    chance = random.Random(1)
+    pieces = [*"aAbZéÉİΣßK天😀07'.,=<>|_- \t\n\r\x0b\x00\x85\xa0\u0301\u0338\u200b", "'s", "'LL"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(4000)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        rows = token_pieces(corpus(spark, list(enumerate(texts))), tokenizer, 4096).collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(rows)] == plain_ids(tokenizer, texts)
+
+
 @pytest.mark.parametrize(("name", "by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_every_token_of_odd_rows_can_be_read_back_from_the_sequences(spark, name, by_words):
     tokenizer = Tokenizer.from_file(name, end_id=2, by_words=by_words)
     keys, texts = zip(*odd_documents())
     packed = pack_documents(corpus(spark, odd_documents()), tokenizer, capacity=256, max_slack=0)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed, capacity=256).collect()}
+    assembled = assemble_sequences(packed, capacity=256).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     pieces = packed.collect()
     found = [(p.doc_id, p.start + i, sequences[p.sequence_id][p.offset + i]) for p in pieces for i in range(p.length)]
     expected = [(key, *token) for key, ids in zip(keys, plain_ids(tokenizer, texts)) for token in enumerate(ids)]
@@ -91,7 +102,7 @@ def test_every_token_of_odd_rows_can_be_read_back_from_the_sequences(spark, name
 
 
 @pytest.mark.parametrize(("max_slack", "sequences"), [(2, 330), (64, 640)])
-def test_copies_that_fill_no_window_are_cut_unless_slack_is_allowed(spark, as_if_large, tokenizer, max_slack, sequences):
+def test_awkward_copies_are_cut_unless_slack_is_allowed(spark, as_if_large, tokenizer, max_slack, sequences):
     documents = corpus(spark, [(key, "word " * 32) for key in range(640)])
     packed = pack_documents(documents, tokenizer, capacity=64, max_slack=max_slack)
     lengths = sequence_lengths(packed.collect())

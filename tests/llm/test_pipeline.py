@@ -39,12 +39,15 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, sma
         assert result.dtypes == docs.dtypes and sorted(row.doc_id for row in result.collect()) == sorted(kept)
         docs = result
     expected = {**{key: text for key, text, _ in clean}, 1005: f"{careless} password: [REDACTED]"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {k: (t, len(t)) for k, t in expected.items()}
+    assert {row.doc_id: row.text for row in docs.collect()} == expected
+    assert all(row.n_chars == len(row.text) for row in docs.collect())
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, small_data_dir).collect()} == kept
 
 
 @pytest.mark.parametrize(
-    ("documents", "survivors"), [([], []), (odd_documents(), [4, 5, 6, 7, 8, 9, 100, 100, None, None])], ids=["none", "odd"]
+    ("documents", "survivors"),
+    [([], []), (odd_documents(), [4, 5, 6, 7, 8, 9, 100, 100, None, None])],
+    ids=["none", "odd"],
 )
 def test_the_whole_run_on_odd_tables(spark, tmp_path, documents, survivors):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(*row, "xx") for row in documents]))
