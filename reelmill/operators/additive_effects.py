@@ -78,11 +78,14 @@ class _NormalEquations:
     def _summed(self, term: Callable[..., np.ndarray], size: int) -> np.ndarray:
         """The sum over all groups of a vector, of which each task sends only its entries that are not zero."""
         add_up = partial(_add_up, factors=self.factors, term=term, size=size)
-        places, sums = self.groups.mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value").toArrow()
+        entries = self.groups.mapInArrow(add_up, "place bigint, value double")
+        places, sums = entries.groupBy("place").sum("value").toArrow().columns
         return np.bincount(places.to_numpy(), sums.to_numpy(), size)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], factors: pa.Array, term: Callable, size: int) -> Iterator[pa.RecordBatch]:
+def _add_up(
+    batches: Iterator[pa.RecordBatch], factors: pa.Array, term: Callable[..., np.ndarray], size: int
+) -> Iterator[pa.RecordBatch]:
     total = np.zeros(size)
     for batch in batches:
         numbers = pc.index_in(batch["factors"].flatten(), factors).to_numpy()

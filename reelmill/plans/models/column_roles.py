@@ -53,13 +53,15 @@ def infer_column_roles(files: DataFrame, mapping: ColumnMapping = MOVIES, min_od
     unnamed column for each field that a file's header lacks.
     """
     shapes = checkpointed(_shape_counts(files, mapping))
-    judged = checkpointed(_field_odds(shapes.groupBy(*_COLUMN, *_HEADER_FACTS, "shape").agg(F.sum("count").alias("count"))))
+    by_layout = shapes.groupBy(*_COLUMN, *_HEADER_FACTS, "shape").agg(F.sum("count").alias("count"))
+    judged = checkpointed(_field_odds(by_layout))
     wrong_fields = judged.where(has_role("train")).select("header_role", F.inline("odds")).where("field != header_role")
     bar = wrong_fields.agg(F.greatest(F.max("log_odds"), F.lit(math.log(min_odds)))).first()[0]
 
     best = F.array_max("odds")
     role = F.when(best["log_odds"] > bar, best["field"]).when(best["log_odds"] >= -bar, UNSURE).otherwise(OTHER)
-    verdicts = judged.withColumns({"nearest_field": best["field"], "log_odds": best["log_odds"], "predicted_role": role})
+    findings = {"nearest_field": best["field"], "log_odds": best["log_odds"], "predicted_role": role}
+    verdicts = judged.withColumns(findings)
     log_rows(log, "Column roles in held-out layouts", _scores(verdicts.where(has_role("test"))))
 
     rivals = Window.partitionBy("file_id", "predicted_role", "header_role").orderBy(F.desc("log_odds"), "column_name")
@@ -68,7 +70,7 @@ def infer_column_roles(files: DataFrame, mapping: ColumnMapping = MOVIES, min_od
         Lookup(verdicts.drop("odds"), _COLUMN)
         .join_onto(shapes.select("file_id", *_COLUMN).distinct())
         .withColumn("proposed", is_wanted & (F.row_number().over(rivals) == 1))
-        .select("file_id", "column_name", "row_role", "header_role", "nearest_field", "log_odds", "predicted_role", "proposed")
+        .select("file_id", "column_name", "row_role", "header_role", *findings, "proposed")
     )
 
 

@@ -9,13 +9,13 @@ scored exactly. The work is linear in the number of words, however many summarie
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import has_word, words
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.ranking import top_per_group
-from reelmill.operators.staging import checkpointed, spread
+from reelmill.operators.staging import checkpointed, spread, written
 
 
 def similar_movies(movies: DataFrame, count: int = 5, rare_words: int = 8, candidates: int = 15) -> DataFrame:
@@ -25,7 +25,7 @@ def similar_movies(movies: DataFrame, count: int = 5, rare_words: int = 8, candi
     words; the choice of movies is approximate, and better with more ``rare_words`` and ``candidates``.
     """
     vectors = _vectors(movies)
-    promising = checkpointed(_promising_pairs(vectors, count, rare_words, max(candidates, count)))
+    promising = written(_promising_pairs(vectors, count, rare_words, max(candidates, count)))
     others = Lookup(vectors.toDF(*[f"other_{name}" for name in vectors.columns]), ["other_movie"])
     common = F.map_zip_with("squares", "other_squares", lambda _, own, other: F.when(other.isNotNull(), own))
     product = F.aggregate(F.array_compact(F.map_values(common)), F.lit(0.0), lambda total, square: total + square)
@@ -44,12 +44,12 @@ def _vectors(movies: DataFrame) -> DataFrame:
     summaries = checkpointed(movies.where(has_word(summary)).select("movie_id", summary))
     held = summaries.select("movie_id", F.explode(F.array_distinct(words(summary))).alias("word"))
     square = F.pow(F.log1p(summaries.count() / F.col("count")), 2)
-    shared_word = F.when(F.col("count") > 1, F.struct(square.alias("square"), "word"))
+    shared = F.collect_list(F.when(F.col("count") > 1, F.struct(square.alias("square"), "word")))
     return checkpointed(
         Lookup(held.groupBy("word").count(), ["word"])
         .join_onto(held)
         .groupBy("movie_id")
-        .agg(F.sqrt(F.sum(square)).alias("length"), F.sort_array(F.collect_list(shared_word), asc=False).alias("shared"))
+        .agg(F.sqrt(F.sum(square)).alias("length"), F.sort_array(shared, asc=False).alias("shared"))
         .where(F.size("shared") > 0)
         .select(
             F.monotonically_increasing_id().alias("movie"),
@@ -60,17 +60,29 @@ def _vectors(movies: DataFrame) -> DataFrame:
     )
 
 
+def _offers(vectors: DataFrame, rare_words: int) -> DataFrame:
+    """Each ``key`` under which a movie may be a champion, with the ``credit`` that it gives to that key's champions.
+
+    Keys are hashes. Should two collide, that only adds a candidate, which is then scored like any other.
+    """
+
+    def offer(key: Column, credit: Column) -> Column:
+        return F.struct(key.alias("key"), credit.alias("credit"))
+
+    def single(word: Column, place: Column) -> Column:
+        return offer(F.xxhash64(word.key), F.when(place < rare_words, word.value).otherwise(0.0))
+
+    rare = [F.get("words", place) for place in range(rare_words)]
+    pairs = [offer(F.xxhash64(a.key, b.key), a.value + b.value) for a, b in combinations(rare, 2)]
+    whole = offer(F.xxhash64("words"), F.pow("length", 2) * rare_words)
+    listed = spread(vectors).select("movie", "length", F.map_entries("squares").alias("words"))
+    offers = listed.select("movie", "length", F.inline(F.concat(F.transform("words", single), F.array(whole, *pairs))))
+    return offers.where(F.col("credit").isNotNull())
+
+
 def _promising_pairs(vectors: DataFrame, count: int, rare_words: int, candidates: int) -> DataFrame:
     """Each ``movie`` with the champions, as ``other_movie``, that its rare words give the most credit."""
-    offers = spread(vectors).select("movie", "length", F.map_entries("squares").alias("words"))
-    word = [F.get("words", place) for place in range(rare_words)]
-    pairs = [F.struct(F.xxhash64(a.key, b.key), a.value + b.value) for a, b in combinations(word, 2)]
-    whole = F.struct(F.xxhash64("words"), F.pow("length", 2) * rare_words)
-    singles = F.transform("words", lambda own, place: F.struct(F.xxhash64(own.key), F.when(place < rare_words, own.value).otherwise(0.0)))
-    key_type = "array<struct<key: bigint, credit: double>>"
-    keys = F.concat(singles.cast(key_type), F.array(whole, *pairs).cast(key_type))
-    offers = checkpointed(offers.select("movie", "length", F.inline(keys)).where(F.col("credit").isNotNull()))
-
+    offers = written(_offers(vectors, rare_words))
     champions = (
         top_per_group(offers, "key", ["length", "movie"], count + 1, "place")
         .groupBy("key")
@@ -86,4 +98,5 @@ def _promising_pairs(vectors: DataFrame, count: int, rare_words: int, candidates
         .groupBy("movie", "other_movie")
         .agg(F.sum(F.col("credit") / F.col("length")).alias("credit"))
     )
-    return top_per_group(credited, "movie", [F.desc("credit"), "other_movie"], candidates, "place").select("movie", "other_movie")
+    best = top_per_group(credited, "movie", [F.desc("credit"), "other_movie"], candidates, "place")
+    return best.select("movie", "other_movie")

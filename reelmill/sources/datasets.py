@@ -82,7 +82,7 @@ def discard(rows: DataFrame) -> None:
 
 
 def _with_headers_checked(rows: DataFrame, path: str, options: dict) -> DataFrame:
-    """Spark can compare the headers as it reads, unless it had to rename a column. Then that takes a pass of its own."""
+    """Spark compares the headers as it reads, unless it had to rename a column. Then that takes an extra pass."""
     reader, as_text = rows.sparkSession.read, ", ".join(f"c{index} string" for index in range(len(rows.columns)))
     records = reader.options(**{**options, "header": False}).csv(path, as_text)
     if [tuple(record) for record in records.take(1)] == [tuple(rows.columns)]:

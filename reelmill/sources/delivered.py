@@ -131,7 +131,8 @@ def _whole(files: DataFrame, csv_lines: Column) -> DataFrame:
     )
     keys = F.sort_array(F.array_distinct(F.flatten(F.array_compact(F.transform(lines, json_keys)))))
     records = F.when(is_csv(), F.slice(lines, 2, F.size(lines))).otherwise(lines)
-    files = files.withColumn("file_format", F.col("stated_format") if "stated_format" in files.columns else file_format())
+    is_stated = "stated_format" in files.columns
+    files = files.withColumn("file_format", F.col("stated_format") if is_stated else file_format())
     files = with_column_once(files, "lines", F.when(is_csv(), csv_lines).otherwise(non_empty_lines(_text())))
     return files.select(
         "file_id",

@@ -38,7 +38,8 @@ def ridge_effects(rows, penalty):
         return {}
     design = np.array([[name in factors for name in names] for factors, _ in rows], dtype=float)
     targets = np.array([target for _, target in rows])
-    effects = np.linalg.lstsq(design.T @ design + penalty * np.eye(len(names)), design.T @ (targets - targets.mean()))[0]
+    normal_matrix = design.T @ design + penalty * np.eye(len(names))
+    effects = np.linalg.lstsq(normal_matrix, design.T @ (targets - targets.mean()))[0]
     return {name: (int(count), float(effect)) for name, count, effect in zip(names, design.sum(axis=0), effects)}
 
 

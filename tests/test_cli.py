@@ -115,7 +115,8 @@ def test_own_column_names_and_a_stated_format(run, tmp_path):
 
 
 def test_analyze_logs_inferred_types_and_whole_reports(run, tmp_path):
-    (tmp_path / "movies.csv").write_text("title,rating,year\n" + "".join(f"a,7.5,{year}\n" for year in range(1900, 2050)))
+    records = "".join(f"a,7.5,{year}\n" for year in range(1900, 2050))
+    (tmp_path / "movies.csv").write_text(f"title,rating,year\n{records}")
     logged = run("analyze", "--input", tmp_path / "movies.csv")
     assert "title rating year string double long" in logged and "2049 1 7.5 7.5" in logged
 

@@ -234,7 +234,8 @@ def test_recovery(spark, any_dir, files, tmp_path):
         retried = replace(file, mapping=MOVIES.extended({"title": ["label"], "rating": ["stars"]}))
         ratings, schema = retried.cleaned_ratings(), "|".join(f"{name}:{file.type_of(name)}" for name in file.columns)
         figures = len(file.records), len(ratings), fmean(ratings) if ratings else None
-        return file.file_id, file.status(), retried.status(), *map(retried.source, ("title", "rating")), schema, *figures
+        sources = retried.source("title"), retried.source("rating")
+        return file.file_id, file.status(), retried.status(), *sources, schema, *figures
 
     expected = [entry(file) for file in files if file.status() in ("no_title", "no_rating")]
     assert_same_rows(queries.catalog_recovery_job(spark, any_dir, str(tmp_path)).collect(), expected)
@@ -250,20 +251,23 @@ def test_recovery_follows_a_stated_format_and_stores_nothing_twice(spark, tmp_pa
     data_dir = odd_tables.write_all(tmp_path, {"catalog_files": delivered})
     with pytest.raises(ValueError, match="Unknown format"):
         recovered("xml")
-    assert recovered("json") == [(2, "no_title", "loaded", "label", "stars", "id:long|label:string|stars:double", 2, 2, 7.5)]
+    schema = "id:long|label:string|stars:double"
+    assert recovered("json") == [(2, "no_title", "loaded", "label", "stars", schema, 2, 2, 7.5)]
     assert recovered("json") == []
     movies = TableStore(spark, str(tmp_path / "job")).read(ingest.MOVIES_TABLE)
     assert sorted(tuples(movies.select("movie_id", "title"))) == [("007", "b"), ("007", "b"), ("file-1-0", "kept")]
 
 
 def test_reconciliation_tries_the_id_and_then_year_and_title(spark, tmp_path):
-    catalog = [("1", "Night Train", "7", "1994"), ("2", "Twin", "6", "2001"), ("3", "twin", "5", "2001"), ("4", "Old", "5", "")]
+    catalog = [("1", "Night Train", "7", "1994"), ("2", "Twin", "6", "2001"), ("3", "twin", "5", "2001")]
+    catalog.append(("4", "Old", "5", ""))
     header = "id,title,rate,year\n"
+    records = ["1,Other,7,", "1,Other,7,", "2,Twin,8,2001", "9,NIGHTTRAIN,6,1994", ",Twin,6,2001", ",Old,5,"]
     delivered = [
-        (1, "in/acme/a.csv", header + "1,Other,7,\n1,Other,7,\n2,Twin,8,2001\n9,NIGHTTRAIN,6,1994\n,Twin,6,2001\n,Old,5,"),
+        (1, "in/acme/a.csv", header + "\n".join(records)),
         (2, "b.csv", header + "01,Night Train,7,1995\n1,dropped,,1994"),
     ]
-    crawl = [(row, key, title, score, None, year, None, None, None) for row, (key, title, score, year) in enumerate(catalog)]
+    crawl = [(row_id, *fields, None, year, None, None, None) for row_id, (*fields, year) in enumerate(catalog)]
     data_dir = odd_tables.write_all(tmp_path, {"catalog_files": delivered, "movies_raw": crawl})
     report = queries.supplier_reconciliation_job(spark, data_dir, str(tmp_path / "job"))
     assert_same_rows(report.collect(), [("acme", 6, 3, 1, 1, 1, 2, 0.75), (None, 1, 0, 0, 0, 1, 0, None)])

@@ -195,8 +195,8 @@ def test_recommendations_are_scored_exactly_and_nearly_the_best(spark, any_dir):
         rows = recommended[movie_id]
         found = [row.similarity for row in rows]
         assert [row.recommendation_rank for row in rows] == [1, 2, 3, 4, 5][: len({row.recommended_id for row in rows})]
-        assert found == sorted(found, reverse=True) == pytest.approx([cosines[numbers[row.recommended_id]] for row in rows])
-        assert min(found, default=1) > 0
+        assert found == pytest.approx([cosines[numbers[row.recommended_id]] for row in rows])
+        assert found == sorted(found, reverse=True) and min(found, default=1) > 0
         if cosines.any():
             good_enough.append(sum(found) >= 0.8 * np.sort(cosines)[-5:].sum())
     assert sum(good_enough) >= 0.97 * len(good_enough)

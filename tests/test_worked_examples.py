@@ -28,12 +28,13 @@ def requests(spark, seconds_by_pod):
 
 
 def runs(spark, concurrencies):
-    return frame(spark, "run_id bigint, url string, concurrency int", [(i, "u", n) for i, n in enumerate(concurrencies)])
+    rows = [(run_id, "u", concurrency) for run_id, concurrency in enumerate(concurrencies)]
+    return frame(spark, "run_id bigint, url string, concurrency int", rows)
 
 
 def samples(spark, rows):
     """From run, second sent, second finished and a status or an error. The first sample is delivered twice."""
-    schema = "sample_id bigint, run_id bigint, sent_at timestamp_ntz, finished_at timestamp_ntz, status int, error string"
+    schema = "sample_id long, run_id long, sent_at timestamp_ntz, finished_at timestamp_ntz, status int, error string"
     numbered = [
         (number, run, at(sent), at(finished), *((None, reply) if isinstance(reply, str) else (reply, None)))
         for number, (run, sent, finished, reply) in enumerate(rows)
@@ -98,7 +99,8 @@ def test_a_request_is_no_longer_in_flight_at_the_instant_it_finishes(spark):
 
 def test_only_values_that_are_lost_or_misread_get_a_repair(spark):
     values = [("7,5", "1,234"), ("7.5/10", "1234.0"), ("８．５", "1.2万"), ("7.5", "-1"), ("good", "many")]
-    raw = frame(spark, "row_id int, title string, score string, votes string", [(i, "a", *v) for i, v in enumerate(values)])
+    rows = [(row_id, "a", *own) for row_id, own in enumerate(values)]
+    raw = frame(spark, "row_id int, title string, score string, votes string", rows)
     assert sorted(tuples(value_repairs(raw))) == [
         (0, "rating", "7,5", None, 7.5),
         (1, "rating", "7.5/10", None, 7.5),
@@ -111,7 +113,11 @@ def test_only_values_that_are_lost_or_misread_get_a_repair(spark):
 
 def test_exactly_twice_the_baseline_is_no_alert(spark):
     removed_of_ten = {1: 1, 2: 2, 3: 4, 11: 9}
-    rows = [("a", None if row < lost else 7.0, NOON.replace(day=d)) for d, lost in removed_of_ten.items() for row in range(10)]
+    rows = [
+        ("a", None if row < removed else 7.0, NOON.replace(day=day))
+        for day, removed in removed_of_ten.items()
+        for row in range(10)
+    ]
     found = daily_alerts(frame(spark, "title string, rating double, crawled_at timestamp_ntz", rows))
     assert sorted(tuples(found)) == [
         (date(2025, 3, 1), 10, 1, 0.1, None, False),
