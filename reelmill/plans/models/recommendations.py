@@ -4,7 +4,7 @@ Nearly all summaries share a word, so scoring every such pair would be quadratic
 some given words with a movie and no others, those with the shortest vectors are the most similar to it. So each
 word, each pair of a summary's rarest words and each whole summary keeps a short list of champions (Manning,
 Raghavan and Schütze, "Introduction to Information Retrieval", 7.1.3). A movie's most promising champions are then
-scored exactly. The work is linear in the number of words, however many summaries are equal.
+scored exactly. The work is about linear in the number of words, however many summaries are equal.
 """
 
 from itertools import combinations
@@ -17,6 +17,8 @@ from reelmill.operators.lookup import Lookup
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.staging import checkpointed, spread, written
 
+_SHORT_WORDS = 16
+
 
 def similar_movies(movies: DataFrame, count: int = 5, rare_words: int = 8, candidates: int = 15) -> DataFrame:
     """For every ``movie_id``, given once with its ``summary``, up to ``count`` others that share a word with it.
@@ -63,20 +65,27 @@ def _vectors(movies: DataFrame) -> DataFrame:
 def _offers(vectors: DataFrame, rare_words: int) -> DataFrame:
     """Each ``key`` under which a movie may be a champion, with the ``credit`` that it gives to that key's champions.
 
+    Long summaries are closest to each other, so a word has further champions for each doubling of length.
     Keys are hashes. Should two collide, that only adds a candidate, which is then scored like any other.
     """
 
     def offer(key: Column, credit: Column) -> Column:
         return F.struct(key.alias("key"), credit.alias("credit"))
 
-    def single(word: Column, place: Column) -> Column:
-        return offer(F.xxhash64(word.key), F.when(place < rare_words, word.value).otherwise(0.0))
+    def singles(size_class: Column) -> Column:
+        def single(word: Column, place: Column) -> Column:
+            credit = F.when((place < rare_words) | (size_class > 0), word.value).otherwise(0.0)
+            return offer(F.xxhash64(size_class, word.key), credit)
+
+        return F.transform("words", single)
 
+    size_classes = F.sequence(F.lit(0), F.greatest(F.floor(F.log2(F.size("words") / _SHORT_WORDS)), F.lit(0)))
     rare = [F.get("words", place) for place in range(rare_words)]
     pairs = [offer(F.xxhash64(a.key, b.key), a.value + b.value) for a, b in combinations(rare, 2)]
     whole = offer(F.xxhash64("words"), F.pow("length", 2) * rare_words)
     listed = spread(vectors).select("movie", "length", F.map_entries("squares").alias("words"))
-    offers = listed.select("movie", "length", F.inline(F.concat(F.transform("words", single), F.array(whole, *pairs))))
+    keys = F.concat(F.flatten(F.transform(size_classes, singles)), F.array(whole, *pairs))
+    offers = listed.select("movie", "length", F.inline(keys))
     return offers.where(F.col("credit").isNotNull())
 
 

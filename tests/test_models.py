@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -202,6 +203,14 @@ def test_recommendations_are_scored_exactly_and_nearly_the_best(spark, any_dir):
     assert sum(good_enough) >= 0.97 * len(good_enough)
 
 
+def test_long_summaries_find_each_other_behind_many_short_ones(spark):
+    chance, vocabulary = random.Random(1), [f"word{number}" for number in range(300)]
+    summaries = [" ".join(chance.sample(vocabulary, size)) for size in [200] * 6 + [2] * 2000]
+    rows = similar_movies(frame(spark, "movie_id int, summary string", list(enumerate(summaries))), rare_words=1)
+    pairs = tuples(rows.where("movie_id < 6").select("movie_id", "recommended_id"))
+    assert sorted(pairs) == [*permutations(range(6), 2)]
+
+
 def test_equal_summaries_recommend_each_other_however_many_and_long(spark):
     long = " ".join(f"word{number}" for number in range(20_000))
     summaries = ["the same old story"] * 3000 + ["the", "same", "old story", long, f"{long} more"]
