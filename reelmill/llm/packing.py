@@ -25,6 +25,8 @@ _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "first_position", "per_wind
 # The pieces of a frequent length are ranked in shards. There are at most this many, and one more per length.
 _MAX_SHARDS = 1 << 16
 _MIN_SHARD_ROWS = 100
+# The high bytes of ids are mostly zero, which only an entropy coder makes use of.
+_STORAGE = {"compression": "zstd"}
 
 
 def pack_documents(
@@ -48,7 +50,7 @@ def pack_documents(
     A null or empty text is its end id alone. Repeated rows are each packed. The result does not depend on the
     order or the partitioning of the input.
     """
-    pieces = written(token_pieces(documents, tokenizer, capacity).withColumn("ids", keep(F.col("ids"))))
+    pieces = written(token_pieces(documents, tokenizer, capacity).withColumn("ids", keep(F.col("ids"))), _STORAGE)
     counts = dict(pieces.groupBy("length").count().collect())
     fillings, unplaced = fill_windows(counts, capacity, max_slack)
 
@@ -65,7 +67,7 @@ def pack_documents(
     if sum(length * count for length, count in unplaced.items()) <= capacity:
         return placed.select(_COLUMNS)
 
-    placed = written(placed)
+    placed = written(placed, _STORAGE)
     fits = F.col("offset") + F.col("length") <= capacity
     halves = _cut_in_two(placed.where(~fits), documents, tokenizer, capacity).withColumn("ids", keep(F.col("ids")))
     return placed.where(fits).select(_COLUMNS).unionByName(halves)

@@ -99,14 +99,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing_manifest(_documents(spark, data_dir))
+    """The place of every piece of every document in sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = pack_documents(_documents(spark, data_dir), training_tokenizer(), capacity=4096, keep=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32")
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The packed pieces of a corpus, each with a checksum in place of its ids."""
-    tokenizer = Tokenizer.from_file("word_bpe_49k.json", end_id=2, by_words=True)
-    return pack_documents(documents, tokenizer, capacity=4096, keep=F.crc32).withColumnRenamed("ids", "ids_crc32")
+def training_tokenizer() -> Tokenizer:
+    """The tokenizer for which sequences are packed."""
+    return Tokenizer.from_file("word_bpe_49k.json", end_id=2, by_words=True)
 
 
 def is_held_out() -> Column:

@@ -5,6 +5,7 @@ their markup gives away: semantic tags, telling class names, meaningless ones or
 since no feature looks at it.
 """
 
+from collections.abc import Callable
 from itertools import count
 from random import Random
 from zlib import crc32
@@ -17,6 +18,8 @@ def labelled_pages(pages: int = 2000, seed: int = 0) -> list[tuple[str, str]]:
 
 
 class _Site:
+    """Draws one page. Its methods return HTML, and ``_main`` also notes the line of main text that it stands for."""
+
     def __init__(self, random: Random):
         self.random = random
         self.has_tags, self.has_names, self.has_codes = map(self._chance, (0.55, 0.6, 0.6))
@@ -120,7 +123,6 @@ class _Site:
 
     def _comments(self) -> str:
         tag, reply = self.random.choice(["article", "div", "li"]), self._some(lambda: self._link(1, 2))
-
         signed = self.random.choice(["<div>{}</div><p>{}</p>", "{}<p>{}</p>", "<p>{}</p><div>{}</div>", "{}: {}"])
 
         def comment() -> str:
@@ -167,10 +169,10 @@ class _Site:
     def _words(self, least: int, most: int) -> str:
         return " ".join([f"w{next(self.serial)}"] * self.random.randint(least, most))
 
-    def _some(self, *parts, chance: float = 0.55) -> str:
+    def _some(self, *parts: Callable[[], str], chance: float = 0.55) -> str:
         return "".join(part() for part in parts if self._chance(chance))
 
-    def _repeat(self, part) -> str:
+    def _repeat(self, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self.random.randint(2, 5)))
 
     def _chance(self, chance: float) -> bool:

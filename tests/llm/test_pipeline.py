@@ -41,7 +41,8 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, sma
     expected = {**{key: text for key, text, _ in clean}, 1005: f"{careless} password: [REDACTED]"}
     assert {row.doc_id: row.text for row in docs.collect()} == expected
     assert all(row.n_chars == len(row.text) for row in docs.collect())
-    assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, small_data_dir).collect()} == kept
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, small_data_dir).collect()
+    assert {piece.doc_id for piece in pieces} == kept and all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
 @pytest.mark.parametrize(
