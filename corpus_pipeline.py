@@ -5,14 +5,19 @@ return rows with the columns of their input. Every result is stored in the share
 losing an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.llm.decontamination import drop_contaminated
 from reelmill.llm.language import fit_language_model, keep_identified
 from reelmill.llm.near_duplicates import drop_near_duplicates
-from reelmill.llm.queries import is_held_out, packing_manifest
+from reelmill.llm.packing import pack_documents
+from reelmill.llm.queries import is_held_out, training_tokenizer
 from reelmill.llm.secret_scan import redact_secrets
 from reelmill.operators.staging import spread, written
+from reelmill.session import create_session
 from reelmill.sources.tables import read_table
 
 
@@ -37,8 +42,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4096 tokens. A null text is empty."""
-    return packing_manifest(docs)
+    """The token ``ids`` of every piece of every document, and its place in a sequence. A null text is empty."""
+    pieces = pack_documents(docs, training_tokenizer(), capacity=4096)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -56,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(create_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
