@@ -28,6 +28,12 @@ LEDGER = Table(
     "path string, seen_in bigint, tried_in bigint",
     lambda entries: latest_per_key(entries, ["file_id"], ["tried_in"], seen_in=F.min("seen_in")),
 )
+RECOVERIES = Table(
+    "recoveries",
+    "file_id bigint, old_status string, status string, title_column string, rating_column string, "
+    "raw_schema string, raw_count bigint, cleaned_count bigint, avg_rating double, tried_in bigint",
+    lambda tries: latest_per_key(tries, ["file_id"], ["tried_in"], old_status=F.min_by("old_status", "tried_in")),
+)
 _OUTCOME = ["status", "raw_count", "cleaned_count", "avg_rating"]
 _RECORD = ["file_id", "file_format", "malformed", *FIELDS]
 
@@ -64,38 +70,35 @@ def consolidate(store: TableStore, files: DataFrame, mapping: ColumnMapping = MO
     """
     if store.has_applied("files"):
         unseen = Lookup(files.select("file_id").join(store.read(LEDGER), "file_id", "anti"), ["file_id"])
-        if unseen.row_count:
-            _load(store, written(unseen.join_onto(files, "semi")), mapping)
-    else:
+        files = written(unseen.join_onto(files, "semi")) if unseen.row_count else None
+    if files is not None:
         _load(store, files, mapping)
+        store.commit("files")
     return store.read(LEDGER).select("file_id", *_OUTCOME)
 
 
 def recover(store: TableStore, files: DataFrame, mapping: ColumnMapping) -> DataFrame:
     """Try the files again that the ledger lists without a title or a rating column, under a better mapping.
 
-    Returns for each its ``old_status``, its new ledger entry, the ``title_column`` and ``rating_column`` found
-    now, and its ``raw_schema`` with inferred types. No other file is parsed, and no stored row changes.
+    Returns, for every file retried in this or an earlier run, the ``old_status`` that it was first refused with, its
+    new ledger entry, the ``title_column`` and ``rating_column`` found, and its ``raw_schema`` with inferred types.
+    No other file is parsed, and no stored row changes.
     """
     refused = store.read(LEDGER).where(F.col("status").isin("no_title", "no_rating"))
     refused = Lookup(refused.select("file_id", F.col("status").alias("old_status")), ["file_id"])
     retried = written(refused.join_onto(files))
     entries = _load(store, retried, mapping)
 
-    sources = column_mappings(retried, mapping).groupBy("file_id").agg(
-        *[F.max(F.when(F.col("target") == field, F.col("source_column"))).alias(field) for field in REQUIRED_FIELDS]
-    )
+    def source_of(field: str) -> Column:
+        return F.max(F.when(F.col("target") == field, F.col("source_column"))).alias(f"{field}_column")
+
+    sources = column_mappings(retried, mapping).groupBy("file_id").agg(*map(source_of, REQUIRED_FIELDS))
     column = F.struct("column_position", F.concat_ws(":", "column_name", "inferred_type").alias("typed"))
     schemas = inferred_schemas(retried).groupBy("file_id").agg(F.sort_array(F.collect_list(column)).alias("columns"))
     described = entries.join(refused.table, "file_id").join(sources, "file_id").join(schemas, "file_id", "left")
-    return described.select(
-        "file_id",
-        "old_status",
-        "status",
-        *[F.col(field).alias(f"{field}_column") for field in REQUIRED_FIELDS],
-        F.concat_ws("|", "columns.typed").alias("raw_schema"),
-        *_OUTCOME[1:],
-    )
+    store.add(RECOVERIES, described.withColumn("raw_schema", F.concat_ws("|", "columns.typed")))
+    store.commit("recovery")
+    return store.read(RECOVERIES).drop("tried_in")
 
 
 def superseded_files(store: TableStore) -> DataFrame:
@@ -132,17 +135,15 @@ def layout_yields(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFram
 
 
 def _load(store: TableStore, files: DataFrame, mapping: ColumnMapping) -> DataFrame:
-    """Parse the files once, commit their movies together with their ledger entries, and return the entries."""
+    """Parse the files once, add their movies and their ledger entries to the store, and return the entries."""
     records = _standardized(matched_parts(files, mapping), generate_ids=True)
     records = records.select("file_id", "path", "status", "raw_count", *FIELDS).persist()
     try:
         store.add(MOVIES_TABLE, clean(records))
         versions = dict.fromkeys(["seen_in", "tried_in"], F.lit(store.version))
-        entries = store.add(LEDGER, _outcomes(records, "path").withColumns(versions))
+        return store.add(LEDGER, _outcomes(records, "path").withColumns(versions))
     finally:
         records.unpersist()
-    store.commit("files")
-    return entries
 
 
 def _outcomes(records: DataFrame, *file_facts: str) -> DataFrame:
