@@ -8,7 +8,7 @@ Only training uses a sample. Prediction reads every byte and needs no shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,11 @@ _LANES, _LANES_TIMES_LANGUAGES = 1024, 1 << 15
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the language of each of its classes."""
+    """A trained network, the language of each of its classes, and the median score of its training excerpts."""
 
     languages: tuple[str, ...]
     weights: gru.Weights | None
+    typical_score: float = 1.0
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the most probable ``language`` of a whole text and its pooled probability, ``score``.
@@ -66,15 +67,20 @@ class LanguageModel:
 
         return runs(text)
 
-    def _pooled(self, texts: pa.Array) -> pa.Array:
+    def mean_probabilities(self, texts: pa.Array) -> np.ndarray:
+        """Within a task: for every text and language, the mean over the text's bytes; 0 if it has none."""
         data, bounds = flat_bytes(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         for owners, _, probabilities in self._read(data, bounds):
             np.add.at(sums, owners, probabilities.sum(axis=0, dtype=np.float64).T)
-        scores = sums.max(axis=1) / np.maximum(sums.sum(axis=1), np.finfo(float).tiny)
+        return sums / np.maximum(sums.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+
+    def _pooled(self, texts: pa.Array) -> pa.Array:
+        means = self.mean_probabilities(texts)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        languages = pc.if_else(has_letter, pa.array(self.languages).take(sums.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([languages, pc.if_else(has_letter, scores, 0.0)], ["language", "score"])
+        languages = pc.if_else(has_letter, pa.array(self.languages).take(means.argmax(axis=1)), UNDETERMINED)
+        scores = pc.if_else(has_letter, means.max(axis=1), 0.0)
+        return pa.StructArray.from_arrays([languages, scores], ["language", "score"])
 
     def _runs(self, texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
         data, bounds = flat_bytes(texts)
@@ -127,20 +133,23 @@ def fit_language_model(
     labels = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
     random = np.random.default_rng(seed)
     weights = gru.initial_weights(len(languages), hidden, embedding, random)
-    batches = _training_batches(*flat_bytes(examples["excerpt"].combine_chunks()), labels, random)
-    return LanguageModel(languages, gru.trained(weights, batches, steps, _LEARNING_RATE))
+    excerpts = examples["excerpt"].combine_chunks()
+    batches = _training_batches(*flat_bytes(excerpts), labels, random)
+    model = LanguageModel(languages, gru.trained(weights, batches, steps, _LEARNING_RATE))
+    return replace(model, typical_score=float(np.median(model.mean_probabilities(excerpts).max(axis=1))))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, *, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
+def keep_identified(documents: DataFrame, model: LanguageModel, *, min_confidence: float = 0.5) -> DataFrame:
+    """The rows, unchanged, whose text scores at least ``min_confidence`` times the model's ``typical_score``.
 
-    Texts that are null or have no letter go. A model that has learned nothing rejects only those. The default bar
-    is low because close languages share their probability.
+    The bar is relative because close languages share their probability. Texts that are null or have no letter
+    go. A model that has learned nothing rejects only those.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = with_column_once(documents.select(F.struct("*").alias("row")), "found", model.identify("row.text"))
-    return judged.where((F.col("found.language") != UNDETERMINED) & (F.col("found.score") >= min_score)).select("row.*")
+    is_confident = F.col("found.score") >= min_confidence * model.typical_score
+    return judged.where((F.col("found.language") != UNDETERMINED) & is_confident).select("row.*")
 
 
 def _sample(documents: DataFrame, per_language: int, max_examples: int, seed: int) -> DataFrame:

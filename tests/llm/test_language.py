@@ -101,7 +101,8 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_the_filter_keeps_rows_as_they_are(spark, model, samples):
     rows = [(1, samples["es"]), (1, samples["es"]), (None, samples["en"])]
-    documents = corpus(spark, [*rows, (2, None), (3, "42"), (4, " ".join(text[:200] for text in samples.values()))])
+    mixtures = [" ".join(text[:200] for text in [*samples.values()][:count]) for count in (3, 4)]
+    documents = corpus(spark, [*rows, *enumerate([None, "42", *mixtures], 2)])
     kept = keep_identified(documents, model)
     assert kept.dtypes == documents.dtypes
     assert_same_rows(kept.select("doc_id", "text").collect(), rows)
