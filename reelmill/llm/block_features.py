@@ -14,8 +14,9 @@ import numpy as np
 
 from reelmill.llm.markup import Block, Element, Page
 
-# Words under the headline count this many times in choosing the core, as a comment may be longer than its article.
-_HEADLINE_BONUS = 4
+# A comment may be longer than its article. So in choosing the core, words count this many times if they stand
+# under the headline, and again if they stand in an article element.
+_ARTICLE_BONUS = 4
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
@@ -89,7 +90,8 @@ def _core_features(
     shares = prose / max(prose.sum(), 1)
     siblings = _group_sums([block.container.parent for block in page.blocks])
     sibling_shares = siblings(shares) * counts
-    core = np.lexsort([prose, sibling_shares * np.where(markup["under_headline"] == 2, _HEADLINE_BONUS, 1)])[-1]
+    signs_of_article = (markup["under_headline"] == 2).astype(int) + (markup["content_mark"] == 2)
+    core = np.lexsort([prose, sibling_shares * _ARTICLE_BONUS**signs_of_article])[-1]
 
     branches, distances = _branches(page, page.blocks[core])
     branch, styles = _group_sums(branches), [_style(block) for block in page.blocks]
@@ -106,10 +108,12 @@ def _core_features(
         "content_mark_below_core": markup["content_mark"][core] - markup["content_mark"],
         "styled_like_core": like_core,
         "sibling_core_style_share": siblings(words * like_core) / siblings(words) * counts,
-        "blocks_outside_core_style": np.maximum(places[like_core].min() - places, places - places[like_core].max()),
+        "blocks_before_core_style": np.maximum(places[like_core].min() - places, 0),
+        "blocks_after_core_style": np.maximum(places - places[like_core].max(), 0),
         "style_word_share": _group_sums(styles)(shares) * counts,
         "branch_link_density": branch(words * links) / branch(words),
         "branch_words_per_block": branch(words) / branch(None),
+        "branch_core_style_share": branch(words * like_core) / branch(words) * counts,
         "branch_core_tag_share": branch(tags == tags[core]) / branch(None),
     }
 

@@ -30,7 +30,8 @@ def fit_block_classifier(
     Without a table, that of ``sample_pages`` is used; an empty one gives a tree that keeps every block.
     """
     if labelled is None:
-        pages = labelled_pages()[:max_pages]
+        # Pages whose markup gives little away are those from which there is most to learn.
+        pages = labelled_pages(max_pages, telling=0.5)
     else:
         complete = labelled.select("html", "main_text").dropna()
         pages = complete.orderBy(F.xxhash64("html", "main_text")).take(max_pages)

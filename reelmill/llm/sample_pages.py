@@ -11,18 +11,18 @@ from random import Random
 from zlib import crc32
 
 
-def labelled_pages(pages: int = 2000, seed: int = 0) -> list[tuple[str, str]]:
-    """Pairs of ``html`` and ``main_text``."""
+def labelled_pages(pages: int = 2000, seed: int = 0, telling: float = 1.0) -> list[tuple[str, str]]:
+    """Pairs of ``html`` and ``main_text``. ``telling`` scales the chances of semantic tags and telling names."""
     random = Random(seed)
-    return [_Site(random).page() for _ in range(pages)]
+    return [_Site(random, telling).page() for _ in range(pages)]
 
 
 class _Site:
     """Draws one page. Its methods return HTML, and ``_main`` also notes the line of main text that it stands for."""
 
-    def __init__(self, random: Random):
+    def __init__(self, random: Random, telling: float):
         self.random = random
-        self.has_tags, self.has_names, self.has_codes = map(self._chance, (0.55, 0.6, 0.6))
+        self.has_tags, self.has_names, self.has_codes = map(self._chance, (0.55 * telling, 0.6 * telling, 0.6))
         self.serial = count()
         self.main_lines: list[str] = []
 
