@@ -4,9 +4,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # A task needs some tens of times this much memory, however large its partition is.
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slabs at a time, unless the session says how much.
+
+    By default a batch of texts is tens of megabytes, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 7 * SLAB_BYTES // 2)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -25,6 +37,8 @@ def slabs(batches: Iterable[pa.RecordBatch], limit: int = SLAB_BYTES) -> Iterato
         _, bounds = flat_bytes(batch["text"])
         for rows in bounded_slices(np.diff(bounds), limit):
             yield batch[rows]
+    # The worker lives on to serve other operators.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

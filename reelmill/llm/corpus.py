@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.llm.batches import limit_batches
 from reelmill.operators.lookup import Lookup
 
 IDENTITY = ["doc_id", "text_hash"]
@@ -16,7 +17,8 @@ IDENTITY_SCHEMA = "doc_id bigint, text_hash bigint"
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``text`` of every row."""
+    """``doc_id``, ``text_hash`` and ``text`` of every row, to be handed to Python."""
+    limit_batches(documents.sparkSession)
     return documents.select(*_identity_columns(), "text")
 
 

@@ -13,11 +13,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm import gru
-from reelmill.llm.batches import bounds_of, flat_bytes, members_of
+from reelmill.llm.batches import bounds_of, flat_bytes, limit_batches, members_of
 from reelmill.operators.lookup import Lookup
 from reelmill.operators.staging import with_column_once
 
@@ -52,6 +52,7 @@ class LanguageModel:
 
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        limit_batches(SparkSession.active())
         return pooled(text)
 
     def segment(self, text: Column | str) -> Column:
