@@ -140,7 +140,7 @@ def fit_language_model(
     return replace(model, typical_score=float(np.median(model.mean_probabilities(excerpts).max(axis=1))))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, *, min_confidence: float = 0.5) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, *, min_confidence: float = 0.4) -> DataFrame:
     """The rows, unchanged, whose text scores at least ``min_confidence`` times the model's ``typical_score``.
 
     The bar is relative because close languages share their probability. Texts that are null or have no letter
