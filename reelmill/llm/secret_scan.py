@@ -21,7 +21,7 @@ from reelmill.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identified_texts, wit
 from reelmill.llm.randomness import combined_p_values, infer_encoding
 from reelmill.operators.staging import written
 
-# In the order in which spans with one start are listed. The group of each pattern is the secret.
+# In the order in which spans with one start are listed. A span is a whole match, and its group the secret value.
 PATTERNS = {
     "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"(AKIA[A-Z0-9]{16,})",
@@ -36,19 +36,29 @@ _LEVELS_PER_DECADE, _SMALLEST_P_VALUE = 50, 1e-20
 _SLAB_BYTES = 1 << 20
 
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "encoding": pa.string(), "p_value": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "encoding": pa.string(),
+        "p_value": pa.float64(),
+        "value_start": pa.int32(),
+    }
+)
+_SPANS_SCHEMA = (
+    "spans array<struct<kind: string, start: int, end: int, encoding: string, p_value: double, value_start: int>>"
 )
-_SPANS_SCHEMA = "spans array<struct<kind: string, start: int, end: int, encoding: string, p_value: double>>"
 
 
 def find_secrets(documents: DataFrame, *, min_length: int = 20, false_discovery_rate: float = 0.01) -> DataFrame:
     """For every row: ``doc_id``, ``text_hash`` and ``spans``, ordered by start and then by kind.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. The kinds are the assigned value
-    of a password, secret, token or API key; an access key id; a long hexadecimal number; and ``random``, a
-    string of at least ``min_length`` characters that the tests do not clear and no other span covers. Only
-    those have an ``encoding`` and a ``p_value``. Null and empty texts have no spans. Texts are read once, and
-    repeated rows each get their row.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. The kinds are the assignment
+    of a password, secret, token or API key, from its label to the end of its value; an access key id; a long
+    hexadecimal number; and ``random``, a string of at least ``min_length`` characters that the tests do not clear
+    and no other secret value covers. Only those have an ``encoding`` and a ``p_value``. The secret itself begins at
+    ``value_start``, which differs from ``start`` only in assignments. Null and empty texts have no spans. Texts
+    are read once, and repeated rows each get their row.
     """
     if min_length < _MIN_SECRET_LENGTH:
         raise ValueError(f"min_length must be at least {_MIN_SECRET_LENGTH}.")
@@ -66,11 +76,13 @@ def find_secrets(documents: DataFrame, *, min_length: int = 20, false_discovery_
 def redact_secrets(
     documents: DataFrame, *, placeholder: str = "[REDACTED]", length_column: str | None = None, **settings: float
 ) -> DataFrame:
-    """All rows, with what ``find_secrets`` finds under these ``settings`` replaced in ``text``.
+    """All rows, with the values that ``find_secrets`` finds under these ``settings`` replaced in ``text``.
 
-    In the rows that change, a ``length_column`` is set to the new number of code points.
+    Labels stay. In the rows that change, a ``length_column`` is set to the new number of code points.
     """
-    return with_spans_replaced(documents, find_secrets(documents, **settings), placeholder, length_column)
+    values = F.transform("spans", lambda span: span.withField("start", span["value_start"]))
+    findings = find_secrets(documents, **settings).withColumn("spans", values)
+    return with_spans_replaced(documents, findings, placeholder, length_column)
 
 
 def _clearing_thresholds(scanned: DataFrame, rate: float) -> Column:
@@ -100,7 +112,8 @@ def _scan(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.Rec
         for text in slab["text"].fill_null("").to_pylist():
             spans = [*_pattern_spans(text)]
             for start, token, encoding in _suspects(text, [*spans], min_length):
-                spans.append({"kind": RANDOM, "start": start, "end": start + len(token), "encoding": encoding})
+                end = start + len(token)
+                spans.append({"kind": RANDOM, "start": start, "end": end, "encoding": encoding, "value_start": start})
                 suspects[encoding].append((spans[-1], token))
             spans_by_row.append(sorted(spans, key=lambda span: span["start"]))
         for encoding, found in suspects.items():
@@ -113,17 +126,17 @@ def _pattern_spans(text: str) -> Iterator[dict]:
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text):
             if len(match[1]) >= _MIN_SECRET_LENGTH:
-                yield {"kind": kind, "start": match.start(1), "end": match.end(1)}
+                yield {"kind": kind, "start": match.start(), "end": match.end(), "value_start": match.start(1)}
 
 
 def _suspects(text: str, known: list[dict], min_length: int) -> Iterator[tuple[int, str, str]]:
-    """Start, text and encoding of the long strings that reach outside the known spans.
+    """Start, text and encoding of the long strings that reach outside the values of the known spans.
 
     A string that fits no single alphabet, such as a path with hyphens, is cut at its slashes and plus signs.
     """
     is_known = bytearray(len(text))
     for span in known:
-        is_known[span["start"] : span["end"]] = b"\1" * (span["end"] - span["start"])
+        is_known[span["value_start"] : span["end"]] = b"\1" * (span["end"] - span["value_start"])
     url_safe = re.compile(f"[A-Za-z0-9_-]{{{min_length},}}")
     for run in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}", text):
         for match in [run] if infer_encoding(run[0]) else url_safe.finditer(text, *run.span()):

@@ -50,6 +50,13 @@ def test_patterns_at_their_limits_and_in_odd_rows(spark):
     assert_same_rows(found, [(key, brute_force.pattern_secrets(text)) for key, text in documents])
 
 
+def test_an_assignment_begins_at_its_label_and_only_its_value_is_redacted(spark):
+    documents = corpus(spark, [(1, f'😀 "Token": "{"3f9a" * 6}" passwd=short'), (2, f"{'0' * 23}apikey=hunter2")])
+    spans = {row.doc_id: [span[:3] for span in row.spans] for row in find_secrets(documents, min_length=40).collect()}
+    assert spans == {1: [("assign", 3, 36), ("hex", 12, 36)], 2: [("hex", 0, 24), ("assign", 23, 37)]}
+    assert redact_secrets(documents).where("doc_id = 1").first().text == '😀 "Token": "[REDACTED]" passwd=short'
+
+
 def test_the_smallest_fitting_encoding_is_inferred():
     tokens = {"0123": "decimal", "0f": "hex", "0F": "upper_hex", "Z7": "base32", "z0": "base36", "Z0": "upper_base36"}
     tokens |= {"zZ0": "base62", "face": "base62", "z+0": "base64", "z_0": "base64url", "z_/": None}
