@@ -1,8 +1,11 @@
 """The models, by their accuracy on held-out rows and on catalogs built with a known answer."""
 
+import os
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 from itertools import permutations
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,12 +17,13 @@ from reelmill.plans.models.column_roles import infer_column_roles
 from reelmill.plans.models.genres import fit_genre_model, impute_genres, predict_genres
 from reelmill.plans.models.labels import MergeRules, unify_labels, with_unified_genres
 from reelmill.plans.models.ratings import fit_rating_model, impute_ratings, predict_ratings
-from reelmill.plans.models.recommendations import similar_movies
+from reelmill.plans.models.recommendations import BLOCK_WORDS_SETTING, similar_movies
 from reelmill.plans.models.segments import segment_movies
+from reelmill.sources.files import shared_folder
 from reelmill.sources.tables import read_table
 from tests import brute_force
 from tests.conftest import supplied_tables
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, settings, tuples
 
 RATING_ROLES_SQL = """-- uses: standard_rows
     SELECT row_id, CASE WHEN known IS NULL THEN 'impute' WHEN row_id % 5 = 0 THEN 'test' ELSE 'train' END, known
@@ -219,6 +223,37 @@ def test_equal_summaries_recommend_each_other_however_many_and_long(spark):
     assert sorted(row[:3] for row in rows if row.movie_id > 3002) == [(3003, 1, 3004), (3004, 1, 3003)]
 
 
+def random_summaries(count):
+    chance, vocabulary = random.Random(1), [f"word{number}" for number in range(500)]
+    return [(key, " ".join(chance.sample(vocabulary, chance.choice([3, 8, 12, 40])))) for key in range(count)]
+
+
+def shared_file_sizes(spark):
+    """Spark may clear old checkpoints at any moment, also while they are listed."""
+    sizes = {}
+    for folder, _, names in os.walk(urlparse(shared_folder(spark)).path):
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[folder, name] = os.path.getsize(os.path.join(folder, name))
+    return sizes
+
+
+def test_recommendations_keep_little_on_disk(spark):
+    summaries = random_summaries(5000)
+    before = shared_file_sizes(spark)
+    assert similar_movies(frame(spark, "movie_id int, summary string", summaries)).count() == 25_000
+    kept = sum(size for file, size in shared_file_sizes(spark).items() if file not in before)
+    assert 0 < kept < 3 * sum(len(summary) for _, summary in summaries)
+
+
+def test_recommendations_are_the_same_in_one_pass_and_in_several(spark):
+    movies = frame(spark, "movie_id int, summary string", [*random_summaries(400), (None, "word1"), (-1, None)])
+    at_once = similar_movies(movies).collect()
+    with settings(spark, {BLOCK_WORDS_SETTING: "450"}):
+        assert_same_rows(similar_movies(movies).collect(), at_once)
+    assert len(at_once) == 5 * 401
+
+
 @pytest.mark.parametrize("query", [queries.unified_genre_summary, queries.column_role_inference])
 def test_no_input_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
