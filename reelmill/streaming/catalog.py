Keep stream_genre_summary's movie state in a built-in aggregate

Symptom: stream_genre_summary spent 126 CPU seconds on a feed of 7 MB.
Evidence: 118 of them were Python, nearly all in the stateful step, which built pandas frames for every single movie.
Fix: Cut each batch to one record per movie and let an aggregate keep the two newest, which gives the record to add and the one to take out. The state's layout changes, so a running job must start again in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2054 -> 530 s, shuffle 0.05 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 9911 -> 901 s, shuffle 0.27 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 68 -> 38 MB; with hot keys, at 1 GB of input CPU 1948 -> 543 s, shuffle 0.05 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -1,11 +1,8 @@
 """Live tables from the movie feed and from raw catalog rows."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 
 from reelmill.functions.times import epoch_seconds
 from reelmill.operators.ranking import top_per_group
@@ -14,7 +11,7 @@ from reelmill.plans.catalog.feed import clean_messages, is_accepted
 from reelmill.plans.catalog.mapping import FIELDS, FIELDS_DDL
 from reelmill.plans.catalog.reports import best_first, summary_of_histogram
 from reelmill.sources.store import Table, TableStore
-from reelmill.streaming.job import StreamJob, thinned
+from reelmill.streaming.job import StreamJob, greatest_of_batch, thinned
 
 LEADERS_PER_YEAR = 3
 
@@ -50,21 +47,29 @@ def _net_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("genre", "rating").agg(F.sum("count").alias("count")).where(F.col("count") != 0)
 
 
-def _revise(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If a movie has a newer record, that record with the count 1 and the one that it replaces with -1."""
-    newest = max(tuple(row[1:]) for some in arrivals for row in some.to_numpy().tolist())
-    if state.exists and newest <= state.get:
-        return
-    changes = [(*newest[2:], 1), *([(*state.get[2:], -1)] if state.exists else [])]
-    state.update(newest)
-    yield pd.DataFrame(changes, columns=["rating", "genres", "count"])
+def _revise(arrivals: DataFrame) -> DataFrame:
+    """If a movie has a newer record, that record with the count 1 and the one that it replaces with -1.
+
+    A batch must bring one record per movie at most. If that turns out the newest, the second newest is then the one
+    that counted until now. A copy of the current record replaces it at worst, which adds up to nothing.
+    """
+    record = F.struct("sent", "message_id", "rating", "genres", "batch_time")
+    return (
+        arrivals.withColumn("batch_time", F.current_timestamp())
+        .groupBy("movie_id")
+        # The public collect_list would keep every revision of a movie in the state.
+        .agg(InternalFunction.collect_top_k(record, 2, reverse=False).alias("newest"))
+        .where(F.col("newest")[0]["batch_time"] == F.current_timestamp())
+        .select(F.posexplode("newest").alias("age", "record"))
+        .select("record.rating", "record.genres", F.when(F.col("age") == 0, 1).otherwise(-1).alias("count"))
+    )
 
 
 class LiveGenreSummary(StreamJob):
     """The genre summary over the newest message of every movie.
 
-    Each movie's current record is kept in Spark's state, so a batch touches only its own movies. A revision takes
-    the earlier genres and rating out of a histogram and puts the new ones in. Counts are whole numbers, so no
+    Each movie's two newest records are kept in Spark's state, so a batch touches only its own movies. A revision
+    takes the earlier genres and rating out of a histogram and puts the new ones in. Counts are whole numbers, so no
     error builds up however long the job runs.
     """
 
@@ -75,17 +80,7 @@ class LiveGenreSummary(StreamJob):
         sent = (epoch_seconds(F.col("sent_at")) * 1_000_000).cast("bigint").alias("sent")
         records = clean_messages(stream).where(is_accepted() & has_usable_id())
         records = records.select("movie_id", sent, "message_id", "rating", "genres")
-        return (
-            thinned(records, "movie_id", ["sent", "message_id"])
-            .groupBy("movie_id")
-            .applyInPandasWithState(
-                _revise,
-                outputStructType="rating double, genres string, count bigint",
-                stateStructType="sent bigint, message_id bigint, rating double, genres string",
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-        )
+        return _revise(greatest_of_batch(records, "movie_id", ["sent", "message_id"]))
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         store.add(self.HISTOGRAM, genre_rows(batch))

@@ -17,6 +17,7 @@ from reelmill.sources.store import TableStore
 
 _SOURCE = "stream"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_KEY_GROUPS_PER_CORE = 64
 
 # The state holds every id ever seen, so it belongs on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -131,13 +132,26 @@ def thinned(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame
     Stateful operators other than aggregates send all rows of a key to one task. This step, which has neither
     state nor shuffle, leaves a hot key one row in ten thousand.
     """
+    return stream.mapInArrow(lambda lots: (_greatest(lot, key, order) for lot in lots), stream.schema)
 
-    def greatest(lots: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in lots:
-            ranked = lot.sort_by([(name, "descending") for name in order]) if order else lot
-            yield ranked.take(pc.index_in(ranked[key].unique(), ranked[key]))
 
-    return stream.mapInArrow(greatest, stream.schema)
+def greatest_of_batch(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Of the rows of a whole batch, only the greatest of each key by ``order``. This takes a shuffle but no state.
+
+    Python is called for a group of keys at a time, and holds only a small share of what one core has read.
+    """
+    spark = stream.sparkSession
+    groups = max(_KEY_GROUPS_PER_CORE * spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING)))
+    return (
+        thinned(stream, key, order)
+        .groupBy(F.pmod(F.xxhash64(key), F.lit(groups)))
+        .applyInArrow(lambda rows: _greatest(rows, key, order), stream.schema)
+    )
+
+
+def _greatest(rows: pa.RecordBatch | pa.Table, key: str, order: Sequence[str]) -> pa.RecordBatch | pa.Table:
+    ranked = rows.sort_by([(name, "descending") for name in order]) if order else rows
+    return ranked.take(pc.index_in(ranked[key].unique(), ranked[key]))
 
 
 @contextmanager

@@ -14,10 +14,10 @@ from reelmill.registry import STREAM_QUERIES
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import stream_table
 from reelmill.streaming.catalog import FeedCleaning, LiveGenreSummary
-from reelmill.streaming.job import thinned
+from reelmill.streaming.job import greatest_of_batch, thinned
 from reelmill.streaming.traffic import ClientSessions, KeyValueStore, VisitCounter
 from tests import odd_tables
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 STREAMED_TABLES = {
     "kv_store_job": "api_requests",
@@ -136,6 +136,19 @@ def test_thinning_leaves_the_greatest_row_of_each_key_in_a_lot(spark):
     assert sorted(tuples(thinned(rows, "key", ["id"]))) == [(0, 2998), (1, 2999)]
 
 
+def test_the_greatest_row_of_each_key_is_found_across_the_tasks_of_a_batch(spark):
+    rows = spark.range(3000, numPartitions=5).selectExpr("nullif(id % 3, 2) AS key", "id")
+    assert_same_rows(greatest_of_batch(rows, "key", ["id"]).collect(), [(0, 2997), (1, 2998), (None, 2999)])
+
+
+def test_the_genre_summary_keeps_its_state_without_calling_python_for_each_movie(spark, tmp_path):
+    inbox, job = Inbox(tmp_path, "movie_feed"), LiveGenreSummary(spark, str(tmp_path / "job"))
+    inbox.deliver([(1, NOON, '{"id":1,"name":"a","score":7}')])
+    query = job.start(inbox.stream(spark))
+    query.awaitTermination()
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path):
     inbox, job = Inbox(tmp_path, "api_requests"), VisitCounter(spark, str(tmp_path / "job"))
     inbox.deliver([visit(1, 0)], modified_at=NOON)
@@ -202,6 +215,27 @@ def test_a_revision_leaves_no_trace_of_the_earlier_version(spark, tmp_path):
     assert tuples(job.catch_up(inbox.stream(spark))) == [("kept", 2, 7.2, 0.141)]
 
 
+def test_the_genre_summary_is_right_after_every_batch_of_revisions_copies_and_odd_messages(spark, tmp_path):
+    def revision(number):
+        return number, NOON, f'{{"id":1,"name":"a","score":{number},"category":"all/all/only{number}"}}'
+
+    # These incomplete and cut-off payloads are made up for this test.
+    odd = [None, "", '{"na', '{"name":"a","score":7}', '{"id":" ","name":"a","score":7}', '{"id":1,"name":"a"}']
+    batches = [
+        [[revision(2), (20, NOON, '{"id":2,"name":"a","score":7}')]],
+        [[revision(5)], [revision(3)], [revision(6)], [revision(6)]],
+        [[revision(6)], [revision(6)]],
+        [[revision(4)], [(number, NOON, payload) for number, payload in enumerate(odd, 30)]],
+        [[]],
+        [[revision(7)], [revision(1)]],
+    ]
+    inbox, job = Inbox(tmp_path, "movie_feed"), LiveGenreSummary(spark, str(tmp_path / "job"))
+    for files in batches:
+        for rows in files:
+            inbox.deliver(rows)
+        assert_matches_sql(job.catch_up(inbox.stream(spark)), inbox.data_dir, definition("stream_genre_summary"))
+
+
 def test_bad_messages_are_quarantined_with_their_payload(spark, tmp_path):
     inbox, job = Inbox(tmp_path, "movie_feed"), FeedCleaning(spark, str(tmp_path / "job"))
     # The cut-off payload is made up for this test.
