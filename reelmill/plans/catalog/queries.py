Shuffle only title and year for similar_title_pairs

Symptom: similar_title_pairs shuffled 247 MB for a catalog of 61 MB.
Evidence: Picking each movie's latest record took 66 MB of that, with rating, genres and votes, which the pairs never use.
Fix: catalog_latest_records takes the fields to keep, all by default, and the query asks for id, title and year.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 774 -> 578 s, shuffle 2.53 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2498 -> 1727 s, shuffle 16.46 -> 5.12 GB, spill 8.19 -> 0.00 GB, read 2.29 -> 1.95 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 1141 -> 235 MB; with hot keys, at 1 GB of input CPU 752 -> 882 s, shuffle 2.55 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -4,6 +4,8 @@ Jobs write to the ``folder`` that they are given, or else to a new one under ``s
 return what they read back from it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import profile
@@ -22,7 +24,7 @@ from reelmill.plans.catalog import (
     repairs,
     reports,
 )
-from reelmill.plans.catalog.mapping import PARTS
+from reelmill.plans.catalog.mapping import FIELDS, PARTS
 from reelmill.session import connect_object_store
 from reelmill.sources.datasets import publish
 from reelmill.sources.files import join_path, new_work_folder
@@ -229,9 +231,9 @@ def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.genre_keywords(spread(_movies(spark, data_dir, "summary")))
 
 
-def catalog_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_latest_records(spark: SparkSession, data_dir: str, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One current record per movie, out of its repeated crawls."""
-    return history.latest_records(_movies(spark, data_dir, *history.CRAWL_COLUMNS))
+    return history.latest_records(_movies(spark, data_dir, *history.CRAWL_COLUMNS), fields=fields)
 
 
 def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +256,7 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies probably listed twice: the same year, and titles at most one character apart."""
-    return duplicates.similar_titles(catalog_latest_records(spark, data_dir))
+    return duplicates.similar_titles(catalog_latest_records(spark, data_dir, fields=["movie_id", "title", "year"]))
 
 
 def movie_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

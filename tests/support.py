@@ -64,6 +64,19 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
+def shuffled_bytes(spark, action):
+    """The bytes that Spark writes to shuffle files during an action."""
+
+    def total():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
 def physical_plan(rows):
     """The plan of a DataFrame as text."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

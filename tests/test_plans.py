@@ -1,11 +1,13 @@
 """The plans keep the shape that lets them scale: narrow scans, early limits and few shuffles."""
 
+import random
 import re
 
 import pytest
 
 from reelmill.registry import QUERIES
-from tests.support import largest_task_share, physical_plan
+from tests import odd_tables
+from tests.support import largest_task_share, physical_plan, shuffled_bytes
 
 COLUMNS_READ = {
     "genre_summary": {"name", "score", "category"},
@@ -40,6 +42,20 @@ def test_nothing_is_shuffled(plan, name):
     assert "Exchange" not in plan(name)
 
 
+@pytest.mark.parametrize("name", ["similar_title_pairs"])
+def test_genres_are_not_shuffled_where_they_play_no_part(spark, tmp_path_factory, name):
+    def shuffled(genre_bytes):
+        chance = random.Random(1)
+        crawl = [
+            (row, str(row), f"title {row}" * 2, "7", chance.randbytes(genre_bytes).hex(), "2001", "1", None, None)
+            for row in range(200)
+        ]
+        data_dir = odd_tables.write_all(tmp_path_factory.mktemp("crawl"), {"movies_raw": crawl, "catalog_files": []})
+        return shuffled_bytes(spark, lambda: QUERIES[name](spark, data_dir).collect())
+
+    assert shuffled(genre_bytes=1000) < 1.1 * shuffled(genre_bytes=1)
+
+
 @pytest.mark.parametrize("name", ["genre_top_three", "column_top_values", "genre_keywords", "top_words_per_file"])
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
