Find similar_title_pairs among titles that share a half

Symptom: similar_title_pairs shuffled 227 MB for a catalog of 61 MB.
Evidence: One row per character of every title took 92 MB, and the table of spellings was shuffled four more times at about 18 MB each.
Fix: Compare titles within small groups that share their first or second half, and carry the texts with the matches. Only very long titles and crowded groups still take a row per character, so every pair is found.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 774 -> 578 s, shuffle 2.53 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2498 -> 1727 s, shuffle 16.46 -> 5.12 GB, spill 8.19 -> 0.00 GB, read 2.29 -> 1.95 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 1141 -> 235 MB; with hot keys, at 1 GB of input CPU 752 -> 882 s, shuffle 2.55 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.lookup import Lookup
+from reelmill.operators.ranking import top_per_group
 from reelmill.operators.staging import checkpointed
 
+# Comparing the texts of a group costs the square of their number and of their length, so both are bounded.
+_LARGEST_GROUP = 100
+_LONGEST_TEXT = 200
+
+_SPELLING = ("spelling", "blocks", "text")
+_LINK = [f"{name}_{side}" for name in _SPELLING for side in "ab"]
+
 
 def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFrame:
     """All pairs of records in one ``scope`` whose ``text`` is equal or one code point apart.
@@ -13,9 +21,9 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
     ``records`` has a unique ``id``, a ``scope`` and a non-empty ``text``. The result has ``id_a`` below
     ``id_b``, ``scope`` and ``distance``.
 
-    Records are never compared with each other. Distinct spellings are joined on keys that only true
-    matches share, and then replaced by their records. The records of a spelling are split into blocks of
-    about ``block_size``, so that the pairs of a very common one are written by many tasks.
+    Records are never compared with each other. Distinct spellings are matched, and then replaced by their
+    records. The records of a spelling are split into blocks of about ``block_size``, so that the pairs of a
+    very common one are written by many tasks.
     """
     spellings = checkpointed(
         records.groupBy("scope", "text")
@@ -24,13 +32,14 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
         .withColumn("spelling", F.monotonically_increasing_id())
     )
     repeated = spellings.where(F.col("records") > 1).selectExpr(
-        *[f"{name} AS {name}_{side}" for name in ("spelling", "blocks") for side in "ab"], "scope", "0 AS distance"
+        *[f"{name} AS {name}_{side}" for name in _SPELLING for side in "ab"], "scope", "0 AS distance"
     )
     links = checkpointed(_spellings_one_edit_apart(spellings).unionByName(repeated))
 
-    linked = links.select(F.explode(F.array("spelling_a", "spelling_b")).alias("spelling")).distinct()
+    sides = [F.struct(*[F.col(f"{name}_{side}").alias(name) for name in _SPELLING]) for side in "ab"]
+    linked = links.select("scope", F.inline(F.array(*sides))).distinct()
     members = checkpointed(
-        Lookup(spellings.join(linked, "spelling", "semi"), ["scope", "text"])
+        Lookup(linked, ["scope", "text"])
         .join_onto(records)
         .select("spelling", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "id")
     )
@@ -41,6 +50,48 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
 
 
 def _spellings_one_edit_apart(spellings: DataFrame) -> DataFrame:
+    """Spellings that share a half are compared directly, which shuffles each of them three times at most.
+
+    Long ones, and those with a half that very many share, are matched by variants, at one row per character.
+    """
+    halves = _halves(spellings.select("scope", *_SPELLING).where(F.length("text") <= _LONGEST_TEXT))
+    # One row too many shows that a half is crowded, so a hot one never gathers in a task.
+    groups = checkpointed(
+        top_per_group(halves, "half", ["spelling"], _LARGEST_GROUP + 1, "rank")
+        .withColumn("sharers", F.collect_list(F.struct("scope", *_SPELLING)).over(Window.partitionBy("half")))
+        .where((F.col("rank") == 1) & (F.size("sharers") > 1))
+        .select("half", "sharers")
+    )
+    is_crowded = F.size("sharers") > _LARGEST_GROUP
+    crowded = Lookup(groups.where(is_crowded).select("half"), ["half"]).join_onto(halves, "semi").drop("half")
+    # Texts of exactly this length take both ways, since their matches may be shorter or longer.
+    long = spellings.select("scope", *_SPELLING).where(F.length("text") >= _LONGEST_TEXT)
+    others = checkpointed(crowded.unionByName(long).distinct())
+    matches = _matches_in_groups(groups.where(~is_crowded)).unionByName(_matches_by_variants(others))
+    return matches.selectExpr(*_LINK, "scope_a AS scope", "1 AS distance").distinct()
+
+
+def _halves(spellings: DataFrame) -> DataFrame:
+    """Every spelling with each ``half`` that it may have in common with a match.
+
+    One edit leaves the first or the second half of the shorter text intact. So a text is cut as for its own
+    length and as for one less, unless no text is that short.
+    """
+    text, length = F.col("text"), F.length("text")
+    lengths = (length, F.greatest(length - 1, F.lit(spellings.agg(F.min(length)).first()[0])))
+    starts = [F.concat_ws("<", "scope", F.left(text, F.floor(size / 2))) for size in lengths]
+    ends = [F.concat_ws(">", "scope", F.right(text, F.ceil(size / 2))) for size in lengths]
+    return spellings.withColumn("half", F.explode(F.array_distinct(F.array(*starts, *ends))))
+
+
+def _matches_in_groups(groups: DataFrame) -> DataFrame:
+    """Every two ``sharers`` of a group that are one edit apart."""
+    a, b = (F.inline("sharers").alias(*[f"{name}_{side}" for name in ("scope", *_SPELLING)]) for side in "ab")
+    pairs = groups.select("sharers", a).select("*", b).drop("sharers")
+    return pairs.where("spelling_a < spelling_b AND scope_a = scope_b AND levenshtein(text_a, text_b, 1) = 1")
+
+
+def _matches_by_variants(spellings: DataFrame) -> DataFrame:
     """Two texts differ by a replacement if they are equal without the same position, and by an insertion
     if one without some position equals the other."""
     # Distinct spellings share a variant only by being close, so a hot spelling makes no hot key here.
@@ -61,7 +112,7 @@ def _spellings_one_edit_apart(spellings: DataFrame) -> DataFrame:
         matches.join(_suffixed(spellings, "a"), "spelling_a")
         .join(_suffixed(spellings, "b"), "spelling_b")
         .where((F.col("scope_a") == F.col("scope_b")) & ((rest_a == rest_b) | (rest_a == F.col("text_b"))))
-        .selectExpr("spelling_a", "spelling_b", "blocks_a", "blocks_b", "scope_a AS scope", "1 AS distance")
+        .drop("position")
     )
 
 
@@ -79,7 +130,7 @@ def _variants(spellings: DataFrame) -> DataFrame:
     moved_back = F.bit_xor(moved.bitwiseXOR(in_place)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     key = F.xxhash64("scope", all_moved.bitwiseXOR(moved_back).bitwiseXOR(in_place))
     return (
-        spellings.repartition("spelling")
+        _dealt_by(spellings, "spelling")
         .select("spelling", "scope", F.posexplode(characters_and_end).alias("index", "character"))
         .select(key.alias("key"), F.when(character.isNotNull(), index).alias("position"), "spelling")
     )
@@ -89,9 +140,12 @@ def _with_members(links: DataFrame, members: DataFrame, side: str) -> DataFrame:
     """One row per link and record of its spelling on that side."""
     keys = [f"spelling_{side}", f"block_{side}"]
     by_block = links.withColumn(f"block_{side}", F.explode(F.sequence(F.lit(0), F.col(f"blocks_{side}") - 1)))
-    # A fixed number keeps Spark from merging partitions that are small now and large after the join.
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return by_block.repartition(partitions, *keys).join(_suffixed(members, side), keys)
+    return _dealt_by(by_block, *keys).join(_suffixed(members, side), keys)
+
+
+def _dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """A fixed number keeps Spark from merging partitions that are small now and large after the next step."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _suffixed(rows: DataFrame, side: str) -> DataFrame:
