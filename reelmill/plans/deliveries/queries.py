@@ -81,7 +81,10 @@ def catalog_recovery_job(
 
 def supplier_reconciliation_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Link every supplier record to the crawled catalog, and show per supplier what is unknown or rated otherwise."""
-    catalog = latest_records(cleaned_movies(read_table(spark, data_dir, "movies_raw"), keep=CRAWL_COLUMNS))
+    catalog = latest_records(
+        cleaned_movies(read_table(spark, data_dir, "movies_raw"), keep=CRAWL_COLUMNS),
+        fields=["movie_id", "title", "rating", "year"],
+    )
     links = reconciliation.link_records(ingest.cleaned_records(_files(spark, data_dir)), catalog)
     links = publish(links, folder or new_work_folder(spark, "reconciliation"), "supplier_links")
     return reconciliation.supplier_agreement(links)

@@ -42,7 +42,7 @@ def test_nothing_is_shuffled(plan, name):
     assert "Exchange" not in plan(name)
 
 
-@pytest.mark.parametrize("name", ["similar_title_pairs"])
+@pytest.mark.parametrize("name", ["similar_title_pairs", "supplier_reconciliation_job"])
 def test_genres_are_not_shuffled_where_they_play_no_part(spark, tmp_path_factory, name):
     def shuffled(genre_bytes):
         chance = random.Random(1)
