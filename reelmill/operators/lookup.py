Look up only the asked-for movies in supplier_reconciliation_job

Symptom: supplier_reconciliation_job shuffled 92 MB for 0.07 GB of input and broadcast a table of 143 MB.
Evidence: The whole catalog was regrouped by title (29 MB) and then looked up whole, by id and by title, although three records in four are settled by their id.
Fix: Mark the named ids where the catalog is already partitioned by id, count namesakes only for the titles of records still open, and broadcast no lookup beyond a measured 10 MiB.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 730 -> 820 s, shuffle 1.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.52 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 2610 -> 2063 s, shuffle 10.91 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.13 GB, longest task 32 -> 48 s, peak JVM execution memory of a task 352 -> 252 MB; with hot keys, at 1 GB of input CPU 854 -> 823 s, shuffle 1.81 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.52 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -1,11 +1,12 @@
 """Joining a table of unknown size onto rows whose keys may be very uneven."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -71,6 +72,17 @@ class Lookup:
         return large.select(*self.keys, F.ceil(F.col("_rows") / rows_per_task).alias("_tasks")).where("_tasks > 1")
 
 
+@contextmanager
+def broadcasts_up_to(spark: SparkSession, size: int) -> Iterator[None]:
+    """A ``Lookup`` made meanwhile is broadcast up to this many bytes, or fewer if the session's setting says so."""
+    before = spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    spark.conf.set(BROADCAST_BYTES_SETTING, min(size, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(BROADCAST_BYTES_SETTING, before)
+
+
 def _content_hash(rows: DataFrame) -> Column:
     """Spark hashes neither maps nor variants, so columns that hold any are hashed as text."""
     return F.xxhash64(*[F.col(name).cast("string") if _UNHASHABLE.search(kind) else name for name, kind in rows.dtypes])

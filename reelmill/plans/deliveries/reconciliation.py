@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.lookup import Lookup
+from reelmill.operators.lookup import Lookup, broadcasts_up_to
+from reelmill.operators.ranking import top_per_group
 from reelmill.operators.staging import checkpointed
 from reelmill.plans.catalog.duplicates import title_key
 
 OUTCOMES = ("by_id", "by_title", "ambiguous", "unmatched")
 
+# Every table that is looked up here grows with the input, so none is broadcast beyond Spark's own default size.
+_BROADCAST_BYTES = 10 << 20
+
 
 def link_records(records: DataFrame, latest_records: DataFrame) -> DataFrame:
     """Every cleaned record, with its ``file_id`` and ``path``, beside the catalog's movie that it is about.
@@ -18,27 +22,23 @@ def link_records(records: DataFrame, latest_records: DataFrame) -> DataFrame:
     """
     supplier = F.get(F.split("path", "/"), 1).alias("supplier")
     records = checkpointed(records.select("file_id", supplier, "movie_id", "rating", title_key()))
-    movie = F.struct("movie_id", "rating").alias("same_id")
-    movies = checkpointed(latest_records.select("movie_id", movie, title_key()))
-    titles = (
-        movies.where(F.col("title_key").isNotNull())
-        .groupBy("title_key")
-        .agg(F.count("*").alias("namesakes"), F.min("same_id").alias("same_title"))
-    )
-    linked = Lookup(movies.drop("title_key"), ["movie_id"]).join_onto(records, "left")
-    linked = Lookup(titles, ["title_key"]).join_onto(linked, "left", keys_from=records)
+    # The latest records come partitioned by id, so marking those that a supplier names does not shuffle them again.
+    named = _distinct_keys(records, "movie_id").withColumn("same_id", F.lit(True))
+    movies = latest_records.select("movie_id", F.col("rating").alias("catalog_rating"), title_key())
+    movies = checkpointed(movies.join(named.hint("merge"), "movie_id", "left"))
+    with broadcasts_up_to(records.sparkSession, _BROADCAST_BYTES):
+        linked = _with_namesakes(_linked_by_id(records, movies), movies)
 
-    namesakes = F.col("namesakes")
-    outcome = F.when(F.isnotnull("same_id"), "by_id").when(namesakes == 1, "by_title").when(namesakes > 1, "ambiguous")
-    match = F.coalesce("same_id", F.when(namesakes == 1, F.col("same_title")))
+    same_id, namesakes = F.col("same_id"), F.col("namesakes")
+    outcome = F.when(same_id, "by_id").when(namesakes == 1, "by_title").when(namesakes > 1, "ambiguous")
     return linked.select(
         "file_id",
         "supplier",
         outcome.otherwise("unmatched").alias("outcome"),
         F.col("movie_id").alias("supplier_movie_id"),
-        match["movie_id"].alias("movie_id"),
+        F.when(same_id, F.col("movie_id")).when(namesakes == 1, F.col("namesake_id")).alias("movie_id"),
         F.col("rating").alias("supplier_rating"),
-        match["rating"].alias("catalog_rating"),
+        F.when(namesakes == 1, F.col("namesake_rating")).otherwise(F.col("catalog_rating")).alias("catalog_rating"),
     )
 
 
@@ -51,3 +51,31 @@ def supplier_agreement(links: DataFrame) -> DataFrame:
         F.count_if(gap > 0).alias("rating_conflicts"),
         F.avg(gap).alias("mean_rating_gap"),
     )
+
+
+def _linked_by_id(records: DataFrame, movies: DataFrame) -> DataFrame:
+    """Records with ``same_id`` and ``catalog_rating`` if their id is known. Only the others keep a ``title_key``."""
+    linked = Lookup(movies.where("same_id").drop("title_key"), ["movie_id"]).join_onto(records, "left")
+    return checkpointed(linked.withColumn("title_key", F.when(F.isnull("same_id"), F.col("title_key"))))
+
+
+def _with_namesakes(records: DataFrame, movies: DataFrame) -> DataFrame:
+    """Records with the number of ``namesakes`` that have their ``title_key``, and the id and rating of a single one.
+
+    Only the titles that some record asks for are counted, and records without a key pass by the join.
+    """
+    has_title = F.isnotnull("title_key")
+    wanted = Lookup(_distinct_keys(records, "title_key"), ["title_key"])
+    candidates = checkpointed(wanted.join_onto(movies.where(has_title).drop("same_id"), "semi"))
+    titles = candidates.groupBy("title_key").agg(
+        F.count("*").alias("namesakes"),
+        F.min("movie_id").alias("namesake_id"),
+        F.min("catalog_rating").alias("namesake_rating"),
+    )
+    linked = Lookup(titles, ["title_key"]).join_onto(records.where(has_title), "left")
+    return linked.unionByName(records.where(~has_title), allowMissingColumns=True)
+
+
+def _distinct_keys(records: DataFrame, key: str) -> DataFrame:
+    """Each key once. A merge join sorts them anyway, and ``distinct`` would hold a hash table beside that sort."""
+    return top_per_group(records.select(key).dropna(), key, [key], 1, "rank").drop("rank")

@@ -10,13 +10,24 @@ from statistics import fmean
 import pytest
 
 from reelmill.operators.column_matching import match_in_schema
+from reelmill.operators.lookup import BROADCAST_BYTES_SETTING
+from reelmill.plans.catalog.history import latest_records
 from reelmill.plans.catalog.mapping import MOVIES, ColumnMapping
-from reelmill.plans.deliveries import ingest, inspection, queries
+from reelmill.plans.deliveries import ingest, inspection, queries, reconciliation
 from reelmill.sources.delivered import read_landing_folder
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, frame, largest_task_share, physical_plan, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    largest_task_share,
+    physical_plan,
+    run_sql,
+    settings,
+    shuffled_bytes,
+    tuples,
+)
 
 FILES_SCHEMA = "file_id bigint, path string, content string"
 
@@ -278,3 +289,44 @@ def test_reconciliation_accounts_for_every_stored_record(spark, odd_dir, as_if_l
     rows = queries.supplier_reconciliation_job(spark, odd_dir).collect()
     stored = sum(entry.cleaned_count for entry in queries.catalog_consolidation(spark, odd_dir).collect())
     assert sum(row.record_count for row in rows) == sum(sum(row[2:6]) for row in rows) == stored
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_linking_keeps_repeated_records_and_those_with_nulls(spark, request, is_large):
+    def linked(records, movies):
+        schema = "movie_id string, title string, year int, rating double"
+        records = frame(spark, schema, records).selectExpr("*", "1 AS file_id", "'in/acme' AS path")
+        return reconciliation.link_records(records, frame(spark, schema, movies)).drop("file_id", "supplier").collect()
+
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    movies = [("1", "One", 2001, 7.0), ("2", "Twin", 2001, 6.0), ("3", "twin", 2001, 5.0), ("4", " ", 2001, None)]
+    cases = 2 * [
+        (("1", "Twin", 2001, 1.0), ("by_id", "1", "1", 1.0, 7.0)),
+        (("2", None, None, 2.0), ("by_id", "2", "2", 2.0, 6.0)),
+        (("4", "One", 2001, 3.0), ("by_id", "4", "4", 3.0, None)),
+        ((None, "ONE", 2001, None), ("by_title", None, "1", None, 7.0)),
+        (("9", "Twin", 2001, 5.0), ("ambiguous", "9", None, 5.0, None)),
+        (("9", "One", 2002, 6.0), ("unmatched", "9", None, 6.0, None)),
+        (("", "", 2001, 7.0), ("unmatched", "", None, 7.0, None)),
+        ((None, None, None, None), ("unmatched", None, None, None, None)),
+    ]
+    records, links = zip(*cases)
+    assert_same_rows(linked(records, movies), links)
+    assert [link.outcome for link in linked(records, [])] == ["unmatched"] * len(records)
+    assert linked([], movies) == []
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [(1 << 20, 1), (-1, 2)])
+def test_titles_that_no_record_asks_for_are_not_regrouped(spark, broadcast_bytes, shuffles):
+    def shuffled(title_length):
+        title = f"left(sha2(string(id), 512), {title_length}) AS title"
+        movies = spark.range(5000).selectExpr("string(id) AS movie_id", title, "2001 AS year", "7D AS rating")
+        catalog = latest_records(movies.selectExpr("*", "1 AS crawled_at", "1 AS row_id"), fields=movies.columns)
+        records = movies.where("movie_id < 50").selectExpr(
+            "1 AS file_id", "'in/acme' AS path", "nullif(movie_id, '7') AS movie_id", "title", "year", "rating"
+        )
+        with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+            return shuffled_bytes(spark, lambda: reconciliation.link_records(records, catalog).collect())
+
+    assert shuffled(title_length=120) - shuffled(title_length=20) < (shuffles + 0.5) * 5000 * 100
