Return each pair of similar_title_pairs only once

Symptom: similar_title_pairs could list two titles twice if they differ by an inserted character.
Evidence: Titles that share both a crowded and an uncrowded half are found in two ways, which ordered the pair differently. A test with two such pairs gave three rows.
Fix: Put the longer title first in both ways, so that the repeat is recognised.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 774 -> 578 s, shuffle 2.53 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2498 -> 1727 s, shuffle 16.46 -> 5.12 GB, spill 8.19 -> 0.00 GB, read 2.29 -> 1.95 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 1141 -> 235 MB; with hot keys, at 1 GB of input CPU 752 -> 882 s, shuffle 2.55 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -85,10 +85,11 @@ def _halves(spellings: DataFrame) -> DataFrame:
 
 
 def _matches_in_groups(groups: DataFrame) -> DataFrame:
-    """Every two ``sharers`` of a group that are one edit apart."""
+    """Every two ``sharers`` of a group that are one edit apart. The longer comes first, as in matches by variants."""
     a, b = (F.inline("sharers").alias(*[f"{name}_{side}" for name in ("scope", *_SPELLING)]) for side in "ab")
     pairs = groups.select("sharers", a).select("*", b).drop("sharers")
-    return pairs.where("spelling_a < spelling_b AND scope_a = scope_b AND levenshtein(text_a, text_b, 1) = 1")
+    pairs = pairs.where("if(length(text_a) = length(text_b), spelling_a < spelling_b, length(text_a) > length(text_b))")
+    return pairs.where("scope_a = scope_b AND levenshtein(text_a, text_b, 1) = 1")
 
 
 def _matches_by_variants(spellings: DataFrame) -> DataFrame:
