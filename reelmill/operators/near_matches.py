@@ -1,6 +1,6 @@
 """An exact self-join on an edit distance of at most one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.lookup import Lookup
@@ -11,37 +11,37 @@ from reelmill.operators.staging import checkpointed
 _LARGEST_GROUP = 100
 _LONGEST_TEXT = 200
 
-_SPELLING = ("spelling", "blocks", "text")
-_LINK = [f"{name}_{side}" for name in _SPELLING for side in "ab"]
+_HALF = ["scope", "is_start", "half"]
 
 
 def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFrame:
     """All pairs of records in one ``scope`` whose ``text`` is equal or one code point apart.
 
-    ``records`` has a unique ``id``, a ``scope`` and a non-empty ``text``. The result has ``id_a`` below
-    ``id_b``, ``scope`` and ``distance``.
+    ``records`` has a unique ``id``, a ``scope`` and a non-empty ``text``, and is read several times. The result
+    has ``id_a`` below ``id_b``, ``scope`` and ``distance``.
 
     Records are never compared with each other. Distinct spellings are matched, and then replaced by their
     records. The records of a spelling are split into blocks of about ``block_size``, so that the pairs of a
     very common one are written by many tasks.
     """
-    spellings = checkpointed(
-        records.groupBy("scope", "text")
-        .agg(F.count("*").alias("records"), F.ceil(F.count("*") / block_size).alias("blocks"))
-        .sortWithinPartitions("text", "scope")
-        .withColumn("spelling", F.monotonically_increasing_id())
-    )
-    repeated = spellings.where(F.col("records") > 1).selectExpr(
-        *[f"{name} AS {name}_{side}" for name in _SPELLING for side in "ab"], "scope", "0 AS distance"
+    records = records.dropna(subset=["scope", "text"])
+    sides = [
+        F.struct(F.col(f"text_{side}").alias("text"), F.ceil(F.col(f"records_{side}") / block_size).alias("blocks"))
+        for side in "ab"
+    ]
+    links = checkpointed(
+        _close_spellings(records)
+        .select("scope", F.least(*sides).alias("a"), F.greatest(*sides).alias("b"))
+        .selectExpr("scope", "a.text AS text_a", "a.blocks AS blocks_a", "b.text AS text_b", "b.blocks AS blocks_b")
+        .distinct()
+        .withColumn("distance", (F.col("text_a") != F.col("text_b")).cast("int"))
     )
-    links = checkpointed(_spellings_one_edit_apart(spellings).unionByName(repeated))
 
-    sides = [F.struct(*[F.col(f"{name}_{side}").alias(name) for name in _SPELLING]) for side in "ab"]
-    linked = links.select("scope", F.inline(F.array(*sides))).distinct()
+    linked = links.selectExpr("scope", "stack(2, text_a, blocks_a, text_b, blocks_b) AS (text, blocks)").distinct()
     members = checkpointed(
         Lookup(linked, ["scope", "text"])
         .join_onto(records)
-        .select("spelling", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "id")
+        .select("scope", "text", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "id")
     )
     pairs = _with_members(_with_members(links, members, "a"), members, "b")
     return pairs.where((F.col("distance") == 1) | (F.col("id_a") < F.col("id_b"))).select(
@@ -49,47 +49,74 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
     )
 
 
-def _spellings_one_edit_apart(spellings: DataFrame) -> DataFrame:
-    """Spellings that share a half are compared directly, which shuffles each of them three times at most.
+def _close_spellings(records: DataFrame) -> DataFrame:
+    """Every two spellings one edit apart, and every repeated one with itself, with their numbers of ``records``.
 
-    Long ones, and those with a half that very many share, are matched by variants, at one row per character.
+    Texts that share a half are compared directly, which shuffles each of them three times at most. Long ones, and
+    those with a half that very many share, are matched by variants, at one row per character. A match may come
+    several times, and either way round.
     """
-    halves = _halves(spellings.select("scope", *_SPELLING).where(F.length("text") <= _LONGEST_TEXT))
+    halves = _halves(records.where(F.length("text") <= _LONGEST_TEXT))
     # One row too many shows that a half is crowded, so a hot one never gathers in a task.
     groups = checkpointed(
-        top_per_group(halves, "half", ["spelling"], _LARGEST_GROUP + 1, "rank")
-        .withColumn("sharers", F.collect_list(F.struct("scope", *_SPELLING)).over(Window.partitionBy("half")))
-        .where((F.col("rank") == 1) & (F.size("sharers") > 1))
-        .select("half", "sharers")
+        top_per_group(halves, _HALF, ["rest"], _LARGEST_GROUP + 1, "rank")
+        .withColumn("rests", F.collect_list("rest").over(Window.partitionBy(_HALF)))
+        .where((F.col("rank") == 1) & (F.size("rests") > 1))
+        .select(*_HALF, "rests")
     )
-    is_crowded = F.size("sharers") > _LARGEST_GROUP
-    crowded = Lookup(groups.where(is_crowded).select("half"), ["half"]).join_onto(halves, "semi").drop("half")
+    is_crowded = F.size("rests") > _LARGEST_GROUP
+    crowded = Lookup(groups.where(is_crowded).select(_HALF), _HALF).join_onto(halves, "semi")
     # Texts of exactly this length take both ways, since their matches may be shorter or longer.
-    long = spellings.select("scope", *_SPELLING).where(F.length("text") >= _LONGEST_TEXT)
-    others = checkpointed(crowded.unionByName(long).distinct())
+    long = records.where(F.length("text") >= _LONGEST_TEXT)
+    others = checkpointed(
+        _spellings(crowded, _HALF)
+        .unionByName(_spellings(long, ["scope"]))
+        .distinct()
+        .sortWithinPartitions("text", "scope")
+        .withColumn("spelling", F.monotonically_increasing_id())
+    )
     matches = _matches_in_groups(groups.where(~is_crowded)).unionByName(_matches_by_variants(others))
-    return matches.selectExpr(*_LINK, "scope_a AS scope", "1 AS distance").distinct()
+    alike = others.selectExpr("scope", *[f"{name} AS {name}_{side}" for name in ("text", "records") for side in "ab"])
+    return matches.unionByName(alike).where("text_a != text_b OR records_a > 1")
 
 
-def _halves(spellings: DataFrame) -> DataFrame:
-    """Every spelling with each ``half`` that it may have in common with a match.
+def _spellings(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Every text with its number of ``records``, given rows that hold a record once per value of the keys."""
+    return rows.groupBy(*keys, "text").agg(F.count("*").alias("records")).select("scope", "text", "records")
+
+
+def _halves(records: DataFrame) -> DataFrame:
+    """Every record with each ``half`` of its text that it may have in common with a match, and the ``rest``.
 
     One edit leaves the first or the second half of the shorter text intact. So a text is cut as for its own
     length and as for one less, unless no text is that short.
     """
     text, length = F.col("text"), F.length("text")
-    lengths = (length, F.greatest(length - 1, F.lit(spellings.agg(F.min(length)).first()[0])))
-    starts = [F.concat_ws("<", "scope", F.left(text, F.floor(size / 2))) for size in lengths]
-    ends = [F.concat_ws(">", "scope", F.right(text, F.ceil(size / 2))) for size in lengths]
-    return spellings.withColumn("half", F.explode(F.array_distinct(F.array(*starts, *ends))))
+
+    def cut(size: Column, is_start: bool) -> Column:
+        half, rest = (F.left, F.right) if is_start else (F.right, F.left)
+        parts = half(text, size).alias("half"), rest(text, length - size).alias("rest")
+        return F.struct(F.lit(is_start).alias("is_start"), *parts)
+
+    lengths = (length, F.greatest(length - 1, F.lit(records.agg(F.min(length)).first()[0])))
+    starts = [cut(F.floor(size / 2), is_start=True) for size in lengths]
+    ends = [cut(F.ceil(size / 2), is_start=False) for size in lengths]
+    return records.select("*", F.inline(F.array_distinct(F.array(*starts, *ends))))
 
 
 def _matches_in_groups(groups: DataFrame) -> DataFrame:
-    """Every two ``sharers`` of a group that are one edit apart. The longer comes first, as in matches by variants."""
-    a, b = (F.inline("sharers").alias(*[f"{name}_{side}" for name in ("scope", *_SPELLING)]) for side in "ab")
-    pairs = groups.select("sharers", a).select("*", b).drop("sharers")
-    pairs = pairs.where("if(length(text_a) = length(text_b), spelling_a < spelling_b, length(text_a) > length(text_b))")
-    return pairs.where("scope_a = scope_b AND levenshtein(text_a, text_b, 1) = 1")
+    """Every two spellings of a group whose ``rests`` are one edit apart at most. A group holds all their records."""
+    pairs = (
+        groups.withColumn("different", F.array_distinct("rests"))
+        .withColumn("rest_a", F.explode("different"))
+        .withColumn("rest_b", F.explode("different"))
+        .where("rest_a <= rest_b AND levenshtein(rest_a, rest_b, 1) >= 0")
+    )
+    return pairs.selectExpr(
+        "scope",
+        *[f"if(is_start, half || rest_{side}, rest_{side} || half) AS text_{side}" for side in "ab"],
+        *[f"size(rests) - size(array_remove(rests, rest_{side})) AS records_{side}" for side in "ab"],
+    )
 
 
 def _matches_by_variants(spellings: DataFrame) -> DataFrame:
@@ -113,7 +140,7 @@ def _matches_by_variants(spellings: DataFrame) -> DataFrame:
         matches.join(_suffixed(spellings, "a"), "spelling_a")
         .join(_suffixed(spellings, "b"), "spelling_b")
         .where((F.col("scope_a") == F.col("scope_b")) & ((rest_a == rest_b) | (rest_a == F.col("text_b"))))
-        .drop("position")
+        .selectExpr("scope_a AS scope", "text_a", "text_b", "records_a", "records_b")
     )
 
 
@@ -139,9 +166,9 @@ def _variants(spellings: DataFrame) -> DataFrame:
 
 def _with_members(links: DataFrame, members: DataFrame, side: str) -> DataFrame:
     """One row per link and record of its spelling on that side."""
-    keys = [f"spelling_{side}", f"block_{side}"]
+    keys = ["scope", f"text_{side}", f"block_{side}"]
     by_block = links.withColumn(f"block_{side}", F.explode(F.sequence(F.lit(0), F.col(f"blocks_{side}") - 1)))
-    return _dealt_by(by_block, *keys).join(_suffixed(members, side), keys)
+    return _dealt_by(by_block, *keys).join(_suffixed(members, side).withColumnRenamed(f"scope_{side}", "scope"), keys)
 
 
 def _dealt_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -19,7 +19,7 @@ def top_rows(rows: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
     return rows.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(rows: DataFrame, key: str, order: Order, count: int, rank: str) -> DataFrame:
+def top_per_group(rows: DataFrame, key: str | list[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of every group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in each task before the shuffle, so a hot group sends ``count`` rows per task.
