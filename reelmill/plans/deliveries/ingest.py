Parse small files in place in supplier_reconciliation_job

Symptom: supplier_reconciliation_job shuffled 67 MB for 0.07 GB of input.
Evidence: 15 MB of that was the text of every delivered file, dealt over all tasks although only a large file can hold one up.
Fix: Files of up to 1 MiB are parsed by the task that reads them. Larger ones are found by a second scan and dealt out as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 730 -> 820 s, shuffle 1.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.52 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 2610 -> 2063 s, shuffle 10.91 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.13 GB, longest task 32 -> 48 s, peak JVM execution memory of a task 352 -> 252 MB; with hot keys, at 1 GB of input CPU 854 -> 823 s, shuffle 1.81 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.52 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -36,6 +36,8 @@ RECOVERIES = Table(
 )
 _OUTCOME = ["status", "raw_count", "cleaned_count", "avg_rating"]
 _RECORD = ["file_id", "file_format", "malformed", *FIELDS]
+# A file of this size is under a hundredth of what a task reads by default, so it cannot hold up a stage.
+_SMALL_FILE_BYTES = 1 << 20
 
 
 def standard_records(files: DataFrame, mapping: ColumnMapping = MOVIES, generate_ids: bool = False) -> DataFrame:
@@ -49,7 +51,8 @@ def standard_records(files: DataFrame, mapping: ColumnMapping = MOVIES, generate
 
 def cleaned_records(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:
     """The ``standard_records`` that pass cleaning, with the ``file_id`` and ``path`` of their file."""
-    return clean(_loadable(matched_parts(files, mapping), generate_ids=False)).select("file_id", "path", *FIELDS)
+    parts = matched_parts(files, mapping, in_place_bytes=_SMALL_FILE_BYTES)
+    return clean(_loadable(parts, generate_ids=False)).select("file_id", "path", *FIELDS)
 
 
 def land(files: DataFrame, folder: str, name: str, mapping: ColumnMapping = MOVIES) -> DataFrame:

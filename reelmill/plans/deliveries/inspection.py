@@ -39,9 +39,9 @@ def inferred_schemas(files: DataFrame) -> DataFrame:
     return columns.select("file_id", position.alias("column_position"), "column_name", "inferred_type", "null_count")
 
 
-def matched_parts(files: DataFrame, mapping: ColumnMapping) -> DataFrame:
+def matched_parts(files: DataFrame, mapping: ColumnMapping, in_place_bytes: int = 0) -> DataFrame:
     """``split_files`` with ``matches``: for each standard field its ``source_column`` and ``match_kind``."""
-    return _with_matches(split_files(files), mapping)
+    return _with_matches(split_files(files, in_place_bytes), mapping)
 
 
 def column_mappings(files: DataFrame, mapping: ColumnMapping = MOVIES) -> DataFrame:

@@ -66,21 +66,23 @@ def file_columns(files: DataFrame) -> DataFrame:
     return _whole(spread(files), F.array(first_csv_record(_text()))).select("file_id", "column_names")
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, in_place_bytes: int = 0) -> DataFrame:
     """Files as parts: ``records`` as text, from number ``first_record`` on, with what is known of the file.
 
     That is its ``file_id``, ``path``, ``file_format``, ``record_count`` and ``column_names``, and for CSV the
     same names as ``header``. The columns of JSON lines are all their outermost keys, in code point order.
 
     The task that reads a file only finds its records and columns. Parts of a few hundred records are then dealt
-    over all tasks, so that parsing their values takes no longer if one file holds most of them.
+    over all tasks, so that parsing their values takes no longer if one file holds most of them. With
+    ``in_place_bytes``, files up to that size stay in the task that read them, which trades their shuffle for a scan.
     """
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(_RECORDS_PER_PART))
-    parts = F.transform(starts, lambda start: F.struct(start, F.slice("records", start + 1, _RECORDS_PER_PART)))
-    whole = _whole(files, csv_records(_text()))
-    cut = whole.select(*whole.drop("records").columns, F.inline(parts).alias("first_record", "records"))
-    return cut.repartition(tasks).withColumn("header", F.when(is_csv(), F.col("column_names")))
+    if in_place_bytes:
+        stays = F.isnull("content") | (F.octet_length("content") <= in_place_bytes)
+        parts = _parts(files.where(stays)).unionByName(_parts(files.where(~stays)).repartition(tasks))
+    else:
+        parts = _parts(files).repartition(tasks)
+    return parts.withColumn("header", F.when(is_csv(), F.col("column_names")))
 
 
 def is_csv() -> Column:
@@ -123,6 +125,13 @@ def _text() -> Column:
     return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
 
 
+def _parts(files: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(_RECORDS_PER_PART))
+    parts = F.transform(starts, lambda start: F.struct(start, F.slice("records", start + 1, _RECORDS_PER_PART)))
+    whole = _whole(files, csv_records(_text()))
+    return whole.select(*whole.drop("records").columns, F.inline(parts).alias("first_record", "records"))
+
+
 def _whole(files: DataFrame, csv_lines: Column) -> DataFrame:
     """Every file with all its ``records``. Without content, its ``record_count`` is null."""
     lines = F.col("lines")

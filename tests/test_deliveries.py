@@ -186,6 +186,23 @@ def test_a_huge_file_is_read_by_all_tasks_and_its_records_get_distinct_ids(spark
     assert records.select("movie_id").distinct().count() == 30_000
 
 
+def test_small_files_are_cleaned_without_a_shuffle(spark):
+    delivered = frame(spark, FILES_SCHEMA, [(number, "a.csv", "title,rate\nNight Train,7") for number in range(50)])
+    assert shuffled_bytes(spark, lambda: ingest.cleaned_records(delivered).collect()) == 0
+
+
+def test_a_large_file_among_small_and_odd_ones_is_cleaned_by_all_tasks_and_no_record_is_lost(spark):
+    title = "Night Train " * 10 + "II"
+    # The cut-off JSON line is made up for this test.
+    small = [(2, "b.json", '{"name":"b","score":6}\n{"na'), (3, None, "title,rate\nc,5\n,5")]
+    odd = [(4, "d.csv", None), (5, "e.csv", ""), (6, "f.csv", "title,rate")]
+    large = (1, "a.csv", "title,rate\n" + f"{title},7\n" * 10_000)
+    records = ingest.cleaned_records(frame(spark, FILES_SCHEMA, [large, *small, *small, *odd]))
+    expected = [(1, "a.csv", title, 7.0, 10_000), (2, "b.json", "b", 6.0, 2), (3, None, "c", 5.0, 2)]
+    assert_same_rows(records.groupBy("file_id", "path", "title", "rating").count().collect(), expected)
+    assert largest_task_share(records) < 0.3
+
+
 def test_only_files_without_an_id_column_get_generated_ids(spark):
     contents = ["title,rate\na,1\na,1", "title,rate\na,1\na,1", "id,title,rate\n007,a,1\n,a,1"]
     delivered = frame(spark, FILES_SCHEMA, [(number, "a.csv", content) for number, content in enumerate(contents)])
