Shuffle the crawl order once in supplier_reconciliation_job

Symptom: Picking each movie's latest record was the largest shuffle of supplier_reconciliation_job, at 48 MB.
Evidence: Each of its 855,247 rows held the crawl time and the row id twice, as the order and again inside the record.
Fix: latest_records keeps both out of the record. The join after it keeps the session's number of partitions, since Spark otherwise merged the smaller ones and a task took 56 MB.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 730 -> 820 s, shuffle 1.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.52 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 2610 -> 2063 s, shuffle 10.91 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.13 GB, longest task 32 -> 48 s, peak JVM execution memory of a task 352 -> 252 MB; with hot keys, at 1 GB of input CPU 854 -> 823 s, shuffle 1.81 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.52 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -19,7 +19,10 @@ def latest_records(movies: DataFrame, keep: Sequence[str] = (), fields: Sequence
     All ``fields`` are shuffled, even if the caller drops them later; ``movie_id`` must be one of them.
     """
     records = movies.where(has_usable_id()).select(*fields, *CRAWL_COLUMNS, *keep)
-    return latest_per_key(records, ["movie_id"], CRAWL_COLUMNS, record_count=F.count("*")).drop("row_id")
+    # The order is shuffled anyway. As figures, its columns stay out of the record, and Spark prunes the unused ones.
+    greatest = {name: F.max(name) for name in CRAWL_COLUMNS}
+    latest = latest_per_key(records, ["movie_id"], CRAWL_COLUMNS, **greatest, record_count=F.count("*"))
+    return latest.select("movie_id", *records.drop("movie_id", "row_id").columns, "record_count")
 
 
 def rating_history(movies: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def link_records(records: DataFrame, latest_records: DataFrame) -> DataFrame:
     # The latest records come partitioned by id, so marking those that a supplier names does not shuffle them again.
     named = _distinct_keys(records, "movie_id").withColumn("same_id", F.lit(True))
     movies = latest_records.select("movie_id", F.col("rating").alias("catalog_rating"), title_key())
-    movies = checkpointed(movies.join(named.hint("merge"), "movie_id", "left"))
+    # Asking for the partitions that they have adds no shuffle, and keeps Spark from merging them into larger sorts.
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    movies = checkpointed(movies.join(named.hint("merge"), "movie_id", "left").repartition(partitions, "movie_id"))
     with broadcasts_up_to(records.sparkSession, _BROADCAST_BYTES):
         linked = _with_namesakes(_linked_by_id(records, movies), movies)
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import datetime
 from statistics import fmean
 
@@ -10,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.definitions import definition
-from reelmill.plans.catalog import cleaning, feed, jobs, queries, reports, summary_history
+from reelmill.plans.catalog import cleaning, feed, history, jobs, queries, reports, summary_history
 from reelmill.plans.catalog.mapping import ColumnMapping
 from reelmill.registry import JOBS, STREAM_QUERIES
 from reelmill.sources.datasets import write_dataset
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import read_table, table_path
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, run_sql, tuples
 
 REPORT_DEFINITIONS = {
     "q1_genre_summary": "genre_summary",
@@ -212,3 +213,20 @@ def test_summary_history_equals_the_summary_of_each_days_rows(spark, odd_dir, tm
     }
     expected = [(genre, day, count, *summaries[genre, day]) for genre, day, count in new_rows]
     assert_same_rows(summary_history.read_history(TableStore(spark, str(tmp_path))).collect(), expected)
+
+
+def test_the_crawl_order_is_not_shuffled_again_inside_the_latest_record(spark, odd_dir):
+    plan = physical_plan(queries.catalog_latest_records(spark, odd_dir).select("movie_id", "title"))
+    (sent,) = re.findall(r"functions=\[partial_.*?\]", plan)
+    assert sent.count("crawled_at#") == sent.count("row_id#") == 1
+
+
+def test_latest_records_settle_null_times_ties_and_copies(spark):
+    early, late = datetime(2025, 3, 1), datetime(2025, 3, 2)
+    crawl = [("1", "undated", None, 9), ("1", "new", late, 1), ("1", "old", early, 2)]
+    crawl += [("2", "first", None, 3), ("2", None, None, 4), (None, "no id", late, 7), (" ", "blank id", late, 8)]
+    crawl += [("3", "first", late, 5), ("3", "second", late, 6), ("3", "second", late, 6)]
+    movies = frame(spark, "movie_id string, title string, crawled_at timestamp_ntz, row_id bigint", crawl)
+    latest = history.latest_records(movies.withColumn("source", F.col("row_id")), ["source"], ["movie_id", "title"])
+    assert latest.columns == ["movie_id", "title", "crawled_at", "source", "record_count"]
+    assert sorted(tuples(latest)) == [("1", "new", late, 1, 3), ("2", None, None, 4, 2), ("3", "second", late, 6, 3)]
