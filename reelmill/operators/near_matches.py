Shuffle titles of odd length only twice in similar_title_pairs

Symptom: similar_title_pairs shuffled 100 MB for a catalog of 61 MB.
Evidence: Grouping titles by their halves took 51 MB in 1,713,900 rows, since most titles needed a third row to meet those one character shorter.
Fix: Round both halves to even sizes, so that a title of odd length is cut like the next shorter one. The halves never overlap, so every pair is still found.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 774 -> 578 s, shuffle 2.53 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2498 -> 1727 s, shuffle 16.46 -> 5.12 GB, spill 8.19 -> 0.00 GB, read 2.29 -> 1.95 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 1141 -> 235 MB; with hot keys, at 1 GB of input CPU 752 -> 882 s, shuffle 2.55 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -52,7 +52,7 @@ def pairs_within_one_edit(records: DataFrame, block_size: int = 500) -> DataFram
 def _close_spellings(records: DataFrame) -> DataFrame:
     """Every two spellings one edit apart, and every repeated one with itself, with their numbers of ``records``.
 
-    Texts that share a half are compared directly, which shuffles each of them three times at most. Long ones, and
+    Texts that share a half are compared directly, which shuffles each of them two or three times. Long ones, and
     those with a half that very many share, are matched by variants, at one row per character. A match may come
     several times, and either way round.
     """
@@ -99,11 +99,23 @@ def _halves(records: DataFrame) -> DataFrame:
         return F.struct(F.lit(is_start).alias("is_start"), *parts)
 
     lengths = (length, F.greatest(length - 1, F.lit(records.agg(F.min(length)).first()[0])))
-    starts = [cut(F.floor(size / 2), is_start=True) for size in lengths]
-    ends = [cut(F.ceil(size / 2), is_start=False) for size in lengths]
+    sizes = [_half_sizes(size) for size in lengths]
+    starts = [cut(start, is_start=True) for start, _ in sizes]
+    ends = [cut(end, is_start=False) for _, end in sizes]
     return records.select("*", F.inline(F.array_distinct(F.array(*starts, *ends))))
 
 
+def _half_sizes(length: Column) -> tuple[Column, Column]:
+    """The sizes of a text's first and second half. Any will do that don't overlap.
+
+    From four characters on both are rounded to even numbers, so that a text of odd length is cut just like one that
+    is a character shorter and needs no third row.
+    """
+    start = F.when(length < 4, F.floor(length / 2)).otherwise(2 * F.floor((length + 2) / 4))
+    end = F.when(length < 4, F.ceil(length / 2)).otherwise(2 * F.floor(length / 4))
+    return start, end
+
+
 def _matches_in_groups(groups: DataFrame) -> DataFrame:
     """Every two spellings of a group whose ``rests`` are one edit apart at most. A group holds all their records."""
     pairs = (
